@@ -1,7 +1,11 @@
 """The feeds that are judged file by file and stored as versions. Column names are those of the templates."""
 
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.sql import Column
+
 from lotledger.feeds import sectors
 from lotledger.feeds.spec import Control, Feed, Field, Keys, Lookup, Variant, fields
 from lotledger.functions.parsing import date_key, integer, iso_date, number
@@ -51,14 +55,14 @@ _PROJECT_FIELDS = (
 _PARK_FALLBACKS = {"project_name": "sub_project_name", "project_sub_type": "project_type"}
 
 
-def _main_sector_measures() -> tuple[Field, ...]:
-    """Every measure of the six sectors, each stored only for the sectors that have it."""
-    owners: dict[str, tuple[str, ...]] = dict.fromkeys(sectors.MAIN_MEASURES, ())
-    for sector in sectors.MAIN_SECTORS:
+def measure_fields(owners: Sequence[sectors.Sector], read: Callable[[Column], Column]) -> tuple[Field, ...]:
+    """A field for every measure of the given sectors, each stored only for the sectors that have it."""
+    sectors_of = defaultdict(tuple)
+    for sector in owners:
         for name in (*sector.measures, *sector.details):
-            owners[name] = (*owners.get(name, ()), sector.name)
+            sectors_of[name] += (sector.name,)
     return tuple(
-        Field(name, number, optional=name not in sectors.MAIN_MEASURES, sectors=names) for name, names in owners.items()
+        Field(name, read, optional=name not in sectors.MEASURES, sectors=names) for name, names in sectors_of.items()
     )
 
 
@@ -72,7 +76,7 @@ MAIN_SECTOR = Feed(
         Field("sub_project_type", accented_label),
         *fields(label, "project_phase", "constructor", "operator", "construction_status", "brand", optional=True),
         Field("branded_flag", integer, optional=True),
-        *_main_sector_measures(),
+        *measure_fields(sectors.MAIN_SECTORS, number),
     ),
     lookups=(
         PROJECT_CITY,

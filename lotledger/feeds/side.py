@@ -8,6 +8,10 @@ from lotledger.functions.parsing import number
 from lotledger.functions.text import accented_label, label
 
 
+def _as_received(cell: Column) -> Column:
+    return cell
+
+
 def _is_retailer_input() -> Column:
     return token("file_name", 4).eqNullSafe("RetailerInput")
 
@@ -33,8 +37,11 @@ STREET_RETAIL = Feed(
     claims=lambda: ~_is_retailer_input(),
     fields=(*_SHOP_FIELDS, *fields(label, "contact_number", "note")),
 )
-SCHOOLS = Feed("schools", ("EDUCATION",), table="schools", fields=fields(label, "school_name", "location"))
-CASE_STUDY = Feed("case_study", ("CASESTUDY",), table="case_study", fields=fields(lambda cell: cell, "site_name", "note"))
+SCHOOLS = Feed(
+    "schools", ("EDUCATION",), table="schools", fields=fields(label, "school_name", "location"), replaces=True
+)
+CASE_STUDY = Feed(
+    "case_study", ("CASESTUDY",), table="case_study", fields=fields(_as_received, "site_name", "note"), replaces=True
+)
 
-APPENDED_FEEDS = (COMMUNES, DISTRICTS, ROUTE_POINTS, RETAILER_INPUT, STREET_RETAIL)
-REFRESHED_FEEDS = (SCHOOLS, CASE_STUDY)
+SIDE_FEEDS = (COMMUNES, DISTRICTS, ROUTE_POINTS, RETAILER_INPUT, STREET_RETAIL, SCHOOLS, CASE_STUDY)

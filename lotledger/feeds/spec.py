@@ -1,7 +1,7 @@
 """The vocabulary in which feeds are declared. A feed is one kind of input file."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column
@@ -107,10 +107,12 @@ class Feed:
         claims: a further condition on the catalog, for feeds that share a name.
         fallbacks: a column and the one whose cell stands in for its null cells.
         duplicate_key: columns whose raw cells may not repeat within a file.
-        dropped: columns that are discarded. Any other undeclared column is kept in the map ``other_cells``.
+        dropped: columns that are discarded.
+        keeps_other_cells: any other undeclared column is stored, as received, in the map ``other_cells``.
         dated_by_name: the date in the file's name is required and overrides the dates in its rows.
         required_sectors: the file's name must give one of these sectors.
         zero_is_value: a cell holding 0 is looked up like any other.
+        replaces: the files of a run are the table's whole content. Only side tables can be declared so.
     """
 
     name: str
@@ -124,12 +126,14 @@ class Feed:
     fallbacks: Mapping[str, str] = field(default_factory=dict)
     duplicate_key: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ()
+    keeps_other_cells: bool = True
     dated_by_name: bool = False
     required_sectors: tuple[str, ...] = ()
     zero_is_value: bool = False
     keys: Keys = Keys.NONE
     control: Control | None = None
     partition_by: tuple[str, ...] = ()
+    replaces: bool = False
 
     @property
     def required_columns(self) -> tuple[str, ...]:
@@ -140,7 +144,7 @@ class Feed:
                     *(column.source for column in self.fields if not column.optional),
                     *(lookup.source for lookup in self.lookups),
                     *(name for variant in self.variants for move in variant.moved.items() for name in move),
-                    *self.fallbacks.values(),
+                    *(name for fallback in self.fallbacks.items() for name in fallback),
                     *self.duplicate_key,
                 ]
             )
@@ -152,6 +156,23 @@ class Feed:
         required = set(self.required_columns)
         return tuple(column.source for column in self.fields if column.source not in required)
 
+    def for_judging(self, *also: str | None) -> "Feed":
+        """The feed with the same verdicts but no columns beyond the date and ``also``, for jobs that store no rows."""
+        checks_keys = self.keys is Keys.REJECT_UNKNOWN
+        kept = {"date_key", *also, *(["sub_project_name"] if checks_keys else [])}
+        return replace(
+            self,
+            fields=tuple(column for column in self.fields if column.name in kept),
+            lookups=tuple(lookup for lookup in self.lookups if lookup.blocking or checks_keys or lookup.name in kept),
+            keys=self.keys if checks_keys else Keys.NONE,
+            keeps_other_cells=False,
+        )
+
+
+def job_name(verb: str, feeds: Iterable[Feed]) -> str:
+    """What the warehouse calls a job on these feeds when it decides whether a run is a retry."""
+    return " ".join([verb, *sorted(feed.name for feed in feeds)])
+
 
 def fields(read: Callable[[Column], Column], *names: str, optional: bool = False) -> tuple[Field, ...]:
     """Several fields that are read alike, each from the column of its own name."""

@@ -36,10 +36,15 @@ def column_names(header_cells: Column | str, feed: Column) -> Column:
     return F.transform(lowered, lambda name: resolve_alias(name, feed))
 
 
-def column_places(names: Column | str) -> Column:
-    """A map from each column name to its place, counted from 1. Of equal names the first counts."""
-    distinct = F.array_distinct(F.array_compact(names))
-    return F.map_from_entries(F.transform(distinct, lambda name: F.struct(name, place_of(names, name))))
+def first_occurrences(names: Column | str) -> Column:
+    """The names in their places, with null in place of each repeat: of equal names the first counts."""
+    return F.transform(names, lambda name, index: F.when(place_of(names, name) == index + 1, name))
+
+
+def column_places(names: Column | str, excluding: Column) -> Column:
+    """A map from each column name outside the array ``excluding`` to its first place, counted from 1."""
+    wanted = F.array_compact(F.array_except(names, excluding))
+    return F.map_from_entries(F.transform(wanted, lambda name: F.struct(name, place_of(names, name))))
 
 
 def place_of(names: Column | str, name: Column | str) -> Column:

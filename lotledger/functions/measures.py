@@ -24,7 +24,7 @@ def shared_measures(columns: Collection[str]) -> dict[str, Column]:
 def _by_sector(role: str, columns: Collection[str]) -> Column:
     sources = {sector.name: getattr(sector, role) for sector in SECTORS}
     branches = " ".join(f"WHEN '{sector}' THEN {source}" for sector, source in sources.items() if source in columns)
-    return F.expr(f"CASE sector {branches} END")
+    return F.expr(f"CASE sector {branches} END" if branches else "double(NULL)")
 
 
 def exact(value: Column, scale: int = 10) -> Column:

@@ -21,10 +21,10 @@ def build_calendar(spark: SparkSession, first_day: date, last_day: date) -> Data
     )
 
 
-def on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows whose ``date_key`` is a calendar day, with that day's year and quarter."""
+def on_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows whose ``date_key`` is a calendar day, with that day's year and quarter. A left join keeps all rows."""
     days = calendar.select("date_key", *QUARTER)
-    return rows.join(F.broadcast(days) if fits_broadcast(calendar) else days, "date_key")
+    return rows.join(F.broadcast(days) if fits_broadcast(calendar) else days, "date_key", how)
 
 
 def quarter_number() -> Column:

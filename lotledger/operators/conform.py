@@ -85,8 +85,8 @@ def _pack(rows: DataFrame, feed: Feed, groups: Mapping[str, list[Field]], *extra
         F.transform(F.expr(f"array({', '.join(field.source for field in group)})"), _reader(group[0])).alias(name)
         for name, group in groups.items()
     ]
-    flags = [variant.name for variant in feed.variants]
-    return realign(rows, feed).select(*FILE_COLUMNS, "row_no", *flags, *arrays, "other_cells", *extra)
+    passed_on = [*(variant.name for variant in feed.variants), *(["other_cells"] if feed.keeps_other_cells else [])]
+    return realign(rows, feed).select(*FILE_COLUMNS, "row_no", *passed_on, *arrays, *extra)
 
 
 def _unpack(packed: DataFrame, groups: Mapping[str, list[Field]]) -> DataFrame:

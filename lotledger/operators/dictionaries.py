@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from lotledger.feeds.sectors import INDUSTRIAL_PARK
 from lotledger.functions.text import fold, match_form, tidy, title_case
-from lotledger.operators.joins import attach, fits_broadcast, last_per_group
+from lotledger.operators.joins import attach, first_per_group, fits_broadcast, last_per_group
+from lotledger.operators.numbering import number_rows
+from lotledger.operators.spelling import near_matches
+from lotledger.sinks.scratch import Scratch
 
 # Domains kept in workbooks, where a correction is a new line at the end. In all others the first entry stands.
 WORKBOOK_DOMAINS = (
@@ -24,6 +27,7 @@ MAIN_DEVELOPER_SCOPE = "Main Sector"
 PARK_DEVELOPER_SCOPE = "Ip"
 
 ENTRY_KEY = ("domain_name", "scope_name", "spelling")
+MISS_KEY = ("domain_name", "scope_name", "missing_value")
 
 
 def _ranked(entries: DataFrame) -> DataFrame:
@@ -131,3 +135,40 @@ def propose_entries(misses: DataFrame, proposal_date: Column) -> DataFrame:
         "file_count",
         "row_count",
     )
+
+
+def with_scope(misses: DataFrame) -> DataFrame:
+    """Add ``scope_name``: the scope in which each missing value was looked up."""
+    scopes = (F.when(F.col("domain_name") == name, scope_of(name)) for name in (*SECTOR_DOMAINS, DEVELOPER_DOMAIN))
+    return misses.withColumn("scope_name", F.coalesce(*scopes))
+
+
+def suggest_entries(misses: DataFrame, entries: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each distinct blocking value, the nearest ``spelling`` that has a value in its domain and scope.
+
+    Ties go to the oldest entry. ``spelling``, ``cleaned_value`` and ``distance`` are null if none is near enough.
+    """
+    values = with_scope(misses.where("blocking").dropna(subset="missing_value")).select(*MISS_KEY).distinct()
+    known = winning_entries(entries).dropna(subset="cleaned_value").select(*ENTRY_KEY, "entry_id", "cleaned_value")
+    pairs = near_matches(values, "missing_value", known, "spelling", ["domain_name", "scope_name"], max_distance)
+    nearest = first_per_group(pairs, MISS_KEY, ["distance", "entry_id"])
+    return attach(values, nearest.drop("entry_id"), MISS_KEY)
+
+
+def adopt(entries: DataFrame, suggestions: DataFrame, adoption_time: Column, scratch: Scratch) -> DataFrame:
+    """The entries, extended so that each suggestion's missing value looks up to its suggested value.
+
+    A value can be missing because the entry that wins for it is blank. Entries of an adopted spelling therefore go.
+    """
+    adopted = suggestions.selectExpr("domain_name", "scope_name", "missing_value AS spelling", "cleaned_value")
+    kept = attach(_ranked(entries), adopted, ENTRY_KEY, "left_anti").select(entries.columns)
+    highest_id = entries.agg(F.max("entry_id")).first()[0] or 0
+    added = number_rows(adopted, "entry_id", ENTRY_KEY, scratch).select(
+        (F.col("entry_id") + highest_id).alias("entry_id"),
+        "domain_name",
+        F.col("scope_name").alias("sector"),
+        F.col("spelling").alias("raw_value"),
+        "cleaned_value",
+        adoption_time.alias("last_update"),
+    )
+    return kept.unionByName(added, allowMissingColumns=True)

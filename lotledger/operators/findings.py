@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators import gate
-
-_PROJECT_DESCRIPTION = ("sub_project_name", "city", "district", "project_class")
+from lotledger.operators.keys import PROJECT_DESCRIPTION
 
 
 def as_findings(rows: DataFrame, kind: str, *detail: str, blocking: Column | bool = False) -> DataFrame:
@@ -41,10 +40,10 @@ def other_dates(rows: DataFrame) -> DataFrame:
 
 def new_projects(rows: DataFrame) -> DataFrame:
     """A notice for each row that names a project which the dimension does not have yet."""
-    return as_findings(rows.where(F.isnull("known_key")), "new_key", *_PROJECT_DESCRIPTION)
+    return as_findings(rows.where(F.isnull("known_key")), "new_key", *PROJECT_DESCRIPTION)
 
 
 def key_faults(rows: DataFrame, *detail: str) -> DataFrame:
     """A finding for each row that must name one existing project and does not."""
     faulty = rows.dropna(subset="key_fault")
-    return as_findings(faulty, "unknown_key", "key_fault", *detail, *_PROJECT_DESCRIPTION, blocking=True)
+    return as_findings(faulty, "unknown_key", "key_fault", *detail, *PROJECT_DESCRIPTION, blocking=True)

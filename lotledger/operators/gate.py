@@ -82,7 +82,7 @@ def repeated_rows(rows: DataFrame, key: Sequence[str] = ("repeat_key",)) -> Data
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """One row per file, domain and spelling that the dictionaries do not know, with the number of rows that have it."""
-    misses = rows.select(*FILE_COLUMNS, F.inline("misses"))
+    misses = rows.select("file_id", "file_name", "sector", F.inline("misses"))
     return misses.groupBy(*misses.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -33,7 +33,10 @@ _MEMBER_ATTRIBUTES = (
     "sector", "project_name", "sub_project_name", "city", "district", "grade", "project_type", "project_sub_type",
     "status", "developer", "latitude", "longtitude", "date_key", "project_phase", "brand", "phase", "zone",
 )
-_KEY_PARTS = ("sub_project_name", "sector", "city", "district", "project_class")
+# The columns that a feed must read, beyond its blocking lookups, for its rows to name projects.
+NAMING_COLUMNS = ("sub_project_name", "grade", "project_type")
+PROJECT_DESCRIPTION = ("sub_project_name", "city", "district", "project_class")
+_KEY_PARTS = (*PROJECT_DESCRIPTION, "sector")
 # The ASCII unit separator. Its padding absorbs any white space at the ends of the parts when the key is tidied.
 _PART_SEPARATOR = " \x1f "
 

@@ -42,8 +42,3 @@ def number_rows(
         return numbered
     starts = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before"))
     return attach(numbered, starts, within).withColumn(name, F.col(name) - F.col("_before")).drop("_before")
-
-
-def highest(rows: DataFrame, column: str) -> int:
-    """The largest value of a key column, or 0 if there is none above that; new keys start after it."""
-    return max(rows.agg(F.max(column)).first()[0] or 0, 0)

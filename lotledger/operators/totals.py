@@ -1,6 +1,7 @@
 """Control figures: counts and totals that are taken from the files and from the warehouse, and must agree."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from lotledger.operators.versions import current_rows
 from lotledger.sources.inbox import FILE_COLUMNS
 
 METRICS = ("num_record", *CONTROL_MEASURES)
+# The measure columns that control totals are taken from.
+TOTALLED_COLUMNS = {getattr(sector, name, name) for sector in SECTORS for name in sector.controls}
 
 
 def _totals() -> list[Column]:
@@ -26,19 +29,22 @@ def _totals() -> list[Column]:
     ]
 
 
-def file_figures(rows: DataFrame, control: Control) -> DataFrame:
-    """The control figures of conformed rows, by file, city and date. Nulls form groups of their own."""
+def _figures(rows: DataFrame, group: Sequence[str], control: Control) -> DataFrame:
     city = F.col("city") if control.by_city else F.lit(None).cast("string").alias("city")
     measured = rows.withColumns(shared_measures(rows.columns)) if control.totals else rows
     figures = [F.count(control.counted or "*").alias("num_record"), *(_totals() if control.totals else [])]
-    return measured.groupBy(*FILE_COLUMNS, city, "date_key").agg(*figures)
+    return measured.groupBy(*group, city, "date_key").agg(*figures)
+
+
+def file_figures(rows: DataFrame, control: Control) -> DataFrame:
+    """The control figures of conformed rows, by file, city and date. Nulls form groups of their own."""
+    return _figures(rows, FILE_COLUMNS, control)
 
 
-def stored_figures(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The control figures of each file's current facts, by sector, city and calendar day."""
-    dated = on_calendar(current_rows(facts), calendar).withColumns(shared_measures(facts.columns))
-    groups = dated.groupBy("file_name", "sector", F.col("project_city_name").alias("city"), "date_key")
-    return groups.agg(F.count("*").alias("num_record"), *_totals())
+def stored_figures(table: DataFrame, calendar: DataFrame, control: Control) -> DataFrame:
+    """The control figures of each stem's current version, by sector, city and calendar day. Every stored row counts."""
+    dated = on_calendar(current_rows(table), calendar).withColumnRenamed("project_city_name", "city")
+    return _figures(dated, ("file_name", "sector"), replace(control, counted=None))
 
 
 def compare_figures(

@@ -1,10 +1,11 @@
 """The first half of every load: conform the feeds' rows and give each listed file its verdict. Nothing is stored."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.feeds.spec import Feed, Keys
@@ -36,6 +37,10 @@ class JudgedFeeds:
         figures = [totals.file_figures(rows, feed.control) for feed, rows in self.rows.items() if feed.control]
         return gate.in_files(union_all(figures), gate.accepted_files(self.verdicts)) if figures else None
 
+    def missing_values(self) -> DataFrame:
+        """The values in each file that the dictionaries do not know."""
+        return gate.missing_values(_evidence(self.rows))
+
     def findings(self) -> DataFrame:
         """The reasons for every rejection, and the warnings about accepted files."""
         evidence = _evidence(self.rows)
@@ -65,43 +70,61 @@ def conform_feed(feed: Feed, inbox: Inbox, dictionary: Dictionary, projects: Dat
     return link(rows, projects)
 
 
-def judge_feeds(
+def stage_feeds(
     feeds: Sequence[Feed], inbox: Inbox, dictionary: Dictionary, projects: DataFrame | None, scratch: Scratch
-) -> JudgedFeeds:
-    """Conform each feed once, into scratch space, and judge its files.
+) -> dict[Feed, DataFrame]:
+    """Conform each feed once, into scratch space, where all later steps read only the columns they need."""
 
-    Beyond the verdicts of ``gate.judge_files``, a file without rows is ``empty``, and one whose name lacks the date or
-    sector that its feed requires has a ``bad_name``.
-    """
-    tables = [feed.rows_table for feed in feeds]
-    for table in {table for table in tables if tables.count(table) >= _FEEDS_WORTH_SORTING}:
-        inbox = inbox.sorted_by_feed(table, scratch)
+    def stage(feed: Feed, source: Inbox) -> DataFrame:
+        return scratch.keep(conform_feed(feed, source, dictionary, projects))
+
+    def stage_readers_of(table: str) -> dict[Feed, DataFrame]:
+        readers = [feed for feed in feeds if feed.rows_table == table]
+        source = inbox.sorted_by_feed(table, readers, scratch) if len(readers) >= _FEEDS_WORTH_SORTING else inbox
+        rows = run_together(scratch.spark, *(partial(stage, feed, source) for feed in readers))
+        return dict(zip(readers, rows, strict=True))
+
+    row_tables = {feed.rows_table for feed in feeds}
+    staged = ChainMap(*run_together(scratch.spark, *(partial(stage_readers_of, table) for table in row_tables)))
+    return {feed: staged[feed] for feed in feeds}
 
-    def stage(feed: Feed) -> DataFrame:
-        return scratch.keep(conform_feed(feed, inbox, dictionary, projects))
 
-    staged = run_together(inbox.files.sparkSession, *(partial(stage, feed) for feed in feeds))
-    rows = dict(zip(feeds, staged, strict=True))
+def judge_feeds(
+    feeds: Sequence[Feed], inbox: Inbox, dictionary: Dictionary, projects: DataFrame | None, scratch: Scratch
+) -> JudgedFeeds:
+    """Stage the feeds and judge every listed file.
 
-    listed = union_all(_listed_files(feed, inbox) for feed in feeds)
+    Three verdicts come before those of ``gate.judge_files``: ``unreadable`` if the listing has an ``error`` for the
+    file, ``empty`` if it has no rows, and ``bad_name`` if its name lacks the date or sector that its feed requires.
+    """
+    rows = stage_feeds(feeds, inbox, dictionary, projects, scratch)
     faults = gate.judge_files(_evidence(rows)).drop(*(name for name in FILE_COLUMNS if name != "file_id"))
-    verdict = F.when(F.isnull("verdict"), "empty").when(F.col("_bad_name"), "bad_name").otherwise(F.col("verdict"))
-    verdicts = listed.join(faults, "file_id", "left").withColumn("verdict", verdict).drop("_bad_name")
-    return JudgedFeeds(rows, verdicts.fillna(0, subset=faults.drop("file_id", "verdict").columns))
+    counts = faults.drop("file_id", "verdict").columns
+    verdict = (
+        F.when(F.isnotnull("error") if "error" in inbox.files.columns else F.lit(False), "unreadable")
+        .when(F.isnull("verdict"), "empty")
+        .when(_has_bad_name(feeds), "bad_name")
+        .otherwise(F.col("verdict"))
+    )
+    listed = inbox.files_of(*feeds).join(faults, "file_id", "left")
+    return JudgedFeeds(rows, listed.select(*FILE_COLUMNS, *counts, verdict.alias("verdict")).fillna(0, subset=counts))
 
 
 def raw_rows(table: str, inbox: Inbox, verdicts: DataFrame) -> DataFrame:
-    """The untouched rows of the files in ``verdicts``, with their named cells in the map ``cells``."""
+    """The untouched rows of the files in ``verdicts``, as ``cells`` beside their ``column_names``."""
     files = inbox.files.select(*FILE_COLUMNS, "column_names").join(verdicts.select("file_id", "verdict"), "file_id")
-    filled = F.map_filter("other_cells", lambda _, cell: cell.isNotNull())
-    return inbox.cells(table, files).select(*FILE_COLUMNS, "row_no", "verdict", filled.alias("cells"))
-
-
-def _listed_files(feed: Feed, inbox: Inbox) -> DataFrame:
-    bad_name = F.isnull("name_date") if feed.dated_by_name else F.lit(False)
-    if feed.required_sectors:
-        bad_name |= F.isnull("sector") | ~F.col("sector").isin(*feed.required_sectors)
-    return inbox.files_of(feed).select(*FILE_COLUMNS, bad_name.alias("_bad_name"))
+    return inbox.sheets(table, files)
+
+
+def _has_bad_name(feeds: Sequence[Feed]) -> Column:
+    bad_name = F.lit(False)
+    for feed in feeds:
+        if feed.dated_by_name:
+            bad_name |= F.col("feed").isin(*feed.file_feeds) & F.isnull("name_date")
+        if feed.required_sectors:
+            other_sector = F.isnull("sector") | ~F.col("sector").isin(*feed.required_sectors)
+            bad_name |= F.col("feed").isin(*feed.file_feeds) & other_sector
+    return bad_name
 
 
 def _evidence(rows: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.feeds.spec import Feed, Keys
+from lotledger.feeds.spec import Feed, Keys, job_name
 from lotledger.operators import gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, keep_own_measures
 from lotledger.operators.dictionaries import Dictionary
@@ -22,9 +22,10 @@ from lotledger.sinks.warehouse import Change, Run, Warehouse
 from lotledger.sources.inbox import FILE_COLUMNS, FILE_ORDER, Inbox
 
 LOADED = "loaded"
+# Columns of conformed rows that have another name in the fact table.
+FACT_NAMES = {"city": "project_city_name", "status": "project_status"}
 
 _ADD_MEMBERS = "add members"
-_FACT_NAMES = {"city": "project_city_name", "status": "project_status"}
 _WORKING_COLUMNS = (*EVIDENCE_COLUMNS, "feed", "name_date", "natural_key", "project_class", "key_fault", "ids_before")
 
 
@@ -42,17 +43,18 @@ def load_feeds(
 ) -> DataFrame:
     """Load all listed files of the given feeds and return the load log: one row per file, with its verdict.
 
-    A faulty file never stops the load or affects another file: its raw rows go to ``rejected_rows`` and the reasons to
-    ``findings``. Each accepted file becomes a version of its stem that is newer than all stored ones, files of one stem
-    following each other in file order. New projects are committed first and everything else in one later step, so
-    facts never refer to a missing project and a half-written version is never visible.
+    A faulty file never stops the load or affects another file: its raw rows go to ``rejected_rows``, the reasons to
+    ``findings``, and its unknown values to a CSV export. Each accepted file becomes a version of its stem that is newer
+    than all stored ones, files of one stem following each other in file order, and its control figures go to
+    ``control_log``. New projects are committed first and everything else in one later step, so facts never refer to a
+    missing project and a half-written version is never visible.
 
     Args:
         stream: the name of the stream, if this load is one of its batches. Batches judge against the projects from
             before the stream and share the ones it adds, and a file that arrives after a newer file of its stem is
             stored as history. The outcome then does not depend on how the files were batched.
     """
-    job = f"load {' '.join(sorted(feed.name for feed in feeds))}"
+    job = job_name("load", feeds)
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
             member_run = replace(run, id=stream or run.id)
@@ -75,10 +77,10 @@ def load_feeds(
                 lambda: change.append(tables.LOAD_LOG, _load_log(judged.verdicts, versions, run)),
                 lambda: change.append(tables.REJECTED_ROWS, run.stamp(_rejected_rows(feeds, inbox, judged.verdicts))),
                 lambda: change.append(tables.FINDINGS, run.stamp(judged.findings())),
+                lambda: change.export(tables.MISSES_EXPORT, judged.missing_values()),
                 partial(_log_control_figures, judged, change),
             )
-    file_feeds = [name for feed in feeds for name in feed.file_feeds]
-    return warehouse.written_by(run.id, tables.LOAD_LOG).where(F.col("feed").isin(file_feeds))
+    return warehouse.written_by(run, tables.LOAD_LOG, job)
 
 
 def register_projects(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -91,7 +93,7 @@ def register_projects(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse,
 def _judge(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run, scratch: Scratch) -> JudgedFeeds:
     """Judge against the projects from before the run, so that a retry sees what the first attempt saw."""
     is_keyed = any(feed.keys is not Keys.NONE for feed in feeds)
-    projects = warehouse.read(tables.PROJECTS, without_run=run.id) if is_keyed else None
+    projects = warehouse.read(tables.PROJECTS, without=run) if is_keyed else None
     return judge_feeds(feeds, inbox, Dictionary(warehouse.read(tables.DICTIONARY)), projects, scratch)
 
 
@@ -145,11 +147,11 @@ def _add_members(
         return None
     unknown = union_all(keys.unknown_projects(judged.accepted(feed)) for feed in feeds)
     if warehouse.is_done(_ADD_MEMBERS, run):
-        added = keys.as_rows(warehouse.written_by(run.id, tables.PROJECTS)).select("natural_key")
+        added = keys.as_rows(warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS)).select("natural_key")
         unknown = attach(unknown, added, "natural_key", "left_anti")
     with warehouse.change(_ADD_MEMBERS, run) as change:
         change.append(tables.PROJECTS, run.stamp(keys.mint_members(unknown, marks.project_key, scratch)))
-    return warehouse.written_by(run.id, tables.PROJECTS)
+    return warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS)
 
 
 def _store(feed: Feed, judged: JudgedFeeds, versions: DataFrame, members: DataFrame | None, change: Change) -> None:
@@ -157,7 +159,7 @@ def _store(feed: Feed, judged: JudgedFeeds, versions: DataFrame, members: DataFr
     if feed.keys is Keys.ADD_UNKNOWN:
         rows = keys.with_project_key(rows, members)
     if feed.table == tables.FACTS:
-        rows = rows.withColumn("surrogate_id", F.col("ids_before") + F.col("row_no")).withColumnsRenamed(_FACT_NAMES)
+        rows = rows.withColumn("surrogate_id", F.col("ids_before") + F.col("row_no")).withColumnsRenamed(FACT_NAMES)
     stamped = rows.withColumn("run_id", F.lit(change.run.id)).drop(*_WORKING_COLUMNS)
     written = change.append(feed.table, stamped, feed.partition_by)
     if feed.control and feed.control.read_back:
@@ -167,7 +169,7 @@ def _store(feed: Feed, judged: JudgedFeeds, versions: DataFrame, members: DataFr
 def _count_audit(feed: Feed, accepted: DataFrame, written: DataFrame) -> DataFrame:
     """Compare the files' record counts with the rows that are actually in the written table."""
     grain = ["file_id", "file_name", "sector", *(["city"] if feed.control.by_city else []), "date_key"]
-    stored = written.withColumnRenamed(_FACT_NAMES["city"], "city").groupBy(*grain).agg(F.count("*").alias("num_record"))
+    stored = written.withColumnRenamed(FACT_NAMES["city"], "city").groupBy(*grain).agg(F.count("*").alias("num_record"))
     return totals.compare_figures(totals.file_figures(accepted, feed.control), stored, grain, ["num_record"])
 
 

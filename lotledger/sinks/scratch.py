@@ -24,6 +24,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self.folder = f"{_shared_folder(spark)}/lotledger-{uuid4().hex}"
         self._location = Location(spark, self.folder)
         self._location.make_temporary_folder()
@@ -41,4 +42,4 @@ class Scratch:
         """
         path = f"{self.folder}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by))
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -93,21 +93,22 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return bool(self._live_writes(table)) or table in self._base
 
-    def read(self, table: str, without_run: str | None = None) -> DataFrame:
+    def read(self, table: str, without: Run | None = None) -> DataFrame:
         """The table's committed rows, optionally without those that one run appended."""
         writes = self._live_writes(table)
         replaced = any(write.replaces for write in writes)
         parts = [self._base[table]] if not replaced and table in self._base else []
-        parts += self._open([write for write in writes if write.replaces or write.run_id != without_run])
+        parts += self._open([write for write in writes if write.replaces or not without or write.run_id != without.id])
         if not parts and not writes:
             raise KeyError(f"The warehouse at {self.root} has no table {table!r}.")
         return union_all(parts) if parts else self._open(writes)[0].limit(0)
 
-    def written_by(self, run_id: str, table: str) -> DataFrame:
-        """The rows that one run committed to the table."""
-        writes = [write for write in self._writes() if (write.table, write.run_id) == (table, run_id)]
+    def written_by(self, run: Run, table: str, job: str | None = None) -> DataFrame:
+        """The rows that a run, or one job of it, committed to the table."""
+        commits = [commit for commit in self._commits() if commit.run_id == run.id and job in (None, commit.job)]
+        writes = [write for commit in commits for write in commit.writes if write.table == table]
         if not writes:
-            raise KeyError(f"Run {run_id!r} has committed nothing to {table!r}.")
+            raise KeyError(f"Run {run.id!r} has committed nothing to {table!r}.")
         return union_all(self._open(writes))
 
     def folders(self, table: str) -> list[str]:
@@ -127,13 +128,15 @@ class Warehouse:
         """Start a set of writes that is committed at the end of a ``with`` block, unless the block fails."""
         return Change(self, job, run)
 
-    def log(self, table: str, rows: DataFrame, run: Run, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append rows with the run's stamp, unless the run has done so already, and return them as stored."""
-        job = f"log {table}"
+    def log(
+        self, table: str, rows: DataFrame, run: Run, partition_by: Sequence[str] = (), job: str | None = None
+    ) -> DataFrame:
+        """A job of one append: add rows with the run's stamp, unless that is done, and return them as stored."""
+        job = job or f"log {table}"
         if not self.is_done(job, run):
             with self.change(job, run) as change:
                 change.append(table, run.stamp(rows), partition_by)
-        return self.written_by(run.id, table).select(rows.columns)
+        return self.written_by(run, table, job).select(rows.columns)
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:010d}.json")
@@ -146,11 +149,8 @@ class Warehouse:
         self._known_commits = commits
         return commits
 
-    def _writes(self) -> list[_Write]:
-        return [write for commit in self._commits() for write in commit.writes]
-
     def _live_writes(self, table: str) -> list[_Write]:
-        writes = [write for write in self._writes() if write.table == table]
+        writes = [write for commit in self._commits() for write in commit.writes if write.table == table]
         return writes[max((place for place, write in enumerate(writes) if write.replaces), default=0) :]
 
     def _path(self, write: _Write) -> str:

@@ -5,42 +5,47 @@ an array ``cells`` in the order of the file's own header. ``Inbox`` hides the di
 column places once per file, so reordered, padded and extended headers cost nothing per row.
 """
 
+import operator
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.feeds.spec import Feed, Variant
 from lotledger.functions import file_names, headers
-from lotledger.operators.joins import attach, estimated_bytes
+from lotledger.operators.joins import attach, spread
 from lotledger.sinks.scratch import Scratch
 
+ROW_TABLES = ("survey_rows", "sheet_rows", "patch_rows")
 ROW_KEY = ("file_id", "row_no")
 # Of two files, the later in this order is the newer; with ``row_no`` it orders rows.
 FILE_ORDER = ("file_date", "file_id")
 ROW_ORDER = (*FILE_ORDER, "row_no")
 FILE_COLUMNS = ("file_id", "file_name", "file_date", "feed", "sector", "name_date")
 
-# Cleaning costs far more per byte than scanning, so a table that Spark would scan in a few tasks is worth spreading.
-_BYTES_PER_CLEANING_TASK = 256 * 1024
-_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 _FOLDER = "feed_folder"
 
 
 class Inbox:
-    """The table ``source_files`` and the tables that hold the listed files' rows."""
+    """The table ``source_files`` and the ``ROW_TABLES`` that hold the listed files' rows.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    A row without any cell, or whose file is not listed, is not data.
+
+    Args:
+        named_cells_only: neither is a row whose only cells stand under no column name.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], named_cells_only: bool = False):
         self._tables = tables
+        self._named_cells_only = named_cells_only
 
     @cached_property
     def files(self) -> DataFrame:
         """The listing, with what each file's name and header say about it."""
-        named = self._tables["source_files"].withColumns(
-            {"file_name": file_names.stem("base_name"), "file_date": F.col("modified_at")}
-        )
+        listing = self._tables["source_files"]
+        named = listing.withColumns({"file_name": file_names.stem("base_name"), "file_date": F.col("modified_at")})
         described = named.withColumns(
             {
                 "feed": file_names.feed("file_name"),
@@ -51,55 +56,85 @@ class Inbox:
         )
         return described.withColumn("column_names", headers.column_names("header_cells", F.col("feed")))
 
-    def files_of(self, feed: Feed) -> DataFrame:
-        """The listed files that belong to a feed."""
-        files = self.files.where(F.col("feed").isin(*feed.file_feeds))
-        return files.where(feed.claims()) if feed.claims else files
+    def files_of(self, *feeds: Feed) -> DataFrame:
+        """The listed files that belong to any of the feeds."""
+        return self.files.where(reduce(operator.or_, map(_belongs_to, feeds)))
+
+    def columns_of(self, feed: Feed) -> list[str]:
+        """The columns that are read for a feed: the required ones, and the optional ones that the input has."""
+        rows = self._tables[feed.rows_table]
+        present = rows.columns
+        if feed.optional_columns and _is_positional(rows):
+            in_header = F.explode(F.array_intersect("column_names", _text_array(feed.optional_columns)))
+            present = [name for (name,) in self.files_of(feed).select(in_header).distinct().collect()]
+        return [*feed.required_columns, *(name for name in feed.optional_columns if name in present)]
 
     def with_listing(self, listing: DataFrame) -> "Inbox":
-        """The same rows under another listing. Rows of files that it does not list are not data."""
-        return Inbox(ChainMap({"source_files": listing}, self._tables))
+        """The same rows under another listing."""
+        return self._with_tables({"source_files": listing})
 
     def only(self, files: DataFrame) -> "Inbox":
         """The inbox reduced to the files whose ``file_id`` is in ``files``."""
         return self.with_listing(self._tables["source_files"].join(files.select("file_id"), "file_id", "left_semi"))
 
-    def sorted_by_feed(self, table: str, scratch: Scratch) -> "Inbox":
-        """The inbox with one table of rows rewritten in folders by feed, so that each feed scans only its own rows."""
-        rows = attach(self._tables[table], self.files.select("file_id", "feed"), "file_id", "inner")
-        return Inbox(ChainMap({table: scratch.keep(rows.withColumnRenamed("feed", _FOLDER), _FOLDER)}, self._tables))
+    def within_ids(self, tables: Iterable[str], first_id: int | None, last_id: int | None) -> "Inbox":
+        """The inbox with a range of file ids as a filter on tables of rows, which lets their scans skip the rest."""
+        in_range = F.col("file_id").between(first_id, last_id)
+        return self._with_tables({name: self._tables[name].where(in_range) for name in tables})
+
+    def sorted_by_feed(self, table: str, feeds: Sequence[Feed], scratch: Scratch) -> "Inbox":
+        """The inbox with some feeds' rows rewritten in folders by feed, so that each feed scans only its own."""
+        folders = self.files_of(*feeds).select("file_id", F.col("feed").alias(_FOLDER))
+        rows = attach(self._tables[table], folders, "file_id", "inner")
+        return self._with_tables({table: scratch.keep(rows, _FOLDER)})
 
     def rows(self, feed: Feed) -> DataFrame:
         """The feed's raw rows: the file's columns, a flag per variant, each declared cell, and ``other_cells``."""
-        files = self.files_of(feed).select(
-            *FILE_COLUMNS, *(_uses(variant).alias(variant.name) for variant in feed.variants), "column_names"
-        )
-        columns = [*feed.required_columns, *self._present(feed.optional_columns, feed.rows_table, files)]
-        return _pick_cells(self._data_rows(feed.rows_table, feed.file_feeds), files, columns, feed.dropped)
+        flags = [_uses(variant).alias(variant.name) for variant in feed.variants]
+        files = self.files_of(feed).select(*FILE_COLUMNS, *flags, "column_names")
+        return _pick(self._data_rows(feed.rows_table, feed.file_feeds), files, self.columns_of(feed), feed.dropped)
 
-    def cells(self, table: str, files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The rows that ``table`` holds for ``files``, a selection from ``Inbox.files`` that has ``column_names``.
+    def cells(self, table: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that ``table`` holds for ``files``, with the raw cells of ``columns`` under their names.
 
-        Each row has the other columns of its file, ``row_no``, the raw cells of ``columns``, and its remaining named
-        cells in the map ``other_cells``.
+        ``files`` is a selection from ``Inbox.files`` that includes ``column_names``; its other columns are kept.
         """
-        return _pick_cells(self._data_rows(table), files, columns, dropped=())
+        return _pick(self._data_rows(table), files, columns, dropped=())
+
+    def sheets(self, table: str, files: DataFrame | None = None) -> DataFrame:
+        """The rows that ``table`` holds for ``files``, or for all, as an array ``cells`` beside ``column_names``.
+
+        The name is null where a header cell names nothing or repeats an earlier one.
+        """
+        files = self.files if files is None else files
+        rows = self._data_rows(table)
+        if _is_positional(rows):
+            named = files.withColumn("column_names", headers.first_occurrences("column_names"))
+            return attach(rows, named, "file_id", "inner")
+        packed = rows.select(*ROW_KEY, F.array(*_cell_columns(rows)).alias("cells"))
+        located = attach(packed, files.drop("column_names"), "file_id", "inner")
+        return located.withColumn("column_names", _text_array(_cell_columns(rows)))
+
+    def _with_tables(self, tables: dict[str, DataFrame]) -> "Inbox":
+        return Inbox(ChainMap(tables, self._tables), self._named_cells_only)
 
     def _data_rows(self, table: str, file_feeds: Sequence[str] = ()) -> DataFrame:
-        """The rows of a table that have at least one cell."""
         rows = self._tables[table]
         if _FOLDER in rows.columns:
             rows = (rows.where(F.col(_FOLDER).isin(*file_feeds)) if file_feeds else rows).drop(_FOLDER)
-        any_cell = F.array_max("cells") if _is_positional(rows) else F.coalesce(*_cell_columns(rows))
-        return _spread(rows).where(any_cell.isNotNull())
+        rows = spread(rows, *ROW_KEY)
+        if not _is_positional(rows):
+            return rows.where(f"coalesce({', '.join(f'`{name}`' for name in _cell_columns(rows))}) IS NOT NULL")
+        if not self._named_cells_only:
+            return rows.where(F.isnotnull(F.array_max("cells")))
+        named = attach(rows, self.files.select("file_id", "column_names"), "file_id", "inner")
+        named_values = F.zip_with("cells", "column_names", lambda cell, name: F.when(name.isNotNull(), cell))
+        return named.where(F.isnotnull(F.array_max(named_values))).drop("column_names")
 
-    def _present(self, columns: Sequence[str], table: str, files: DataFrame) -> list[str]:
-        """Those of ``columns`` that the table has or, where cells go by place, that any of the files has."""
-        found = self._tables[table].columns
-        if columns and _is_positional(self._tables[table]):
-            names = files.select(F.explode(F.array_intersect("column_names", _text_array(columns))))
-            found = [name for (name,) in names.distinct().collect()]
-        return [name for name in columns if name in found]
+
+def _belongs_to(feed: Feed) -> Column:
+    named = F.col("feed").isin(*feed.file_feeds)
+    return named & feed.claims() if feed.claims else named
 
 
 def _is_positional(rows: DataFrame) -> bool:
@@ -120,23 +155,15 @@ def _uses(variant: Variant) -> Column:
     return ((F.col("sector") == variant.sector) & marked).eqNullSafe(True)
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Give a small table enough tasks to keep the cores busy. A large one has them already and is not shuffled."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_CLEANING_TASK)
-    return rows.repartition(tasks, *ROW_KEY) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else rows
-
-
-def _pick_cells(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
-    pick = _pick_by_place if _is_positional(rows) else _pick_by_name
-    return pick(rows, files, columns, dropped)
+def _pick(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
+    return (_pick_by_place if _is_positional(rows) else _pick_by_name)(rows, files, columns, dropped)
 
 
 def _pick_by_name(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
     available = _cell_columns(rows)
     others = [name for name in available if name not in columns and name not in dropped]
-    # A cell may be called like one of the file's own columns, as ``sector`` is. Rename no more than those: the optimizer
-    # restates the blank-row filter for every combination of renamed cells.
+    # A cell may be called like one of the file's own columns, as ``sector`` is. Rename no more than those: the
+    # optimizer restates the blank-row filter for every combination of renamed cells.
     clashing = {name: f"_{name}_cell" for name in others if name in files.columns}
     located = attach(rows.drop(*dropped).withColumnsRenamed(clashing), files.drop("column_names"), "file_id", "inner")
 
@@ -147,20 +174,13 @@ def _pick_by_name(rows: DataFrame, files: DataFrame, columns: Sequence[str], dro
 
 
 def _pick_by_place(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
-    taken = _text_array([*columns, *dropped])
-    layouts = files.withColumns(
-        {
-            "_places": F.transform(_text_array(columns), lambda name: headers.place_of("column_names", name)),
-            "_other_places": F.map_filter(
-                headers.column_places("column_names"), lambda name, _: ~F.array_contains(taken, name)
-            ),
-        }
-    ).drop("column_names")
-
-    def cell_at(place: Column) -> Column:
-        return F.get("cells", place - 1)
-
-    picked = {name: cell_at(F.get("_places", index)) for index, name in enumerate(columns)}
-    other_cells = F.transform_values("_other_places", lambda _, place: cell_at(place))
-    located = attach(rows, layouts, "file_id", "inner")
-    return located.withColumns({**picked, "other_cells": other_cells}).drop("cells", "_places", "_other_places")
+    places = {
+        "_places": F.transform(_text_array(columns), lambda name: headers.place_of("column_names", name)),
+        "_other_places": headers.column_places("column_names", excluding=_text_array([*columns, *dropped])),
+    }
+    located = attach(rows, files.withColumns(places).drop("column_names"), "file_id", "inner")
+    return located.selectExpr(
+        "* EXCEPT (cells, _places, _other_places)",
+        *(f"get(cells, _places[{index}] - 1) AS `{name}`" for index, name in enumerate(columns)),
+        "transform_values(_other_places, (name, place) -> get(cells, place - 1)) AS other_cells",
+    )

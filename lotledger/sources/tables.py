@@ -1,6 +1,6 @@
 """The input tables, as a folder of ``<name>.parquet`` files or datasets."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +32,12 @@ _SUFFIX = ".parquet"
 
 
 class Tables(Mapping[str, DataFrame]):
-    """The tables of a folder by name. Each is opened when it is first asked for."""
+    """The tables of a folder by name. Each is opened when it is first asked for; ``hidden`` ones are left out."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, hidden: Collection[str] = ()):
         self.spark = with_defaults(spark)
         self.folder = folder.rstrip("/")
+        self._hidden = hidden
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -48,11 +49,12 @@ class Tables(Mapping[str, DataFrame]):
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._opened or Location(self.spark, self._path(name)).exists()
+        return name in self._opened or (name not in self._hidden and Location(self.spark, self._path(name)).exists())
 
     def __iter__(self) -> Iterator[str]:
-        names = Location(self.spark, self.folder).children()
-        return (name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX))
+        entries = Location(self.spark, self.folder).children()
+        names = (entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX))
+        return (name for name in names if name not in self._hidden)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)

@@ -13,6 +13,7 @@ LOAD_LOG = "load_log"
 ACCEPTED_ROWS = "accepted_rows"
 REJECTED_ROWS = "rejected_rows"
 FINDINGS = "findings"
+MISSES_EXPORT = "missing_values_export"
 
 # Control figures as taken from the files, and their comparison with what was stored.
 CONTROL_LOG = "control_log"
