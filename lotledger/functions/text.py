@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 # Unicode's horizontal and vertical white space, as a regular expression.
 WHITE_SPACE = r"[\h\v]"
+_VISIBLE = r"[^\h\v]"
 
 # What spreadsheets and their authors write for "no value"; matched in any case.
 PLACEHOLDERS = ("#N/A", "N/A", "NA", "-", "$-", "#DIV/0!", "FALSE", "NULL", "None", "NaN")
@@ -46,7 +47,7 @@ def _collapse_white_space(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """Turn every run of Unicode white space into one space and trim the ends. Blank text becomes null."""
-    return F.when(F.rlike(text, F.lit(r"[^\h\v]")), _collapse_white_space(text))
+    return F.when(F.rlike(text, F.lit(_VISIBLE)), _collapse_white_space(text))
 
 
 def has_value(cell: Column | str, keep_zero: bool = False) -> Column:
@@ -54,8 +55,8 @@ def has_value(cell: Column | str, keep_zero: bool = False) -> Column:
 
     Surveyors write 0 for "unknown", so zero is a placeholder too unless ``keep_zero`` is set.
     """
-    placeholders = [re.escape(text) for text in PLACEHOLDERS] + ([] if keep_zero else [r"0(?:\.0)?"])
-    return F.rlike(cell, F.lit(rf"^(?!{WHITE_SPACE}*(?i:{'|'.join(placeholders)})?{WHITE_SPACE}*\z)"))
+    placeholders = "|".join([*map(re.escape, PLACEHOLDERS), *([] if keep_zero else [r"0(?:\.0)?"])])
+    return F.rlike(cell, F.lit(rf"^{WHITE_SPACE}*(?={_VISIBLE})(?!(?i:{placeholders}){WHITE_SPACE}*\z)"))
 
 
 def clean(cell: Column | str, keep_zero: bool = False) -> Column:

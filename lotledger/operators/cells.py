@@ -19,9 +19,10 @@ _SKETCH_PRECISION = 14
 
 def named_cells(sheets: DataFrame) -> DataFrame:
     """One row per sheet row and named column: ``column_no``, ``column_name`` and the raw ``cell``, null if absent."""
-    places = sheets.select("*", F.posexplode("column_names").alias("_index", "column_name")).dropna(subset="column_name")
+    # For a plain explode the optimizer adds a check for empty arrays, and works out each header anew to evaluate it.
+    places = sheets.select("*", F.posexplode_outer("column_names").alias("_index", "column_name"))
     located = places.withColumns({"column_no": F.col("_index") + 1, "cell": F.get("cells", "_index")})
-    return located.drop("cells", "column_names", "_index")
+    return located.dropna(subset="column_name").drop("cells", "column_names", "_index")
 
 
 def cleaned_cells(sheets: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.inbox import Inbox
 
-AUDIT_DIFFERENCES = "audit_differences"
 FILE_SUMMARIES = "file_summaries"
 
 
@@ -45,7 +44,7 @@ def audit_feed(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> Data
     compared = compare_with_stored(gate.in_files(figures, newest), newest, feed, warehouse)
     results = warehouse.log(tables.AUDIT_RESULTS, compared, run, job=job_name("audit", [feed]))
     with warehouse.change("export audit differences", run) as change:
-        change.export(AUDIT_DIFFERENCES, totals.differences(results))
+        change.export(f"{feed.name}_differences_export", totals.differences(results))
     return results
 
 

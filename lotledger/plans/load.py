@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
+from lotledger.feeds.sectors import MEASURES
 from lotledger.feeds.spec import Feed, Keys, job_name
 from lotledger.operators import gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, keep_own_measures
@@ -159,13 +160,20 @@ def _store(feed: Feed, judged: JudgedFeeds, versions: DataFrame, members: DataFr
     if feed.keys is Keys.ADD_UNKNOWN:
         rows = keys.with_project_key(rows, members)
     if feed.table == tables.FACTS:
-        rows = rows.withColumn("surrogate_id", F.col("ids_before") + F.col("row_no")).withColumnsRenamed(FACT_NAMES)
+        rows = _as_facts(rows)
     stamped = rows.withColumn("run_id", F.lit(change.run.id)).drop(*_WORKING_COLUMNS)
     written = change.append(feed.table, stamped, feed.partition_by)
     if feed.control and feed.control.read_back:
         change.append(tables.AUDIT_RESULTS, change.run.stamp(_count_audit(feed, judged.accepted(feed), written)))
 
 
+def _as_facts(rows: DataFrame) -> DataFrame:
+    """Rows under the fact table's names, with an id and with all standard measures, whichever feed they come from."""
+    added = {name: F.lit(None).cast("double") for name in MEASURES if name not in rows.columns}
+    added["surrogate_id"] = F.col("ids_before") + F.col("row_no")
+    return rows.withColumns(added).withColumnsRenamed(FACT_NAMES)
+
+
 def _count_audit(feed: Feed, accepted: DataFrame, written: DataFrame) -> DataFrame:
     """Compare the files' record counts with the rows that are actually in the written table."""
     grain = ["file_id", "file_name", "sector", *(["city"] if feed.control.by_city else []), "date_key"]

@@ -19,7 +19,6 @@ from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.inbox import Inbox
 
 FILE_VERDICTS = "file_verdicts"
-REJECTS_EXPORT = "rejects_export"
 PREFLIGHT_FINDINGS = "preflight_findings"
 PREFLIGHT_TOTALS = "preflight_totals"
 PREFLIGHT_SUMMARY = "preflight_summary"
@@ -60,14 +59,15 @@ def gate_files(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> Data
 def export_rejects(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Export the rows of the files that would be rejected as CSV, in folders by sector and verdict.
 
-    No cell is altered, and cells outside the template come as JSON in one column. Returns the export as read back.
+    No cell is altered, and cells outside the template come as JSON in one column. The export, which is returned as read
+    back, is called ``<feed>_rejects_export`` and takes the place of the feed's last one.
     """
     rejected = gate.rejected_files(_verdicts(feed, inbox, warehouse)).select("file_id", "verdict")
     files = inbox.files.select("file_id", "file_name", "sector", "column_names").join(rejected, "file_id")
     rows = inbox.cells(feed.rows_table, files, inbox.columns_of(feed))
     with warehouse.change("export rejects", run) as change:
         flat = rows.withColumn("other_cells", F.to_json("other_cells"))
-        return change.export(REJECTS_EXPORT, flat, partition_by=["sector", "verdict"])
+        return change.export(f"{feed.name}_rejects_export", flat, partition_by=["sector", "verdict"])
 
 
 def preflight(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:

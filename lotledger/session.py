@@ -19,12 +19,25 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning these wide tables does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# On one machine the data is small, and what counts is the fixed cost of each stage.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("lotledger").config(map={**SESSION_SETTINGS, **(settings or {})})
+    """Start a session, or take the active one. Without ``master``, the one given to ``spark-submit`` is used."""
+    if active := SparkSession.getActiveSession():
+        return with_defaults(active)
+    is_local = master is not None and master.startswith("local")
+    chosen = {**SESSION_SETTINGS, **(LOCAL_SETTINGS if is_local else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("lotledger").config(map=chosen)
     return with_defaults((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -21,15 +21,17 @@ from lotledger.operators.joins import union_all
 from lotledger.sinks.folders import Location
 
 # CSV in which every cell survives as it is: padding, line breaks and quotes, and null apart from empty text.
+# Where an option must name a character that is to have no effect, it names a Unicode noncharacter.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": "\ufdd1",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
-# The reader nulls every field equal to ``nullValue``, quoted or not. A noncharacter leaves that to absent fields.
+# The reader nulls every field equal to ``nullValue``, quoted or not. Only absent fields are meant to be null.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\ufdd0"}}
 
 
@@ -63,6 +65,7 @@ class _Write:
     replaces: bool
     file_format: str
     schema: str
+    partition_by: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -160,7 +163,7 @@ class Warehouse:
         """One scan for each layout among the writes of a table."""
         paths = defaultdict(list)
         for write in writes:
-            paths[write.table, write.file_format, write.schema].append(self._path(write))
+            paths[write.table, write.file_format, write.schema, tuple(write.partition_by)].append(self._path(write))
         return [
             self.spark.read.load(
                 folders,
@@ -169,7 +172,7 @@ class Warehouse:
                 basePath=f"{self.root}/{table}",
                 **_READ_OPTIONS[file_format],
             ).drop("write")
-            for (table, file_format, schema), folders in paths.items()
+            for (table, file_format, schema, _), folders in paths.items()
         ]
 
 
@@ -210,7 +213,7 @@ class Change:
         self, table: str, rows: DataFrame, partition_by: Sequence[str], file_format: str, replaces: bool
     ) -> DataFrame:
         schema = rows.schema.toNullable().json()
-        write = _Write(table, f"write={uuid4().hex}", self.run.id, replaces, file_format, schema)
+        write = _Write(table, f"write={uuid4().hex}", self.run.id, replaces, file_format, schema, partition_by)
         path = self._warehouse._path(write)
         rows.write.save(path, format=file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
         self._commit.writes.append(write)

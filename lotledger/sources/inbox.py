@@ -77,6 +77,10 @@ class Inbox:
         """The inbox reduced to the files whose ``file_id`` is in ``files``."""
         return self.with_listing(self._tables["source_files"].join(files.select("file_id"), "file_id", "left_semi"))
 
+    def without(self, files: DataFrame) -> "Inbox":
+        """The inbox without the files whose ``file_id`` is in ``files``."""
+        return self.with_listing(self._tables["source_files"].join(files.select("file_id"), "file_id", "left_anti"))
+
     def within_ids(self, tables: Iterable[str], first_id: int | None, last_id: int | None) -> "Inbox":
         """The inbox with a range of file ids as a filter on tables of rows, which lets their scans skip the rest."""
         in_range = F.col("file_id").between(first_id, last_id)

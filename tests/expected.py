@@ -17,16 +17,16 @@ def statement(name: str) -> str:
 
 
 @cache
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables and the shared definitions."""
+def database(data_dir: str, *overrides: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the folder's tables, any statements that redefine them, and the shared definitions."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-    return connection.execute(statement("_definitions"))
+    return connection.execute("".join([*overrides, statement("_definitions")]))
 
 
-def expected_rows(data_dir: str, sql: str) -> list[dict]:
-    cursor = database(data_dir).cursor().execute(sql)
+def expected_rows(data_dir: str, sql: str, *overrides: str) -> list[dict]:
+    cursor = database(data_dir, *overrides).cursor().execute(sql)
     names = [column[0] for column in cursor.description]
     return [dict(zip(names, row, strict=True)) for row in cursor.fetchall()]
 
