@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.feeds.market import SINGLE_PERIOD, STANDARD_FEEDS
+from lotledger.feeds.market import SINGLE_PERIOD_FEEDS, STANDARD_FEEDS
 from lotledger.feeds.sectors import SECTORS
 from lotledger.feeds.side import SIDE_FEEDS
 from lotledger.feeds.spec import Feed
@@ -28,7 +28,7 @@ from lotledger.sources.inbox import Inbox
 from lotledger.sources.tables import Tables
 from lotledger.sources.uploads import find_uploads, read_folder
 
-FEEDS = {feed.name: feed for feed in (*STANDARD_FEEDS, SINGLE_PERIOD)}
+FEEDS = {feed.name: feed for feed in (*STANDARD_FEEDS, *SINGLE_PERIOD_FEEDS)}
 
 # Each report, and the warehouse tables that are its arguments.
 REPORTS = {
@@ -85,7 +85,7 @@ COMMANDS: dict[str, tuple[str, Callable[[_Call], DataFrame | None]]] = {
     "preflight": ("check files without loading them", lambda call: review.preflight(call.feeds, *call.job)),
     "load": ("load the listed files", lambda call: load_feeds(call.feeds, *call.job)),
     "ingest": ("load CSV and XLSX files from their bytes", _ingest),
-    "side-tables": ("store maps, shops, schools and case studies", lambda call: store_side_tables(SIDE_FEEDS, *call.job)),
+    "side-tables": ("store maps, shop lists and the like", lambda call: store_side_tables(SIDE_FEEDS, *call.job)),
     "export-rejects": ("export faulty files as CSV", lambda call: call.per_feed(review.export_rejects, call.feeds)),
     "findings": ("count what each file's owner should look at", lambda call: review.report_findings(*call.job)),
     "audit": (
@@ -97,6 +97,10 @@ COMMANDS: dict[str, tuple[str, Callable[[_Call], DataFrame | None]]] = {
         lambda call: corrections.apply_patches([sector.name for sector in SECTORS], *call.job),
     ),
     "key-changes": ("resolve requests to change projects", lambda call: corrections.resolve_key_changes(*call.job)),
+    "apply-key-changes": (
+        "move facts to the projects that were meant",
+        lambda call: corrections.apply_key_changes(call.warehouse, call.run),
+    ),
     "propose": (
         "turn blocking values into candidate entries",
         lambda call: call.per_feed(dictionary_upkeep.propose_entries, call.feeds),

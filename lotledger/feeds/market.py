@@ -95,16 +95,6 @@ MAIN_SECTOR = Feed(
     partition_by=("sector",),
 )
 
-# The same files when each covers one quarter: names may not repeat at all, and developers are taken as written.
-SINGLE_PERIOD = replace(
-    MAIN_SECTOR,
-    name="single_period",
-    fields=(*MAIN_SECTOR.fields, Field("developer")),
-    lookups=tuple(lookup for lookup in MAIN_SECTOR.lookups if lookup is not DEVELOPER),
-    duplicate_key=("sub_project_name",),
-    dated_by_name=True,
-)
-
 INDUSTRIAL_PARK = Feed(
     "industrial_park",
     file_feeds=("IP",),
@@ -163,6 +153,15 @@ PRODUCT_MIX = Feed(
             "primary_price_nsa", "secondary_price_nsa", "primary_price_la", "secondary_price_la",
             optional=True,
         ),
+        # The older template lists kinds of unit rather than single units.
+        *fields(label, "mix_name", "sub_project_type", optional=True),
+        *fields(
+            number,
+            "total_supply", "area_nfa_min", "area_nfa_max", "area_nsa_min", "area_nsa_max", "nfa_primary_price",
+            "nsa_primary_price", "nsa_secondary_price", "nfa_secondary_price", "la_min", "la_max", "gfa_min",
+            "gfa_max", "la_primary_price", "gfa_primary_price", "la_secondary_price", "gfa_secondary_price",
+            optional=True,
+        ),
     ),
     lookups=(PROJECT_CITY, PROJECT_DISTRICT, GRADE),
     fallbacks={"project_name": "sub_project_name"},
@@ -259,3 +258,22 @@ STANDARD_FEEDS = (
     FOREIGN_INVESTMENT,
     INFRASTRUCTURE,
 )
+
+
+def single_period(feed: Feed) -> Feed:
+    """The feed for files that cover one quarter each, which their name gives.
+
+    Where the feed forbids repeats a project's name may then not repeat at all, and developers are taken as written.
+    """
+    developers = [lookup for lookup in feed.lookups if lookup.domain == DEVELOPER.domain]
+    return replace(
+        feed,
+        name=f"{feed.name}_single_period",
+        fields=(*feed.fields, *(Field(lookup.name, label, lookup.source) for lookup in developers)),
+        lookups=tuple(lookup for lookup in feed.lookups if lookup not in developers),
+        duplicate_key=("sub_project_name",) if feed.duplicate_key else (),
+        dated_by_name=True,
+    )
+
+
+SINGLE_PERIOD_FEEDS = tuple(map(single_period, (MAIN_SECTOR, INDUSTRIAL_PARK, MACRO)))

@@ -1,11 +1,12 @@
 """Typed values from raw cells. A cell that cannot be read gives null, never an error."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import WHITE_SPACE
+from lotledger.functions.text import WHITE_SPACE, WHITE_SPACE_CHARACTERS
 
 # Spark's own casts also accept ``2F``, ``1d`` and ``Infinity``, so the shape of a numeral is checked first.
 # Commas are thousands separators wherever they stand.
@@ -19,7 +20,7 @@ _NOT_ZERO = rf"(?!0(?:\.0)?{WHITE_SPACE}*\z)"
 def _numeral(cell: Column | str, shape: str) -> Column:
     """The cell as a double if, white space at its ends aside, it has the given shape."""
     fits = F.rlike(cell, F.lit(rf"^{WHITE_SPACE}*{shape}{WHITE_SPACE}*\z"))
-    return F.when(fits, F.regexp_replace(cell, "[^-+.0-9eE]", "").try_cast("double"))
+    return F.when(fits, F.replace(F.btrim(cell, F.lit(WHITE_SPACE_CHARACTERS)), F.lit(",")).try_cast("double"))
 
 
 def number(cell: Column | str, keep_zero: bool = False) -> Column:
@@ -53,3 +54,8 @@ def iso_date(cell: Column | str) -> Column:
     """The ``yyyy-MM-dd`` date that a cell starts with; a time of day after it is ignored."""
     pattern = rf"^{WHITE_SPACE}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})"
     return F.when(F.rlike(cell, F.lit(pattern)), F.regexp_extract(cell, pattern, 1).try_cast("date"))
+
+
+def local_time(time: datetime) -> Column:
+    """A Python time as a timestamp without time zone, whatever the zones of the session and the machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -16,8 +16,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode's horizontal and vertical white space, as a regular expression.
+# Unicode's horizontal and vertical white space, as a regular expression and spelt out.
 WHITE_SPACE = r"[\h\v]"
+WHITE_SPACE_CHARACTERS = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 _VISIBLE = r"[^\h\v]"
 
 # What spreadsheets and their authors write for "no value"; matched in any case.
@@ -61,8 +62,10 @@ def has_value(cell: Column | str, keep_zero: bool = False) -> Column:
 
 def clean(cell: Column | str, keep_zero: bool = False) -> Column:
     """The tidy cell without the ``.0`` that spreadsheets add to whole numbers, or null if it has no value."""
-    whole_number = r"^([+-]?[0-9]+)\.0\z"
-    return F.when(has_value(cell, keep_zero), F.regexp_replace(_collapse_white_space(cell), whole_number, "$1"))
+    # Most cells are words that need no work, which one test can tell: no placeholder is a word of six letters.
+    is_clean = F.rlike(cell, F.lit(rf"^(?=\p{{L}}.{{5}}){_VISIBLE}++(?: {_VISIBLE}++)*+\z"))
+    without_point = F.regexp_replace(_collapse_white_space(cell), r"^([+-]?[0-9]+)\.0\z", "$1")
+    return F.when(is_clean, F.trim(cell)).when(has_value(cell, keep_zero), without_point)
 
 
 def fold(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Sums for fitting models. A floating-point sum changes with the order of rows, and predictions would change with it."""
+"""Sums for fitting models. A floating-point sum changes with the order of rows, and so would the predictions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotledger.feeds.market import UNRATED
 from lotledger.feeds.sectors import GRADED_SECTOR_NAMES
 from lotledger.models.fixed_point import steady_mean, steady_sum
+from lotledger.models.outliers import plausible_prices
 from lotledger.operators.joins import attach
 from lotledger.reports.market import current_facts
 from lotledger.sinks.scratch import Scratch
@@ -35,7 +36,7 @@ def predict_grades(projects: DataFrame, facts: DataFrame, scratch: Scratch, fold
 
 
 def _priced_members(projects: DataFrame, facts: DataFrame) -> DataFrame:
-    priced = current_facts(facts).where("price > 0").groupBy("project_key")
+    priced = plausible_prices(current_facts(facts)).groupBy("project_key")
     figures = priced.agg(*(steady_mean(F.log(name)).alias(f"log_{name}") for name in ("price", "stock")))
     graded = projects.where(F.col("sector").isin(*GRADED_SECTOR_NAMES))
     return graded.select("project_key", "sector", "project_city_name", "project_grade").join(figures, "project_key")

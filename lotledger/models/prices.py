@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.models.fixed_point import steady_mean, steady_sum
+from lotledger.models.outliers import plausible_prices
 from lotledger.operators.calendar import on_calendar, quarter_number
 from lotledger.operators.joins import attach
 from lotledger.reports.market import current_facts
@@ -30,11 +31,10 @@ def estimate_prices(
 
     The estimate is null in a sector that has no such prices.
     """
-    dated = on_calendar(current_facts(facts), calendar).select(
-        "surrogate_id", "sector", "project_key", "price", (quarter_number() / 4 - first_year).alias("years")
-    )
+    current = on_calendar(current_facts(facts), calendar).withColumn("years", quarter_number() / 4 - first_year)
+    dated = scratch.keep(current.select("surrogate_id", "sector", "project_key", "price", "years"))
     members = projects.select("project_key", *_ATTRIBUTES)
-    training = dated.where("years < 0 AND price > 0")
+    training = plausible_prices(dated.where("years < 0"))
     history = scratch.keep(_project_moments(training).join(members, "project_key", "left"))
 
     trend = F.coalesce(F.try_divide(steady_sum(F.col("covariation")), steady_sum(F.col("variation"))), F.lit(0.0))

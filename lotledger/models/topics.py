@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.parsing import local_time
 from lotledger.functions.text import fold
 from lotledger.sinks.scratch import Scratch
 
@@ -23,7 +24,7 @@ def classify_articles(articles: DataFrame, trained_before: datetime, scratch: Sc
     Exact repeats count once. The prediction is null only if there is nothing to learn from.
     """
     text = F.lower(fold(F.concat_ws(" ", "title", "short_description")))
-    is_early = F.col("crawl_time") < F.lit(trained_before.isoformat()).cast("timestamp_ntz")
+    is_early = F.col("crawl_time") < local_time(trained_before)
     described = {
         "words": F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0),
         "is_example": is_early & F.isnotnull("topic"),

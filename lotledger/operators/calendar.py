@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import fits_broadcast
+from lotledger.operators.sizing import broadcast_if_small
 
 QUARTER = ("cal_year", "cal_quarter")
 
@@ -24,7 +24,7 @@ def build_calendar(spark: SparkSession, first_day: date, last_day: date) -> Data
 def on_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """The rows whose ``date_key`` is a calendar day, with that day's year and quarter. A left join keeps all rows."""
     days = calendar.select("date_key", *QUARTER)
-    return rows.join(F.broadcast(days) if fits_broadcast(calendar) else days, "date_key", how)
+    return rows.join(broadcast_if_small(days, calendar), "date_key", how)
 
 
 def quarter_number() -> Column:

@@ -3,16 +3,20 @@
 A *sheet* row, as ``Inbox.sheets`` gives it, has its raw ``cells`` and its file's ``column_names`` in the same order.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions import headers
 from lotledger.functions.parsing import number
 from lotledger.functions.text import clean, fold, spelling, title_case
-from lotledger.operators.joins import attach, fits_broadcast
+from lotledger.operators.joins import attach
+from lotledger.operators.sizing import broadcast_if_small
 
 # Columns whose names contain one of these hold addresses, which title case would break.
-ADDRESS_COLUMNS = "link|image|email"
+ADDRESS_COLUMNS = ("link", "image", "email")
 # 2^14 buckets give a standard error of 0.8 percent, in 8 KB per column.
 _SKETCH_PRECISION = 14
 
@@ -28,13 +32,15 @@ def named_cells(sheets: DataFrame) -> DataFrame:
 def cleaned_cells(sheets: DataFrame) -> DataFrame:
     """Every named cell that is not null, ``cleaned`` with its accents and ``folded`` without them."""
     cells = named_cells(sheets).dropna(subset="cell")
-    cleaned = cells.withColumns({"_clean": clean("cell"), "_is_address": F.rlike("column_name", F.lit(ADDRESS_COLUMNS))})
+    is_address = reduce(operator.or_, (F.col("column_name").contains(word) for word in ADDRESS_COLUMNS))
 
     def styled(text: Column) -> Column:
-        return F.when(F.col("_is_address"), text).otherwise(title_case(text))
+        return F.when(is_address, text).otherwise(title_case(text))
 
-    forms = {"cleaned": styled(F.col("_clean")), "folded": styled(fold("_clean"))}
-    return cleaned.withColumns(forms).drop("_clean", "_is_address")
+    cleaned = cells.withColumn("_clean", clean("cell")).withColumn("cleaned", styled(F.col("_clean")))
+    is_ascii = F.octet_length("_clean") == F.length("_clean")
+    folded = F.when(is_ascii, F.col("cleaned")).otherwise(styled(fold("_clean")))
+    return cleaned.withColumn("folded", folded).drop("_clean")
 
 
 def profile_columns(sheets: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def header_faults(files: DataFrame, templates: DataFrame) -> DataFrame:
     opened = files.dropna(subset="header_cells").withColumn(
         "_actual", F.array_compact(headers.written_names("header_cells"))
     )
-    paired = attach(opened, F.broadcast(expected) if fits_broadcast(templates) else expected, "feed", "inner")
+    paired = attach(opened, broadcast_if_small(expected, templates), "feed", "inner")
     all_places = F.array_union(F.transform("_actual", lambda _, index: index + 1), F.map_keys("_expected"))
     compared = paired.withColumn("column_no", F.explode(all_places)).withColumns(
         {
@@ -118,9 +124,9 @@ def header_faults(files: DataFrame, templates: DataFrame) -> DataFrame:
 def overlong_columns(sheets: DataFrame, templates: DataFrame) -> DataFrame:
     """The columns of each file whose raw cells exceed the template's ``max_length``, and by how much and how often."""
     template_name = F.get(headers.column_names(F.array("header_name"), F.col("feed")), 0).alias("column_name")
-    limits = templates.dropna(subset="max_length").groupBy("feed", template_name).agg(F.min("max_length").alias("max_length"))
+    limits = templates.groupBy("feed", template_name).agg(F.min("max_length").alias("max_length")).dropna()
     lengths = named_cells(sheets).withColumn("_length", F.length("cell")).drop("cell")
-    checked = attach(lengths, F.broadcast(limits) if fits_broadcast(templates) else limits, ["feed", "column_name"], "inner")
+    checked = attach(lengths, broadcast_if_small(limits, templates), ["feed", "column_name"], "inner")
     return (
         checked.where(F.col("_length") > F.col("max_length"))
         .groupBy("file_id", "file_name", "sector", "column_name", "max_length")

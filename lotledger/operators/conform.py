@@ -6,10 +6,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_COLUMNS
 from lotledger.feeds.spec import Feed, Field, Lookup
 from lotledger.functions.text import spelling
 from lotledger.operators.dictionaries import Dictionary
-from lotledger.sources.inbox import FILE_COLUMNS
 
 # What ``conform`` adds for judging a file; none of it is stored with the rows.
 EVIDENCE_COLUMNS = ("repeat_key", "misses", "row_date_key")
@@ -37,7 +37,7 @@ def read_fields(rows: DataFrame, feed: Feed, *extra: Column) -> DataFrame:
 def conform(rows: DataFrame, feed: Feed, dictionary: Dictionary, *extra: Column) -> DataFrame:
     """Read the feed's fields and look up its standard values. No row is dropped or repeated.
 
-    Beside the feed's own columns and ``extra`` (see ``read_fields``), each row gets the evidence for its file's verdict:
+    Beside the feed's own columns and ``extra`` (see ``read_fields``), each row gets the evidence for a verdict:
 
     * ``repeat_key``: the raw cells that may not repeat, null if the feed allows repeats;
     * ``misses``: domain, spelling and severity of each failed lookup;

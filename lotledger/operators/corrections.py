@@ -1,10 +1,9 @@
 """Judging and applying corrections: patches to stored facts, and changes of a project's key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FACT_GRAIN, FILE_COLUMNS, ROW_ORDER
 from lotledger.feeds.corrections import KEY_CHANGE_COLUMNS, KEY_CHANGES, PATCHED_TEXTS, PATCHES
 from lotledger.functions.text import has_value
 from lotledger.operators import gate, keys
@@ -12,9 +11,8 @@ from lotledger.operators.conform import conform, keep_own_measures
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.graphs import follow_to_end
 from lotledger.operators.joins import attach
-from lotledger.operators.versions import FACT_GRAIN, of_files
+from lotledger.operators.versions import of_files
 from lotledger.sinks.scratch import Scratch
-from lotledger.sources.inbox import FILE_COLUMNS, ROW_ORDER
 
 
 def conform_patches(raw_rows: DataFrame, dictionary: Dictionary, projects: DataFrame) -> DataFrame:
@@ -30,17 +28,18 @@ def patched_columns(patches: DataFrame) -> list[str]:
 
 
 def with_patch_fault(patches: DataFrame, current_facts: DataFrame) -> DataFrame:
-    """Add ``key_fault``: ``unknown`` if the row names no project, ``orphan`` if it has no fact to correct, else null."""
+    """Add ``key_fault``: ``unknown`` if the row names no project, ``orphan`` if it has no fact to correct."""
     targets = patches.select(*FACT_GRAIN).dropna().distinct()
     found = attach(current_facts.select(*FACT_GRAIN), targets, FACT_GRAIN, "left_semi").distinct()
     fault = F.when(F.isnull("project_key"), "unknown").when(F.isnull("_found"), "orphan")
-    return attach(patches, found.withColumn("_found", F.lit(True)), FACT_GRAIN).withColumn("key_fault", fault).drop("_found")
+    marked = attach(patches, found.withColumn("_found", F.lit(True)), FACT_GRAIN)
+    return marked.withColumn("key_fault", fault).drop("_found")
 
 
 def judge_patches(patches: DataFrame) -> DataFrame:
     """One row per file of ``with_patch_fault`` rows, with the first ``verdict`` that applies.
 
-    The verdicts are ``misses``, ``unknown_key``, ``repeated_key`` (two rows for one fact), ``orphans`` and ``accepted``.
+    They are ``misses``, ``unknown_key``, ``repeated_key`` (two rows for one fact), ``orphans`` and ``accepted``.
     """
     per_fact = patches.groupBy(*FILE_COLUMNS, *FACT_GRAIN).agg(
         F.count("*").alias("rows"),
@@ -59,13 +58,13 @@ def judge_patches(patches: DataFrame) -> DataFrame:
     )
 
 
-def overlay_patches(current_facts: DataFrame, patches: DataFrame, columns: Sequence[str]) -> DataFrame:
+def overlay_patches(current_facts: DataFrame, patches: DataFrame) -> DataFrame:
     """All current rows of each file that a patch hits, with the patches' values laid over them.
 
     For each column the last non-null value in file order wins, so a patch cannot blank a value. Whole files are
     returned because a new version hides everything in the old one. ``patched`` tells which rows were hit.
     """
-    order = f"struct({', '.join(ROW_ORDER)})"
+    columns, order = patched_columns(patches), f"struct({', '.join(ROW_ORDER)})"
     latest = [F.expr(f"max_by({name}, if({name} IS NULL, NULL, {order})) AS _new_{name}") for name in columns]
     merged = patches.dropna(subset=FACT_GRAIN).groupBy(*FACT_GRAIN).agg(F.lit(True).alias("patched"), *latest)
     hit = attach(current_facts, merged.select(*FACT_GRAIN), FACT_GRAIN, "left_semi")
@@ -124,3 +123,11 @@ def final_keys(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     return follow_to_end(latest.where("node <> successor"), scratch).selectExpr(
         "node AS project_key", "successor", "terminus AS final_key", "int(hops) AS hops", "terminus IS NULL AS endless"
     )
+
+
+def overlay_keys(current_facts: DataFrame, chains: DataFrame) -> DataFrame:
+    """All current rows of each file that has a fact to move by ``final_keys``; ``patched`` tells which were moved."""
+    moves = chains.select("project_key", "final_key").dropna()
+    hit = attach(current_facts, moves, "project_key", "left_semi")
+    moved = {"project_key": F.coalesce("final_key", "project_key"), "patched": F.isnotnull("final_key")}
+    return attach(of_files(current_facts, hit), moves, "project_key").withColumns(moved).drop("final_key")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lotledger.feeds.sectors import INDUSTRIAL_PARK
 from lotledger.functions.text import fold, match_form, tidy, title_case
-from lotledger.operators.joins import attach, first_per_group, fits_broadcast, last_per_group
+from lotledger.operators.joins import attach, first_per_group, last_per_group
 from lotledger.operators.numbering import number_rows
+from lotledger.operators.sizing import broadcast_if_small
 from lotledger.operators.spelling import near_matches
 from lotledger.sinks.scratch import Scratch
 
@@ -73,8 +74,7 @@ class Dictionary:
     def __init__(self, entries: DataFrame):
         # Grouping by the join key also shows the optimizer that a lookup adds no rows, so it drops those nobody reads.
         keys = _ranked(entries).groupBy(_lookup_key(*ENTRY_KEY).alias("key"))
-        values = keys.agg(F.max_by("cleaned_value", "precedence"))
-        self._values = F.broadcast(values) if fits_broadcast(entries) else values.hint("rebalance")
+        self._values = broadcast_if_small(keys.agg(F.max_by("cleaned_value", "precedence")), entries)
 
     def look_up(self, rows: DataFrame, domain: str, spelling: Column, into: str) -> DataFrame:
         """Add the column ``into``: the domain's standard value for a spelling, or null if there is none."""
@@ -92,11 +92,7 @@ def replace_known(rows: DataFrame, column: str, entries: DataFrame, domain: str)
         match_form("raw_value").alias("_spelling"), "entry_id", "cleaned_value"
     )
     latest = last_per_group(spellings.dropna(subset="_spelling"), ["_spelling"], ["entry_id"])
-    matched = attach(
-        rows.withColumn("_spelling", match_form(column)),
-        F.broadcast(latest) if fits_broadcast(entries) else latest,
-        "_spelling",
-    )
+    matched = attach(rows.withColumn("_spelling", match_form(column)), broadcast_if_small(latest, entries), "_spelling")
     replaced = F.col("entry_id").isNotNull()
     value = title_case(F.when(replaced, F.col("cleaned_value")).otherwise(tidy(column)))
     return matched.withColumns({column: value, "replaced": replaced}).drop(*latest.columns)

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_COLUMNS, FILE_ORDER
 from lotledger.operators.joins import attach, last_per_group
-from lotledger.sources.inbox import FILE_COLUMNS, FILE_ORDER
 
 ACCEPTED = "accepted"
 

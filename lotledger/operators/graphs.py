@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import attach, union_all
+from lotledger.operators.joins import attach
 from lotledger.sinks.scratch import Scratch
 
 
@@ -63,6 +63,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has a lower neighbour and any second neighbour."""
-    ends = union_all([edges.selectExpr("node", "true AS is_upper"), edges.selectExpr("other AS node", "false AS is_upper")])
+    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, is_upper)")
     degrees = ends.groupBy("node").agg((F.bool_or("is_upper") & (F.count("*") > 1)).alias("is_inner"))
     return degrees.where("is_inner").isEmpty()

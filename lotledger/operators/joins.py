@@ -7,29 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-
-# Cleaning costs far more per byte than scanning, so a table that Spark would scan in a few tasks is worth spreading.
-_BYTES_PER_CLEANING_TASK = 256 * 1024
-_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the size of the files for a scan, and huge where Spark cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are known to be small enough to be sent to every executor."""
-    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
-
-
-def spread(table: DataFrame, *row_key: str) -> DataFrame:
-    """Give a small table enough tasks to keep the cores busy. A large one has them already and is not shuffled."""
-    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_CLEANING_TASK)
-    return table.repartition(tasks, *row_key) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else table
-
 
 def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``other`` to ``rows`` on columns of equal name, with nulls equal. The key columns of ``rows`` stay.

@@ -7,13 +7,14 @@ equal. The dimension is insert-only and may hold a natural key twice; a row then
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import ROW_ORDER
 from lotledger.feeds.market import BRANDED
 from lotledger.feeds.sectors import SECTORS, VLTH
 from lotledger.functions.text import match_form
 from lotledger.operators.joins import attach
 from lotledger.operators.numbering import number_rows
+from lotledger.operators.sizing import spread
 from lotledger.sinks.scratch import Scratch
-from lotledger.sources.inbox import ROW_ORDER
 
 PROJECTS_SCHEMA = (
     "project_key bigint, sector string, project_name string, sub_project_name string, project_city_name string, "
@@ -43,7 +44,8 @@ _PART_SEPARATOR = " \x1f "
 
 def as_rows(projects: DataFrame) -> DataFrame:
     """The dimension under the column names of conformed rows, with each member's class and natural key."""
-    return with_natural_key(projects.withColumnsRenamed({stored: name for name, stored in DIMENSION_NAMES.items()}))
+    row_names = {stored: name for name, stored in DIMENSION_NAMES.items()}
+    return with_natural_key(spread(projects, "project_key").withColumnsRenamed(row_names))
 
 
 def natural_key(without: str | None = None) -> Column:

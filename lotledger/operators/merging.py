@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import ROW_ORDER
 from lotledger.functions.measures import shared_measures
 from lotledger.operators.joins import attach
-from lotledger.sources.inbox import ROW_ORDER
 
 SERIES_POINT = ("city", "district", "indicator", "attribute_lv1", "date_key")
 

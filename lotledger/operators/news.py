@@ -28,11 +28,20 @@ def as_articles(sightings: DataFrame) -> DataFrame:
     return renamed.withColumns({name: label(name) for name in ARTICLE_COLUMNS if name not in ("link", "crawl_time")})
 
 
+def not_in_history(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``history``, nulls equal. ``rows`` is evaluated twice.
+
+    The history is first cut down to the keys asked for, so that a small batch scans it without shuffling it.
+    """
+    seen = attach(history.select(key), rows.select(key).distinct(), key, "left_semi").distinct()
+    return attach(rows, seen, key, "left_anti")
+
+
 def unseen_articles(articles: DataFrame, stored: DataFrame) -> DataFrame:
     """The articles whose link and title are both new. A missing title counts as a title like any other."""
-    titles = stored.select(match_form("title").alias("_title")).distinct()
-    new_links = attach(articles, stored.select("link").distinct(), "link", "left_anti")
-    return attach(new_links.withColumn("_title", match_form("title")), titles, "_title", "left_anti").drop("_title")
+    title = {"_title": match_form("title")}
+    new_links = not_in_history(articles.withColumns(title), stored, "link")
+    return not_in_history(new_links, stored.withColumns(title), "_title").drop("_title")
 
 
 def first_per_title(articles: DataFrame) -> DataFrame:

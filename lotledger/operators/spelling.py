@@ -39,7 +39,8 @@ def near_matches(
     value_pieces = values.selectExpr("*", f"inline(array({', '.join(placements)}))").withColumn(
         "_piece", piece(value, F.length(value) - F.col("_growth"), F.col("_number"), F.col("_shift"))
     )
-    pairs = attach(value_pieces.select(*values.columns, "_piece"), known_pieces.drop("_number"), ["_piece", *block], "inner")
+    probes = value_pieces.select(*values.columns, "_piece")
+    pairs = attach(probes, known_pieces.drop("_number"), ["_piece", *block], "inner")
     measured = pairs.drop("_piece").withColumn("distance", F.levenshtein(value, spelling, max_distance))
     return measured.where(F.col("distance") >= 0)
 
@@ -48,8 +49,8 @@ def one_edit_links(names: DataFrame, node: str, text: str, block: str) -> DataFr
     """Links ``(node, other)`` that connect any two distinct names of a block that are one edit apart.
 
     Two names are one substitution apart if deleting the same position makes them equal, and one insertion apart if one
-    is the other with a position deleted. Names that meet in this way are linked to the lowest node among them instead of
-    to each other, which connects the same names with no more links than there are characters.
+    is the other with a position deleted. Names that meet in this way are linked to the lowest node among them instead
+    of to each other, which connects the same names with no more links than there are characters.
     """
     gap = F.col("_gap")
     shortened = F.when(gap == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), gap, F.lit(1)))

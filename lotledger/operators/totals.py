@@ -6,12 +6,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_COLUMNS
 from lotledger.feeds.sectors import CONTROL_MEASURES, SECTORS
 from lotledger.feeds.spec import Control
 from lotledger.functions.measures import control_total, shared_measures
 from lotledger.operators.calendar import on_calendar
 from lotledger.operators.versions import current_rows
-from lotledger.sources.inbox import FILE_COLUMNS
 
 METRICS = ("num_record", *CONTROL_MEASURES)
 # The measure columns that control totals are taken from.

@@ -10,15 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.columns import FACT_GRAIN, VERSION
 from lotledger.feeds.sectors import MEASURES
 from lotledger.functions.measures import shared_measures
+from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import attach
 
-VERSION = ("file_name", "import_date")
-FACT_GRAIN = ("project_key", "date_key")
-# Where several current facts describe one project and date, the last in this order stands for them.
-FACT_PRECEDENCE = ("import_date", "surrogate_id")
-
 _COMPARED_COLUMNS = ("project_city_name", "project_status", "form", *MEASURES)
 
 
@@ -56,7 +53,7 @@ def last_reload_changes(facts: DataFrame, compared: Sequence[str] = _COMPARED_CO
     """
     newest_first = Window.partitionBy("file_name").orderBy(F.desc("import_date"))
     versions = facts.select(*VERSION).distinct().withColumn("_age", F.row_number().over(newest_first))
-    last_two = versions.where(F.col("_age") <= 2).withColumn("_kept", F.count("*").over(Window.partitionBy("file_name")))
+    last_two = versions.where("_age <= 2").withColumn("_kept", F.count("*").over(Window.partitionBy("file_name")))
     rows = attach(facts, last_two.where(F.col("_kept") == 2), VERSION, "inner")
 
     content = F.struct("surrogate_id", *compared)
@@ -81,7 +78,7 @@ def last_reload_changes(facts: DataFrame, compared: Sequence[str] = _COMPARED_CO
 
 def totals_as_of(facts: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """Rows, files, stock and take-up per sector and date, as the warehouse showed them at each of the given times."""
-    moments = [F.lit(time.isoformat()).cast("timestamp_ntz") for time in dict.fromkeys(times)]
+    moments = [local_time(time) for time in dict.fromkeys(times)]
     imported = F.col("import_date")
     newest_then = [
         F.struct(moment.alias("as_of"), F.max(F.when(imported <= moment, imported)).alias("import_date"))

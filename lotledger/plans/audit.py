@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from lotledger import tables
 from lotledger.feeds.spec import Feed, Keys, job_name
 from lotledger.operators import gate, totals
-from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.versions import of_files
-from lotledger.plans.judge import judge_feeds
+from lotledger.plans.judge import judge_feeds, stored_dictionary, stored_projects
 from lotledger.reports.summaries import summarize_files
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
@@ -20,9 +19,9 @@ FILE_SUMMARIES = "file_summaries"
 
 def log_control_figures(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Append the control figures of every acceptable file to the control log and return them. Nothing is loaded."""
-    dictionary = Dictionary(warehouse.read(tables.DICTIONARY))
+    dictionary = stored_dictionary(warehouse)
     needs_projects = any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds)
-    projects = warehouse.read(tables.PROJECTS) if needs_projects else None
+    projects = stored_projects(warehouse) if needs_projects else None
     with Scratch(warehouse.spark) as scratch:
         judged = judge_feeds([_figures_only(feed) for feed in feeds], inbox, dictionary, projects, scratch)
         return warehouse.log(tables.CONTROL_LOG, judged.control_figures(), run, job=job_name("control", feeds))
@@ -30,7 +29,7 @@ def log_control_figures(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehous
 
 def log_file_summaries(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Append a one-row summary of every main-sector file to the table that tracks submissions, and return them."""
-    return warehouse.log(FILE_SUMMARIES, summarize_files(inbox, Dictionary(warehouse.read(tables.DICTIONARY))), run)
+    return warehouse.log(FILE_SUMMARIES, summarize_files(inbox, stored_dictionary(warehouse)), run)
 
 
 def audit_feed(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:

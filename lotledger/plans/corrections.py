@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
+from lotledger.columns import FACT_GRAIN
 from lotledger.feeds.corrections import KEY_CHANGES, PATCHES
 from lotledger.functions.measures import shared_measures
 from lotledger.operators import corrections, findings, gate
-from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import union_all
 from lotledger.operators.numbering import number_rows
-from lotledger.operators.versions import FACT_GRAIN, current_rows
-from lotledger.plans.judge import raw_rows
+from lotledger.operators.versions import current_rows
+from lotledger.plans.judge import raw_rows, stored_dictionary
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Run, Warehouse
+from lotledger.sinks.warehouse import Change, Run, Warehouse
 from lotledger.sources.inbox import Inbox
 
 PATCH_VERDICTS = "patch_verdicts"
@@ -58,9 +58,11 @@ def apply_patches(sectors: Sequence[str], inbox: Inbox, warehouse: Warehouse, ru
             verdicts = change.append(PATCH_VERDICTS, run.stamp(corrections.judge_patches(patches)))
             accepted = gate.in_files(patches, gate.accepted_files(verdicts))
             rejected = raw_rows(PATCHES.rows_table, inbox, gate.rejected_files(verdicts))
+            facts = warehouse.read(tables.FACTS)
+            overlaid = corrections.overlay_patches(current_rows(facts), accepted)
             run_together(
                 warehouse.spark,
-                lambda: change.append(tables.FACTS, _new_versions(accepted, warehouse, run, scratch), ["sector"]),
+                lambda: _store_versions(overlaid, facts, change, scratch),
                 lambda: change.append(PATCHES.table, run.stamp(_change_log(accepted)), PATCHES.partition_by),
                 lambda: change.append(tables.REJECTED_ROWS, run.stamp(rejected)),
                 lambda: change.append(tables.FINDINGS, run.stamp(_patch_findings(patches))),
@@ -76,7 +78,7 @@ def resolve_key_changes(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFra
     job = "resolve key changes"
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            dictionary, projects = Dictionary(warehouse.read(tables.DICTIONARY)), warehouse.read(tables.PROJECTS)
+            dictionary, projects = stored_dictionary(warehouse), warehouse.read(tables.PROJECTS)
             sides = scratch.keep(corrections.conform_key_changes(inbox.rows(KEY_CHANGES), dictionary, projects))
             found = findings.key_faults(sides, "side").union(findings.misses(sides))
             run_together(
@@ -87,8 +89,22 @@ def resolve_key_changes(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFra
     return warehouse.written_by(run, KEY_CHANGES.table, job)
 
 
+def apply_key_changes(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Move current facts to the final key of their project, by all resolved key changes, and return the new versions.
+
+    As with patches, each file with a moved fact gets a whole new version. Changes that go in circles move nothing.
+    """
+    job = "apply key changes"
+    if not warehouse.is_done(job, run):
+        with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
+            facts = warehouse.read(tables.FACTS)
+            moves = corrections.final_keys(warehouse.read(KEY_CHANGES.table), scratch)
+            _store_versions(corrections.overlay_keys(current_rows(facts), moves), facts, change, scratch)
+    return warehouse.written_by(run, tables.FACTS, job)
+
+
 def _checked_patches(rows: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    dictionary = Dictionary(warehouse.read(tables.DICTIONARY))
+    dictionary = stored_dictionary(warehouse)
     patches = scratch.keep(corrections.conform_patches(rows, dictionary, warehouse.read(tables.PROJECTS)))
     return scratch.keep(corrections.with_patch_fault(patches, current_rows(warehouse.read(tables.FACTS))))
 
@@ -113,20 +129,17 @@ def _change_log(patches: DataFrame) -> DataFrame:
     return logged.withColumns(shared_measures(values))
 
 
-def _new_versions(patches: DataFrame, warehouse: Warehouse, run: Run, scratch: Scratch) -> DataFrame:
-    """The patched files under new ids in their old order, and an import time that is later whatever the clock says."""
-    facts = warehouse.read(tables.FACTS)
-    overlaid = corrections.overlay_patches(current_rows(facts), patches, corrections.patched_columns(patches))
-    rows = overlaid.drop("source_id").withColumnRenamed("surrogate_id", "source_id")
+def _store_versions(rows: DataFrame, facts: DataFrame, change: Change, scratch: Scratch) -> None:
+    """Append corrected files under new ids, in their old order, and at a later time whatever the clock says."""
+    sourced = rows.drop("source_id").withColumnRenamed("surrogate_id", "source_id")
     numbered, highest_id = run_together(
-        warehouse.spark,
-        lambda: number_rows(rows, "surrogate_id", ["source_id"], scratch),
+        scratch.spark,
+        lambda: number_rows(sourced, "surrogate_id", ["source_id"], scratch),
         lambda: facts.agg(F.max("surrogate_id")).first()[0] or 0,
     )
-    return numbered.withColumns(
-        {
-            "surrogate_id": F.col("surrogate_id") + highest_id,
-            "import_date": F.greatest(run.import_date, F.expr("import_date + INTERVAL 1 MICROSECOND")),
-            "run_id": F.lit(run.id),
-        }
-    )
+    stamps = {
+        "surrogate_id": F.col("surrogate_id") + highest_id,
+        "import_date": F.greatest(change.run.import_date, F.expr("import_date + INTERVAL 1 MICROSECOND")),
+        "run_id": F.lit(change.run.id),
+    }
+    change.append(tables.FACTS, numbered.withColumns(stamps))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from lotledger import tables
 from lotledger.feeds.spec import Feed, job_name
 from lotledger.operators import dictionaries, gate
-from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach
-from lotledger.plans.judge import conform_feed
+from lotledger.plans.judge import conform_feed, stored_dictionary
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Change, Run, Warehouse
@@ -21,7 +20,7 @@ RETRY_LOG = "retry_log"
 
 def find_misses(feed: Feed, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """The values in the feed's files that the stored dictionaries do not know."""
-    return gate.missing_values(conform_feed(feed, inbox, Dictionary(warehouse.read(tables.DICTIONARY))))
+    return gate.missing_values(conform_feed(feed, inbox, stored_dictionary(warehouse)))
 
 
 def export_misses(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from lotledger import tables
 from lotledger.feeds.market import MACRO
 from lotledger.operators import gate, merging
-from lotledger.operators.dictionaries import Dictionary
-from lotledger.plans.judge import conform_feed
+from lotledger.plans.judge import conform_feed, stored_dictionary
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.inbox import Inbox
@@ -21,7 +19,7 @@ def merge_indicator_files(inbox: Inbox, warehouse: Warehouse, run: Run) -> None:
     Files may come in any order and any number of runs. One that has been merged before is skipped.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.change("merge indicators", run) as change:
-        rows = scratch.keep(conform_feed(MACRO, inbox, Dictionary(warehouse.read(tables.DICTIONARY))))
+        rows = scratch.keep(conform_feed(MACRO, inbox, stored_dictionary(warehouse)))
         files = gate.accepted_files(gate.judge_files(rows)).select("file_id")
         if MERGED_FILES in warehouse:
             files = files.join(warehouse.read(MERGED_FILES), "file_id", "left_anti")

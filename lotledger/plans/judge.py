@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger import tables
+from lotledger.columns import FILE_COLUMNS
 from lotledger.feeds.spec import Feed, Keys
 from lotledger.operators import findings, gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, conform
@@ -15,7 +17,8 @@ from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import union_all
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sources.inbox import FILE_COLUMNS, Inbox
+from lotledger.sinks.warehouse import Run, Warehouse
+from lotledger.sources.inbox import Inbox
 
 # From this many feeds in one table of rows, sorting it by feed once is cheaper than each feed scanning all of it.
 _FEEDS_WORTH_SORTING = 3
@@ -61,6 +64,18 @@ class JudgedFeeds:
         return union_all(found)
 
 
+def stored_dictionary(warehouse: Warehouse) -> Dictionary:
+    """The warehouse's dictionaries, ready for lookups."""
+    return Dictionary(warehouse.read(tables.DICTIONARY))
+
+
+def stored_projects(warehouse: Warehouse, without: Run | None = None) -> DataFrame:
+    """The project dimension, which is empty before the first load."""
+    if tables.PROJECTS not in warehouse:
+        return warehouse.spark.createDataFrame([], keys.PROJECTS_SCHEMA)
+    return warehouse.read(tables.PROJECTS, without)
+
+
 def conform_feed(feed: Feed, inbox: Inbox, dictionary: Dictionary, projects: DataFrame | None = None) -> DataFrame:
     """The conformed rows of all the feed's files, linked to ``projects`` if those are given."""
     rows = conform(inbox.rows(feed), feed, dictionary)

@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
+from lotledger.columns import FILE_COLUMNS, FILE_ORDER
 from lotledger.feeds.sectors import MEASURES
 from lotledger.feeds.spec import Feed, Keys, job_name
+from lotledger.functions.parsing import local_time
 from lotledger.operators import gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, keep_own_measures
-from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach, union_all
 from lotledger.operators.numbering import running_totals
-from lotledger.plans.judge import JudgedFeeds, judge_feeds, raw_rows
+from lotledger.plans.judge import JudgedFeeds, judge_feeds, raw_rows, stored_dictionary, stored_projects
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Change, Run, Warehouse
-from lotledger.sources.inbox import FILE_COLUMNS, FILE_ORDER, Inbox
+from lotledger.sources.inbox import Inbox
 
 LOADED = "loaded"
 # Columns of conformed rows that have another name in the fact table.
@@ -30,15 +31,6 @@ _ADD_MEMBERS = "add members"
 _WORKING_COLUMNS = (*EVIDENCE_COLUMNS, "feed", "name_date", "natural_key", "project_class", "key_fault", "ids_before")
 
 
-@dataclass(frozen=True)
-class _Watermarks:
-    """What a load must stay above: the latest import time and the highest ids in the tables that it adds to."""
-
-    import_date: datetime = datetime.min
-    surrogate_id: int = 0
-    project_key: int = 0
-
-
 def load_feeds(
     feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run, stream: str | None = None
 ) -> DataFrame:
@@ -58,107 +50,134 @@ def load_feeds(
     job = job_name("load", feeds)
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            member_run = replace(run, id=stream or run.id)
-            judged, marks = run_together(
-                warehouse.spark,
-                partial(_judge_and_number, feeds, inbox, warehouse, member_run, scratch),
-                partial(_watermarks, feeds, warehouse),
-            )
-            history = warehouse.read(tables.LOAD_LOG) if stream and tables.LOAD_LOG in warehouse else None
-            versions = _versions(judged.verdicts, run, marks, history)
-
-            def store_accepted_files() -> None:
-                members = _add_members(judged, warehouse, member_run, marks, scratch)
-                stores = (partial(_store, feed, judged, versions, members, change) for feed in feeds)
-                run_together(warehouse.spark, *stores)
-
-            run_together(
-                warehouse.spark,
-                store_accepted_files,
-                lambda: change.append(tables.LOAD_LOG, _load_log(judged.verdicts, versions, run)),
-                lambda: change.append(tables.REJECTED_ROWS, run.stamp(_rejected_rows(feeds, inbox, judged.verdicts))),
-                lambda: change.append(tables.FINDINGS, run.stamp(judged.findings())),
-                lambda: change.export(tables.MISSES_EXPORT, judged.missing_values()),
-                partial(_log_control_figures, judged, change),
-            )
+            _Load(feeds, inbox, warehouse, run, scratch, stream).store(change)
     return warehouse.written_by(run, tables.LOAD_LOG, job)
 
 
 def register_projects(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Do only the dimension step of a load, and return the members that it adds."""
     with Scratch(warehouse.spark) as scratch:
-        judged = _judge(feeds, inbox, warehouse, run, scratch)
-        return _add_members(judged, warehouse, run, _watermarks(feeds, warehouse), scratch)
-
-
-def _judge(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run, scratch: Scratch) -> JudgedFeeds:
-    """Judge against the projects from before the run, so that a retry sees what the first attempt saw."""
-    is_keyed = any(feed.keys is not Keys.NONE for feed in feeds)
-    projects = warehouse.read(tables.PROJECTS, without=run) if is_keyed else None
-    return judge_feeds(feeds, inbox, Dictionary(warehouse.read(tables.DICTIONARY)), projects, scratch)
-
-
-def _judge_and_number(
-    feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run, scratch: Scratch
-) -> JudgedFeeds:
-    """Judge the files, then count the accepted ones and the row ids they use up, in file order."""
-    judged = _judge(feeds, inbox, warehouse, run, scratch)
-    accepted = (F.col("verdict") == gate.ACCEPTED).cast("bigint")
-    amounts = {"files_so_far": accepted, "ids_so_far": accepted * F.col("last_row_no")}
-    return replace(judged, verdicts=running_totals(judged.verdicts, FILE_ORDER, amounts, scratch))
-
-
-def _watermarks(feeds: Sequence[Feed], warehouse: Warehouse) -> _Watermarks:
-    """Project keys in facts count too, so that a new member never adopts the facts of a deleted one."""
-    names = {feed.table for feed in feeds} | {tables.PROJECTS for feed in feeds if feed.keys is Keys.ADD_UNKNOWN}
-    stored = [warehouse.read(name) for name in sorted(names) if name in warehouse]
-    if not stored:
-        return _Watermarks()
-    floors = vars(_Watermarks())
-    rows = union_all(table.select(*(name for name in floors if name in table.columns)) for table in stored)
-    highest = rows.agg(*(F.max(name).alias(name) for name in rows.columns)).first().asDict()
-    return _Watermarks(**{name: max(value, floors[name]) for name, value in highest.items() if value is not None})
-
-
-def _versions(verdicts: DataFrame, run: Run, marks: _Watermarks, history: DataFrame | None) -> DataFrame:
-    """Give each accepted file an import time of its own, a microsecond apart, and its own range of row ids."""
-    start = max(run.time - timedelta(microseconds=1), marks.import_date)
-    import_date = _shifted(replace(run, time=start).import_date, F.col("files_so_far"))
-    files = gate.accepted_files(verdicts)
-    if history is not None:
-        stems = history.where(F.col("verdict") == LOADED).groupBy("file_name")
-        stored = stems.agg(F.max(F.struct(*FILE_ORDER)).alias("_newest"), F.min("import_date").alias("_earliest"))
-        files = attach(files, stored, "file_name")
-        is_late = F.struct(*FILE_ORDER) < F.col("_newest")
-        import_date = F.when(is_late, _shifted(F.col("_earliest"), -F.col("files_so_far"))).otherwise(import_date)
-    ids_before = F.col("ids_so_far") - F.col("last_row_no") + marks.surrogate_id
-    return files.select("file_id", import_date.alias("import_date"), ids_before.alias("ids_before"))
+        return _Load(feeds, inbox, warehouse, run, scratch).register_projects()
 
 
-def _shifted(time: Column, microseconds: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", microseconds, time)
+@dataclass(frozen=True)
+class _Watermarks:
+    """What a load must stay above: the latest import time and the highest ids in the tables that it adds to."""
+
+    import_date: datetime = datetime.min
+    surrogate_id: int = 0
+    project_key: int = 0
 
 
-def _add_members(
-    judged: JudgedFeeds, warehouse: Warehouse, run: Run, marks: _Watermarks, scratch: Scratch
-) -> DataFrame | None:
-    """Commit the projects that accepted files name for the first time, and return all that this run has added."""
-    feeds = [feed for feed in judged.rows if feed.keys is Keys.ADD_UNKNOWN]
-    if not feeds:
-        return None
-    unknown = union_all(keys.unknown_projects(judged.accepted(feed)) for feed in feeds)
-    if warehouse.is_done(_ADD_MEMBERS, run):
-        added = keys.as_rows(warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS)).select("natural_key")
-        unknown = attach(unknown, added, "natural_key", "left_anti")
-    with warehouse.change(_ADD_MEMBERS, run) as change:
-        change.append(tables.PROJECTS, run.stamp(keys.mint_members(unknown, marks.project_key, scratch)))
-    return warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS)
+class _Load:
+    """One attempt at a load."""
+
+    def __init__(
+        self,
+        feeds: Sequence[Feed],
+        inbox: Inbox,
+        warehouse: Warehouse,
+        run: Run,
+        scratch: Scratch,
+        stream: str | None = None,
+    ):
+        self.feeds, self.inbox, self.warehouse, self.run, self.scratch = feeds, inbox, warehouse, run, scratch
+        self.is_batch = stream is not None
+        self.minting_feeds = [feed for feed in feeds if feed.keys is Keys.ADD_UNKNOWN]
+        # Opened before the dimension is read, so that it fails if another load mints keys in the meantime.
+        self.member_change = warehouse.change(_ADD_MEMBERS, replace(run, id=stream or run.id))
+
+    def register_projects(self) -> DataFrame:
+        return self._add_members(*run_together(self.warehouse.spark, self._judge, self._watermarks))
+
+    def store(self, change: Change) -> None:
+        judged, marks = run_together(self.warehouse.spark, lambda: self._numbered(self._judge()), self._watermarks)
+        versions = self._versions(judged.verdicts, marks)
+
+        def store_accepted_files() -> None:
+            members = self._add_members(judged, marks) if self.minting_feeds else None
+            stores = (partial(_store_feed, feed, judged, versions, members, change) for feed in self.feeds)
+            run_together(self.warehouse.spark, *stores)
+
+        def log(table: str, rows: DataFrame | None) -> None:
+            if rows is not None:
+                change.append(table, self.run.stamp(rows))
+
+        run_together(
+            self.warehouse.spark,
+            store_accepted_files,
+            lambda: change.append(tables.LOAD_LOG, _load_log(judged.verdicts, versions, self.run)),
+            lambda: log(tables.REJECTED_ROWS, self._rejected_rows(judged.verdicts)),
+            lambda: log(tables.FINDINGS, judged.findings()),
+            lambda: log(tables.CONTROL_LOG, judged.control_figures()),
+            lambda: change.export(tables.MISSES_EXPORT, judged.missing_values()),
+        )
+
+    def _judge(self) -> JudgedFeeds:
+        """Judge against the projects from before the run, so that a retry sees what the first attempt saw."""
+        is_keyed = any(feed.keys is not Keys.NONE for feed in self.feeds)
+        projects = stored_projects(self.warehouse, without=self.member_change.run) if is_keyed else None
+        return judge_feeds(self.feeds, self.inbox, stored_dictionary(self.warehouse), projects, self.scratch)
+
+    def _numbered(self, judged: JudgedFeeds) -> JudgedFeeds:
+        """Count the accepted files, and the row ids that they use up, in file order."""
+        accepted = (F.col("verdict") == gate.ACCEPTED).cast("bigint")
+        amounts = {"files_so_far": accepted, "ids_so_far": accepted * F.col("last_row_no")}
+        return replace(judged, verdicts=running_totals(judged.verdicts, FILE_ORDER, amounts, self.scratch))
+
+    def _watermarks(self) -> _Watermarks:
+        """Project keys in facts count too, so that a new member never adopts the facts of a deleted one."""
+        names = {feed.table for feed in self.feeds} | ({tables.PROJECTS} if self.minting_feeds else set())
+        stored = [self.warehouse.read(name) for name in sorted(names) if name in self.warehouse]
+        if not stored:
+            return _Watermarks()
+        floors = vars(_Watermarks())
+        rows = union_all(table.select(*(name for name in floors if name in table.columns)) for table in stored)
+        highest = rows.agg(*(F.max(name).alias(name) for name in rows.columns)).first().asDict()
+        return _Watermarks(**{name: max(value, floors[name]) for name, value in highest.items() if value is not None})
+
+    def _versions(self, verdicts: DataFrame, marks: _Watermarks) -> DataFrame:
+        """Give each accepted file an import time of its own, a microsecond apart, and its own range of row ids."""
+        files, place = gate.accepted_files(verdicts), F.col("files_so_far")
+        import_date = _shifted(local_time(max(self.run.time - timedelta(microseconds=1), marks.import_date)), place)
+        if self.is_batch and tables.LOAD_LOG in self.warehouse:
+            stems = self.warehouse.read(tables.LOAD_LOG).where(F.col("verdict") == LOADED).groupBy("file_name")
+            stored = stems.agg(F.max(F.struct(*FILE_ORDER)).alias("_newest"), F.min("import_date").alias("_earliest"))
+            files = attach(files, stored, "file_name")
+            is_late = F.struct(*FILE_ORDER) < F.col("_newest")
+            import_date = F.when(is_late, _shifted(F.col("_earliest"), -place)).otherwise(import_date)
+        ids_before = F.col("ids_so_far") - F.col("last_row_no") + marks.surrogate_id
+        return files.select("file_id", import_date.alias("import_date"), ids_before.alias("ids_before"))
+
+    def _add_members(self, judged: JudgedFeeds, marks: _Watermarks) -> DataFrame:
+        """Commit the projects that accepted files name for the first time, and return all that the run has added."""
+        run = self.member_change.run
+        unknown = union_all(keys.unknown_projects(judged.accepted(feed)) for feed in self.minting_feeds)
+        if self.warehouse.is_done(_ADD_MEMBERS, run):
+            added = keys.as_rows(self.warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS))
+            unknown = attach(unknown, added.select("natural_key"), "natural_key", "left_anti")
+        with self.member_change as change:
+            change.append(tables.PROJECTS, run.stamp(keys.mint_members(unknown, marks.project_key, self.scratch)))
+        return self.warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS)
+
+    def _rejected_rows(self, verdicts: DataFrame) -> DataFrame:
+        def rejected_from(table: str) -> DataFrame:
+            file_feeds = [name for feed in self.feeds if feed.rows_table == table for name in feed.file_feeds]
+            return raw_rows(table, self.inbox, gate.rejected_files(verdicts).where(F.col("feed").isin(file_feeds)))
+
+        return union_all(map(rejected_from, sorted({feed.rows_table for feed in self.feeds})))
 
 
-def _store(feed: Feed, judged: JudgedFeeds, versions: DataFrame, members: DataFrame | None, change: Change) -> None:
+def _shifted(time: Column, microseconds: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", microseconds, time)
+
+
+def _store_feed(
+    feed: Feed, judged: JudgedFeeds, versions: DataFrame, new_members: DataFrame | None, change: Change
+) -> None:
     rows = attach(keep_own_measures(judged.rows[feed], feed), versions, "file_id", "inner")
     if feed.keys is Keys.ADD_UNKNOWN:
-        rows = keys.with_project_key(rows, members)
+        rows = keys.with_project_key(rows, new_members)
     if feed.table == tables.FACTS:
         rows = _as_facts(rows)
     stamped = rows.withColumn("run_id", F.lit(change.run.id)).drop(*_WORKING_COLUMNS)
@@ -169,7 +188,7 @@ def _store(feed: Feed, judged: JudgedFeeds, versions: DataFrame, members: DataFr
 
 def _as_facts(rows: DataFrame) -> DataFrame:
     """Rows under the fact table's names, with an id and with all standard measures, whichever feed they come from."""
-    added = {name: F.lit(None).cast("double") for name in MEASURES if name not in rows.columns}
+    added = {name: F.expr("double(NULL)") for name in MEASURES if name not in rows.columns}
     added["surrogate_id"] = F.col("ids_before") + F.col("row_no")
     return rows.withColumns(added).withColumnsRenamed(FACT_NAMES)
 
@@ -177,7 +196,8 @@ def _as_facts(rows: DataFrame) -> DataFrame:
 def _count_audit(feed: Feed, accepted: DataFrame, written: DataFrame) -> DataFrame:
     """Compare the files' record counts with the rows that are actually in the written table."""
     grain = ["file_id", "file_name", "sector", *(["city"] if feed.control.by_city else []), "date_key"]
-    stored = written.withColumnRenamed(FACT_NAMES["city"], "city").groupBy(*grain).agg(F.count("*").alias("num_record"))
+    groups = written.withColumnRenamed(FACT_NAMES["city"], "city").groupBy(*grain)
+    stored = groups.agg(F.count("*").alias("num_record"))
     return totals.compare_figures(totals.file_figures(accepted, feed.control), stored, grain, ["num_record"])
 
 
@@ -191,16 +211,3 @@ def _load_log(verdicts: DataFrame, versions: DataFrame, run: Run) -> DataFrame:
         F.coalesce("import_date", run.import_date).alias("import_date"),
         F.lit(run.id).alias("run_id"),
     )
-
-
-def _rejected_rows(feeds: Sequence[Feed], inbox: Inbox, verdicts: DataFrame) -> DataFrame:
-    def rejected_from(table: str) -> DataFrame:
-        file_feeds = [name for feed in feeds if feed.rows_table == table for name in feed.file_feeds]
-        return raw_rows(table, inbox, gate.rejected_files(verdicts).where(F.col("feed").isin(file_feeds)))
-
-    return union_all(map(rejected_from, sorted({feed.rows_table for feed in feeds})))
-
-
-def _log_control_figures(judged: JudgedFeeds, change: Change) -> None:
-    if (figures := judged.control_figures()) is not None:
-        change.append(tables.CONTROL_LOG, change.run.stamp(figures))

@@ -24,6 +24,7 @@ def collect_news(pages: DataFrame, warehouse: Warehouse, run: Run, sites: Sequen
 
 
 def load_news(pages: DataFrame, warehouse: Warehouse, run: Run, sites: Sequence[NewsSite] = NEWS_SITES) -> DataFrame:
-    """Append the pages' articles whose link and title are both new to the stored news, and return them."""
-    articles = news.unseen_articles(news.as_articles(sightings(pages, sites)), warehouse.read(tables.NEWS))
+    """Collect the pages, append the articles whose link and title are both new to the stored news, and return them."""
+    collected = news.as_articles(collect_news(pages, warehouse, run, sites))
+    articles = news.unseen_articles(collected, warehouse.read(tables.NEWS))
     return warehouse.log(tables.NEWS, articles.select(*news.ARTICLE_COLUMNS), run)

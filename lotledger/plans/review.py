@@ -9,10 +9,9 @@ from lotledger import tables
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.feeds.spec import Control, Feed, Keys, job_name
 from lotledger.operators import cells, findings, gate, keys, totals
-from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import union_all
 from lotledger.plans.audit import compare_with_stored
-from lotledger.plans.judge import conform_feed, raw_rows, stage_feeds
+from lotledger.plans.judge import conform_feed, raw_rows, stage_feeds, stored_dictionary, stored_projects
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
@@ -79,10 +78,10 @@ def preflight(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Ru
     job = job_name("preflight", feeds)
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            dictionary = Dictionary(warehouse.read(tables.DICTIONARY))
+            dictionary = stored_dictionary(warehouse)
             staged, layout_faults = run_together(
                 warehouse.spark,
-                lambda: stage_feeds(feeds, inbox, dictionary, warehouse.read(tables.PROJECTS), scratch),
+                lambda: stage_feeds(feeds, inbox, dictionary, stored_projects(warehouse), scratch),
                 lambda: change.append(PREFLIGHT_FINDINGS, run.stamp(_layout_findings(feeds, inbox, warehouse))),
             )
             figures = (totals.file_figures(rows, feed.control or Control()) for feed, rows in staged.items())
@@ -102,10 +101,10 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
 
     Returns their number per kind, sector and stem, with one of them as an example.
     """
-    dictionary = Dictionary(warehouse.read(tables.DICTIONARY))
+    dictionary = stored_dictionary(warehouse)
     feed = MAIN_SECTOR.for_judging(*keys.NAMING_COLUMNS, *totals.TOTALLED_COLUMNS)
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.keep(keys.with_known_key(conform_feed(feed, inbox, dictionary), warehouse.read(tables.PROJECTS)))
+        rows = scratch.keep(keys.with_known_key(conform_feed(feed, inbox, dictionary), stored_projects(warehouse)))
         accepted = scratch.keep(gate.accepted_files(gate.judge_files(rows)))
         figures = totals.file_figures(gate.in_files(rows, gate.newest_files(accepted)), feed.control)
         differences = totals.differences(compare_with_stored(figures, accepted, feed, warehouse))
@@ -121,8 +120,8 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
 
 
 def _verdicts(feed: Feed, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
-    dictionary = Dictionary(warehouse.read(tables.DICTIONARY))
-    projects = warehouse.read(tables.PROJECTS) if feed.keys is Keys.REJECT_UNKNOWN else None
+    dictionary = stored_dictionary(warehouse)
+    projects = stored_projects(warehouse) if feed.keys is Keys.REJECT_UNKNOWN else None
     return gate.judge_files(conform_feed(feed.for_judging(), inbox, dictionary, projects))
 
 

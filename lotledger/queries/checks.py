@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import tables
+from lotledger.columns import FILE_COLUMNS
 from lotledger.feeds.market import INDUSTRIAL_PARK, MAIN_SECTOR
 from lotledger.functions import file_names
 from lotledger.functions.parsing import date_key
@@ -11,7 +12,6 @@ from lotledger.operators.joins import union_all
 from lotledger.plans import review
 from lotledger.queries.trial import Trial
 from lotledger.reports import quality
-from lotledger.sources.inbox import FILE_COLUMNS
 
 _SUBMITTED_ROWS = ("survey_rows", "sheet_rows")
 

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.feeds.corrections import KEY_CHANGES, PATCHED_TEXTS, PATCHES
 from lotledger.feeds.sectors import INDUSTRIAL_PARK, MAIN_MEASURES, MAIN_SECTOR_NAMES
-from lotledger.operators.corrections import conform_key_changes, facts_near_patches, final_keys, key_pairs
+from lotledger.operators.corrections import (
+    conform_key_changes,
+    conform_patches,
+    facts_near_patches,
+    final_keys,
+    key_pairs,
+    with_patch_fault,
+)
 from lotledger.plans import corrections
 from lotledger.queries.trial import Trial
 from lotledger.reports.market import current_facts
@@ -17,6 +24,14 @@ def patch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "sector", "row_count", "orphan_rows", "verdict")
 
 
+def patch_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patch rows that name an unknown project, or a date for which their project has no current fact."""
+    trial = Trial(spark, data_dir)
+    named = conform_patches(trial.inbox.rows(PATCHES), trial.dictionary, trial.projects)
+    targets = trial.scratch.keep(named.select("file_id", "row_no", "file_name", "sector", "project_key", "date_key"))
+    return with_patch_fault(targets, current_facts(trial.facts)).dropna(subset="key_fault")
+
+
 def patch_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every acceptable correction with its origin, so that changes to facts can be traced."""
     trial = Trial(spark, data_dir)
@@ -63,3 +78,11 @@ def resolve_key_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     sides = trial.scratch.keep(conform_key_changes(trial.inbox.rows(KEY_CHANGES), trial.dictionary, trial.projects))
     return final_keys(key_pairs(sides), trial.scratch)
+
+
+def apply_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the key changes, move the facts to their final projects, and return the files' new versions."""
+    trial = Trial(spark, data_dir)
+    corrections.resolve_key_changes(trial.inbox, trial.warehouse, trial.run)
+    versions = corrections.apply_key_changes(trial.warehouse, trial.run)
+    return versions.select("source_id", "file_name", "sector", "project_key", "date_key", "patched")

@@ -50,7 +50,7 @@ def load_main_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_single_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load main-sector files as one quarter each, dated by their names."""
-    return _loaded(spark, data_dir, market.SINGLE_PERIOD).select(
+    return _loaded(spark, data_dir, market.single_period(market.MAIN_SECTOR)).select(
         "file_id", "row_no", "sector", "date_key", "sub_project_name", "city", "district", "stock", "taken",
         "known_key", "project_key",
     )
@@ -64,6 +64,14 @@ def load_industrial_park(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_single_period_parks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load industrial-park files as one quarter each, dated by their names."""
+    return _loaded(spark, data_dir, market.single_period(market.INDUSTRIAL_PARK)).select(
+        "file_id", "row_no", "date_key", "sub_project_name", "city", "district", "developer", "stock", "taken",
+        "known_key",
+    )
+
+
 def load_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tenant lists of industrial parks."""
     return _loaded(spark, data_dir, market.TENANT).select(

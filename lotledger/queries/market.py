@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.columns import FACT_GRAIN
 from lotledger.feeds.market import TENANT
 from lotledger.models import grades, prices
+from lotledger.models.outliers import with_plausibility
 from lotledger.operators import gate
 from lotledger.plans import indicators
 from lotledger.queries.trial import Trial
@@ -43,6 +45,12 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_bands(trial.facts, trial.calendar)
 
 
+def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current facts whose price is orders of magnitude away from their sector's, and so needs a patch."""
+    checked = with_plausibility(market.current_facts(Trial(spark, data_dir).facts).where("price > 0"))
+    return checked.where("is_mistyped").select("surrogate_id", "file_name", "sector", *FACT_GRAIN, "price")
+
+
 def park_tenancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area that the tenants in each stem's newest acceptable list hold, beside their park's leased land."""
     trial = Trial(spark, data_dir)

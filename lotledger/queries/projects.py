@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotledger.feeds.market import MAIN_SECTOR
+from lotledger.feeds.market import MAIN_SECTOR, PRODUCT_MIX
 from lotledger.feeds.spec import Field
 from lotledger.functions.parsing import year
 from lotledger.operators import gate, keys, members
@@ -44,6 +45,15 @@ def attach_keys_max(spark: SparkSession, data_dir: str, city_contains: str = "an
     return matched.select("file_id", "row_no", "project_key", "candidates")
 
 
+def product_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown and ambiguous projects that keep each product list from loading."""
+    trial = Trial(spark, data_dir)
+    named = keys.with_required_key(trial.conformed(PRODUCT_MIX.for_judging()), trial.projects)
+    faults = named.dropna(subset="key_fault")
+    projects = faults.groupBy("file_id", "file_name", "sector", *keys.PROJECT_DESCRIPTION, "key_fault")
+    return projects.agg(F.count("*").alias("row_count"))
+
+
 def merge_duplicate_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove empty and repeated members, moving their facts to the survivors; one row per member that goes."""
     trial = Trial(spark, data_dir)

@@ -558,3 +558,15 @@ SELECT file_id, row_no, file_rank, sector,
 FROM named
 WHERE file_id NOT IN (SELECT file_id FROM named WHERE named_key IS NULL)
 GROUP BY ALL;
+
+CREATE TABLE key_chains AS
+WITH RECURSIVE successors AS (
+    SELECT project_key, arg_max(new_project_key, [file_rank, row_no]) AS successor
+    FROM key_pairs GROUP BY project_key HAVING successor <> project_key
+), ending AS (
+    SELECT project_key, successor AS final_key, 1 AS hops
+    FROM successors WHERE successor NOT IN (SELECT project_key FROM successors)
+    UNION ALL
+    SELECT s.project_key, e.final_key, e.hops + 1 FROM successors s JOIN ending e ON e.project_key = s.successor
+)
+SELECT * FROM successors LEFT JOIN ending USING (project_key);

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.columns import FACT_GRAIN, FACT_PRECEDENCE
 from lotledger.feeds.sectors import INDUSTRIAL_PARK
 from lotledger.functions.measures import SHARED_MEASURES, shared_measures
 from lotledger.operators import keys
 from lotledger.operators.calendar import QUARTER, on_calendar, quarter_number
 from lotledger.operators.joins import attach, last_per_group
-from lotledger.operators.versions import FACT_GRAIN, FACT_PRECEDENCE, current_rows
+from lotledger.operators.versions import current_rows
 from lotledger.sinks.scratch import Scratch
 
 # A percentile's rank is off by at most the group's size divided by this.
@@ -33,7 +34,7 @@ def market_trends(facts: DataFrame, projects: DataFrame, calendar: DataFrame) ->
     Each project counts once per quarter, with its latest figures, so renamed files and repeated rows inflate nothing.
     """
     precedence = ("date_key", *FACT_PRECEDENCE)
-    dated = on_calendar(current_facts(facts), calendar).select("project_key", *QUARTER, *precedence, "sector", *SHARED_MEASURES)
+    dated = on_calendar(current_facts(facts).select("project_key", *precedence, "sector", *SHARED_MEASURES), calendar)
     latest = with_member_city(last_per_group(dated, ["project_key", *QUARTER], precedence), projects)
     stock = F.col("stock")
 

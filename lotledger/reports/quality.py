@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FACT_GRAIN, FACT_PRECEDENCE, ROW_KEY, VERSION
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.functions.measures import exact, shared_measures
 from lotledger.functions.parsing import key_to_date
@@ -13,7 +14,7 @@ from lotledger.operators.conform import conform, read_fields
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach
 from lotledger.operators.numbering import number_rows
-from lotledger.operators.versions import FACT_GRAIN, FACT_PRECEDENCE, VERSION, current_rows
+from lotledger.operators.versions import current_rows
 from lotledger.reports.market import current_facts
 from lotledger.sinks.scratch import Scratch
 
@@ -38,7 +39,7 @@ def double_counted(facts: DataFrame) -> DataFrame:
 
 
 def broken_links(facts: DataFrame, projects: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each ``fault`` of each current fact whose project or date is missing or unknown, or whose project lies elsewhere."""
+    """Each ``fault`` of the current facts: a missing or unknown project or date, or a project in another city."""
     members = projects.selectExpr("project_key", "project_city_name AS member_city", "true AS is_member")
     linked = on_calendar(attach(current_rows(facts), members, "project_key"), calendar, how="left")
     same_city = F.equal_null("project_city_name", "member_city") | F.equal_null(
@@ -57,7 +58,9 @@ def broken_links(facts: DataFrame, projects: DataFrame, calendar: DataFrame) ->
 def stored_files(facts: DataFrame, projects: DataFrame) -> DataFrame:
     """Per stored file: its versions, all its rows, its current rows, and those of them that belong to no project."""
     linked = attach(facts, projects.selectExpr("project_key", "true AS is_member"), "project_key")
-    versions = linked.groupBy(*VERSION).agg(F.count("*").alias("rows"), F.count_if(F.isnull("is_member")).alias("unkeyed"))
+    versions = linked.groupBy(*VERSION).agg(
+        F.count("*").alias("rows"), F.count_if(F.isnull("is_member")).alias("unkeyed")
+    )
     return versions.groupBy("file_name").agg(
         F.count("*").alias("versions"),
         F.sum("rows").alias("total_rows"),
@@ -105,10 +108,10 @@ def repeats_by_rule(raw_rows: DataFrame, dictionary: Dictionary, scratch: Scratc
 
 
 def new_project_lines(accepted_rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows that would create a fully described project, with a ``report_line`` by city and launch year per sector."""
+    """The rows that would create a fully described project, numbered per sector by city and launch year."""
     new = accepted_rows.where(F.isnull("known_key")).dropna(subset=keys.PROJECT_DESCRIPTION)
-    order = ("city", "launch_year", "file_id", "row_no")
-    listed = new.select(*dict.fromkeys(["sector", *order, *keys.PROJECT_DESCRIPTION, "status", "developer", "date_key"]))
+    order = ("city", "launch_year", *ROW_KEY)
+    listed = new.select(*ROW_KEY, "sector", *keys.PROJECT_DESCRIPTION, "status", "developer", "date_key", "launch_year")
     return number_rows(listed, "report_line", order, scratch, within=["sector"])
 
 

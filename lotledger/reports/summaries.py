@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_ORDER
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.feeds.sectors import MAIN_SECTOR_NAMES
 from lotledger.functions.measures import SHARED_MEASURES, shared_measures
@@ -20,7 +21,7 @@ from lotledger.operators.conform import read_fields
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach
 from lotledger.reports.market import current_facts, with_member_city
-from lotledger.sources.inbox import FILE_ORDER, Inbox
+from lotledger.sources.inbox import Inbox
 
 SUMMED = (*SHARED_MEASURES, "total_supply", "available_units", "quarterly_sales", "unit_primary_price", "occupancy")
 MARKET = ("sector", "city", *QUARTER)

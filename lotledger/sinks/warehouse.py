@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import union_all
 from lotledger.sinks.folders import Location
 
@@ -48,7 +49,7 @@ class Run:
 
     @property
     def import_date(self) -> Column:
-        return F.lit(self.time.isoformat()).cast("timestamp_ntz")
+        return local_time(self.time)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows with the run that stores them."""
@@ -177,7 +178,7 @@ class Warehouse:
 
 
 class Change:
-    """The writes of one job. Each returns the rows as they were written, and they may be issued from several threads."""
+    """The writes of one job. Each returns the rows as written, and several threads may issue them."""
 
     def __init__(self, warehouse: Warehouse, job: str, run: Run):
         self.run = run
@@ -198,7 +199,7 @@ class Change:
         self._warehouse._commit_file(len(commits)).create(json.dumps(asdict(self._commit)), f".{uuid4().hex}")
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table."""
+        """Add rows to a table. Spark reads empty text in a ``partition_by`` column back as null."""
         return self._write(table, rows, partition_by, "parquet", replaces=False)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,17 +13,14 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_COLUMNS, ROW_KEY
 from lotledger.feeds.spec import Feed, Variant
 from lotledger.functions import file_names, headers
-from lotledger.operators.joins import attach, spread
+from lotledger.operators.joins import attach
+from lotledger.operators.sizing import spread
 from lotledger.sinks.scratch import Scratch
 
 ROW_TABLES = ("survey_rows", "sheet_rows", "patch_rows")
-ROW_KEY = ("file_id", "row_no")
-# Of two files, the later in this order is the newer; with ``row_no`` it orders rows.
-FILE_ORDER = ("file_date", "file_id")
-ROW_ORDER = (*FILE_ORDER, "row_no")
-FILE_COLUMNS = ("file_id", "file_name", "file_date", "feed", "sector", "name_date")
 
 _FOLDER = "feed_folder"
 
@@ -44,7 +41,7 @@ class Inbox:
     @cached_property
     def files(self) -> DataFrame:
         """The listing, with what each file's name and header say about it."""
-        listing = self._tables["source_files"]
+        listing = spread(self._tables["source_files"], "file_id")
         named = listing.withColumns({"file_name": file_names.stem("base_name"), "file_date": F.col("modified_at")})
         described = named.withColumns(
             {
@@ -96,7 +93,8 @@ class Inbox:
         """The feed's raw rows: the file's columns, a flag per variant, each declared cell, and ``other_cells``."""
         flags = [_uses(variant).alias(variant.name) for variant in feed.variants]
         files = self.files_of(feed).select(*FILE_COLUMNS, *flags, "column_names")
-        return _pick(self._data_rows(feed.rows_table, feed.file_feeds), files, self.columns_of(feed), feed.dropped)
+        rows = self._data_rows(feed.rows_table, feed.file_feeds, for_cleaning=True)
+        return _pick(rows, files, self.columns_of(feed), feed.dropped)
 
     def cells(self, table: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that ``table`` holds for ``files``, with the raw cells of ``columns`` under their names.
@@ -110,8 +108,8 @@ class Inbox:
 
         The name is null where a header cell names nothing or repeats an earlier one.
         """
+        rows = self._data_rows(table, for_cleaning=files is None)
         files = self.files if files is None else files
-        rows = self._data_rows(table)
         if _is_positional(rows):
             named = files.withColumn("column_names", headers.first_occurrences("column_names"))
             return attach(rows, named, "file_id", "inner")
@@ -122,11 +120,12 @@ class Inbox:
     def _with_tables(self, tables: dict[str, DataFrame]) -> "Inbox":
         return Inbox(ChainMap(tables, self._tables), self._named_cells_only)
 
-    def _data_rows(self, table: str, file_feeds: Sequence[str] = ()) -> DataFrame:
+    def _data_rows(self, table: str, file_feeds: Sequence[str] = (), for_cleaning: bool = False) -> DataFrame:
         rows = self._tables[table]
         if _FOLDER in rows.columns:
             rows = (rows.where(F.col(_FOLDER).isin(*file_feeds)) if file_feeds else rows).drop(_FOLDER)
-        rows = spread(rows, *ROW_KEY)
+        if for_cleaning:
+            rows = spread(rows, *ROW_KEY)
         if not _is_positional(rows):
             return rows.where(f"coalesce({', '.join(f'`{name}`' for name in _cell_columns(rows))}) IS NOT NULL")
         if not self._named_cells_only:

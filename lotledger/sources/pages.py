@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.feeds.sites import NewsSite
 from lotledger.functions.text import tidy
-from lotledger.operators.joins import spread
+from lotledger.operators.sizing import spread
 from lotledger.sources import markup
 from lotledger.sources.expand import expand_rows
 
@@ -32,7 +32,8 @@ def extract_articles(pages: DataFrame, sites: Sequence[NewsSite]) -> DataFrame:
 
     tidied = records.withColumns({name: tidy(name) for name in _TEXTS}).dropna(subset="link")
     link = F.col("link")
-    return tidied.withColumn("link", F.when(link.startswith("/"), F.concat(F.lit("https://"), "host", link)).otherwise(link))
+    absolute = F.when(link.startswith("/"), F.concat(F.lit("https://"), "host", link)).otherwise(link)
+    return tidied.withColumn("link", absolute)
 
 
 def extract_links(pages: DataFrame, host: str, link_prefix: str) -> DataFrame:

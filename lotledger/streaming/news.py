@@ -9,6 +9,7 @@ from lotledger import tables
 from lotledger.feeds.sites import NEWS_SITES, NewsSite
 from lotledger.operators import news
 from lotledger.plans.news import sightings
+from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.streaming.batches import start_batches
 
@@ -31,10 +32,10 @@ def stream_news(
     def store_batch(batch: DataFrame, run: Run) -> None:
         if warehouse.is_done(name, run):
             return
-        with warehouse.change(name, run) as change:
+        with Scratch(warehouse.spark) as scratch, warehouse.change(name, run) as change:
             first = sightings(batch, sites)
             if FIRST_SIGHTINGS in warehouse:
-                first = first.join(warehouse.read(FIRST_SIGHTINGS), "link", "left_anti")
+                first = news.not_in_history(scratch.keep(first), warehouse.read(FIRST_SIGHTINGS), "link")
             articles = news.as_articles(change.append(FIRST_SIGHTINGS, first))
             unseen = news.first_per_title(news.unseen_articles(articles, warehouse.read(tables.NEWS)))
             change.append(tables.NEWS, run.stamp(unseen.select(*news.ARTICLE_COLUMNS)))

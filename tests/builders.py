@@ -12,16 +12,12 @@ from pyspark.sql.types import StructType
 
 from lotledger.feeds.sectors import MEASURES
 from lotledger.operators.calendar import build_calendar
+from lotledger.operators.keys import PROJECTS_SCHEMA
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.inbox import ROW_TABLES, Inbox
 from lotledger.sources.tables import SCHEMAS
 
-PROJECTS = (
-    "project_key bigint, sector string, project_name string, sub_project_name string, project_city_name string, "
-    "project_district_name string, project_grade string, project_type string, project_sub_type string, "
-    "current_status string, developer string, branded_flag int, latitude double, longtitude double, "
-    "date_key bigint, import_date timestamp_ntz"
-)
+PROJECTS = PROJECTS_SCHEMA
 FACTS = (
     "surrogate_id bigint, file_name string, import_date timestamp_ntz, file_date timestamp_ntz, sector string, "
     "project_key bigint, date_key bigint, project_city_name string, project_status string, form string, "

@@ -1,6 +1,6 @@
 """The distributed algorithms against brute force on random input."""
 
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 from random import Random
 
 import pytest
@@ -18,8 +18,8 @@ def edit_distance(left: str, right: str) -> int:
     previous = list(range(len(right) + 1))
     for place, letter in enumerate(left, start=1):
         current = [place]
-        for other_place, other in enumerate(right):
-            current.append(min(previous[other_place] + (letter != other), previous[other_place + 1] + 1, current[-1] + 1))
+        for column, other in enumerate(right):
+            current.append(min(previous[column] + (letter != other), previous[column + 1] + 1, current[-1] + 1))
         previous = current
     return previous[-1]
 
@@ -49,7 +49,8 @@ def test_near_matches_finds_every_pair(spark, max_distance):
         max_distance,
     )
     distances = ((value, spelling, edit_distance(value, spelling)) for value in asked for spelling in known)
-    assert set(values(pairs, "value", "spelling", "distance")) == {pair for pair in distances if pair[2] <= max_distance}
+    near = {pair for pair in distances if pair[2] <= max_distance}
+    assert set(values(pairs, "value", "spelling", "distance")) == near
 
 
 def test_misspelling_clusters_miss_no_link(spark, scratch):
@@ -67,7 +68,7 @@ def test_misspelling_clusters_miss_no_link(spark, scratch):
 
 def test_connected_components_of_a_long_path_a_star_and_loops(spark, scratch):
     path = Random(5).sample(range(300), 300)
-    links = [*zip(path, path[1:], strict=False), *((999, leaf) for leaf in range(500, 600)), (7, 7), (700, 701), (701, 700)]
+    links = [*pairwise(path), *((999, leaf) for leaf in range(500, 600)), (7, 7), (700, 701), (701, 700)]
     components = connected_components(table(spark, "node bigint, other bigint", links), scratch)
     assert values(components, "node", "component") == sorted(lowest_reachable(links).items())
 

@@ -8,7 +8,9 @@ from tests.builders import Sheet, base_tables, inbox_tables, row, values
 def lotledger(spark, tmp_path):
     """Run a command on two office files, and return its result."""
     tables = base_tables(spark) | inbox_tables(
-        spark, Sheet("Office_North_20240331.csv", [row("One", NLA="4")]), Sheet("Office_South_20240331.csv", [row("Two")])
+        spark,
+        Sheet("Office_North_20240331.csv", [row("One", NLA="4")]),
+        Sheet("Office_South_20240331.csv", [row("Two")]),
     )
     folder = "'inbox/Main sector/' || split_part(base_name, '_', 2) || '/2024/Q1' AS folder"
     tables["source_files"] = tables["source_files"].selectExpr("* EXCEPT (folder)", folder)
@@ -18,7 +20,7 @@ def lotledger(spark, tmp_path):
 
     def run(*arguments: str):
         output = next(outputs)
-        main([*arguments, "--input", str(tmp_path / "input"), "--warehouse", str(tmp_path / "store"), "--output", output])
+        main([*arguments, f"--input={tmp_path}/input", f"--warehouse={tmp_path}/store", f"--output={output}"])
         return spark.read.parquet(output)
 
     return run

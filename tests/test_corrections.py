@@ -1,7 +1,7 @@
 import pytest
 
 from lotledger.operators.versions import current_rows
-from lotledger.plans.corrections import apply_patches, resolve_key_changes
+from lotledger.plans.corrections import apply_key_changes, apply_patches, resolve_key_changes
 from lotledger.plans.repair import merge_duplicate_projects
 from tests.builders import LATER_RUN, RUN, Sheet, day, fact, inbox_of, project, row, values, warehouse_of
 
@@ -46,7 +46,8 @@ def test_patch_files_are_judged_against_current_facts(patched):
 
 def test_the_last_value_wins_zero_is_a_value_and_the_rest_of_the_file_is_carried_over(patched):
     current = current_rows(patched.read("market_facts"))
-    assert values(current, "surrogate_id", "source_id", "patched", "nla", "leased_area_end_of_q", "occupancy", "form") == [
+    columns = ("surrogate_id", "source_id", "patched", "nla", "leased_area_end_of_q", "occupancy", "form")
+    assert values(current, *columns) == [
         (4, None, None, None, None, None, None),
         (5, 2, True, 100.0, 0.0, None, "New Built"),
         (6, 3, False, 50.0, None, None, None),
@@ -62,8 +63,8 @@ def test_key_changes_inherit_blank_cells_and_report_the_unknown_side(spark, tmp_
     warehouse = warehouse_of(spark, tmp_path, projects=PROJECTS)
     inbox = inbox_of(
         spark,
-        Sheet("Rekey_Office_A_1.csv", [row("One", New_Sub_Project_Name="two", New_Grade="-"), row("Two", New_Grade="B")]),
-        Sheet("Rekey_Office_B_1.csv", [row("One"), row("One", New_Project_City_Name="Da Moc")]),
+        Sheet("Rekey_Office_A.csv", [row("One", New_Sub_Project_Name="two", New_Grade="-"), row("Two", New_Grade="B")]),
+        Sheet("Rekey_Office_B.csv", [row("One"), row("One", New_Project_City_Name="Da Moc")]),
     )
     assert values(resolve_key_changes(inbox, warehouse, RUN), "project_key", "new_project_key") == [(1, 2), (2, 3)]
     [(file_id, row_no, detail)] = values(warehouse.read("findings"), "file_id", "row_no", "detail")
@@ -83,3 +84,11 @@ def test_merging_projects_moves_facts_to_the_survivor_and_is_then_done(spark, tm
     assert values(warehouse.read("projects"), "project_key") == [2, 4]
     assert values(warehouse.read("market_facts"), "project_key") == [None, 2, 2, 3, 4]
     assert merge_duplicate_projects(warehouse, LATER_RUN).isEmpty()
+
+
+def test_facts_follow_a_chain_of_key_changes_once(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, projects=PROJECTS, facts=[fact(1, 1), fact(2, None)])
+    requests = [row("One", New_Sub_Project_Name="Two"), row("Two", New_Grade="B")]
+    resolve_key_changes(inbox_of(spark, Sheet("Rekey_Office_A.csv", requests)), warehouse, RUN)
+    assert values(apply_key_changes(warehouse, RUN), "source_id", "project_key") == [(1, 3), (2, None)]
+    assert apply_key_changes(warehouse, LATER_RUN).isEmpty()

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from lotledger.feeds.market import MAIN_SECTOR
-from lotledger.operators import joins
+from lotledger.operators import sizing
 from lotledger.operators.dictionaries import Dictionary, winning_entries
 from lotledger.plans import dictionary_upkeep
 from lotledger.plans.review import gate_files
@@ -27,18 +27,23 @@ def test_the_first_entry_wins_except_in_workbook_domains(spark):
 
 def test_lookups_keep_to_their_scope_with_or_without_a_broadcast(spark, monkeypatch):
     rows = table(spark, "sector string, spelling string", [("RETAIL", "mall"), ("VLTH", None), ("VLTH", "mall")])
-    for limit in (joins.BROADCAST_LIMIT_BYTES, 0):
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    for limit in (sizing.BROADCAST_LIMIT_BYTES, 0):
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", limit)
         found = Dictionary(dictionary(spark, RIVALS)).look_up(rows, "Type", F.col("spelling"), into="type")
         assert values(found, "sector", "type") == [("RETAIL", "Mall"), ("VLTH", None), ("VLTH", None)]
 
 
 def test_pending_edits_are_applied_once_and_only_in_their_domain(spark, tmp_path):
-    entries = [("Developer", "Ip", " Đất  Co", "Old", "New"), ("Developer", "Ip", " "), ("City", None, "Đà", "Old", "New")]
+    entries = [
+        ("Developer", "Ip", " Đất  Co", "Old", "New"),
+        ("Developer", "Ip", " "),
+        ("City", None, "Đà", "Old", "New"),
+    ]
     warehouse = warehouse_of(spark, tmp_path, entries=entries)
     assert values(dictionary_upkeep.apply_pending_edits("Developer", warehouse, RUN), "edited") == [True]
     assert values(dictionary_upkeep.apply_pending_edits("Developer", warehouse, LATER_RUN), "edited") == [False]
-    assert values(warehouse.read("dictionary_entries"), "raw_value", "cleaned_value", "update_value", "last_update") == [
+    stored = warehouse.read("dictionary_entries")
+    assert values(stored, "raw_value", "cleaned_value", "update_value", "last_update") == [
         ("Dat Co", "New", None, RUN.time), ("Đà", "Old", "New", None)
     ]
     assert values(warehouse.read("edit_sheet_export"), "entry_id", "update_value") == [(1, None)]

@@ -26,7 +26,8 @@ CASES = [
     (text.address, {" https://a.example/Ảnh.PNG ": "https://a.example/Anh.PNG"}),
     (text.match_form, {" ĐÀ  Nẵng": "da nang", "N/A": "n/a"}),
     (parsing.number, {"1,234.5": 1234.5, "1,5": 15.0, " -.5e1 ": -5.0, "7.": 7.0, "0.00": 0.0, "1e308": 1e308}),
-    (parsing.number, dict.fromkeys(["85%", "2F", "1d", "1_0", "1 2", "Infinity", "1e400", ".", ",", "٣", *PLACEHOLDERS])),
+    (parsing.number, dict.fromkeys(["85%", "2F", "1d", "1_0", "1 2", "Infinity", "1e400", ".", ",", "٣"])),
+    (parsing.number, dict.fromkeys(PLACEHOLDERS)),
     (lambda cell: parsing.number(cell, keep_zero=True), {"0": 0.0, "0.0": 0.0, "-": None}),
     (parsing.integer, {"2,013": 2013, "2013.0": 2013, "-7": -7, "2.5": None, "0": None, "1234567890": None}),
     (parsing.year, {" 2013.0": 2013, "2,013": None, "13": None}),
@@ -43,7 +44,8 @@ CASES = [
 
 
 def applied(spark, function, cells) -> list:
-    return [value for (value,) in table(spark, "cell string", [(cell,) for cell in cells]).select(function("cell")).collect()]
+    rows = table(spark, "cell string", [(cell,) for cell in cells])
+    return [value for (value,) in rows.select(function("cell")).collect()]
 
 
 @pytest.mark.parametrize(("function", "cases"), CASES, ids=[function.__name__ for function, _ in CASES])
@@ -74,7 +76,8 @@ def test_column_names_drop_white_space_and_resolve_aliases(spark):
 
 
 @pytest.mark.parametrize(
-    ("summands", "total"), [([1.6, 1.3, None], 2), ([0.1] * 10, 1), ([-1.6, -1.3], -2), ([None], 0), ([1e300, 1.0], None)]
+    ("summands", "total"),
+    [([1.6, 1.3, None], 2), ([0.1] * 10, 1), ([-1.6, -1.3], -2), ([None], 0), ([1e300, 1.0], None)],
 )
 def test_control_total_is_exact_and_cut_toward_zero(spark, summands, total):
     rows = table(spark, "value double", [(value,) for value in summands])

@@ -6,8 +6,8 @@ from lotledger.feeds import market, side
 from lotledger.operators.versions import current_rows
 from lotledger.plans.load import load_feeds
 from lotledger.plans.side_tables import store_side_tables
-from lotledger.sinks.warehouse import Change
-from tests.builders import LATER_RUN, RUN, Sheet, day, fact, inbox_of, project, row, values, warehouse_of
+from lotledger.sinks.warehouse import Change, Warehouse
+from tests.builders import LATER_RUN, RUN, Sheet, day, dictionary, fact, inbox_of, project, row, values, warehouse_of
 
 VILLA = {"sector": "VLTH", "project_grade": None, "project_type": "Villa"}
 
@@ -18,13 +18,14 @@ def loaded(spark, tmp_path_factory):
     projects = [project(5, "Sun Tower"), project(7, "SUN  tower"), project(6, "Palm Bay", **VILLA)]
     facts = [fact(40, 7, import_date=datetime(2030, 1, 1))]
     warehouse = warehouse_of(spark, tmp_path_factory.mktemp("load"), projects=projects, facts=facts)
+    measured = row("sún tower", NLA="1,200", Efficiency="0.8")
     inbox = inbox_of(
         spark,
-        Sheet("Office_North_20240331.xlsx", [row("Moon Court"), row("sún tower", NLA="1,200", Efficiency="0.8")], day(9)),
+        Sheet("Office_North_20240331.xlsx", [row("Moon Court"), measured], day(9)),
         Sheet("Office_North_20240331.csv", [row("MOON COURT", Date_Key="20231231", Remark=" see map")], day(2)),
         Sheet("Office_Twice_20240331.csv", [row(None), row("Lost", Project_City_Name="Atlantis"), row(None)]),
         Sheet("Office_Lost_20240331.csv", [row("Kept Out"), row("Lost", Project_District_Name=" n/a")]),
-        Sheet("Office_Blank_20240331.csv", [dict.fromkeys(row("")) ]),
+        Sheet("Office_Blank_20240331.csv", [dict.fromkeys(row(""))]),
         Sheet("Apt_Old_20240331.csv", [row("Sky", Grade="A+", Area_NFA_Max="70", Area_GFA_Max="80", NLA="9")]),
         Sheet("VLTH_Plain_20240331.csv", [row("Palm Bay", Sub_Project_Type="villa")]),
         Sheet("VLTH_Branded_20240331.csv", [row("Palm Bay", Sub_Project_Type="villa", Branded_Flag=None)]),
@@ -73,7 +74,7 @@ def test_the_last_file_of_a_stem_ends_current_whatever_the_clock_says(loaded):
 
 
 def test_cells_are_conformed_to_their_sector(loaded):
-    facts = {(stored_row.file_id, stored_row.row_no): stored_row for stored_row in stored(loaded, "market_facts").collect()}
+    facts = {(found.file_id, found.row_no): found for found in stored(loaded, "market_facts").collect()}
     assert (facts[1, 2].project_name, facts[1, 2].nla, facts[1, 2].efficiency) == ("Sun Tower", 1200.0, 0.8)
     assert facts[2, 1].other_cells == {"remark": " see map"}
     assert (facts[6, 1].area_nsa_max, facts[6, 1].area_nfa_max) == (70.0, 80.0)
@@ -151,6 +152,12 @@ def test_all_feeds_load_in_one_run_against_the_projects_from_before_it(spark, tm
     assert values(warehouse.read("audit_results"), "file_value", "stored_value", "outcome") == [(1, 2, "different")]
 
 
+def test_the_first_load_needs_only_a_dictionary(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), {"dictionary_entries": dictionary(spark)})
+    load_feeds([market.MAIN_SECTOR], inbox_of(spark, Sheet("Office_North_20240331.csv", [row("One")])), warehouse, RUN)
+    assert values(warehouse.read("market_facts"), "surrogate_id", "project_key", "import_date") == [(1, 1, RUN.time)]
+
+
 def test_side_tables_are_appended_or_replaced(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path)
     for run, name in ((RUN, "đông"), (RUN, "retry"), (LATER_RUN, "tây")):

@@ -31,7 +31,7 @@ def test_blocks_are_found_through_nesting_decoys_and_unclosed_tags(spark):
         <DIV class='big item' data-pos="Top"><div class="thumb"><img src=x></div>
           <a title="A &amp; B" href="/a?x=1&amp;y=2">More</a><p class="sapo">Un&nbsp;closed<br>.<p>Next</div>
         <div class="item"><a href="https://other.example/b"></a></div><span class="time">Outside</span></div>"""
-    estate = '<ul><li class="card"><a href="/c">C</a><li class="card"><a href="/d">D</a><span class="date">Now</span><![x'
+    estate = '<ul><li class="card"><a href="/c">C</a><li class="card"><a href="/d">D</a><span class=date>Now</span><![x'
     pages = pages_of(
         spark, ("wire.example", wire), ("estate.example", estate), ("wire.example", None), ("else.example", wire)
     )
@@ -48,7 +48,7 @@ def test_extraction_agrees_with_cutting_the_stored_pages_by_pattern(spark, data_
     patterns = {
         "wire.example": (r'<div class="item[ "]', r'<span class="time">(.*?)</span>', r'<p class="sapo">(.*?)</p>'),
         "ledger.example": (r"<article", r"<time>(.*?)</time>", r'<p class="lead">(.*?)</p>'),
-        "estate.example": (r'<li class="card"', r'<span class="meta date">(.*?)</span>', r'<div class="info">(.*?)</div>'),
+        "estate.example": (r'<li class="card"', r'"meta date">(.*?)</span>', r'<div class="info">(.*?)</div>'),
     }
 
     def first(pattern: str, markup: str) -> str | None:
@@ -86,8 +86,9 @@ def test_each_link_is_collected_as_first_seen_with_its_sites_time(spark):
     pages = pages_of(
         spark,
         ("ledger.example", story("/a", "First", "<time>At 17:39, 23/12/2024 (local)</time>") + story("/a", "Again")),
-        ("ledger.example", story("/a", "Later") + story("/go?https://ads.example/1", "Ad") + story("/b", "B", "<time>now")),
-        ("estate.example", '<li class="card"><a href="/c">C</a><span class="date">1/1 or 27/10/2024 13:38 • Desk</span>'),
+        ("ledger.example", story("/a", "Later") + story("/go?https://ads.example/1", "Ad")),
+        ("ledger.example", story("/b", "B", "<time>now")),
+        ("estate.example", '<li class="card"><a href="/c">C</a><span class="date">1/1 or 27/10/2024 13:38 • Ed</span>'),
     )
     assert values(sightings(pages), "title", "news_time") == [
         ("B", None), ("C", "27/10/2024 13:38"), ("First", "17:39, 23/12/2024")

@@ -46,11 +46,10 @@ def test_findings_report_counts_every_finding_and_describes_one(spark, data_dir)
 
 
 def test_column_profile_is_exact_but_for_variety(spark, data_dir):
-    exact = {(row["feed"], row["column_name"]): row for row in expected_rows(data_dir, statement("exact_column_profile"))}
-    profile = {(row.feed, row.column_name): row.asDict() for row in files.approx_column_profile(spark, data_dir).collect()}
-    assert profile == {
-        column: row | {"distinct_values": pytest.approx(row["distinct_values"], rel=0.05, abs=2)}
-        for column, row in exact.items()
+    profile = files.approx_column_profile(spark, data_dir).collect()
+    assert {(row.feed, row.column_name): row.asDict() for row in profile} == {
+        (row["feed"], row["column_name"]): row | {"distinct_values": pytest.approx(row["distinct_values"], 0.05, 2)}
+        for row in expected_rows(data_dir, statement("exact_column_profile"))
     }
 
 

@@ -54,10 +54,12 @@ def test_trends_count_a_project_once_and_compare_exact_quarters(spark):
     ]
     stored = table(spark, FACTS, facts)
     trends = market.market_trends(stored, table(spark, PROJECTS, [project(1, "A"), project(2, "B")]), calendar(spark))
-    assert values(trends, "cal_year", "project_count", "stock", "take_up", "price", "price_vs_quarter", "price_vs_year") == [
+    columns = ("cal_year", "project_count", "stock", "take_up", "price", "price_vs_quarter", "price_vs_year")
+    assert values(trends, *columns) == [
         (2023, 1, 10.0, None, 20.0, None, None), (2024, 2, 40.0, 0.5, 35.0, None, 1.75)
     ]
-    assert values(quality.double_counted(stored), "project_key", "file_count", "keep_id", "excess_stock") == [(1, 2, 3, 99.0)]
+    repeats = quality.double_counted(stored)
+    assert values(repeats, "project_key", "file_count", "keep_id", "excess_stock") == [(1, 2, 3, 99.0)]
 
 
 def test_an_audit_is_clean_after_a_load_and_shows_a_later_revision(spark, tmp_path):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from lotledger.operators import gate, joins
+from lotledger.operators import gate, sizing
 from lotledger.operators.versions import current_rows
 from lotledger.queries import audits, checks, files, history, market, projects
 from tests.settings import sql_settings
@@ -46,8 +46,9 @@ def test_a_hot_file_is_split_over_tasks(skewed, operator):
 
 def test_a_large_table_is_neither_broadcast_nor_shuffled_for_parallelism(spark):
     large = spark.range(10**10)
-    assert not joins.fits_broadcast(large)
-    assert joins.spread(large, "id") is large
+    joined = large.join(sizing.broadcast_if_small(large, large), "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sizing.spread(large, "id") is large
 
 
 @pytest.mark.parametrize(

@@ -127,7 +127,8 @@ def test_a_folder_of_files_is_listed_and_ingested(spark, tmp_path):
     catalog = Inbox({"source_files": listing.list_folder(spark, str(tmp_path / "store"))}).files
     assert set(values(catalog, "folder")) == {"inbox/Main sector/North/2024/Q1"}
     assert str(max(values(catalog, "modified_at"))) == "1971-01-01 00:00:00"
-    routes = listing.route_names(listing.parse_manifest(spark, " Office_North_20240331.xlsx; Sa_North_20240515;"), catalog)
+    manifest = listing.parse_manifest(spark, " Office_North_20240331.xlsx; Sa_North_20240515;")
+    routes = listing.route_names(manifest, catalog)
     assert values(listing.not_found(routes), "folder") == ["inbox/Main sector/North/2024/Q2"]
 
     warehouse = warehouse_of(spark, tmp_path)
