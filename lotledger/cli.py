@@ -3,8 +3,8 @@
 import argparse
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +17,21 @@ from lotledger.feeds.spec import Feed
 from lotledger.operators import versions
 from lotledger.operators.dictionaries import DEVELOPER_DOMAIN
 from lotledger.operators.joins import union_all
-from lotledger.plans import audit, corrections, dictionary_upkeep, indicators, ingest, news, repair, review
+from lotledger.plans import audit, corrections, dictionary_upkeep, indicators, ingest, news, publish, repair, review
 from lotledger.plans.load import LOADED, load_feeds
 from lotledger.plans.side_tables import store_side_tables
 from lotledger.reports import market, quality, summaries
 from lotledger.session import build_session
+from lotledger.sinks.database import Database
+from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources import listing
 from lotledger.sources.inbox import Inbox
-from lotledger.sources.tables import Tables
-from lotledger.sources.uploads import find_uploads, read_folder
+from lotledger.sources.tables import SCHEMAS, Tables
+from lotledger.sources.uploads import find_uploads, open_uploads, read_folder
+from lotledger.streaming.batches import arrivals
+from lotledger.streaming.files import stream_loads
+from lotledger.streaming.news import stream_news
 
 FEEDS = {feed.name: feed for feed in (*STANDARD_FEEDS, *SINGLE_PERIOD_FEEDS)}
 
@@ -43,99 +48,179 @@ REPORTS = {
 }
 
 
-@dataclass(frozen=True)
-class _Call:
-    """What a command works with."""
-
-    options: argparse.Namespace
-    inputs: Tables
-    warehouse: Warehouse
-    run: Run
-
-    @property
-    def feeds(self) -> list[Feed]:
-        return [FEEDS[name] for name in self.options.feeds]
-
-    @property
-    def job(self) -> tuple[Inbox, Warehouse, Run]:
-        return _chosen_files(Inbox(self.inputs), self.options, self.warehouse), self.warehouse, self.run
-
-    def per_feed(self, job: Callable[..., DataFrame], feeds: Sequence[Feed]) -> DataFrame:
-        arguments = self.job
-        return union_all([job(feed, *arguments) for feed in feeds])
-
-
-def _ingest(call: _Call) -> DataFrame:
-    folder = call.options.files
-    uploads = read_folder(call.inputs.spark, folder) if folder else find_uploads(call.inputs)
-    return ingest.ingest_uploads(call.feeds, uploads, call.warehouse, call.run, call.options.sheet)
-
-
-def _indicators(call: _Call) -> DataFrame:
-    indicators.merge_indicator_files(*call.job)
-    return indicators.current_series(call.warehouse)
-
-
-def _report(call: _Call) -> DataFrame:
-    report, *arguments = REPORTS[call.options.report]
-    return report(*map(call.warehouse.read, arguments))
-
-
-COMMANDS: dict[str, tuple[str, Callable[[_Call], DataFrame | None]]] = {
-    "preflight": ("check files without loading them", lambda call: review.preflight(call.feeds, *call.job)),
-    "load": ("load the listed files", lambda call: load_feeds(call.feeds, *call.job)),
-    "ingest": ("load CSV and XLSX files from their bytes", _ingest),
-    "side-tables": ("store maps, shop lists and the like", lambda call: store_side_tables(SIDE_FEEDS, *call.job)),
-    "export-rejects": ("export faulty files as CSV", lambda call: call.per_feed(review.export_rejects, call.feeds)),
-    "findings": ("count what each file's owner should look at", lambda call: review.report_findings(*call.job)),
-    "audit": (
-        "compare files with what is stored",
-        lambda call: call.per_feed(audit.audit_feed, [feed for feed in call.feeds if feed.control]),
-    ),
-    "patch": (
-        "apply corrections to stored facts",
-        lambda call: corrections.apply_patches([sector.name for sector in SECTORS], *call.job),
-    ),
-    "key-changes": ("resolve requests to change projects", lambda call: corrections.resolve_key_changes(*call.job)),
-    "apply-key-changes": (
-        "move facts to the projects that were meant",
-        lambda call: corrections.apply_key_changes(call.warehouse, call.run),
-    ),
-    "propose": (
-        "turn blocking values into candidate entries",
-        lambda call: call.per_feed(dictionary_upkeep.propose_entries, call.feeds),
-    ),
-    "apply-edits": (
-        "apply a dictionary's pending edits",
-        lambda call: dictionary_upkeep.apply_pending_edits(call.options.domain, call.warehouse, call.run),
-    ),
-    "retry": (
-        "adopt near spellings and release rejected files",
-        lambda call: call.per_feed(dictionary_upkeep.retry_rejects, call.feeds),
-    ),
-    "merge-projects": ("repair the dimension", lambda call: repair.merge_duplicate_projects(call.warehouse, call.run)),
-    "indicators": ("merge indicator files into their series", _indicators),
-    "news": ("store unseen articles", lambda call: news.load_news(call.inputs["news_pages"], call.warehouse, call.run)),
-    "report": ("report on the warehouse", _report),
-    "show": ("read a table of the warehouse", lambda call: call.warehouse.read(call.options.table)),
-}
+def _command(*arguments: tuple[str, dict]) -> Callable:
+    """Mark a method of ``Commands`` as a command. Each of its own arguments is a name and its argparse settings."""
+
+    def mark(method: Callable) -> Callable:
+        method.arguments = arguments
+        return method
+
+    return mark
+
+
+_URL = ("url", {"help": "JDBC URL of the database"})
+_ARRIVALS = ("arrivals", {"help": "folder in which Parquet files with new rows appear"})
+_EVERY = ("--every", {"help": "keep running with this pause between batches, such as '1 minute'"})
+
+
+class Commands:
+    """What each command does. Its docstring is its help text, and what it returns is shown or saved."""
+
+    def __init__(self, options: argparse.Namespace):
+        self.options = options
+        self.spark = build_session(options.master)
+        self.inputs = Tables(self.spark, options.input)
+        self.warehouse = Warehouse(self.spark, options.warehouse, base=self.inputs)
+        self.run = Run(options.run_id, options.time)
+        chosen = [FEEDS[name] for name in options.feeds]
+        self.feeds = list(map(ingest.with_workbook_dates, chosen)) if options.files else chosen
+
+    @_command()
+    def preflight(self) -> DataFrame:
+        """Check files without loading them."""
+        return review.preflight(self.feeds, self._inbox, self.warehouse, self.run)
+
+    @_command()
+    def load(self) -> DataFrame:
+        """Load files as new versions."""
+        return load_feeds(self.feeds, self._inbox, self.warehouse, self.run)
+
+    @_command()
+    def ingest(self) -> DataFrame:
+        """Load the input's uploads, or --files, and set aside those that cannot be read."""
+        uploads = read_folder(self.spark, self.options.files) if self.options.files else find_uploads(self.inputs)
+        return ingest.ingest_uploads(self.feeds, uploads, self.warehouse, self.run, self.options.sheet)
+
+    @_command()
+    def side_tables(self) -> None:
+        """Store maps, shop lists, schools and case studies."""
+        present = [feed for feed in SIDE_FEEDS if not self._inbox.files_of(feed).isEmpty()]
+        store_side_tables(present, self._inbox, self.warehouse, self.run)
+
+    @_command()
+    def findings(self) -> DataFrame:
+        """Count what the owner of each main-sector file should look at."""
+        return review.report_findings(self._inbox, self.warehouse, self.run)
+
+    @_command()
+    def export_rejects(self) -> DataFrame:
+        """Export the rows of faulty files as CSV."""
+        return self._per_feed(review.export_rejects, self.feeds)
+
+    @_command()
+    def audit(self) -> DataFrame:
+        """Compare the files' control figures with what is stored."""
+        audited = [feed for feed in self.feeds if feed.control and feed.table in self.warehouse]
+        return self._per_feed(audit.audit_feed, audited)
+
+    @_command()
+    def patch(self) -> DataFrame:
+        """Apply corrections to stored facts."""
+        return corrections.apply_patches([sector.name for sector in SECTORS], self._inbox, self.warehouse, self.run)
+
+    @_command(("--apply", {"action": "store_true", "help": "also move the facts"}))
+    def key_changes(self) -> DataFrame:
+        """Resolve requests to rename, move or reclassify projects."""
+        pairs = corrections.resolve_key_changes(self._inbox, self.warehouse, self.run)
+        return corrections.apply_key_changes(self.warehouse, self.run) if self.options.apply else pairs
+
+    @_command()
+    def merge_projects(self) -> DataFrame:
+        """Remove empty and repeated projects."""
+        return repair.merge_duplicate_projects(self.warehouse, self.run)
+
+    @_command()
+    def propose(self) -> DataFrame:
+        """Turn the values that block files into candidate dictionary entries."""
+        return self._per_feed(dictionary_upkeep.propose_entries, self.feeds)
+
+    @_command(("entries", {"help": "CSV with domain_name, sector, raw_value and cleaned_value"}))
+    def add_entries(self) -> None:
+        """Add approved entries to the dictionaries."""
+        approved = self.spark.read.csv(self.options.entries, header=True, escape='"', multiLine=True)
+        dictionary_upkeep.add_entries(approved, self.warehouse, self.run)
+
+    @_command(("--domain", {"default": DEVELOPER_DOMAIN}))
+    def apply_edits(self) -> DataFrame:
+        """Apply a dictionary's pending edits."""
+        return dictionary_upkeep.apply_pending_edits(self.options.domain, self.warehouse, self.run)
+
+    @_command()
+    def retry(self) -> DataFrame:
+        """Adopt near spellings and release the rejected files that then pass."""
+        return self._per_feed(dictionary_upkeep.retry_rejects, self.feeds)
+
+    @_command()
+    def indicators(self) -> DataFrame:
+        """Merge indicator files into their series."""
+        indicators.merge_indicator_files(self._inbox, self.warehouse, self.run)
+        return indicators.current_series(self.warehouse)
+
+    @_command()
+    def news(self) -> DataFrame:
+        """Store the unseen articles of fetched pages."""
+        return news.load_news(self.inputs["news_pages"], self.warehouse, self.run)
+
+    @_command(_ARRIVALS, _EVERY)
+    def watch_files(self) -> None:
+        """Load files as rows of their listing arrive."""
+        listed = arrivals(self.spark, self.options.arrivals, SCHEMAS["source_files"])
+        stream_loads(self.feeds, listed, self._fresh_inbox, self.warehouse, every=self.options.every).awaitTermination()
+
+    @_command(_ARRIVALS, _EVERY)
+    def watch_news(self) -> None:
+        """Store unseen articles as fetched pages arrive."""
+        pages = arrivals(self.spark, self.options.arrivals, SCHEMAS["news_pages"])
+        stream_news(pages, self.warehouse, every=self.options.every).awaitTermination()
+
+    @_command(_URL)
+    def pull(self) -> None:
+        """Take dictionaries and projects from an SQL database."""
+        publish.pull_master_data(Database(self.spark, self.options.url), self.warehouse, self.run)
+
+    @_command(_URL)
+    def publish(self) -> DataFrame:
+        """Bring an SQL database's dictionaries, projects and facts up to date."""
+        database = Database(self.spark, self.options.url)
+        publish.publish(self.warehouse, database)
+        return publish.compare_row_counts(self.warehouse, database)
+
+    @_command(("name", {"choices": REPORTS}))
+    def report(self) -> DataFrame:
+        """Report on the stored facts."""
+        report, *arguments = REPORTS[self.options.name]
+        return report(*map(self.warehouse.read, arguments))
+
+    @_command(("table", {}))
+    def show(self) -> DataFrame:
+        """Read a table of the warehouse."""
+        return self.warehouse.read(self.options.table)
+
+    def _per_feed(self, job: Callable[[Feed, Inbox, Warehouse, Run], DataFrame], feeds: Sequence[Feed]) -> DataFrame:
+        return union_all(job(feed, self._inbox, self.warehouse, self.run) for feed in feeds)
 
+    def _fresh_inbox(self) -> Inbox:
+        if self.options.files:
+            return open_uploads(read_folder(self.spark, self.options.files), Scratch(self.spark), self.options.sheet)
+        return Inbox(Tables(self.spark, self.options.input))
 
-def _chosen_files(inbox: Inbox, options: argparse.Namespace, warehouse: Warehouse) -> Inbox:
-    """Narrow the inbox to the files asked for, and print the requests that find nothing."""
-    if options.names:
-        routes = listing.route_names(listing.parse_manifest(warehouse.spark, options.names), inbox.files)
-        for name, folder in listing.not_found(routes).collect():
-            print(f"Not found: {name} in {folder}")
-        inbox = inbox.only(routes)
-    if options.quarter:
-        selection = listing.select_files(inbox.files, options.areas, *options.quarter)
-        for (term,) in selection.where(F.isnull("file_id")).select("term").collect():
-            print(f"No area matches: {term}")
-        inbox = inbox.only(selection)
-    if options.new_only and tables.LOAD_LOG in warehouse:
-        inbox = inbox.without(warehouse.read(tables.LOAD_LOG).where(F.col("verdict") == LOADED))
-    return inbox
+    @cached_property
+    def _inbox(self) -> Inbox:
+        """The files asked for. Names and search terms that find nothing are printed."""
+        inbox, options = self._fresh_inbox(), self.options
+        if options.names:
+            routes = listing.route_names(listing.parse_manifest(self.spark, options.names), inbox.files)
+            for name, folder in listing.not_found(routes).collect():
+                print(f"Not found: {name} in {folder}")
+            inbox = inbox.only(routes)
+        if options.quarter:
+            selection = listing.select_files(inbox.files, options.areas, *options.quarter)
+            for (term,) in selection.where(F.isnull("file_id")).select("term").collect():
+                print(f"No area matches: {term}")
+            inbox = inbox.only(selection)
+        if options.new_only and tables.LOAD_LOG in self.warehouse:
+            inbox = inbox.without(self.warehouse.read(tables.LOAD_LOG).where(F.col("verdict") == LOADED))
+        return inbox
 
 
 def _quarter(text: str) -> tuple[int, int]:
@@ -145,36 +230,37 @@ def _quarter(text: str) -> tuple[int, int]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    new_run = Run()
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of input tables; never written to")
     shared.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    shared.add_argument("--output", help="new folder to write the result to, as Parquet, instead of printing its start")
-    shared.add_argument("--run-id", default=Run().id, help="repeat an id to retry a run")
-    shared.add_argument("--time", type=datetime.fromisoformat, default=Run().time, help="import time, UTC")
+    shared.add_argument("--output", help="new folder to write the result to, as Parquet, instead of showing its start")
+    shared.add_argument("--master", help="Spark master, such as 'local[*]'; default: that of spark-submit")
+    shared.add_argument("--run-id", default=new_run.id, help="repeat an id to retry a run")
+    shared.add_argument("--time", type=datetime.fromisoformat, default=new_run.time, help="import time, UTC")
     shared.add_argument("--feeds", nargs="+", choices=FEEDS, default=[feed.name for feed in STANDARD_FEEDS])
+    shared.add_argument("--files", help="work on this folder of CSV and XLSX files instead of the input's listing")
+    shared.add_argument("--sheet", help="the sheet to read from workbooks; default: the first")
     shared.add_argument("--names", help="only these files, separated by semicolons")
     shared.add_argument("--quarter", type=_quarter, help="only main-sector files of this quarter, such as 2024Q1")
     shared.add_argument("--areas", nargs="+", default=[""], help="with --quarter: only areas containing these texts")
     shared.add_argument("--new-only", action="store_true", help="skip files that have been loaded before")
 
     parser = argparse.ArgumentParser(prog="lotledger")
-    subparsers = parser.add_subparsers(dest="command", required=True)
-    command = {name: subparsers.add_parser(name, parents=[shared], help=text) for name, (text, _) in COMMANDS.items()}
-    command["ingest"].add_argument("--files", help="folder of CSV and XLSX files; default: the input's uploads")
-    command["ingest"].add_argument("--sheet", help="the sheet to read from workbooks; default: the first")
-    command["apply-edits"].add_argument("--domain", default=DEVELOPER_DOMAIN)
-    command["report"].add_argument("report", choices=REPORTS)
-    command["show"].add_argument("table")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, method in vars(Commands).items():
+        if hasattr(method, "arguments"):
+            command = subparsers.add_parser(name.replace("_", "-"), parents=[shared], help=method.__doc__)
+            command.set_defaults(method=method)
+            for argument, settings in method.arguments:
+                command.add_argument(argument, **settings)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    spark = build_session()
-    inputs = Tables(spark, options.input)
-    call = _Call(options, inputs, Warehouse(spark, options.warehouse, base=inputs), Run(options.run_id, options.time))
-    result = COMMANDS[options.command][1](call)
+    result = options.method(Commands(options))
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -156,10 +156,10 @@ class Feed:
         required = set(self.required_columns)
         return tuple(column.source for column in self.fields if column.source not in required)
 
-    def for_judging(self, *also: str | None) -> "Feed":
-        """The feed with the same verdicts but no columns beyond the date and ``also``, for jobs that store no rows."""
+    def reduced_to(self, *columns: str | None) -> "Feed":
+        """A cheaper feed with the same verdicts, which reads only what those need, the date, and ``columns``."""
         checks_keys = self.keys is Keys.REJECT_UNKNOWN
-        kept = {"date_key", *also, *(["sub_project_name"] if checks_keys else [])}
+        kept = {"date_key", *columns, *(["sub_project_name"] if checks_keys else [])}
         return replace(
             self,
             fields=tuple(column for column in self.fields if column.name in kept),

@@ -10,7 +10,7 @@ from lotledger.feeds.sectors import SECTORS
 SHARED_MEASURES = ("stock", "taken", "price")
 
 # Far beyond any bigint, yet small enough for a decimal sum to hold.
-_LARGEST_SUMMAND = 1e24
+_LARGEST_SUMMAND = 1e21
 
 
 def shared_measures(columns: Collection[str]) -> dict[str, Column]:
@@ -42,5 +42,5 @@ def control_total(value: Column) -> Column:
 
     A mistyped value too large for a bigint makes the total null instead of failing the job.
     """
-    summand = F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-_LARGEST_SUMMAND)), F.lit(_LARGEST_SUMMAND))
-    return F.try_sum(exact(summand, scale=6)).try_cast("bigint")
+    summand = F.when(F.abs(value) > _LARGEST_SUMMAND, _LARGEST_SUMMAND).otherwise(value)
+    return F.coalesce(F.sum(exact(summand, scale=6)), F.lit(0)).try_cast("bigint")

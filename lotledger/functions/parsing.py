@@ -1,7 +1,7 @@
 """Typed values from raw cells. A cell that cannot be read gives null, never an error."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ _DIGITS = r"[0-9][0-9,]*+"
 _DECIMAL = rf"{_SIGN}(?:{_DIGITS}(?:\.[0-9,]*+)?|\.,*+{_DIGITS})(?:[eE]{_SIGN}{_DIGITS})?"
 _INTEGER = rf"{_SIGN}(?:[0-9],*+){{1,9}}|[+-]?[0-9]{{1,9}}\.0"
 _NOT_ZERO = rf"(?!0(?:\.0)?{WHITE_SPACE}*\z)"
+_WORKBOOK_DAY_ZERO = date(1899, 12, 30)
 
 
 def _numeral(cell: Column | str, shape: str) -> Column:
@@ -56,6 +57,12 @@ def iso_date(cell: Column | str) -> Column:
     return F.when(F.rlike(cell, F.lit(pattern)), F.regexp_extract(cell, pattern, 1).try_cast("date"))
 
 
+def workbook_date(cell: Column | str) -> Column:
+    """An ISO date, or the day number by which a workbook stores dates from 1927 to 2173: 45382 is 31 March 2024."""
+    day_number = _numeral(cell, r"[0-9]{5}(?:\.[0-9]+)?").cast("int")
+    return F.coalesce(iso_date(cell), F.date_add(F.lit(_WORKBOOK_DAY_ZERO), day_number))
+
+
 def local_time(time: datetime) -> Column:
     """A Python time as a timestamp without time zone, whatever the zones of the session and the machine."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -39,8 +39,10 @@ def other_dates(rows: DataFrame) -> DataFrame:
 
 
 def new_projects(rows: DataFrame) -> DataFrame:
-    """A notice for each row that names a project which the dimension does not have yet."""
-    return as_findings(rows.where(F.isnull("known_key")), "new_key", *PROJECT_DESCRIPTION)
+    """A notice at the first row of each file for every project that the dimension does not have yet."""
+    unknown = rows.where(F.isnull("known_key")).groupBy("file_id", "file_name", "sector", "natural_key")
+    first = unknown.agg(F.min(F.struct("row_no", *PROJECT_DESCRIPTION)).alias("first"))
+    return as_findings(first.select("*", "first.*"), "new_key", *PROJECT_DESCRIPTION)
 
 
 def key_faults(rows: DataFrame, *detail: str) -> DataFrame:

@@ -19,20 +19,20 @@ def has_blocking_miss() -> Column:
     return F.array_contains("misses.blocking", True).eqNullSafe(True)
 
 
-def judge_files(rows: DataFrame) -> DataFrame:
-    """One row per file, with its faults counted and the first ``verdict`` that applies.
+def judge_files(rows: DataFrame, file_columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
+    """One row per file, with its ``file_columns``, its faults counted and the first ``verdict`` that applies.
 
     The verdicts are ``duplicates``, ``misses``, ``unknown_key`` (for rows that carry a ``key_fault``) and ``accepted``.
     """
     key_fault = F.col("key_fault") if "key_fault" in rows.columns else F.lit(None)
-    per_key = rows.groupBy(*FILE_COLUMNS, "repeat_key").agg(
+    per_key = rows.groupBy(*file_columns, "repeat_key").agg(
         F.count("*").alias("row_count"),
         F.count_if(has_blocking_miss()).alias("miss_rows"),
         F.count(key_fault).alias("unknown_rows"),
         F.max("row_no").alias("last_row_no"),
     )
     repeats = F.when(F.col("repeat_key").isNotNull(), F.col("row_count") - 1).otherwise(0)
-    per_file = per_key.groupBy(*FILE_COLUMNS).agg(
+    per_file = per_key.groupBy(*file_columns).agg(
         F.sum("row_count").alias("row_count"),
         F.sum(repeats).alias("duplicate_rows"),
         F.sum("miss_rows").alias("miss_rows"),
@@ -70,7 +70,7 @@ def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The conformed rows of the files that pass."""
-    return in_files(rows, accepted_files(judge_files(rows)))
+    return in_files(rows, accepted_files(judge_files(rows, ["file_id"])))
 
 
 def repeated_rows(rows: DataFrame, key: Sequence[str] = ("repeat_key",)) -> DataFrame:

@@ -124,6 +124,11 @@ def with_key_across_cities(rows: DataFrame, projects: DataFrame, city_contains:
     return matched.withColumns(found).drop("_key", "_fits")
 
 
+def new_project_rows(rows: DataFrame) -> DataFrame:
+    """The rows that name no member although they describe their project in full: those a person should confirm."""
+    return rows.where(F.isnull("known_key")).dropna(subset=PROJECT_DESCRIPTION)
+
+
 def unknown_projects(rows: DataFrame) -> DataFrame:
     """One row per natural key that names no member, described by its first row in file order."""
     attributes = F.struct(*ROW_ORDER, *(name for name in _MEMBER_ATTRIBUTES if name in rows.columns))

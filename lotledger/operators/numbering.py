@@ -21,17 +21,20 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str,
     """
     # Range bounds come from a sample, so the ranges are written down to make both passes see the same ones.
     ranged = scratch.keep(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    # There is one range per shuffle partition, however many rows there are.
-    per_range = {row["_range"]: row for row in sums.collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        name: F.expr(f"array({', '.join(map(str, offsets))})[_range]") + F.sum(amounts[name]).over(so_far)
+        for name, offsets in _totals_before_each_range(ranged, amounts).items()
+    }
+    return ranged.withColumns(totals).drop("_range")
 
-    def total_before_range(name: str) -> Column:
-        sizes = (per_range[place][name] if place in per_range else 0 for place in range(max(per_range, default=0)))
-        return F.expr(f"array({', '.join(map(str, accumulate(sizes, initial=0)))})[_range]")
 
-    totals = {name: total_before_range(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranged.withColumns(totals).drop("_range")
+def _totals_before_each_range(ranged: DataFrame, amounts: Mapping[str, Column]) -> dict[str, list[int]]:
+    """There is at most one range per shuffle partition, so this collects a few numbers however many rows there are."""
+    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    per_range = {row["_range"]: row for row in sums.collect()}
+    earlier = [per_range.get(place) for place in range(max(per_range, default=0))]
+    return {name: list(accumulate((row[name] if row else 0 for row in earlier), initial=0)) for name in amounts}
 
 
 def number_rows(

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.columns import FILE_COLUMNS
+from lotledger.columns import FILE_COLUMNS, VERSION
 from lotledger.feeds.sectors import CONTROL_MEASURES, SECTORS
 from lotledger.feeds.spec import Control
 from lotledger.functions.measures import control_total, shared_measures
@@ -42,9 +42,13 @@ def file_figures(rows: DataFrame, control: Control) -> DataFrame:
 
 
 def stored_figures(table: DataFrame, calendar: DataFrame, control: Control) -> DataFrame:
-    """The control figures of each stem's current version, by sector, city and calendar day. Every stored row counts."""
-    dated = on_calendar(current_rows(table), calendar).withColumnRenamed("project_city_name", "city")
-    return _figures(dated, ("file_name", "sector"), replace(control, counted=None))
+    """The control figures of each stem's current version, by sector, city and calendar day. Every stored row counts.
+
+    All versions are summed first, so that only their figures and not their rows are shuffled to find the current one.
+    """
+    rows = table.withColumnRenamed("project_city_name", "city")
+    per_version = _figures(rows, (*VERSION, "sector"), replace(control, counted=None))
+    return on_calendar(current_rows(per_version), calendar).select(per_version.drop("import_date").columns)
 
 
 def compare_figures(

@@ -58,4 +58,4 @@ def compare_with_stored(figures: DataFrame, files: DataFrame, feed: Feed, wareho
 
 def _figures_only(feed: Feed) -> Feed:
     """The feed cut down to what its verdicts and control figures need."""
-    return feed.for_judging(feed.control.counted, *(totals.TOTALLED_COLUMNS if feed.control.totals else ()))
+    return feed.reduced_to(feed.control.counted, *(totals.TOTALLED_COLUMNS if feed.control.totals else ()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger import tables
 from lotledger.feeds.spec import Feed, job_name
+from lotledger.functions.text import match_form
 from lotledger.operators import dictionaries, gate
 from lotledger.operators.joins import attach
 from lotledger.plans.judge import conform_feed, stored_dictionary
@@ -31,11 +32,24 @@ def export_misses(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> D
 
 def propose_entries(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Add a candidate entry for each blocking value to the earlier candidates, and return the new ones."""
-    misses = find_misses(feed.for_judging(), inbox, warehouse)
+    misses = find_misses(feed.reduced_to(), inbox, warehouse)
     candidates = dictionaries.propose_entries(misses, F.lit(run.time.date()))
     return warehouse.log(CANDIDATES, candidates, run, job=job_name("propose", [feed]))
 
 
+def add_entries(approved: DataFrame, warehouse: Warehouse, run: Run) -> None:
+    """Add candidates that a person has corrected, in the shape that ``propose_entries`` gives them.
+
+    Each takes the place of any stored entries of its spelling.
+    """
+    spelt = approved.withColumn("missing_value", match_form("raw_value")).dropna(subset="missing_value")
+    entries = warehouse.read(tables.DICTIONARY)
+    additions = dictionaries.with_scope(spelt).groupBy(*dictionaries.MISS_KEY)
+    with Scratch(warehouse.spark) as scratch, warehouse.change("add entries", run) as change:
+        values = additions.agg(F.max("cleaned_value").alias("cleaned_value"))
+        change.replace(tables.DICTIONARY, dictionaries.adopt(entries, values, run.import_date, scratch))
+
+
 def apply_pending_edits(domain: str, warehouse: Warehouse, run: Run) -> DataFrame:
     """Apply one domain's pending edits, replace the dictionary, and export a fresh edit sheet for the domain.
 
@@ -60,10 +74,8 @@ def retry_rejects(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run, max_
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
             entries, rejects = warehouse.read(tables.DICTIONARY), warehouse.read(tables.REJECTED_ROWS)
-            held = rejects.groupBy("file_id").agg(
-                F.max_by("verdict", "import_date").alias("verdict"), F.count_distinct("row_no").alias("rows")
-            )
-            misses = scratch.keep(find_misses(feed.for_judging(), inbox.only(held), warehouse).where("blocking"))
+            held = _held_files(rejects.where(F.col("feed").isin(*feed.file_feeds)))
+            misses = scratch.keep(find_misses(feed.reduced_to(), inbox.only(held), warehouse).where("blocking"))
             suggestions = dictionaries.suggest_entries(misses, entries, max_distance)
             adopted = scratch.keep(suggestions.dropna(subset="spelling"))
 
@@ -77,9 +89,15 @@ def retry_rejects(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run, max_
     return warehouse.written_by(run, RETRY_LOG, job)
 
 
+def _held_files(rejects: DataFrame) -> DataFrame:
+    """Each rejected file, however often it was rejected, with its latest verdict and its number of rows."""
+    files = rejects.groupBy("file_id", "file_name")
+    return files.agg(F.max_by("verdict", "import_date").alias("verdict"), F.count_distinct("row_no").alias("rows"))
+
+
 def _outcomes(held: DataFrame, misses: DataFrame, adopted: DataFrame) -> DataFrame:
     resolved = attach(dictionaries.with_scope(misses), adopted, dictionaries.MISS_KEY)
-    counts = resolved.groupBy("file_id", "file_name").agg(
+    counts = resolved.groupBy("file_id").agg(
         F.count("*").alias("misses_before"), F.count_if(F.isnull("spelling")).alias("misses_after")
     )
     is_clear = F.col("misses_after") == 0
@@ -87,7 +105,8 @@ def _outcomes(held: DataFrame, misses: DataFrame, adopted: DataFrame) -> DataFra
         "verdict": F.when(is_clear, gate.ACCEPTED).otherwise(F.col("verdict")),
         "rows_released": F.when(is_clear, F.col("rows")).otherwise(0),
     }
-    return counts.join(held.where(F.col("verdict") == "misses"), "file_id").withColumns(outcome).drop("rows")
+    retried = held.where(F.col("verdict") == "misses").join(counts, "file_id", "left").fillna(0)
+    return retried.withColumns(outcome).drop("rows")
 
 
 def _release(outcomes: DataFrame, rejects: DataFrame, change: Change) -> None:

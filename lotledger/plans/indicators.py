@@ -20,7 +20,7 @@ def merge_indicator_files(inbox: Inbox, warehouse: Warehouse, run: Run) -> None:
     """
     with Scratch(warehouse.spark) as scratch, warehouse.change("merge indicators", run) as change:
         rows = scratch.keep(conform_feed(MACRO, inbox, stored_dictionary(warehouse)))
-        files = gate.accepted_files(gate.judge_files(rows)).select("file_id")
+        files = gate.accepted_files(gate.judge_files(rows, ["file_id"])).select("file_id")
         if MERGED_FILES in warehouse:
             files = files.join(warehouse.read(MERGED_FILES), "file_id", "left_anti")
         points = merging.as_series_points(gate.in_files(rows, change.append(MERGED_FILES, run.stamp(files))))

@@ -47,13 +47,10 @@ class JudgedFeeds:
     def findings(self) -> DataFrame:
         """The reasons for every rejection, and the warnings about accepted files."""
         evidence = _evidence(self.rows)
-        with_duplicates = self.verdicts.where(F.col("duplicate_rows") > 0)
         misnamed = self.verdicts.where(F.col("verdict") == "bad_name")
-        found = [
-            findings.as_findings(misnamed, "bad_name", "feed", "name_date", blocking=True),
-            findings.duplicates(gate.in_files(evidence, with_duplicates)),
-            findings.misses(evidence),
-        ]
+        found = [findings.misses(evidence), findings.as_findings(misnamed, "bad_name", "name_date", blocking=True)]
+        if any(feed.duplicate_key for feed in self.rows):
+            found.append(findings.duplicates(gate.in_files(evidence, self.verdicts.where("duplicate_rows > 0"))))
         for feed, rows in self.rows.items():
             if feed.dated_by_name:
                 found.append(findings.other_dates(rows))
@@ -113,7 +110,7 @@ def judge_feeds(
     file, ``empty`` if it has no rows, and ``bad_name`` if its name lacks the date or sector that its feed requires.
     """
     rows = stage_feeds(feeds, inbox, dictionary, projects, scratch)
-    faults = gate.judge_files(_evidence(rows)).drop(*(name for name in FILE_COLUMNS if name != "file_id"))
+    faults = gate.judge_files(_evidence(rows), ["file_id"])
     counts = faults.drop("file_id", "verdict").columns
     verdict = (
         F.when(F.isnotnull("error") if "error" in inbox.files.columns else F.lit(False), "unreadable")

@@ -102,17 +102,18 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     Returns their number per kind, sector and stem, with one of them as an example.
     """
     dictionary = stored_dictionary(warehouse)
-    feed = MAIN_SECTOR.for_judging(*keys.NAMING_COLUMNS, *totals.TOTALLED_COLUMNS)
+    feed = MAIN_SECTOR.reduced_to(*keys.NAMING_COLUMNS, *totals.TOTALLED_COLUMNS)
     with Scratch(warehouse.spark) as scratch:
         rows = scratch.keep(keys.with_known_key(conform_feed(feed, inbox, dictionary), stored_projects(warehouse)))
         accepted = scratch.keep(gate.accepted_files(gate.judge_files(rows)))
         figures = totals.file_figures(gate.in_files(rows, gate.newest_files(accepted)), feed.control)
         differences = totals.differences(compare_with_stored(figures, accepted, feed, warehouse))
+        new_rows = keys.new_project_rows(gate.in_files(rows, accepted))
         found = [
             findings.duplicates(rows),
             findings.misses(rows).where("blocking"),
             findings.as_findings(differences, "audit", "city", "date_key", "metric", "file_value", "stored_value"),
-            findings.new_projects(gate.in_files(rows, accepted).dropna(subset=keys.PROJECT_DESCRIPTION)),
+            findings.as_findings(new_rows, "new_key", *keys.PROJECT_DESCRIPTION),
         ]
         logged = warehouse.log(OWNER_FINDINGS, union_all(found), run, partition_by=["sector"])
     groups = logged.groupBy("kind", "sector", "file_name")
@@ -122,7 +123,7 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
 def _verdicts(feed: Feed, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     dictionary = stored_dictionary(warehouse)
     projects = stored_projects(warehouse) if feed.keys is Keys.REJECT_UNKNOWN else None
-    return gate.judge_files(conform_feed(feed.for_judging(), inbox, dictionary, projects))
+    return gate.judge_files(conform_feed(feed.reduced_to(), inbox, dictionary, projects))
 
 
 def _layout_findings(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse) -> DataFrame:
@@ -137,9 +138,7 @@ def _layout_findings(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse)
 def _row_findings(feed: Feed, rows: DataFrame) -> DataFrame:
     found = [findings.duplicates(rows), findings.misses(rows).where("blocking")]
     if feed.keys is Keys.ADD_UNKNOWN:
-        unknown = rows.where(F.isnull("known_key")).groupBy("file_id", "file_name", "sector", "natural_key")
-        first = unknown.agg(F.min(F.struct("row_no", *keys.PROJECT_DESCRIPTION)).alias("first"))
-        found.append(findings.as_findings(first.select("*", "first.*"), "new_key", *keys.PROJECT_DESCRIPTION))
+        found.append(findings.new_projects(rows))
     if feed.keys is Keys.REJECT_UNKNOWN:
         found.append(findings.key_faults(rows))
     return union_all(found)

@@ -86,5 +86,5 @@ def null_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters for which an area still owes a usable main-sector file."""
     trial = Trial(spark, data_dir)
-    rows = trial.conformed(MAIN_SECTOR.for_judging()).withColumn("area", file_names.area("file_name"))
+    rows = trial.conformed(MAIN_SECTOR.reduced_to()).withColumn("area", file_names.area("file_name"))
     return quality.submission_gaps(rows, trial.calendar)

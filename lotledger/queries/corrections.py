@@ -60,7 +60,7 @@ def patch_park_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current facts of the cities and dates that pending patches mention."""
     trial = Trial(spark, data_dir)
-    patches = trial.conformed(PATCHES.for_judging()).select("sector", "city", "date_key").distinct()
+    patches = trial.conformed(PATCHES.reduced_to()).select("sector", "city", "date_key").distinct()
     return facts_near_patches(current_facts(trial.facts), trial.scratch.keep(patches)).select(
         "surrogate_id", "file_name", "sector", "project_key", "date_key", "project_city_name", "stock", "taken", "price"
     )

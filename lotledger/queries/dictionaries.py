@@ -37,7 +37,7 @@ def dictionary_propose(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest known spelling, at most two edits away, for each value that blocks a main-sector file."""
     trial = Trial(spark, data_dir)
-    misses = trial.scratch.keep(gate.missing_values(trial.conformed(MAIN_SECTOR.for_judging())))
+    misses = trial.scratch.keep(gate.missing_values(trial.conformed(MAIN_SECTOR.reduced_to())))
     return dictionaries.suggest_entries(misses, trial.tables[tables.DICTIONARY]).drop("scope_name")
 
 

@@ -54,7 +54,7 @@ def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def park_tenancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area that the tenants in each stem's newest acceptable list hold, beside their park's leased land."""
     trial = Trial(spark, data_dir)
-    feed = TENANT.for_judging("sub_project_name", "project_sub_type", "nationality", "acquired_area")
+    feed = TENANT.reduced_to("sub_project_name", "project_sub_type", "nationality", "acquired_area")
     rows = trial.scratch.keep(trial.conformed(feed))
     newest = gate.newest_files(gate.accepted_files(gate.judge_files(rows)))
     return market.park_tenancy(gate.in_files(rows, newest), trial.projects, trial.facts, trial.scratch)

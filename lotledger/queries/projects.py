@@ -14,7 +14,7 @@ from lotledger.plans.load import register_projects
 from lotledger.queries.trial import Trial
 from lotledger.reports.quality import new_project_lines
 
-_NAMING = MAIN_SECTOR.for_judging(*keys.NAMING_COLUMNS)
+_NAMING = MAIN_SECTOR.reduced_to(*keys.NAMING_COLUMNS)
 
 
 def new_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def attach_keys_max(spark: SparkSession, data_dir: str, city_contains: str = "an
 def product_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown and ambiguous projects that keep each product list from loading."""
     trial = Trial(spark, data_dir)
-    named = keys.with_required_key(trial.conformed(PRODUCT_MIX.for_judging()), trial.projects)
+    named = keys.with_required_key(trial.conformed(PRODUCT_MIX.reduced_to()), trial.projects)
     faults = named.dropna(subset="key_fault")
     projects = faults.groupBy("file_id", "file_name", "sector", *keys.PROJECT_DESCRIPTION, "key_fault")
     return projects.agg(F.count("*").alias("row_count"))

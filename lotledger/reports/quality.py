@@ -98,7 +98,7 @@ def repeats_by_rule(raw_rows: DataFrame, dictionary: Dictionary, scratch: Scratc
     ``name`` is the rule of single-period loads and ``scoped`` that of all others. ``normalized`` compares date and
     natural key, and so also finds the spelling variants that pass a load and then count twice.
     """
-    feed = MAIN_SECTOR.for_judging(*keys.NAMING_COLUMNS)
+    feed = MAIN_SECTOR.reduced_to(*keys.NAMING_COLUMNS)
     rows = keys.with_natural_key(conform(raw_rows, feed, dictionary, F.col("sub_project_name").alias("raw_name")))
     compared = scratch.keep(rows.select("file_id", "row_no", "raw_name", "repeat_key", "date_key", "natural_key"))
     rules = "'name', array(raw_name), 'scoped', repeat_key, 'normalized', array(string(date_key), natural_key)"
@@ -109,7 +109,7 @@ def repeats_by_rule(raw_rows: DataFrame, dictionary: Dictionary, scratch: Scratc
 
 def new_project_lines(accepted_rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that would create a fully described project, numbered per sector by city and launch year."""
-    new = accepted_rows.where(F.isnull("known_key")).dropna(subset=keys.PROJECT_DESCRIPTION)
+    new = keys.new_project_rows(accepted_rows)
     order = ("city", "launch_year", *ROW_KEY)
     listed = new.select(*ROW_KEY, "sector", *keys.PROJECT_DESCRIPTION, "status", "developer", "date_key", "launch_year")
     return number_rows(listed, "report_line", order, scratch, within=["sector"])
@@ -122,7 +122,7 @@ def submission_gaps(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     dated = on_calendar(rows.dropna(subset="area"), calendar)
     covered = dated.select("file_id", "sector", "area", quarter_number().alias("quarter")).distinct()
-    judged = covered.join(gate.judge_files(rows).select("file_id", "verdict"), "file_id")
+    judged = covered.join(gate.judge_files(rows, ["file_id"]), "file_id")
     is_accepted = F.col("verdict") == gate.ACCEPTED
     quarters = judged.groupBy("sector", "area", "quarter").agg(
         F.struct(F.bool_or(is_accepted).alias("usable"), F.count_if(~is_accepted).alias("rejected")).alias("files")

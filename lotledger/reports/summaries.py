@@ -56,7 +56,7 @@ def summarize_files(inbox: Inbox, dictionary: Dictionary, add: Adder = F.sum) ->
         .agg(F.min_by("date_key", "row_no").alias("date_key"), F.count("*").alias("record_count"), *_sums(add))
     )
     files = inbox.files.select("file_id", "file_date", "sector", "area", "modified_at", "modified_by")
-    town = spelling(F.rtrim("area", F.lit("0123456789")))
+    town = spelling(F.regexp_replace("area", r"[0-9]+\z", ""))
     return dictionary.look_up(files.join(summaries, "file_id"), "City", town, into="city")
 
 

@@ -1,4 +1,4 @@
-"""Spark settings that suit the library's jobs. No result depends on them."""
+"""The Spark session: settings that suit the library's jobs, and running several actions on it at once."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +30,9 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+_LOCAL_EVALUATION = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or take the active one. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -54,6 +57,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All of them have ended when this returns or raises.
     """
+    _evaluate_only_in_tasks(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _evaluate_only_in_tasks(spark: SparkSession) -> None:
+    """Keep the optimizer from evaluating expressions over in-memory tables itself.
+
+    Threads that optimize plans with a common part would share one ``regexp_replace`` and its buffer, and get each
+    other's text. Every task has a copy of its own.
+    """
+    excluded = spark.conf.get(_EXCLUDED_RULES, None) or ""
+    if _LOCAL_EVALUATION not in excluded:
+        spark.conf.set(_EXCLUDED_RULES, f"{excluded},{_LOCAL_EVALUATION}".lstrip(","))

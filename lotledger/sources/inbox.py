@@ -93,7 +93,7 @@ class Inbox:
         """The feed's raw rows: the file's columns, a flag per variant, each declared cell, and ``other_cells``."""
         flags = [_uses(variant).alias(variant.name) for variant in feed.variants]
         files = self.files_of(feed).select(*FILE_COLUMNS, *flags, "column_names")
-        rows = self._data_rows(feed.rows_table, feed.file_feeds, for_cleaning=True)
+        rows = self._data_rows(feed.rows_table, feed.file_feeds)
         return _pick(rows, files, self.columns_of(feed), feed.dropped)
 
     def cells(self, table: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,7 +108,7 @@ class Inbox:
 
         The name is null where a header cell names nothing or repeats an earlier one.
         """
-        rows = self._data_rows(table, for_cleaning=files is None)
+        rows = self._data_rows(table)
         files = self.files if files is None else files
         if _is_positional(rows):
             named = files.withColumn("column_names", headers.first_occurrences("column_names"))
@@ -120,12 +120,11 @@ class Inbox:
     def _with_tables(self, tables: dict[str, DataFrame]) -> "Inbox":
         return Inbox(ChainMap(tables, self._tables), self._named_cells_only)
 
-    def _data_rows(self, table: str, file_feeds: Sequence[str] = (), for_cleaning: bool = False) -> DataFrame:
+    def _data_rows(self, table: str, file_feeds: Sequence[str] = ()) -> DataFrame:
         rows = self._tables[table]
         if _FOLDER in rows.columns:
             rows = (rows.where(F.col(_FOLDER).isin(*file_feeds)) if file_feeds else rows).drop(_FOLDER)
-        if for_cleaning:
-            rows = spread(rows, *ROW_KEY)
+        rows = spread(rows, *ROW_KEY)
         if not _is_positional(rows):
             return rows.where(f"coalesce({', '.join(f'`{name}`' for name in _cell_columns(rows))}) IS NOT NULL")
         if not self._named_cells_only:

@@ -68,3 +68,18 @@ def test_a_retry_adopts_near_spellings_and_releases_the_files_they_blocked(spark
     assert values(gate_files(MAIN_SECTOR, inbox, warehouse, LATER_RUN), "file_id", "verdict") == [
         (1, "accepted"), (2, "misses"), (3, "accepted")
     ]
+
+
+def test_proposed_entries_once_corrected_and_added_end_the_misses(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path)
+    rows = [row("One", Developer="Đất  Co")]
+    inbox = inbox_of(spark, Sheet("Office_A_1.csv", rows), Sheet("Hotel_A_1.csv", rows))
+    gate_files(MAIN_SECTOR, inbox, warehouse, RUN)
+    proposed = dictionary_upkeep.propose_entries(MAIN_SECTOR, inbox, warehouse, RUN)
+    assert values(proposed, "sector", "raw_value") == [("HOTEL", "dat co"), ("OFFICE", "dat co")]
+
+    dictionary_upkeep.add_entries(proposed.withColumn("cleaned_value", F.lit("Dat Company")), warehouse, RUN)
+    added = warehouse.read("dictionary_entries").where(F.col("entry_id") > len(ENTRIES))
+    assert values(added, "sector", "cleaned_value") == [("Main Sector", "Dat Company")]
+    outcomes = dictionary_upkeep.retry_rejects(MAIN_SECTOR, inbox, warehouse, RUN)
+    assert values(outcomes, "misses_before", "verdict") == [(0, "accepted"), (0, "accepted")]
