@@ -104,6 +104,7 @@ class Feed:
         file_feeds: the feed names, as read from file names, that belong to it.
         table: the warehouse table that receives its rows.
         rows_table: the inbox table that holds its rows.
+        fields: a feed that is judged and versioned needs one called ``date_key``.
         claims: a further condition on the catalog, for feeds that share a name.
         fallbacks: a column and the one whose cell stands in for its null cells.
         duplicate_key: columns whose raw cells may not repeat within a file.

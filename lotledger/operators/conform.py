@@ -14,6 +14,8 @@ from lotledger.operators.dictionaries import Dictionary
 # What ``conform`` adds for judging a file; none of it is stored with the rows.
 EVIDENCE_COLUMNS = ("repeat_key", "misses", "row_date_key")
 
+_MISSES_TYPE = "array<struct<domain_name: string, missing_value: string, blocking: boolean>>"
+
 
 def realign(rows: DataFrame, feed: Feed) -> DataFrame:
     """Put raw cells under the names the feed reads them by: undo template variants and fill in fallbacks.
@@ -54,7 +56,8 @@ def conform(rows: DataFrame, feed: Feed, dictionary: Dictionary, *extra: Column)
         packed = dictionary.look_up(packed, lookup.domain, written[lookup], into=lookup.name)
 
     results = {lookup.name: _standard_value(lookup) for lookup in feed.lookups if lookup.default or lookup.restyle}
-    results["misses"] = F.array_compact(F.array(*(_miss(lookup, written[lookup]) for lookup in feed.lookups)))
+    misses = F.array(*(_miss(lookup, written[lookup]) for lookup in feed.lookups))
+    results["misses"] = F.array_compact(misses.cast(_MISSES_TYPE))
     results["row_date_key"] = F.col("date_key")
     if feed.dated_by_name:
         results["date_key"] = F.col("name_date")
@@ -120,9 +123,4 @@ def _standard_value(lookup: Lookup) -> Column:
 def _miss(lookup: Lookup, written: Column) -> Column:
     """The failed lookup, or null. An empty cell is a miss only where a value is required."""
     failed = F.isnull(lookup.name) if lookup.blocking else F.isnull(lookup.name) & F.isnotnull(written)
-    miss = F.struct(
-        F.lit(lookup.domain).alias("domain_name"),
-        written.alias("missing_value"),
-        F.lit(lookup.blocking).alias("blocking"),
-    )
-    return _where_applicable(lookup, F.when(failed, miss))
+    return _where_applicable(lookup, F.when(failed, F.struct(F.lit(lookup.domain), written, F.lit(lookup.blocking))))

@@ -3,6 +3,8 @@ from datetime import datetime
 import pytest
 
 from lotledger.feeds import market, side
+from lotledger.feeds.spec import Feed, Field
+from lotledger.functions.parsing import number
 from lotledger.operators.versions import current_rows
 from lotledger.plans.load import load_feeds
 from lotledger.plans.side_tables import store_side_tables
@@ -158,6 +160,13 @@ def test_the_first_load_needs_only_a_dictionary(spark, tmp_path):
     assert values(warehouse.read("market_facts"), "surrogate_id", "project_key", "import_date") == [(1, 1, RUN.time)]
 
 
+def test_a_new_feed_needs_only_its_declaration(spark, tmp_path):
+    car_parks = Feed("car_parks", ("PARKING",), "car_parks", fields=(market.DATE_KEY, Field("spaces", number)))
+    warehouse = warehouse_of(spark, tmp_path)
+    load_feeds([car_parks], inbox_of(spark, Sheet("Parking_North.csv", [{"Spaces": "1,200"}])), warehouse, RUN)
+    assert values(warehouse.read("car_parks"), "file_name", "spaces") == [("Parking_North", 1200.0)]
+
+
 def test_side_tables_are_appended_or_replaced(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path)
     for run, name in ((RUN, "đông"), (RUN, "retry"), (LATER_RUN, "tây")):
