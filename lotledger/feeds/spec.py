@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lotledger.functions.text import label
 
@@ -169,6 +170,11 @@ class Feed:
             keeps_other_cells=False,
         )
 
+    def in_sectors(self, *sectors: str) -> "Feed":
+        """The feed with only its files of the given sectors."""
+        claims = self.claims or (lambda: F.lit(True))
+        return replace(self, claims=lambda: claims() & F.col("sector").isin(*sectors))
+
 
 def job_name(verb: str, feeds: Iterable[Feed]) -> str:
     """What the warehouse calls a job on these feeds when it decides whether a run is a retry."""

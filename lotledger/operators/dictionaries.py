@@ -145,7 +145,8 @@ def suggest_entries(misses: DataFrame, entries: DataFrame, max_distance: int = 2
     Ties go to the oldest entry. ``spelling``, ``cleaned_value`` and ``distance`` are null if none is near enough.
     """
     values = with_scope(misses.where("blocking").dropna(subset="missing_value")).select(*MISS_KEY).distinct()
-    known = winning_entries(entries).dropna(subset="cleaned_value").select(*ENTRY_KEY, "entry_id", "cleaned_value")
+    valued = winning_entries(entries).dropna(subset="cleaned_value").select(*ENTRY_KEY, "entry_id", "cleaned_value")
+    known = broadcast_if_small(valued, entries)
     pairs = near_matches(values, "missing_value", known, "spelling", ["domain_name", "scope_name"], max_distance)
     nearest = first_per_group(pairs, MISS_KEY, ["distance", "entry_id"])
     return attach(values, nearest.drop("entry_id"), MISS_KEY)

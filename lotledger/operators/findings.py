@@ -34,7 +34,7 @@ def misses(rows: DataFrame) -> DataFrame:
 
 def other_dates(rows: DataFrame) -> DataFrame:
     """A warning for each file whose rows disagree with the date in its name."""
-    disagreeing = gate.date_disagreements(rows).dropna(subset="warning")
+    disagreeing = gate.date_disagreements(rows.dropna(subset="name_date")).dropna(subset="warning")
     return as_findings(disagreeing, "date", "warning", "name_date", "rows_changed")
 
 

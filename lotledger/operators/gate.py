@@ -77,7 +77,7 @@ def repeated_rows(rows: DataFrame, key: Sequence[str] = ("repeat_key",)) -> Data
     """The rows that a later row of their file repeats in ``key``, nulls equal; ``last_row_no`` is the final repeat."""
     groups = rows.groupBy("file_id", *key).agg(F.max("row_no").alias("last_row_no"), F.count("*").alias("_size"))
     repeated = attach(rows, groups.where(F.col("_size") > 1).drop("_size"), ["file_id", *key], "inner")
-    return repeated.where(F.col("row_no") < F.col("last_row_no"))
+    return repeated.where(~F.equal_null("row_no", "last_row_no"))
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
@@ -87,12 +87,12 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def date_disagreements(rows: DataFrame) -> DataFrame:
-    """Compare each row's ``row_date_key`` with the date in its file's name, for the files that have one.
+    """Compare each row's ``row_date_key`` with the date in its file's name, which all files must have.
 
     ``warning`` is ``several`` if the rows differ among themselves, an unreadable date being one more date;
     ``different`` if they agree on another date; and otherwise null.
     """
-    dates = rows.dropna(subset="name_date").groupBy(*FILE_COLUMNS, "row_date_key").count()
+    dates = rows.groupBy(*FILE_COLUMNS, "row_date_key").count()
     changed = F.when(F.equal_null("row_date_key", "name_date"), 0).otherwise(F.col("count"))
     per_file = dates.groupBy(*FILE_COLUMNS).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_dates"), F.sum(changed).alias("rows_changed")

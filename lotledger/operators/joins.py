@@ -1,6 +1,5 @@
 """Joins and per-group choices that hold up when one key owns a large share of the rows."""
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,13 +10,22 @@ from pyspark.sql import functions as F
 def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``other`` to ``rows`` on columns of equal name, with nulls equal. The key columns of ``rows`` stay.
 
-    Use it whenever ``rows`` may have a hot key. Adaptive execution splits a skewed partition only if both sides of the
-    join come straight from a shuffle, and a side that was just grouped by the plain key does not. Null-safe keys give
-    that side a small shuffle of its own.
+    Use it whenever ``rows`` may have a hot key. It keeps that key's rows spread over tasks in two ways:
+
+    * Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, which a side that
+      was just grouped by the plain key does not. Null-safe keys give that side a small shuffle of its own.
+    * Spark may broadcast either side of an inner join, and badly underestimates rows of text and arrays. An inner join
+      is therefore run as a left join, of which only ``other`` can be broadcast. To keep it so, filter ``other`` before
+      the join rather than after.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how == "inner":
+        # A test on ``other`` alone would let the optimizer turn the join back into an inner one.
+        has_key = F.isnotnull(keys[0])
+        joined = attach(rows, other.withColumn("_has_key", has_key), keys)
+        return joined.where(F.equal_null("_has_key", has_key)).drop("_has_key")
     other_keys = {key: f"_other_{key}" for key in keys}
-    same_key = reduce(operator.and_, (F.equal_null(key, other_key) for key, other_key in other_keys.items()))
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in other_keys.items()))
     return rows.join(other.withColumnsRenamed(other_keys), same_key, how).drop(*other_keys.values())
 
 

@@ -19,9 +19,10 @@ def redundant_members(projects: DataFrame) -> DataFrame:
     """
     dated = keys.as_rows(projects.dropna(subset="date_key")).select("project_key", "natural_key")
     groups = dated.groupBy("natural_key").agg(F.max("project_key").alias("survivor_key"), F.count("*").alias("size"))
-    duplicates = attach(dated, groups.where("size > 1"), "natural_key", "inner").where("project_key <> survivor_key")
+    duplicates = attach(dated, groups.where("size > 1"), "natural_key", "inner")
     empty = projects.where(F.isnull("date_key")).select("project_key", F.lit("empty").alias("reason"))
-    reasons = duplicates.select("project_key", F.lit("duplicate").alias("reason"), "survivor_key")
+    superseded = duplicates.where(~F.equal_null("project_key", "survivor_key"))
+    reasons = superseded.select("project_key", F.lit("duplicate").alias("reason"), "survivor_key")
     return reasons.unionByName(empty, allowMissingColumns=True)
 
 

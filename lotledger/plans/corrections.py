@@ -54,7 +54,7 @@ def apply_patches(sectors: Sequence[str], inbox: Inbox, warehouse: Warehouse, ru
     job = " ".join(["patch", *sorted(sectors)])
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            patches = _checked_patches(inbox.rows(PATCHES).where(F.col("sector").isin(*sectors)), warehouse, scratch)
+            patches = _checked_patches(inbox.rows(PATCHES.in_sectors(*sectors)), warehouse, scratch)
             verdicts = change.append(PATCH_VERDICTS, run.stamp(corrections.judge_patches(patches)))
             accepted = gate.in_files(patches, gate.accepted_files(verdicts))
             rejected = raw_rows(PATCHES.rows_table, inbox, gate.rejected_files(verdicts))
@@ -142,4 +142,4 @@ def _store_versions(rows: DataFrame, facts: DataFrame, change: Change, scratch:
         "import_date": F.greatest(change.run.import_date, F.expr("import_date + INTERVAL 1 MICROSECOND")),
         "run_id": F.lit(change.run.id),
     }
-    change.append(tables.FACTS, numbered.withColumns(stamps))
+    change.append(tables.FACTS, numbered.withColumns(stamps), partition_by=["sector"])

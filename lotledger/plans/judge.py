@@ -123,9 +123,10 @@ def judge_feeds(
 
 
 def raw_rows(table: str, inbox: Inbox, verdicts: DataFrame) -> DataFrame:
-    """The untouched rows of the files in ``verdicts``, as ``cells`` beside their ``column_names``."""
+    """The untouched rows of the files in ``verdicts``, as ``cells`` under a ``header`` of spaced column names."""
     files = inbox.files.select(*FILE_COLUMNS, "column_names").join(verdicts.select("file_id", "verdict"), "file_id")
-    return inbox.sheets(table, files)
+    header = F.array_join("column_names", " ", null_replacement="-")
+    return inbox.sheets(table, files).withColumn("header", header).drop("column_names")
 
 
 def _has_bad_name(feeds: Sequence[Feed]) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger import tables
 from lotledger.columns import FILE_COLUMNS
 from lotledger.feeds.market import INDUSTRIAL_PARK, MAIN_SECTOR
-from lotledger.functions import file_names
 from lotledger.functions.parsing import date_key
 from lotledger.operators import cells, gate
 from lotledger.operators.joins import union_all
@@ -56,7 +55,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file with a date in its name, how far its rows disagree with that date."""
     inbox = Trial(spark, data_dir).inbox
-    files = inbox.files.select(*FILE_COLUMNS, "column_names")
+    files = inbox.files.dropna(subset="name_date").select(*FILE_COLUMNS, "column_names")
     rows = union_all(inbox.cells(table, files, ["date_key"]).drop("other_cells") for table in _SUBMITTED_ROWS)
     checked = gate.date_disagreements(rows.withColumn("row_date_key", date_key("date_key")))
     return checked.select("file_id", "name_date", "row_count", "distinct_dates", "rows_changed", "warning")
@@ -86,5 +85,4 @@ def null_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters for which an area still owes a usable main-sector file."""
     trial = Trial(spark, data_dir)
-    rows = trial.conformed(MAIN_SECTOR.reduced_to()).withColumn("area", file_names.area("file_name"))
-    return quality.submission_gaps(rows, trial.calendar)
+    return quality.submission_gaps(trial.scratch.keep(trial.conformed(MAIN_SECTOR.reduced_to())), trial.calendar)

@@ -86,9 +86,8 @@ def select_geo_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and prices of apartment files of both templates, under the new template's names."""
-    feed = MAIN_SECTOR.reduced_to(*OLD_TEMPLATE.moved)
-    rows = Trial(spark, data_dir).inbox.rows(feed)
-    migrated = read_fields(rows.where(rows["sector"] == OLD_TEMPLATE.sector), feed)
+    feed = MAIN_SECTOR.in_sectors(OLD_TEMPLATE.sector).reduced_to(*OLD_TEMPLATE.moved)
+    migrated = read_fields(Trial(spark, data_dir).inbox.rows(feed), feed)
     return migrated.select("file_id", "row_no", OLD_TEMPLATE.name, *OLD_TEMPLATE.moved)
 
 

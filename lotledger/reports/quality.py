@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger.columns import FACT_GRAIN, FACT_PRECEDENCE, ROW_KEY, VERSION
 from lotledger.feeds.market import MAIN_SECTOR
+from lotledger.functions.file_names import area
 from lotledger.functions.measures import exact, shared_measures
 from lotledger.functions.parsing import key_to_date
 from lotledger.functions.text import has_value, match_form
@@ -118,11 +119,11 @@ def new_project_lines(accepted_rows: DataFrame, scratch: Scratch) -> DataFrame:
 def submission_gaps(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The quarters, between an area's first and last submission in a sector, that no accepted file covers.
 
-    ``rows`` are conformed rows with their file's ``area``. The ``reason`` is ``rejected`` or ``not_sent``.
+    ``rows`` are conformed rows, accepted or not. The ``reason`` is ``rejected`` or ``not_sent``.
     """
-    dated = on_calendar(rows.dropna(subset="area"), calendar)
-    covered = dated.select("file_id", "sector", "area", quarter_number().alias("quarter")).distinct()
-    judged = covered.join(gate.judge_files(rows, ["file_id"]), "file_id")
+    covered = on_calendar(rows, calendar).select("file_id", quarter_number().alias("quarter")).distinct()
+    verdicts = gate.judge_files(rows).withColumn("area", area("file_name")).dropna(subset="area")
+    judged = covered.join(verdicts, "file_id")
     is_accepted = F.col("verdict") == gate.ACCEPTED
     quarters = judged.groupBy("sector", "area", "quarter").agg(
         F.struct(F.bool_or(is_accepted).alias("usable"), F.count_if(~is_accepted).alias("rejected")).alias("files")

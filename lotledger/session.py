@@ -12,6 +12,8 @@ T = TypeVar("T")
 SQL_DEFAULTS = {
     # One file or project can hold a large share of all rows. Split its join partition even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Whole-stage code for wider rows exceeds the size that the JVM compiles, and then runs at a third of the speed.
+    "spark.sql.codegen.maxFields": "24",
 }
 
 SESSION_SETTINGS = {

@@ -34,6 +34,8 @@ _CSV_DIALECT = {
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 # The reader nulls every field equal to ``nullValue``, quoted or not. Only absent fields are meant to be null.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\ufdd0"}}
+# Spark would put empty text in the same folder as null.
+_EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"
 
 
 @dataclass(frozen=True)
@@ -162,19 +164,25 @@ class Warehouse:
 
     def _open(self, writes: Sequence[_Write]) -> list[DataFrame]:
         """One scan for each layout among the writes of a table."""
-        paths = defaultdict(list)
+        layouts = defaultdict(list)
         for write in writes:
-            paths[write.table, write.file_format, write.schema, tuple(write.partition_by)].append(self._path(write))
-        return [
-            self.spark.read.load(
-                folders,
-                format=file_format,
-                schema=StructType.fromJson(json.loads(schema)),
-                basePath=f"{self.root}/{table}",
-                **_READ_OPTIONS[file_format],
-            ).drop("write")
-            for (table, file_format, schema, _), folders in paths.items()
-        ]
+            layouts[write.file_format, write.schema, tuple(write.partition_by)].append(write)
+        return [self._scan(alike) for alike in layouts.values()]
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        layout = writes[0]
+        rows = self.spark.read.load(
+            [self._path(write) for write in writes],
+            format=layout.file_format,
+            schema=StructType.fromJson(json.loads(layout.schema)),
+            basePath=f"{self.root}/{layout.table}",
+            **_READ_OPTIONS[layout.file_format],
+        )
+        return _rename_folders(rows.drop("write"), layout.partition_by, _EMPTY_TEXT_FOLDER, "")
+
+
+def _rename_folders(rows: DataFrame, partition_by: Sequence[str], old: str, new: str) -> DataFrame:
+    return rows.replace(old, new, subset=list(partition_by)) if partition_by else rows
 
 
 class Change:
@@ -199,7 +207,7 @@ class Change:
         self._warehouse._commit_file(len(commits)).create(json.dumps(asdict(self._commit)), f".{uuid4().hex}")
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table. Spark reads empty text in a ``partition_by`` column back as null."""
+        """Add rows to a table."""
         return self._write(table, rows, partition_by, "parquet", replaces=False)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -216,6 +224,7 @@ class Change:
         schema = rows.schema.toNullable().json()
         write = _Write(table, f"write={uuid4().hex}", self.run.id, replaces, file_format, schema, partition_by)
         path = self._warehouse._path(write)
-        rows.write.save(path, format=file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
+        writer = _rename_folders(rows, partition_by, "", _EMPTY_TEXT_FOLDER).write
+        writer.save(path, format=file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
         self._commit.writes.append(write)
         return self._warehouse._open([write])[0]

@@ -4,6 +4,7 @@ import html
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from lotledger.feeds.sites import MAP_LINK_PREFIX, NEWS_SITES, SHOP_HOST
 from lotledger.plans.news import load_news, sightings
@@ -12,7 +13,7 @@ from lotledger.sinks.warehouse import Warehouse
 from lotledger.sources.pages import extract_articles, extract_links
 from lotledger.sources.tables import SCHEMAS
 from tests.builders import LATER_RUN, RUN, day, table, values
-from tests.expected import assert_same_rows
+from tests.expected import assert_matches_sql, assert_same_rows, database, statement
 
 
 def pages_of(spark, *pages: tuple[str, str | None]):
@@ -44,7 +45,9 @@ def test_blocks_are_found_through_nesting_decoys_and_unclosed_tags(spark):
     ]
 
 
-def test_extraction_agrees_with_cutting_the_stored_pages_by_pattern(spark, data_dir):
+@pytest.fixture(scope="module")
+def cut_by_pattern(data_dir) -> tuple[list[tuple], list[tuple]]:
+    """The records and map links of the stored pages, found with regular expressions instead of a tokenizer."""
     patterns = {
         "wire.example": (r'<div class="item[ "]', r'<span class="time">(.*?)</span>', r'<p class="sapo">(.*?)</p>'),
         "ledger.example": (r"<article", r"<time>(.*?)</time>", r'<p class="lead">(.*?)</p>'),
@@ -70,9 +73,22 @@ def test_extraction_agrees_with_cutting_the_stored_pages_by_pattern(spark, data_
             if link:
                 absolute = re.sub("^/", f"https://{host}/", link)
                 records.append((page["page_id"], block_no, absolute, title, *texts, first("<h1>(.*?)</h1>", markup)))
+    return records, map_links
 
-    assert_same_rows(news.article_extract(spark, data_dir).collect(), records)
-    assert_same_rows(news.link_extract(spark, data_dir).collect(), map_links)
+
+def test_extraction_agrees_with_cutting_the_stored_pages_by_pattern(spark, data_dir, cut_by_pattern):
+    assert_same_rows(news.article_extract(spark, data_dir).collect(), cut_by_pattern[0])
+    assert_same_rows(news.link_extract(spark, data_dir).collect(), cut_by_pattern[1])
+
+
+def test_collecting_and_loading_agree_with_sql_over_those_records(spark, data_dir, cut_by_pattern):
+    connection = database(data_dir)
+    texts = ", ".join(f"{name} TEXT" for name in ("link", "title", "time_text", "summary", "page_position", "topic"))
+    connection.execute(f"CREATE TABLE page_records (page_id BIGINT, block_no INT, {texts})")
+    connection.executemany("INSERT INTO page_records VALUES (?, ?, ?, ?, ?, ?, ?, ?)", cut_by_pattern[0])
+    connection.execute(f"CREATE TABLE first_sightings AS {statement('first_sightings')}")
+    assert_matches_sql(news.collect_news(spark, data_dir), data_dir, "FROM first_sightings")
+    assert_matches_sql(news.load_news(spark, data_dir), data_dir, statement("unseen_articles"))
 
 
 def test_every_shop_page_gets_a_row_with_its_first_real_map_link(spark):

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lotledger.operators import gate, sizing
+from lotledger.operators.joins import attach
 from lotledger.operators.versions import current_rows
 from lotledger.queries import audits, checks, files, history, market, projects
+from tests.builders import table, values
 from tests.settings import sql_settings
 
 # Thresholds scaled down, so that a few megabytes behave as terabytes would.
@@ -44,6 +46,14 @@ def test_a_hot_file_is_split_over_tasks(skewed, operator):
     assert "Window" not in plan
 
 
+def test_the_rows_of_an_inner_join_are_never_the_broadcast_side(spark):
+    rows = table(spark, "id bigint", [(1,), (2,), (None,)])
+    joined = attach(rows, spark.range(1000).selectExpr("nullif(id, 2) AS id", "id AS found"), "id", "inner")
+    assert values(joined, "id", "found") == [(None, 2), (1, 1)]
+    assert "BuildRight" in executed_plan(joined)
+    assert values(attach(rows, rows.dropna(), "id", "inner"), "id") == [1, 2]
+
+
 def test_a_large_table_is_neither_broadcast_nor_shuffled_for_parallelism(spark):
     large = spark.range(10**10)
     joined = large.join(sizing.broadcast_if_small(large, large), "id")

@@ -3,7 +3,7 @@ from threading import Event
 import pytest
 
 from lotledger.functions.text import tidy
-from lotledger.session import SQL_DEFAULTS, run_together, with_defaults
+from lotledger.session import run_together, with_defaults
 from tests.builders import table, values
 from tests.settings import sql_settings
 
@@ -21,6 +21,6 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
 
 
 def test_defaults_do_not_override_the_sessions_own_settings(spark):
-    own = dict.fromkeys(SQL_DEFAULTS, "false")
+    own = {"spark.sql.codegen.maxFields": "70"}
     with sql_settings(spark, own):
         assert {key: with_defaults(spark).conf.get(key) for key in own} == own

@@ -51,12 +51,12 @@ def test_of_two_overlapping_changes_to_a_table_the_second_fails(spark, warehouse
 
 def test_writes_may_differ_in_columns_and_folders_or_be_empty(spark, warehouse):
     with warehouse.change("job", RUN) as change:
-        change.append("mixed", table(spark, "id int, sector string", [(1, "007"), (2, None)]), ["sector"])
+        change.append("mixed", table(spark, "id int, sector string", [(0, ""), (1, "007"), (2, None)]), ["sector"])
         change.append("mixed", table(spark, "id int, sector string", []), ["sector"])
         change.append("mixed", table(spark, "id int, sector string", [(3, "IP")]))
         change.append("mixed", table(spark, "note string, id int", [("new", 4)]))
     assert values(warehouse.read("mixed"), "id", "sector", "note") == [
-        (1, "007", None), (2, None, None), (3, "IP", None), (4, None, "new")
+        (0, "", None), (1, "007", None), (2, None, None), (3, "IP", None), (4, None, "new")
     ]
 
 
