@@ -62,10 +62,11 @@ def has_value(cell: Column | str, keep_zero: bool = False) -> Column:
 
 def clean(cell: Column | str, keep_zero: bool = False) -> Column:
     """The tidy cell without the ``.0`` that spreadsheets add to whole numbers, or null if it has no value."""
+    cell = F.col(cell) if isinstance(cell, str) else cell
     # Most cells are words that need no work, which one test can tell: no placeholder is a word of six letters.
     is_clean = F.rlike(cell, F.lit(rf"^(?=\p{{L}}.{{5}}){_VISIBLE}++(?: {_VISIBLE}++)*+\z"))
     without_point = F.regexp_replace(_collapse_white_space(cell), r"^([+-]?[0-9]+)\.0\z", "$1")
-    return F.when(is_clean, F.trim(cell)).when(has_value(cell, keep_zero), without_point)
+    return F.when(is_clean, cell).when(has_value(cell, keep_zero), without_point)
 
 
 def fold(text: Column | str) -> Column:

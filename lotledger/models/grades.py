@@ -27,16 +27,16 @@ def predict_grades(projects: DataFrame, facts: DataFrame, scratch: Scratch, fold
 
     It is null only where the other folds hold no graded project of the sector.
     """
-    members = _with_relative_price(scratch.keep(_priced_members(projects, facts)))
+    members = _with_relative_price(scratch.keep(_priced_members(projects, facts, scratch)))
     members = members.withColumn("fold", F.pmod(F.xxhash64("project_key"), F.lit(folds)).cast("int"))
     score = F.log("examples") - sum(map(_misfit, _FEATURES)) / 2
-    scored = attach(members, _fit(members, folds), ["sector", "fold"])
+    scored = attach(members, scratch.keep(_fit(members, folds)), ["sector", "fold"])
     best = F.max_by("grade", F.struct(score, "grade")).alias("predicted_grade")
     return scored.groupBy("project_key", "sector", "project_grade").agg(best)
 
 
-def _priced_members(projects: DataFrame, facts: DataFrame) -> DataFrame:
-    priced = plausible_prices(current_facts(facts)).groupBy("project_key")
+def _priced_members(projects: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:
+    priced = plausible_prices(current_facts(facts), scratch).groupBy("project_key")
     figures = priced.agg(*(steady_mean(F.log(name)).alias(f"log_{name}") for name in ("price", "stock")))
     graded = projects.where(F.col("sector").isin(*GRADED_SECTOR_NAMES))
     return graded.select("project_key", "sector", "project_city_name", "project_grade").join(figures, "project_key")

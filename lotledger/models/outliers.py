@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from lotledger.models.fixed_point import steady_mean
 from lotledger.operators.joins import attach
+from lotledger.sinks.scratch import Scratch
 
 # No real price is this many times above or below what is typical for its sector.
 IMPLAUSIBLE_FACTOR = 25
 
 
-def with_plausibility(priced: DataFrame) -> DataFrame:
+def with_plausibility(priced: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ``typical_price`` of each row's sector, a geometric mean, and whether its own ``is_mistyped``.
 
     All prices must be positive.
     """
     typical = priced.groupBy("sector").agg(F.exp(steady_mean(F.log("price"))).alias("typical_price"))
     is_mistyped = F.abs(F.log("price") - F.log("typical_price")) > math.log(IMPLAUSIBLE_FACTOR)
-    return attach(priced, typical, "sector").withColumn("is_mistyped", is_mistyped)
+    return attach(priced, scratch.keep(typical), "sector").withColumn("is_mistyped", is_mistyped)
 
 
-def plausible_prices(facts: DataFrame) -> DataFrame:
+def plausible_prices(facts: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows with a positive price, for a model to learn from. Mistyped prices give way to the typical one."""
-    checked = with_plausibility(facts.where("price > 0"))
+    checked = with_plausibility(facts.where("price > 0"), scratch)
     return checked.withColumn("price", F.expr("if(is_mistyped, typical_price, price)")).select(facts.columns)

@@ -34,7 +34,7 @@ def estimate_prices(
     current = on_calendar(current_facts(facts), calendar).withColumn("years", quarter_number() / 4 - first_year)
     dated = scratch.keep(current.select("surrogate_id", "sector", "project_key", "price", "years"))
     members = projects.select("project_key", *_ATTRIBUTES)
-    training = plausible_prices(dated.where("years < 0"))
+    training = plausible_prices(dated.where("years < 0"), scratch)
     history = scratch.keep(_project_moments(training).join(members, "project_key", "left"))
 
     trend = F.coalesce(F.try_divide(steady_sum(F.col("covariation")), steady_sum(F.col("variation"))), F.lit(0.0))
@@ -45,8 +45,9 @@ def estimate_prices(
     )
 
     rows = attach(dated.where("years >= 0"), members, "project_key")
-    for centres, key in ((own, ["project_key", "sector"]), (segments, _SEGMENT), (sectors, "sector")):
-        rows = attach(rows, centres, key)
+    rows = attach(rows, own, ["project_key", "sector"])
+    rows = attach(rows, scratch.keep(segments), _SEGMENT)
+    rows = attach(rows, scratch.keep(sectors), "sector")
     segment_level = _drawn_toward(_level("sector_centre"), "segment_centre", _SECTOR_WEIGHT)
     log_price = _drawn_toward(segment_level, "own_centre", _SEGMENT_WEIGHT) + F.col("trend") * F.col("years")
     estimate = F.exp(F.least(F.greatest(log_price, F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT)))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +12,9 @@ from lotledger.functions.parsing import local_time
 from lotledger.functions.text import fold
 from lotledger.sinks.scratch import Scratch
 
-# Words are hashed, so the model's size does not grow with the vocabulary. Smoothing is added to every bucket, used or
-# not, and must be small enough not to drown the counts of a small topic.
-_WORD_BUCKETS = 1 << 16
-_SMOOTHING = 0.05
+# The model keeps one weight per topic for each of this many commonest words, whatever the number of articles.
+_VOCABULARY_SIZE = 1 << 18
+_SMOOTHING = 0.3
 
 
 def classify_articles(articles: DataFrame, trained_before: datetime, scratch: Scratch) -> DataFrame:
@@ -26,7 +25,8 @@ def classify_articles(articles: DataFrame, trained_before: datetime, scratch: Sc
     text = F.lower(fold(F.concat_ws(" ", "title", "short_description")))
     is_early = F.col("crawl_time") < local_time(trained_before)
     described = {
-        "words": F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0),
+        # Every text also has the empty word at its end, so the vocabulary is never empty.
+        "words": F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\z"), 0),
         "is_example": is_early & F.isnotnull("topic"),
     }
     rows = scratch.keep(articles.distinct().withColumns(described))
@@ -36,7 +36,7 @@ def classify_articles(articles: DataFrame, trained_before: datetime, scratch: Sc
 
     topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     steps = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
     ]

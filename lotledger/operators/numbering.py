@@ -44,5 +44,5 @@ def number_rows(
     numbered = running_totals(rows, [*within, *order], {name: F.lit(1)}, scratch)
     if not within:
         return numbered
-    starts = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before"))
+    starts = scratch.keep(numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before")))
     return attach(numbered, starts, within).withColumn(name, F.col(name) - F.col("_before")).drop("_before")

@@ -43,10 +43,10 @@ def add_entries(approved: DataFrame, warehouse: Warehouse, run: Run) -> None:
     Each takes the place of any stored entries of its spelling.
     """
     spelt = approved.withColumn("missing_value", match_form("raw_value")).dropna(subset="missing_value")
-    entries = warehouse.read(tables.DICTIONARY)
-    additions = dictionaries.with_scope(spelt).groupBy(*dictionaries.MISS_KEY)
+    spellings = dictionaries.with_scope(spelt).groupBy(*dictionaries.MISS_KEY)
+    values = spellings.agg(F.max("cleaned_value").alias("cleaned_value"))
     with Scratch(warehouse.spark) as scratch, warehouse.change("add entries", run) as change:
-        values = additions.agg(F.max("cleaned_value").alias("cleaned_value"))
+        entries = warehouse.read(tables.DICTIONARY)
         change.replace(tables.DICTIONARY, dictionaries.adopt(entries, values, run.import_date, scratch))
 
 
@@ -55,10 +55,10 @@ def apply_pending_edits(domain: str, warehouse: Warehouse, run: Run) -> DataFram
 
     Other domains are carried over untouched. Returns the domain's entries, with ``edited`` marking those that changed.
     """
-    entries = warehouse.read(tables.DICTIONARY)
     in_domain = F.col("domain_name") == domain
-    refreshed = dictionaries.apply_edits(entries.where(in_domain), run.import_date)
     with warehouse.change(f"apply edits {domain}", run) as change:
+        entries = warehouse.read(tables.DICTIONARY)
+        refreshed = dictionaries.apply_edits(entries.where(in_domain), run.import_date)
         stored = change.replace(tables.DICTIONARY, entries.where(~in_domain).unionByName(refreshed.drop("edited")))
         change.export(EDIT_SHEET_EXPORT, stored.where(in_domain))
     return refreshed

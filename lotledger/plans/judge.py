@@ -17,7 +17,7 @@ from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import union_all
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Run, Warehouse
+from lotledger.sinks.warehouse import Warehouse
 from lotledger.sources.inbox import Inbox
 
 # From this many feeds in one table of rows, sorting it by feed once is cheaper than each feed scanning all of it.
@@ -66,11 +66,13 @@ def stored_dictionary(warehouse: Warehouse) -> Dictionary:
     return Dictionary(warehouse.read(tables.DICTIONARY))
 
 
-def stored_projects(warehouse: Warehouse, without: Run | None = None) -> DataFrame:
-    """The project dimension, which is empty before the first load."""
-    if tables.PROJECTS not in warehouse:
-        return warehouse.spark.createDataFrame([], keys.PROJECTS_SCHEMA)
-    return warehouse.read(tables.PROJECTS, without)
+def stored_projects(warehouse: Warehouse) -> DataFrame:
+    """The project dimension, which is empty before the first load. ``run_id`` tells which run added a member."""
+    if tables.PROJECTS in warehouse:
+        projects = warehouse.read(tables.PROJECTS)
+    else:
+        projects = warehouse.spark.createDataFrame([], keys.PROJECTS_SCHEMA)
+    return projects if "run_id" in projects.columns else projects.selectExpr("*", "string(NULL) AS run_id")
 
 
 def conform_feed(feed: Feed, inbox: Inbox, dictionary: Dictionary, projects: DataFrame | None = None) -> DataFrame:

@@ -86,6 +86,7 @@ class _Load:
         self.minting_feeds = [feed for feed in feeds if feed.keys is Keys.ADD_UNKNOWN]
         # Opened before the dimension is read, so that it fails if another load mints keys in the meantime.
         self.member_change = warehouse.change(_ADD_MEMBERS, replace(run, id=stream or run.id))
+        self.is_own_member = F.col("run_id").eqNullSafe(self.member_change.run.id)
 
     def register_projects(self) -> DataFrame:
         return self._add_members(*run_together(self.warehouse.spark, self._judge, self._watermarks))
@@ -116,7 +117,7 @@ class _Load:
     def _judge(self) -> JudgedFeeds:
         """Judge against the projects from before the run, so that a retry sees what the first attempt saw."""
         is_keyed = any(feed.keys is not Keys.NONE for feed in self.feeds)
-        projects = stored_projects(self.warehouse, without=self.member_change.run) if is_keyed else None
+        projects = stored_projects(self.warehouse).where(~self.is_own_member) if is_keyed else None
         return judge_feeds(self.feeds, self.inbox, stored_dictionary(self.warehouse), projects, self.scratch)
 
     def _numbered(self, judged: JudgedFeeds) -> JudgedFeeds:
@@ -154,11 +155,11 @@ class _Load:
         run = self.member_change.run
         unknown = union_all(keys.unknown_projects(judged.accepted(feed)) for feed in self.minting_feeds)
         if self.warehouse.is_done(_ADD_MEMBERS, run):
-            added = keys.as_rows(self.warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS))
+            added = keys.as_rows(stored_projects(self.warehouse).where(self.is_own_member))
             unknown = attach(unknown, added.select("natural_key"), "natural_key", "left_anti")
         with self.member_change as change:
             change.append(tables.PROJECTS, run.stamp(keys.mint_members(unknown, marks.project_key, self.scratch)))
-        return self.warehouse.written_by(run, tables.PROJECTS, _ADD_MEMBERS)
+        return stored_projects(self.warehouse).where(self.is_own_member)
 
     def _rejected_rows(self, verdicts: DataFrame) -> DataFrame:
         def rejected_from(table: str) -> DataFrame:

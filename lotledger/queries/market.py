@@ -47,7 +47,8 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current facts whose price is orders of magnitude away from their sector's, and so needs a patch."""
-    checked = with_plausibility(market.current_facts(Trial(spark, data_dir).facts).where("price > 0"))
+    trial = Trial(spark, data_dir)
+    checked = with_plausibility(market.current_facts(trial.facts).where("price > 0"), trial.scratch)
     return checked.where("is_mistyped").select("surrogate_id", "file_name", "sector", *FACT_GRAIN, "price")
 
 

@@ -39,6 +39,7 @@ class Scratch:
         """Compute ``rows`` once and return them as a written table.
 
         Unlike a cache, the table survives the loss of executors, and later steps read only the columns they need.
+        Spark also knows its true size, so a small aggregate of a huge table is broadcast from the start.
         """
         path = f"{self.folder}/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by))

@@ -64,7 +64,6 @@ class _Write:
 
     table: str
     subfolder: str
-    run_id: str
     replaces: bool
     file_format: str
     schema: str
@@ -99,15 +98,13 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return bool(self._live_writes(table)) or table in self._base
 
-    def read(self, table: str, without: Run | None = None) -> DataFrame:
-        """The table's committed rows, optionally without those that one run appended."""
+    def read(self, table: str) -> DataFrame:
+        """The table's committed rows."""
         writes = self._live_writes(table)
-        replaced = any(write.replaces for write in writes)
-        parts = [self._base[table]] if not replaced and table in self._base else []
-        parts += self._open([write for write in writes if write.replaces or not without or write.run_id != without.id])
-        if not parts and not writes:
+        has_base = table in self._base and not any(write.replaces for write in writes)
+        if not writes and not has_base:
             raise KeyError(f"The warehouse at {self.root} has no table {table!r}.")
-        return union_all(parts) if parts else self._open(writes)[0].limit(0)
+        return union_all([*([self._base[table]] if has_base else []), *self._open(writes)])
 
     def written_by(self, run: Run, table: str, job: str | None = None) -> DataFrame:
         """The rows that a run, or one job of it, committed to the table."""
@@ -222,7 +219,7 @@ class Change:
         self, table: str, rows: DataFrame, partition_by: Sequence[str], file_format: str, replaces: bool
     ) -> DataFrame:
         schema = rows.schema.toNullable().json()
-        write = _Write(table, f"write={uuid4().hex}", self.run.id, replaces, file_format, schema, partition_by)
+        write = _Write(table, f"write={uuid4().hex}", replaces, file_format, schema, partition_by)
         path = self._warehouse._path(write)
         writer = _rename_folders(rows, partition_by, "", _EMPTY_TEXT_FOLDER).write
         writer.save(path, format=file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])

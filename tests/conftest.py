@@ -13,6 +13,10 @@ pytest.register_assert_rewrite("tests.expected")
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:MetaspaceSize=1g -Xms4g"
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--tables", help="the subfolder of TEST_DATA_DIR to run on; default: sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -27,8 +31,8 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir(pytestconfig: pytest.Config) -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/{pytestconfig.getoption('tables', None) or 'sf0.01'}"
 
 
 @pytest.fixture

@@ -70,7 +70,7 @@ def test_new_projects_get_the_next_keys_in_order_of_first_appearance(loaded):
 
 
 def test_the_last_file_of_a_stem_ends_current_whatever_the_clock_says(loaded):
-    facts = loaded[1].read("market_facts", without=LATER_RUN)
+    facts = loaded[1].read("market_facts").where(f"run_id IS DISTINCT FROM '{LATER_RUN.id}'")
     assert values(current_rows(facts).where("file_name = 'Office_North_20240331'"), "file_id") == [1, 1]
     assert values(facts, "surrogate_id") == list(range(40, 47))
 

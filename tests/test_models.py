@@ -82,4 +82,6 @@ def test_topics_ignore_case_and_repeats_and_need_examples(spark, scratch):
     assert values(classify_articles(articles, day(5), scratch), "title", "predicted_topic") == [
         (None, "Land"), ("LAI SUAT", "Money")
     ]
+    wordless = table(spark, SCHEMAS["news_articles"], [article(None, "Land", 1), article("Tin", None, 1)])
+    assert values(classify_articles(wordless, day(5), scratch), "predicted_topic") == ["Land"]
     assert values(classify_articles(articles, day(1), scratch), "predicted_topic") == [None] * 5

@@ -18,7 +18,7 @@ def test_appends_extend_the_base_and_a_retry_adds_nothing(spark, warehouse):
     for run in (RUN, RUN, LATER_RUN):
         warehouse.log("numbers", spark.range(5, 6), run)
     assert values(warehouse.read("numbers"), "id", "run_id") == [(0, None), (1, None), (5, "first"), (5, "second")]
-    assert values(warehouse.read("numbers", without=RUN), "run_id") == [None, None, "second"]
+    assert values(warehouse.written_by(LATER_RUN, "numbers"), "run_id") == ["second"]
 
 
 def test_a_failed_change_shows_none_of_its_writes(spark, warehouse):
