@@ -34,15 +34,31 @@ def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def version_history(rows: DataFrame) -> DataFrame:
-    """One row per version: its number, when it was superseded, its size and how that differs from the one before."""
-    versions = rows.groupBy(*VERSION).agg(F.count("*").alias("row_count"))
-    history = Window.partitionBy("file_name").orderBy("import_date")
-    return versions.select(
+    """One row per version: its number, when it was superseded, its size and how that differs from the one before.
+
+    Versions are ordered within each day and the days among themselves, so even a stem that is reloaded all the time
+    brings no more than a day's versions, or one row per day, to a task.
+    """
+    versions = rows.groupBy(*VERSION).agg(F.count("*").alias("row_count")).withColumn("day", F.to_date("import_date"))
+    days = versions.groupBy("file_name", "day").agg(
+        F.count("*").alias("versions"),
+        F.min("import_date").alias("first_import"),
+        F.max_by("row_count", "import_date").alias("last_count"),
+    )
+    by_day = Window.partitionBy("file_name").orderBy("day")
+    neighbours = days.select(
+        *("file_name", "day"),
+        (F.sum("versions").over(by_day) - F.col("versions")).alias("versions_before"),
+        F.lead("first_import").over(by_day).alias("next_import"),
+        F.lag("last_count").over(by_day).alias("count_before"),
+    )
+    in_day = Window.partitionBy("file_name", "day").orderBy("import_date")
+    return versions.join(neighbours, ["file_name", "day"]).select(
         *VERSION,
-        F.row_number().over(history).alias("version_no"),
-        F.lead("import_date").over(history).alias("superseded_at"),
+        (F.col("versions_before") + F.row_number().over(in_day)).cast("int").alias("version_no"),
+        F.coalesce(F.lead("import_date").over(in_day), "next_import").alias("superseded_at"),
         "row_count",
-        (F.col("row_count") - F.lag("row_count").over(history)).alias("row_change"),
+        (F.col("row_count") - F.coalesce(F.lag("row_count").over(in_day), "count_before")).alias("row_change"),
     )
 
 

@@ -29,14 +29,10 @@ class Inbox:
     """The table ``source_files`` and the ``ROW_TABLES`` that hold the listed files' rows.
 
     A row without any cell, or whose file is not listed, is not data.
-
-    Args:
-        named_cells_only: neither is a row whose only cells stand under no column name.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], named_cells_only: bool = False):
+    def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
-        self._named_cells_only = named_cells_only
 
     @cached_property
     def files(self) -> DataFrame:
@@ -118,7 +114,7 @@ class Inbox:
         return located.withColumn("column_names", _text_array(_cell_columns(rows)))
 
     def _with_tables(self, tables: dict[str, DataFrame]) -> "Inbox":
-        return Inbox(ChainMap(tables, self._tables), self._named_cells_only)
+        return Inbox(ChainMap(tables, self._tables))
 
     def _data_rows(self, table: str, file_feeds: Sequence[str] = ()) -> DataFrame:
         rows = self._tables[table]
@@ -127,11 +123,7 @@ class Inbox:
         rows = spread(rows, *ROW_KEY)
         if not _is_positional(rows):
             return rows.where(f"coalesce({', '.join(f'`{name}`' for name in _cell_columns(rows))}) IS NOT NULL")
-        if not self._named_cells_only:
-            return rows.where(F.isnotnull(F.array_max("cells")))
-        named = attach(rows, self.files.select("file_id", "column_names"), "file_id", "inner")
-        named_values = F.zip_with("cells", "column_names", lambda cell, name: F.when(name.isNotNull(), cell))
-        return named.where(F.isnotnull(F.array_max(named_values))).drop("column_names")
+        return rows.where(F.isnotnull(F.array_max("cells")))
 
 
 def _belongs_to(feed: Feed) -> Column:

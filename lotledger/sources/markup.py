@@ -1,5 +1,6 @@
 """The few things taken from one HTML page. These run inside tasks; see ``pages`` for the jobs around them."""
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,7 +28,7 @@ class _PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self._tree, self._open = TreeBuilder(), []
+        self._tree, self._open, self._open_counts = TreeBuilder(), [], Counter()
         self._tree.start("page", {})
 
     def handle_starttag(self, tag, attributes):
@@ -37,13 +38,15 @@ class _PageReader(HTMLParser):
             self.handle_endtag("li")
         self._tree.start(tag, {name: value or "" for name, value in reversed(attributes)})
         self._open.append(tag)
+        self._open_counts[tag] += 1
         if tag in _VOID:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in self._open:
-            while self._tree.end(self._open.pop()).tag != tag:
-                pass
+        closed = None
+        while self._open_counts[tag] and closed != tag:
+            closed = self._tree.end(self._open.pop()).tag
+            self._open_counts[closed] -= 1
 
     def handle_data(self, data):
         if not self._open or self._open[-1] not in ("script", "style"):

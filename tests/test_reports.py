@@ -38,6 +38,15 @@ def test_a_reload_is_compared_with_the_version_before_it_only(spark):
     ]
 
 
+def test_history_runs_on_within_and_across_days(spark):
+    noon = day(1).replace(hour=12)
+    times = [day(1), noon, noon, noon, day(5), day(5)]
+    history = versions.version_history(table(spark, FACTS, [fact(1, 1, import_date=time) for time in times]))
+    assert values(history, "version_no", "superseded_at", "row_count", "row_change") == [
+        (1, noon, 1, None), (2, day(5), 3, 2), (3, None, 2, -1)
+    ]
+
+
 def test_earlier_times_see_the_version_that_was_current_then(spark):
     facts = table(spark, FACTS, [fact(1, 1, import_date=day(2), nla=1.0), fact(2, 1, import_date=day(4), nla=2.0)])
     totals = versions.totals_as_of(facts, [day(1), day(2), day(3), day(3), day(9)])
