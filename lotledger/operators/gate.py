@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.columns import FILE_COLUMNS, FILE_ORDER
-from lotledger.operators.joins import attach, last_per_group
+from lotledger.operators.joins import attach, attach_files, last_per_group
 
 ACCEPTED = "accepted"
 
@@ -64,8 +64,11 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 
 def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose ``file_id`` is in ``files``."""
-    return attach(rows, files.select("file_id"), "file_id", "left_semi")
+    """The rows, or figures, whose ``file_id`` is in ``files``."""
+    ids = files.select("file_id")
+    if "row_no" in rows.columns:
+        return attach_files(rows, ids, "left_semi")
+    return attach(rows, ids, "file_id", "left_semi")
 
 
 def accepted_rows(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.sizing import is_broadcast_anyway
+
+ROWS_PER_BLOCK = 2048
+_BLOCKS_PER_FILE = 65_536
+
 
 def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``other`` to ``rows`` on columns of equal name, with nulls equal. The key columns of ``rows`` stay.
@@ -29,6 +34,21 @@ def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(other_keys), same_key, how).drop(*other_keys.values())
 
 
+def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """``attach`` one row per ``file_id`` to rows that have a ``row_no``. Large files are salted.
+
+    Unless ``files`` is broadcast, the join key includes a block of consecutive rows. A file's row is repeated once per
+    block that the file really has, which takes a second look at two columns of ``rows``, and only in large files.
+    """
+    if is_broadcast_anyway(files):
+        return attach(rows, files, "file_id", how)
+    block = F.expr(f"pmod(greatest(row_no, 0) DIV {ROWS_PER_BLOCK}, {_BLOCKS_PER_FILE})")
+    large_files = rows.where(F.col("row_no") >= ROWS_PER_BLOCK).groupBy("file_id")
+    sized = files.join(large_files.agg(F.collect_set(block).alias("_blocks")), "file_id", "left")
+    salted = sized.selectExpr("* EXCEPT (_blocks)", "explode(array_union(array(0L), nvl(_blocks, array()))) AS _block")
+    return attach(rows.withColumn("_block", block), salted, ["file_id", "_block"], how).drop("_block")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

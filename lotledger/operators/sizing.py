@@ -15,6 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to broadcast them of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, made_from: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join, given the table that it was reduced from.
 

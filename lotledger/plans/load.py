@@ -15,7 +15,7 @@ from lotledger.feeds.spec import Feed, Keys, job_name
 from lotledger.functions.parsing import local_time
 from lotledger.operators import gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, keep_own_measures
-from lotledger.operators.joins import attach, union_all
+from lotledger.operators.joins import attach, attach_files, union_all
 from lotledger.operators.numbering import running_totals
 from lotledger.plans.judge import JudgedFeeds, judge_feeds, raw_rows, stored_dictionary, stored_projects
 from lotledger.session import run_together
@@ -176,7 +176,7 @@ def _shifted(time: Column, microseconds: Column) -> Column:
 def _store_feed(
     feed: Feed, judged: JudgedFeeds, versions: DataFrame, new_members: DataFrame | None, change: Change
 ) -> None:
-    rows = attach(keep_own_measures(judged.rows[feed], feed), versions, "file_id", "inner")
+    rows = attach_files(keep_own_measures(judged.rows[feed], feed), versions)
     if feed.keys is Keys.ADD_UNKNOWN:
         rows = keys.with_project_key(rows, new_members)
     if feed.table == tables.FACTS:

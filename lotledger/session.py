@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SQL_DEFAULTS = {
-    # One file or project can hold a large share of all rows. Split its join partition even at the cost of a shuffle.
+    # One file or project can hold a large share of all rows. Split its join partition even at the cost of a shuffle,
+    # and sooner than Spark would: rows of one key compress so well that a few megabytes are a minute's work.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Whole-stage code for wider rows exceeds the size that the JVM compiles, and then runs at a third of the speed.
     "spark.sql.codegen.maxFields": "24",
 }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotledger.columns import FILE_COLUMNS, ROW_KEY
 from lotledger.feeds.spec import Feed, Variant
 from lotledger.functions import file_names, headers
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import attach_files
 from lotledger.operators.sizing import spread
 from lotledger.sinks.scratch import Scratch
 
@@ -82,48 +82,43 @@ class Inbox:
     def sorted_by_feed(self, table: str, feeds: Sequence[Feed], scratch: Scratch) -> "Inbox":
         """The inbox with some feeds' rows rewritten in folders by feed, so that each feed scans only its own."""
         folders = self.files_of(*feeds).select("file_id", F.col("feed").alias(_FOLDER))
-        rows = attach(self._tables[table], folders, "file_id", "inner")
+        rows = attach_files(self._tables[table], folders)
         return self._with_tables({table: scratch.keep(rows, _FOLDER)})
 
     def rows(self, feed: Feed) -> DataFrame:
         """The feed's raw rows: the file's columns, a flag per variant, each declared cell, and ``other_cells``."""
         flags = [_uses(variant).alias(variant.name) for variant in feed.variants]
         files = self.files_of(feed).select(*FILE_COLUMNS, *flags, "column_names")
-        rows = self._data_rows(feed.rows_table, feed.file_feeds)
-        return _pick(rows, files, self.columns_of(feed), feed.dropped)
+        return _pick(self._table(feed.rows_table, feed.file_feeds), files, self.columns_of(feed), feed.dropped)
 
     def cells(self, table: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that ``table`` holds for ``files``, with the raw cells of ``columns`` under their names.
 
         ``files`` is a selection from ``Inbox.files`` that includes ``column_names``; its other columns are kept.
         """
-        return _pick(self._data_rows(table), files, columns, dropped=())
+        return _pick(self._table(table), files, columns, dropped=())
 
     def sheets(self, table: str, files: DataFrame | None = None) -> DataFrame:
         """The rows that ``table`` holds for ``files``, or for all, as an array ``cells`` beside ``column_names``.
 
         The name is null where a header cell names nothing or repeats an earlier one.
         """
-        rows = self._data_rows(table)
-        files = self.files if files is None else files
+        rows = self._table(table)
+        files = self.files.select(*FILE_COLUMNS, "column_names") if files is None else files
         if _is_positional(rows):
-            named = files.withColumn("column_names", headers.first_occurrences("column_names"))
-            return attach(rows, named, "file_id", "inner")
-        packed = rows.select(*ROW_KEY, F.array(*_cell_columns(rows)).alias("cells"))
-        located = attach(packed, files.drop("column_names"), "file_id", "inner")
-        return located.withColumn("column_names", _text_array(_cell_columns(rows)))
+            return _join_positional(rows, files.withColumn("column_names", headers.first_occurrences("column_names")))
+        joined, held_as = _join_named(rows, files)
+        packed = {"cells": F.array(*held_as.values()), "column_names": _text_array(list(held_as))}
+        return joined.withColumns(packed).drop(*held_as.values())
 
     def _with_tables(self, tables: dict[str, DataFrame]) -> "Inbox":
         return Inbox(ChainMap(tables, self._tables))
 
-    def _data_rows(self, table: str, file_feeds: Sequence[str] = ()) -> DataFrame:
-        rows = self._tables[table]
+    def _table(self, name: str, file_feeds: Sequence[str] = ()) -> DataFrame:
+        rows = self._tables[name]
         if _FOLDER in rows.columns:
             rows = (rows.where(F.col(_FOLDER).isin(*file_feeds)) if file_feeds else rows).drop(_FOLDER)
-        rows = spread(rows, *ROW_KEY)
-        if not _is_positional(rows):
-            return rows.where(f"coalesce({', '.join(f'`{name}`' for name in _cell_columns(rows))}) IS NOT NULL")
-        return rows.where(F.isnotnull(F.array_max("cells")))
+        return spread(rows, *ROW_KEY)
 
 
 def _belongs_to(feed: Feed) -> Column:
@@ -135,10 +130,6 @@ def _is_positional(rows: DataFrame) -> bool:
     return "cells" in rows.columns
 
 
-def _cell_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in ROW_KEY]
-
-
 def _text_array(names: Sequence[str]) -> Column:
     """An array literal of column names, which never contain white space."""
     return F.split(F.lit(" ".join(names)), " ")
@@ -149,22 +140,34 @@ def _uses(variant: Variant) -> Column:
     return ((F.col("sector") == variant.sector) & marked).eqNullSafe(True)
 
 
+def _join_positional(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return attach_files(rows, files).where(F.isnotnull(F.array_max("cells")))
+
+
+def _join_named(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The rows that are data, beside their files, and for each cell's name the column that holds it.
+
+    A cell may be called like one of the file's own columns, as ``sector`` is. No more than those are renamed: the
+    optimizer restates the blank-row filter for every combination of renamed cells.
+    """
+    held_as = {name: f"_{name}_cell" if name in files.columns else name for name in rows.columns if name not in ROW_KEY}
+    renamed = rows.withColumnsRenamed({name: column for name, column in held_as.items() if name != column})
+    any_cell = f"coalesce({', '.join(f'`{column}`' for column in held_as.values())})"
+    return attach_files(renamed, files.drop("column_names")).where(f"{any_cell} IS NOT NULL"), held_as
+
+
 def _pick(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
     return (_pick_by_place if _is_positional(rows) else _pick_by_name)(rows, files, columns, dropped)
 
 
 def _pick_by_name(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
-    available = _cell_columns(rows)
-    others = [name for name in available if name not in columns and name not in dropped]
-    # A cell may be called like one of the file's own columns, as ``sector`` is. Rename no more than those: the
-    # optimizer restates the blank-row filter for every combination of renamed cells.
-    clashing = {name: f"_{name}_cell" for name in others if name in files.columns}
-    located = attach(rows.drop(*dropped).withColumnsRenamed(clashing), files.drop("column_names"), "file_id", "inner")
-
-    sources = [clashing.get(name, name) for name in others]
-    absent = {name: F.lit(None).cast("string") for name in columns if name not in available}
-    other_cells = F.map_from_arrays(_text_array(others), F.array(*sources)) if others else F.create_map()
-    return located.withColumns({**absent, "other_cells": other_cells.cast("map<string,string>")}).drop(*sources)
+    joined, held_as = _join_named(rows, files)
+    unpicked = {name: column for name, column in held_as.items() if name not in columns}
+    others = {name: column for name, column in unpicked.items() if name not in dropped}
+    other_cells = F.map_from_arrays(_text_array(list(others)), F.array(*others.values())) if others else F.create_map()
+    added = {name: F.lit(None).cast("string") for name in columns if name not in held_as}
+    added["other_cells"] = other_cells.cast("map<string,string>")
+    return joined.withColumns(added).drop(*unpicked.values())
 
 
 def _pick_by_place(rows: DataFrame, files: DataFrame, columns: Sequence[str], dropped: Sequence[str]) -> DataFrame:
@@ -172,8 +175,7 @@ def _pick_by_place(rows: DataFrame, files: DataFrame, columns: Sequence[str], dr
         "_places": F.transform(_text_array(columns), lambda name: headers.place_of("column_names", name)),
         "_other_places": headers.column_places("column_names", excluding=_text_array([*columns, *dropped])),
     }
-    located = attach(rows, files.withColumns(places).drop("column_names"), "file_id", "inner")
-    return located.selectExpr(
+    return _join_positional(rows, files.withColumns(places).drop("column_names")).selectExpr(
         "* EXCEPT (cells, _places, _other_places)",
         *(f"get(cells, _places[{index}] - 1) AS `{name}`" for index, name in enumerate(columns)),
         "transform_values(_other_places, (name, place) -> get(cells, place - 1)) AS other_cells",

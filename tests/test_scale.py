@@ -4,9 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.operators import gate, sizing
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import attach, attach_files
 from lotledger.operators.versions import current_rows
 from lotledger.queries import audits, checks, files, history, market, projects
 from tests.builders import table, values
@@ -46,6 +47,15 @@ def test_a_hot_file_is_split_over_tasks(skewed, operator):
     assert "Window" not in plan
 
 
+def test_a_hot_file_is_salted_even_without_adaptive_execution(spark, skewed):
+    listing = skewed.select("file_id").distinct().where("file_id <> 5").withColumn("area", F.col("file_id") * 2)
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach_files(skewed, listing).where("area = file_id * 2")
+        task_sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(task_sizes) == skewed.where("file_id <> 5").count()
+    assert max(task_sizes) < sum(task_sizes) / 10
+
+
 def test_the_rows_of_an_inner_join_are_never_the_broadcast_side(spark):
     rows = table(spark, "id bigint", [(1,), (2,), (None,)])
     joined = attach(rows, spark.range(1000).selectExpr("nullif(id, 2) AS id", "id AS found"), "id", "inner")
