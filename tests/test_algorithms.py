@@ -10,8 +10,8 @@ from lotledger.operators.graphs import connected_components, follow_to_end
 from lotledger.operators.members import misspelling_clusters
 from lotledger.operators.numbering import number_rows, running_totals
 from lotledger.operators.spelling import near_matches
+from lotledger.session import sql_settings
 from tests.builders import PROJECTS, project, table, values
-from tests.settings import sql_settings
 
 
 def edit_distance(left: str, right: str) -> int:

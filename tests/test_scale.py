@@ -10,8 +10,8 @@ from lotledger.operators import gate, sizing
 from lotledger.operators.joins import attach, attach_files
 from lotledger.operators.versions import current_rows
 from lotledger.queries import audits, checks, files, history, market, projects
+from lotledger.session import sql_settings
 from tests.builders import table, values
-from tests.settings import sql_settings
 
 # Thresholds scaled down, so that a few megabytes behave as terabytes would.
 CLUSTER_IN_MINIATURE = {

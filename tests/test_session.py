@@ -3,9 +3,8 @@ from threading import Event
 import pytest
 
 from lotledger.functions.text import tidy
-from lotledger.session import run_together, with_defaults
+from lotledger.session import run_together, sql_settings, with_defaults
 from tests.builders import table, values
-from tests.settings import sql_settings
 
 
 def test_concurrent_actions_may_share_a_plan_over_an_in_memory_table(spark):
