@@ -1,44 +1,58 @@
 """Topics for news articles, by multinomial naive Bayes on the words of headline and summary."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.parsing import local_time
 from lotledger.functions.text import fold
+from lotledger.operators.joins import attach
 from lotledger.sinks.scratch import Scratch
 
-# The model keeps one weight per topic for each of this many commonest words, whatever the number of articles.
-_VOCABULARY_SIZE = 1 << 18
 _SMOOTHING = 0.3
+# Decimals add up alike in any order, so a rerun predicts the same.
+_ORDER_FREE = "decimal(18,12)"
 
 
 def classify_articles(articles: DataFrame, trained_before: datetime, scratch: Scratch) -> DataFrame:
     """Learn from the articles crawled before a time that have a topic, and give every other a ``predicted_topic``.
 
-    Exact repeats count once. The prediction is null only if there is nothing to learn from.
+    Exact repeats count once. The prediction is null only if there is nothing to learn from. The model is a table of
+    every word's counts by topic, which is joined to the articles, so the vocabulary can be of any size.
     """
     text = F.lower(fold(F.concat_ws(" ", "title", "short_description")))
     is_early = F.col("crawl_time") < local_time(trained_before)
     described = {
         # Every text also has the empty word at its end, so the vocabulary is never empty.
-        "words": F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\z"), 0),
+        "words": F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\z"), 0)),
+        "article_no": F.monotonically_increasing_id(),
         "is_example": is_early & F.isnotnull("topic"),
     }
     rows = scratch.keep(articles.distinct().withColumns(described))
     examples, others = rows.where("is_example"), rows.where("NOT is_example")
-    if examples.isEmpty():
+    topics = sorted(examples.groupBy("topic").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    if not topics:
         return others.select(*articles.columns, F.lit(None).cast("string").alias("predicted_topic"))
 
-    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    steps = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
-    ]
-    model = Pipeline(stages=steps).fit(topics.transform(examples))
-    return model.transform(others).select(*articles.columns, "predicted_topic")
+    counts = scratch.keep(examples.select(F.explode("words").alias("word"), "topic").groupBy("word", "topic").count())
+    gain = F.log1p(F.col("count") / _SMOOTHING).cast(_ORDER_FREE)
+    first_topic = F.col("topic") == F.min("topic").over(Window.partitionBy("word"))
+    model = counts.select("word", "topic", gain.alias("gain"), first_topic.cast("int").alias("known_words"))
+    seen = attach(others.select("article_no", F.explode("words").alias("word")), model, "word", "inner")
+    per_topic = seen.groupBy("article_no", "topic").agg(*(F.sum(name).alias(name) for name in ("gain", "known_words")))
+    evidence = per_topic.groupBy("article_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("topic", "gain"))).alias("gains"),
+        F.sum("known_words").alias("known_words"),
+    )
+    vocabulary = counts.select("word").distinct().count()
+    best = F.array_min(F.array(*(F.struct(-_score(*topic, vocabulary), F.lit(topic[0])) for topic in topics)))
+    return others.join(evidence, "article_no").select(*articles.columns, best["col2"].alias("predicted_topic"))
+
+
+def _score(topic: str, examples: int, words: int, vocabulary: int) -> Column:
+    """The log likelihood if the topic had none of the article's words, plus what those that it has gain."""
+    unseen = math.log(_SMOOTHING / (words + _SMOOTHING * vocabulary))
+    gain = F.coalesce(F.try_element_at("gains", F.lit(topic)), F.lit(0)).cast("double")
+    return math.log(examples) + F.col("known_words") * unseen + gain
