@@ -1,31 +1,14 @@
 """Summary tables that take in new rows bit by bit and end up the same however the rows were split."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.columns import ROW_ORDER
 from lotledger.functions.measures import shared_measures
-from lotledger.operators.joins import attach
 
 SERIES_POINT = ("city", "district", "indicator", "attribute_lv1", "date_key")
 
 
-def upsert(
-    stored: DataFrame | None, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The stored summary after taking in ``changes``. ``combine`` reduces summary rows to one per key.
-
-    Stored rows whose key has no change are passed through without being aggregated again.
-    """
-    if stored is None:
-        return combine(changes)
-    changed = changes.select(*key).distinct()
-    touched = attach(stored, changed, key, "left_semi").unionByName(changes)
-    return attach(stored, changed, key, "left_anti").unionByName(combine(touched))
-
-
 def as_series_points(indicator_rows: DataFrame) -> DataFrame:
     """Each dated figure as a summary of itself alone. Rows without a figure are left out, so they erase nothing."""
     report = F.struct(*ROW_ORDER, "indicator_value", "indicator_unit")

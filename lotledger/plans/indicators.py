@@ -6,10 +6,11 @@ from lotledger.feeds.market import MACRO
 from lotledger.operators import gate, merging
 from lotledger.plans.judge import conform_feed, stored_dictionary
 from lotledger.sinks.scratch import Scratch
+from lotledger.sinks.summaries import SummaryTable
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.inbox import Inbox
 
-SERIES = "indicator_series"
+SERIES = SummaryTable("indicator_series", merging.combine_series_points)
 MERGED_FILES = "indicator_series_files"
 
 
@@ -24,13 +25,12 @@ def merge_indicator_files(inbox: Inbox, warehouse: Warehouse, run: Run) -> None:
         if MERGED_FILES in warehouse:
             files = files.join(warehouse.read(MERGED_FILES), "file_id", "left_anti")
         points = merging.as_series_points(gate.in_files(rows, change.append(MERGED_FILES, run.stamp(files))))
-        stored = warehouse.read(SERIES) if SERIES in warehouse else None
-        change.replace(SERIES, merging.upsert(stored, points, merging.SERIES_POINT, merging.combine_series_points))
+        SERIES.upsert(points, warehouse, change)
 
 
 def current_series(warehouse: Warehouse) -> DataFrame:
     """Each point's latest figure with its unit and file, its first figure, and whether it has been revised."""
-    return warehouse.read(SERIES).selectExpr(
+    return SERIES.read(warehouse).selectExpr(
         *merging.SERIES_POINT,
         "latest.indicator_value AS latest_figure",
         "first.indicator_value AS first_figure",

@@ -4,6 +4,9 @@ Plain Parquet has no transactions, so every write goes to a new subfolder of its
 small file to ``_commits`` that lists its subfolders. Readers open only listed subfolders. A job that stops halfway
 therefore shows nothing, its retry stores nothing twice, and a table can be replaced while it is being read. Nothing is
 ever deleted; ``Warehouse.unused_folders`` tells a retention job what may go.
+
+Two commits exclude each other only where a rename refuses to overwrite, as on HDFS. Elsewhere, and on object stores in
+particular, run one writing application at a time.
 """
 
 import json
@@ -36,6 +39,8 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\ufdd0"}}
 # Spark would put empty text in the same folder as null.
 _EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"
+# Each full bundle of commits is also kept in one file, so that a long history opens quickly.
+COMMITS_PER_BUNDLE = 100
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,11 @@ class _Commit:
     job: str
     run_id: str
     writes: list[_Write]
+    notes: dict[str, object] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, record: dict) -> "_Commit":
+        return cls(**record | {"writes": [_Write(**write) for write in record["writes"]]})
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -106,6 +116,23 @@ class Warehouse:
             raise KeyError(f"The warehouse at {self.root} has no table {table!r}.")
         return union_all([*([self._base[table]] if has_base else []), *self._open(writes)])
 
+    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+        """The table's committed rows, or no rows before its first write."""
+        return self.read(table) if table in self else self.spark.createDataFrame([], schema).limit(0)
+
+    def written_since(self, position: int, table: str) -> list[DataFrame]:
+        """What has been committed to the table since the warehouse was at ``position``."""
+        commits = self._commits()[position:]
+        return self._open([write for commit in commits for write in commit.writes if write.table == table])
+
+    def position(self) -> int:
+        """The number of commits so far."""
+        return len(self._commits())
+
+    def last_note(self, name: str) -> object | None:
+        """The value that ``Change.note`` last committed under this name."""
+        return next((commit.notes[name] for commit in reversed(self._commits()) if name in commit.notes), None)
+
     def written_by(self, run: Run, table: str, job: str | None = None) -> DataFrame:
         """The rows that a run, or one job of it, committed to the table."""
         commits = [commit for commit in self._commits() if commit.run_id == run.id and job in (None, commit.job)]
@@ -144,14 +171,27 @@ class Warehouse:
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:010d}.json")
 
+    def _bundle_file(self, number: int) -> Location:
+        first = number - number % COMMITS_PER_BUNDLE
+        return Location(self.spark, f"{self.root}/_commits/{first:010d}+{COMMITS_PER_BUNDLE}.json")
+
     def _commits(self) -> tuple[_Commit, ...]:
         commits = self._known_commits
         while (file := self._commit_file(len(commits))).exists():
-            record = json.loads(file.read_text())
-            commits += (_Commit(record["job"], record["run_id"], [_Write(**write) for write in record["writes"]]),)
+            if len(commits) % COMMITS_PER_BUNDLE == 0 and (bundle := self._bundle_file(len(commits))).exists():
+                commits += tuple(map(_Commit.parse, json.loads(bundle.read_text())))
+            else:
+                commits += (_Commit.parse(json.loads(file.read_text())),)
         self._known_commits = commits
         return commits
 
+    def _add_commit(self, commit: _Commit, after: Sequence[_Commit]) -> None:
+        draft_suffix = f".{uuid4().hex}"
+        self._commit_file(len(after)).create(json.dumps(asdict(commit)), draft_suffix)
+        if (len(after) + 1) % COMMITS_PER_BUNDLE == 0:
+            bundled = [*after, commit][-COMMITS_PER_BUNDLE:]
+            self._bundle_file(len(after)).create(json.dumps(list(map(asdict, bundled))), draft_suffix)
+
     def _live_writes(self, table: str) -> list[_Write]:
         writes = [write for commit in self._commits() for write in commit.writes if write.table == table]
         return writes[max((place for place, write in enumerate(writes) if write.replaces), default=0) :]
@@ -189,7 +229,7 @@ class Change:
         self.run = run
         self._warehouse = warehouse
         self._commit = _Commit(job, run.id, [])
-        self._commits_at_start = len(warehouse._commits())
+        self._commits_at_start = warehouse.position()
 
     def __enter__(self) -> "Change":
         return self
@@ -201,7 +241,11 @@ class Change:
         changed_meanwhile = {write.table for commit in commits[self._commits_at_start :] for write in commit.writes}
         if contested := changed_meanwhile & {write.table for write in self._commit.writes}:
             raise ConcurrentChangeError(f"Changed by another job: {', '.join(sorted(contested))}.")
-        self._warehouse._commit_file(len(commits)).create(json.dumps(asdict(self._commit)), f".{uuid4().hex}")
+        self._warehouse._add_commit(self._commit, after=commits)
+
+    def note(self, name: str, value: object) -> None:
+        """Commit a small JSON value along with the writes, for later jobs to start from."""
+        self._commit.notes[name] = value
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table."""

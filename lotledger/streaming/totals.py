@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.operators import merging
+from lotledger.sinks.summaries import SummaryTable
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.streaming.batches import start_batches
 
-CURRENT_TOTALS = "current_totals"
+CURRENT_TOTALS = SummaryTable("current_totals", merging.combine_file_totals)
 
 
 def stream_totals(
     facts: DataFrame, warehouse: Warehouse, name: str = "totals", every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of fact rows into ``current_totals``, one row per file.
+    """Upsert a stream of fact rows into ``CURRENT_TOTALS``, one row per file.
 
     Rows may come in any order and a version may span batches. A newer version replaces a file's totals, and a late row
     of an older one is only counted as superseded.
@@ -23,8 +24,6 @@ def stream_totals(
         if warehouse.is_done(name, run):
             return
         with warehouse.change(name, run) as change:
-            stored = warehouse.read(CURRENT_TOTALS) if CURRENT_TOTALS in warehouse else None
-            totals = merging.upsert(stored, merging.as_file_totals(batch), ["file_name"], merging.combine_file_totals)
-            change.replace(CURRENT_TOTALS, totals)
+            CURRENT_TOTALS.upsert(merging.as_file_totals(batch), warehouse, change)
 
     return start_batches(facts, name, warehouse, merge_batch, every)

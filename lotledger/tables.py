@@ -2,12 +2,16 @@
 
 # What the warehouse starts from.
 FACTS = "market_facts"
+FEED_FACTS = "feed_facts"
 PROJECTS = "projects"
 DICTIONARY = "dictionary_entries"
 CALENDAR = "calendar_days"
 TEMPLATES = "template_columns"
 NEWS = "news_articles"
 
+# Versions of the facts that were superseded long ago.
+ARCHIVED_FACTS = "market_facts_archive"
+
 # What became of each file, and why.
 LOAD_LOG = "load_log"
 ACCEPTED_ROWS = "accepted_rows"

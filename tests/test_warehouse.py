@@ -2,10 +2,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotledger.plans.watermarks import find_watermarks
 from lotledger.sinks.folders import Location
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import ConcurrentChangeError, Warehouse
+from lotledger.sinks.summaries import SummaryTable
+from lotledger.sinks.warehouse import ConcurrentChangeError, Run, Warehouse
 from tests.builders import LATER_RUN, RUN, table, values
 
 
@@ -78,3 +81,37 @@ def test_scratch_removes_its_own_folder_and_no_other(spark, tmp_path):
     assert not Location(spark, scratch.folder).exists()
     Location(spark, str(tmp_path)).remove_temporary_folder()
     assert tmp_path.exists()
+
+
+def test_a_long_history_opens_without_reading_every_commit(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lotledger.sinks.warehouse.COMMITS_PER_BUNDLE", 10)
+    for number in range(23):
+        with warehouse.change("job", Run(str(number))):
+            pass
+    read_text, opened = Location.read_text, []
+    monkeypatch.setattr(Location, "read_text", lambda file: opened.append(file) or read_text(file))
+    reopened = Warehouse(spark, warehouse.root)
+    assert all(reopened.is_done("job", Run(str(number))) for number in range(23))
+    assert len(opened) == 2 + 3
+
+
+def test_watermarks_scan_only_what_was_written_since_they_were_noted(spark, tmp_path):
+    def highest_id(warehouse):
+        with warehouse.change("job", Run()) as change:
+            return find_watermarks(["rows"], warehouse, change).surrogate_id
+
+    assert highest_id(Warehouse(spark, str(tmp_path), {"rows": spark.range(8).toDF("surrogate_id")})) == 7
+    unreadable = spark.range(1).selectExpr("bigint(raise_error('scanned again')) AS surrogate_id")
+    warehouse = Warehouse(spark, str(tmp_path), {"rows": unreadable})
+    assert highest_id(warehouse) == 7
+    warehouse.log("rows", spark.range(12).toDF("surrogate_id"), RUN)
+    assert highest_id(warehouse) == 11
+
+
+def test_a_summary_table_folds_its_layers_from_time_to_time(spark, warehouse):
+    summary = SummaryTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_layers=2)
+    for size in (1, 2, 3, 1):
+        with warehouse.change("job", Run()) as change:
+            summary.upsert(spark.range(size).selectExpr("id", "1L AS n"), warehouse, change)
+    assert values(summary.read(warehouse), "id", "n") == [(0, 4), (1, 2), (2, 1)]
+    assert len(warehouse.folders("sums")) == 2
