@@ -9,6 +9,7 @@ from lotledger.feeds.sites import ADVERTISING_LINKS, NEWS_SITES, NewsSite
 from lotledger.operators import news
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.pages import extract_articles
+from lotledger.sources.tables import SCHEMAS
 
 NEWS_STAGING = "news_staging"
 
@@ -18,6 +19,11 @@ def sightings(pages: DataFrame, sites: Sequence[NewsSite] = NEWS_SITES) -> DataF
     return news.first_sightings(extract_articles(pages, sites), sites, ADVERTISING_LINKS)
 
 
+def stored_articles(warehouse: Warehouse) -> DataFrame:
+    """The stored news, which is empty before the first load."""
+    return warehouse.read_or_empty(tables.NEWS, SCHEMAS[tables.NEWS])
+
+
 def collect_news(pages: DataFrame, warehouse: Warehouse, run: Run, sites: Sequence[NewsSite] = NEWS_SITES) -> DataFrame:
     """Append the pages' sightings to the staging table as they are, and return them."""
     return warehouse.log(NEWS_STAGING, sightings(pages, sites), run)
@@ -26,5 +32,5 @@ def collect_news(pages: DataFrame, warehouse: Warehouse, run: Run, sites: Sequen
 def load_news(pages: DataFrame, warehouse: Warehouse, run: Run, sites: Sequence[NewsSite] = NEWS_SITES) -> DataFrame:
     """Collect the pages, append the articles whose link and title are both new to the stored news, and return them."""
     collected = news.as_articles(collect_news(pages, warehouse, run, sites))
-    articles = news.unseen_articles(collected, warehouse.read(tables.NEWS))
+    articles = news.unseen_articles(collected, stored_articles(warehouse))
     return warehouse.log(tables.NEWS, articles.select(*news.ARTICLE_COLUMNS), run)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotledger import tables
 from lotledger.feeds.sites import NEWS_SITES, NewsSite
 from lotledger.operators import news
-from lotledger.plans.news import sightings
+from lotledger.plans.news import sightings, stored_articles
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.streaming.batches import start_batches
@@ -37,7 +37,7 @@ def stream_news(
             if FIRST_SIGHTINGS in warehouse:
                 first = news.not_in_history(scratch.keep(first), warehouse.read(FIRST_SIGHTINGS), "link")
             articles = news.as_articles(change.append(FIRST_SIGHTINGS, first))
-            unseen = news.first_per_title(news.unseen_articles(articles, warehouse.read(tables.NEWS)))
+            unseen = news.first_per_title(news.unseen_articles(articles, stored_articles(warehouse)))
             change.append(tables.NEWS, run.stamp(unseen.select(*news.ARTICLE_COLUMNS)))
 
     return start_batches(pages, name, warehouse, store_batch, every)
