@@ -9,6 +9,8 @@ FILE_ORDER = ("file_date", "file_id")
 ROW_ORDER = (*FILE_ORDER, "row_no")
 
 VERSION = ("file_name", "import_date")
+# Set only in a version that came after a newer file of its stem, and so was never current: that file's import time.
+SUPERSEDED_BY = "superseded_by"
 FACT_GRAIN = ("project_key", "date_key")
 # Where several current facts describe one project and date, the last in this order stands for them.
 FACT_PRECEDENCE = ("import_date", "surrogate_id")

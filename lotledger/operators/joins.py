@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.sizing import is_broadcast_anyway
+from lotledger.operators.sizing import are_few_beside, is_broadcast_anyway
 
 ROWS_PER_BLOCK = 2048
 _BLOCKS_PER_FILE = 65_536
@@ -39,9 +39,14 @@ def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataF
 
     Unless ``files`` is broadcast, the join key includes a block of consecutive rows. A file's row is repeated once per
     block that the file really has, which takes a second look at two columns of ``rows``, and only in large files.
+    If at least the ids can be broadcast, the rows of other files are dropped before the shuffle.
     """
     if is_broadcast_anyway(files):
         return attach(rows, files, "file_id", how)
+    if how in ("inner", "left_semi") and are_few_beside(wanted := files.select("file_id"), rows):
+        rows = attach(rows, F.broadcast(wanted), "file_id", "left_semi")
+        if how == "left_semi":
+            return rows
     block = F.expr(f"pmod(greatest(row_no, 0) DIV {ROWS_PER_BLOCK}, {_BLOCKS_PER_FILE})")
     large_files = rows.where(F.col("row_no") >= ROWS_PER_BLOCK).groupBy("file_id")
     sized = files.join(large_files.agg(F.collect_set(block).alias("_blocks")), "file_id", "left")

@@ -1,9 +1,10 @@
-"""Choices that depend on how large a table is. Sizes are the optimizer's estimates, so no job is run to make them."""
+"""Choices that depend on how large a table is. They change a plan, never its result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+_BYTES_PER_BROADCAST_ROW = 16
 
 # Cleaning costs far more per byte than scanning, so a table that Spark would scan in a few tasks is worth spreading.
 _BYTES_PER_CLEANING_TASK = 256 * 1024
@@ -29,6 +30,20 @@ def broadcast_if_small(lookup: DataFrame, made_from: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if estimated_bytes(made_from) <= BROADCAST_LIMIT_BYTES else lookup.hint("rebalance")
 
 
+def are_few_beside(keys: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``rows`` come from large tables, while the ``keys`` to pick them by are few enough to broadcast.
+
+    The optimizer cannot tell how much a filter or an aggregate leaves, so the keys are measured by a job. That costs
+    far less than the shuffle of the rows that it may save.
+    """
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scanned = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
+    if scanned <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_BROADCAST_ROW
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def spread(table: DataFrame, *row_key: str) -> DataFrame:
     """Give a small table enough tasks to keep the cores busy. A large one has them already and is not shuffled."""
     size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism

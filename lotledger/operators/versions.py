@@ -2,30 +2,67 @@
 
 A version is the rows that share ``file_name`` and ``import_date``, and a file's newest version is current. Versions are
 always chosen from a small aggregate and joined back, never ranked row by row: one file can hold much of the table.
+
+A *late* version is one that a stream stored after a newer file of its stem. It keeps its true import time, and
+``SUPERSEDED_BY`` gives it its place in the stem's history.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.columns import FACT_GRAIN, VERSION
+from lotledger.columns import FACT_GRAIN, FILE_ORDER, SUPERSEDED_BY, VERSION
 from lotledger.feeds.sectors import MEASURES
 from lotledger.functions.measures import shared_measures
 from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import attach
+from lotledger.operators.sizing import are_few_beside
 
 _COMPARED_COLUMNS = ("project_city_name", "project_status", "form", *MEASURES)
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
-    """All rows of each file's newest version.
+def current_rows(rows: DataFrame, per: Sequence[str] = ("file_name",)) -> DataFrame:
+    """All rows of each file's newest version, or of its newest version for each value of further ``per`` columns.
 
-    Filter on anything but ``file_name`` afterwards, not before, or rows of superseded versions come back.
+    Filter on other columns afterwards, not before, or rows of superseded versions come back. The rows are shuffled
+    only if there are too many files to broadcast their names.
     """
-    newest = rows.groupBy("file_name").agg(F.max("import_date").alias("import_date"))
-    return attach(rows, newest, VERSION, "left_semi")
+    newest = _newest(rows, per)
+    return attach(rows, F.broadcast(newest) if are_few_beside(newest, rows) else newest, newest.columns, "left_semi")
+
+
+def current_figures(figures: DataFrame, per: Sequence[str] = ("file_name",)) -> DataFrame:
+    """``current_rows`` for figures that were aggregated by version from ``ever_current`` rows."""
+    return attach(figures, _newest(figures, per), [*per, "import_date"], "left_semi")
+
+
+def ever_current(rows: DataFrame) -> DataFrame:
+    """The rows of all versions but the late ones."""
+    return rows.where(F.isnull(SUPERSEDED_BY)) if SUPERSEDED_BY in rows.columns else rows
+
+
+def history_order(rows: DataFrame) -> Column:
+    """What orders the versions of a stem: ``time``, before which late versions stand in file order."""
+    if SUPERSEDED_BY not in rows.columns:
+        return F.expr("struct(import_date AS time, true AS on_time)")
+    among_late = f"if({SUPERSEDED_BY} IS NULL, NULL, struct({', '.join(FILE_ORDER)}, import_date)) AS among_late"
+    time = f"coalesce({SUPERSEDED_BY}, import_date) AS time"
+    return F.expr(f"struct({time}, {SUPERSEDED_BY} IS NULL AS on_time, {among_late})")
+
+
+def with_expiry(rows: DataFrame, cut_off: datetime) -> DataFrame:
+    """Add ``expired``: whether a newer version of the row's file had been imported at or before ``cut_off``."""
+    visible = _newest(rows.where(F.col("import_date") <= local_time(cut_off)), ["file_name"]).toDF("file_name", "_then")
+    order = history_order(rows)
+    is_older = (order["time"] < F.col("_then")) | (~order["on_time"] & (order["time"] == F.col("_then")))
+    placed = attach(rows, F.broadcast(visible) if are_few_beside(visible, rows) else visible, "file_name")
+    return placed.withColumn("expired", is_older.eqNullSafe(True)).drop("_then")
+
+
+def _newest(rows: DataFrame, per: Sequence[str]) -> DataFrame:
+    return ever_current(rows).groupBy(*per).agg(F.max("import_date").alias("import_date"))
 
 
 def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -37,13 +74,14 @@ def version_history(rows: DataFrame) -> DataFrame:
     """One row per version: its number, when it was superseded, its size and how that differs from the one before.
 
     Versions are ordered within each day and the days among themselves, so even a stem that is reloaded all the time
-    brings no more than a day's versions, or one row per day, to a task.
+    brings no more than a day's versions, or one row per day, to a task. A late version is superseded on arrival.
     """
-    versions = rows.groupBy(*VERSION).agg(F.count("*").alias("row_count")).withColumn("day", F.to_date("import_date"))
+    sizes = rows.groupBy(*VERSION, history_order(rows).alias("place")).agg(F.count("*").alias("row_count"))
+    versions = sizes.withColumn("day", F.to_date("place.time"))
     days = versions.groupBy("file_name", "day").agg(
         F.count("*").alias("versions"),
-        F.min("import_date").alias("first_import"),
-        F.max_by("row_count", "import_date").alias("last_count"),
+        F.min("place.time").alias("first_import"),
+        F.max_by("row_count", "place").alias("last_count"),
     )
     by_day = Window.partitionBy("file_name").orderBy("day")
     neighbours = days.select(
@@ -52,11 +90,12 @@ def version_history(rows: DataFrame) -> DataFrame:
         F.lead("first_import").over(by_day).alias("next_import"),
         F.lag("last_count").over(by_day).alias("count_before"),
     )
-    in_day = Window.partitionBy("file_name", "day").orderBy("import_date")
+    in_day = Window.partitionBy("file_name", "day").orderBy("place")
+    next_import = F.coalesce(F.lead("place.time").over(in_day), "next_import")
     return versions.join(neighbours, ["file_name", "day"]).select(
         *VERSION,
         (F.col("versions_before") + F.row_number().over(in_day)).cast("int").alias("version_no"),
-        F.coalesce(F.lead("import_date").over(in_day), "next_import").alias("superseded_at"),
+        F.when(F.col("place.on_time"), next_import).otherwise(F.col("import_date")).alias("superseded_at"),
         "row_count",
         (F.col("row_count") - F.coalesce(F.lag("row_count").over(in_day), "count_before")).alias("row_change"),
     )
@@ -67,8 +106,9 @@ def last_reload_changes(facts: DataFrame, compared: Sequence[str] = _COMPARED_CO
 
     Facts correspond by project and date, nulls equal; of repeats within a version the highest id counts.
     """
-    newest_first = Window.partitionBy("file_name").orderBy(F.desc("import_date"))
-    versions = facts.select(*VERSION).distinct().withColumn("_age", F.row_number().over(newest_first))
+    newest_first = Window.partitionBy("file_name").orderBy(F.desc("_place"))
+    placed = facts.select(*VERSION, history_order(facts).alias("_place")).distinct()
+    versions = placed.select(*VERSION, F.row_number().over(newest_first).alias("_age"))
     last_two = versions.where("_age <= 2").withColumn("_kept", F.count("*").over(Window.partitionBy("file_name")))
     rows = attach(facts, last_two.where(F.col("_kept") == 2), VERSION, "inner")
 
@@ -100,7 +140,8 @@ def totals_as_of(facts: DataFrame, times: Sequence[datetime]) -> DataFrame:
         F.struct(moment.alias("as_of"), F.max(F.when(imported <= moment, imported)).alias("import_date"))
         for moment in moments
     ]
-    early_enough = facts.where(imported <= F.array_max(F.array(*moments))).withColumns(shared_measures(facts.columns))
+    measured = ever_current(facts).withColumns(shared_measures(facts.columns))
+    early_enough = measured.where(imported <= F.array_max(F.array(*moments)))
     visible = early_enough.groupBy("file_name").agg(F.array(*newest_then).alias("_versions"))
     per_version = early_enough.groupBy(*VERSION, "sector", "date_key").agg(
         F.count("*").alias("row_count"),

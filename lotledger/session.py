@@ -16,9 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Whole-stage code for wider rows exceeds the size that the JVM compiles, and then runs at a third of the speed.
-    "spark.sql.codegen.maxFields": "24",
+    # The JVM does not compile longer methods. A stage that would need one is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 SESSION_SETTINGS = {
@@ -33,6 +32,7 @@ SESSION_SETTINGS = {
 # On one machine the data is small, and what counts is the fixed cost of each stage.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.ui.explainMode": "simple",
 }

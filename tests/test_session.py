@@ -20,6 +20,6 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
 
 
 def test_defaults_do_not_override_the_sessions_own_settings(spark):
-    own = {"spark.sql.codegen.maxFields": "70"}
+    own = {"spark.sql.codegen.hugeMethodLimit": "7000"}
     with sql_settings(spark, own):
         assert {key: with_defaults(spark).conf.get(key) for key in own} == own
