@@ -125,10 +125,15 @@ def overlong_columns(sheets: DataFrame, templates: DataFrame) -> DataFrame:
     """The columns of each file whose raw cells exceed the template's ``max_length``, and by how much and how often."""
     template_name = F.get(headers.column_names(F.array("header_name"), F.col("feed")), 0).alias("column_name")
     limits = templates.groupBy("feed", template_name).agg(F.min("max_length").alias("max_length")).dropna()
-    lengths = named_cells(sheets).withColumn("_length", F.length("cell")).drop("cell")
-    checked = attach(lengths, broadcast_if_small(limits, templates), ["feed", "column_name"], "inner")
-    return (
-        checked.where(F.col("_length") > F.col("max_length"))
-        .groupBy("file_id", "file_name", "sector", "column_name", "max_length")
-        .agg(F.max("_length").alias("longest"), F.count("*").alias("rows_over"))
+    per_feed = limits.groupBy("feed").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "max_length"))).alias("_limits"),
+        F.min("max_length").alias("_least"),
     )
+    # Only cells over their limit become rows, and most are too short for theirs to be looked up at all.
+    overlong = """zip_with(cells, column_names, (cell, name) -> if(
+        octet_length(cell) > _least AND length(cell) > try_element_at(_limits, name),
+        struct(name AS column_name, try_element_at(_limits, name) AS max_length, length(cell) AS _length), NULL))"""
+    checked = attach(sheets, broadcast_if_small(per_feed, templates), "feed")
+    found = checked.selectExpr("file_id", "file_name", "sector", f"inline(array_compact({overlong}))")
+    columns = found.groupBy("file_id", "file_name", "sector", "column_name", "max_length")
+    return columns.agg(F.max("_length").alias("longest"), F.count("*").alias("rows_over"))

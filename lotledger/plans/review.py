@@ -1,6 +1,7 @@
 """Checks that tell the owners of files what to repair. None of them changes facts or projects."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,10 +79,10 @@ def preflight(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Ru
     job = job_name("preflight", feeds)
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            dictionary = stored_dictionary(warehouse)
+            dictionary, checked = stored_dictionary(warehouse), list(map(_checks_only, feeds))
             staged, layout_faults = run_together(
                 warehouse.spark,
-                lambda: stage_feeds(feeds, inbox, dictionary, stored_projects(warehouse), scratch),
+                lambda: stage_feeds(checked, inbox, dictionary, stored_projects(warehouse), scratch),
                 lambda: change.append(PREFLIGHT_FINDINGS, run.stamp(_layout_findings(feeds, inbox, warehouse))),
             )
             figures = (totals.file_figures(rows, feed.control or Control()) for feed, rows in staged.items())
@@ -120,6 +121,13 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     return groups.agg(F.count("*").alias("findings"), F.min("detail").alias("detail"))
 
 
+def _checks_only(feed: Feed) -> Feed:
+    """The feed cut down to the columns that its verdicts, project keys and control figures need."""
+    control = feed.control or Control()
+    totalled = totals.TOTALLED_COLUMNS if control.totals else ()
+    return replace(feed.reduced_to(*keys.NAMING_COLUMNS, control.counted, *totalled), keys=feed.keys)
+
+
 def _verdicts(feed: Feed, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     dictionary = stored_dictionary(warehouse)
     projects = stored_projects(warehouse) if feed.keys is Keys.REJECT_UNKNOWN else None
