@@ -224,7 +224,7 @@ FOREIGN_INVESTMENT = Feed(
         Lookup("investment_form", "Investment_Form", blocking=False),
     ),
     dated_by_name=True,
-    control=Control(counted="project_name", by_city=False, read_back=True),
+    control=Control(counted="project_name", by_city=False, read_back=True, current_per=("file_name", "date_key")),
 )
 
 INFRASTRUCTURE = Feed(

@@ -89,12 +89,14 @@ class Control:
         by_city: figures are split by city as well as by date.
         totals: the sector's control measures are totalled too.
         read_back: the load compares the counts with the rows it has just written.
+        current_per: a version supersedes the earlier rows that agree with it in these columns.
     """
 
     counted: str | None = None
     by_city: bool = True
     totals: bool = False
     read_back: bool = False
+    current_per: tuple[str, ...] = ("file_name",)
 
 
 @dataclass(frozen=True, eq=False)

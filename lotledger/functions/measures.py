@@ -9,9 +9,6 @@ from lotledger.feeds.sectors import SECTORS
 
 SHARED_MEASURES = ("stock", "taken", "price")
 
-# Far beyond any bigint, yet small enough for a decimal sum to hold.
-_LARGEST_SUMMAND = 1e21
-
 
 def shared_measures(columns: Collection[str]) -> dict[str, Column]:
     """Stock, taken and price for rows that have ``sector`` and the given measure columns, ready for ``withColumns``.
@@ -28,19 +25,23 @@ def _by_sector(role: str, columns: Collection[str]) -> Column:
 
 
 def exact(value: Column, scale: int = 10) -> Column:
-    """The value as a decimal, which can be added up in any order with one result."""
+    """The value as a decimal, which can be added up in any order with one result; null if it has over 38 digits."""
     return value.try_cast(f"decimal(38,{scale})")
 
 
-def exact_sum(value: Column) -> Column:
-    """A decimal sum; null if all values are null."""
-    return F.sum(exact(value))
+def strict_sum(value: Column) -> Column:
+    """A sum that leaves nothing out: it is null if any value is, or if it overflows."""
+    return F.when(F.count(value) == F.count("*"), F.try_sum(value))
+
+
+def exact_sum(value: Column, scale: int = 10) -> Column:
+    """A decimal sum with nulls as 0. It is null only if a mistyped value or the sum is too large for a decimal."""
+    return strict_sum(exact(F.coalesce(value, F.lit(0.0)), scale))
 
 
 def control_total(value: Column) -> Column:
     """The exact sum of values taken to six decimals, nulls as 0, cut toward zero: 1.6, 1.3 and null give 2.
 
-    A mistyped value too large for a bigint makes the total null instead of failing the job.
+    A total that does not fit is null instead of failing the job; ``totals.overflows`` reports it.
     """
-    summand = F.when(F.abs(value) > _LARGEST_SUMMAND, _LARGEST_SUMMAND).otherwise(value)
-    return F.coalesce(F.sum(exact(summand, scale=6)), F.lit(0)).try_cast("bigint")
+    return exact_sum(value, scale=6).try_cast("bigint")

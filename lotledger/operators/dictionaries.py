@@ -81,6 +81,12 @@ class Dictionary:
         key = _lookup_key(F.lit(domain), scope_of(domain), spelling)
         return rows.join(self._values.toDF("_key", into), key == F.col("_key"), "left").drop("_key")
 
+    def still_missing(self, misses: DataFrame) -> DataFrame:
+        """The rows of ``gate.missing_values`` whose value has no standard value even now."""
+        values = self._values.toDF("_key", "_value")
+        looked_up = with_scope(misses).join(values, _lookup_key(*MISS_KEY) == F.col("_key"), "left")
+        return looked_up.where(F.isnull("_value")).select(misses.columns)
+
 
 def replace_known(rows: DataFrame, column: str, entries: DataFrame, domain: str) -> DataFrame:
     """Standardize the cells that a domain knows and keep the others, both in title case.
@@ -98,6 +104,13 @@ def replace_known(rows: DataFrame, column: str, entries: DataFrame, domain: str)
     return matched.withColumns({column: value, "replaced": replaced}).drop(*latest.columns)
 
 
+def with_edits(entries: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The entries with each ``update_value`` that the sheet fills in for their ``entry_id`` as their pending edit."""
+    filled_in = sheet.where(tidy("update_value").isNotNull()).withColumn("entry_id", F.col("entry_id").try_cast("long"))
+    edited = attach(entries, filled_in.groupBy("entry_id").agg(F.max("update_value").alias("_edit")), "entry_id")
+    return edited.withColumn("update_value", F.coalesce("_edit", "update_value")).drop("_edit")
+
+
 def apply_edits(entries: DataFrame, edit_time: Column) -> DataFrame:
     """Make each pending ``update_value`` the entry's value, even out the raw spellings and drop the blank ones.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators import gate
+from lotledger.operators import gate, totals
 from lotledger.operators.keys import PROJECT_DESCRIPTION
 
 
@@ -28,10 +28,24 @@ def duplicates(rows: DataFrame) -> DataFrame:
 
 def misses(rows: DataFrame) -> DataFrame:
     """A finding for each value of a file that a dictionary does not know."""
-    missing = gate.missing_values(rows)
+    return missing_values(gate.missing_values(rows))
+
+
+def missing_values(missing: DataFrame) -> DataFrame:
+    """A finding for each row of ``gate.missing_values``."""
     return as_findings(missing, "miss", "domain_name", "missing_value", "row_count", blocking=F.col("blocking"))
 
 
+def overflows(figures: DataFrame) -> DataFrame:
+    """A warning for each control total that a mistyped value has made too large to be stated."""
+    return as_findings(totals.overflows(figures), "overflow", "city", "date_key", "metric")
+
+
+def unusable_files(files: DataFrame, reason: Column) -> DataFrame:
+    """A finding for each listed file that was passed over, with the ``reason``."""
+    return as_findings(files.withColumn("reason", reason), "unusable", "reason", blocking=True)
+
+
 def other_dates(rows: DataFrame) -> DataFrame:
     """A warning for each file whose rows disagree with the date in its name."""
     disagreeing = gate.date_disagreements(rows.dropna(subset="name_date")).dropna(subset="warning")

@@ -11,22 +11,24 @@ from lotledger.feeds.sectors import CONTROL_MEASURES, SECTORS
 from lotledger.feeds.spec import Control
 from lotledger.functions.measures import control_total, shared_measures
 from lotledger.operators.calendar import on_calendar
-from lotledger.operators.versions import current_rows
+from lotledger.operators.versions import current_figures, ever_current
 
 METRICS = ("num_record", *CONTROL_MEASURES)
 # The measure columns that control totals are taken from.
 TOTALLED_COLUMNS = {getattr(sector, name, name) for sector in SECTORS for name in sector.controls}
 
 
+def _applies(measure: str) -> Column:
+    return F.col("sector").isin([sector.name for sector in SECTORS if measure in sector.controls])
+
+
+def _has_overflowed(metric: str) -> Column:
+    return _applies(metric) & F.isnull(metric) if metric in CONTROL_MEASURES else F.lit(False)
+
+
 def _totals() -> list[Column]:
     """The total of each control measure; null in sectors that do not control it."""
-    return [
-        F.when(
-            F.col("sector").isin([sector.name for sector in SECTORS if name in sector.controls]),
-            control_total(F.col(name)),
-        ).alias(name)
-        for name in CONTROL_MEASURES
-    ]
+    return [F.when(_applies(name), control_total(F.col(name))).alias(name) for name in CONTROL_MEASURES]
 
 
 def _figures(rows: DataFrame, group: Sequence[str], control: Control) -> DataFrame:
@@ -41,14 +43,21 @@ def file_figures(rows: DataFrame, control: Control) -> DataFrame:
     return _figures(rows, FILE_COLUMNS, control)
 
 
+def overflows(figures: DataFrame) -> DataFrame:
+    """One row for each ``metric`` of ``file_figures`` with totals that is too large to be stated."""
+    metrics = F.array(*(F.when(_has_overflowed(name), name) for name in CONTROL_MEASURES))
+    return figures.withColumn("metric", F.explode(F.array_compact(metrics)))
+
+
 def stored_figures(table: DataFrame, calendar: DataFrame, control: Control) -> DataFrame:
     """The control figures of each stem's current version, by sector, city and calendar day. Every stored row counts.
 
     All versions are summed first, so that only their figures and not their rows are shuffled to find the current one.
     """
-    rows = table.withColumnRenamed("project_city_name", "city")
+    rows = ever_current(table).withColumnRenamed("project_city_name", "city")
     per_version = _figures(rows, (*VERSION, "sector"), replace(control, counted=None))
-    return on_calendar(current_rows(per_version), calendar).select(per_version.drop("import_date").columns)
+    current = current_figures(per_version, control.current_per)
+    return on_calendar(current, calendar).select(per_version.drop("import_date").columns)
 
 
 def compare_figures(
@@ -57,7 +66,7 @@ def compare_figures(
     """Set both sides' figures next to each other, one row per group and metric that either side has.
 
     Groups are aligned by ``keys`` with nulls equal, and figures at a finer grain are added up. ``outcome`` is
-    ``equal``, ``different``, ``file_only`` or ``stored_only``.
+    ``equal``, ``different``, ``file_only``, ``stored_only``, or ``overflow`` if a total is too large to be stated.
     """
     sides = [
         side.select(*keys, *metrics, F.lit(is_stored).alias("_stored"))
@@ -68,18 +77,20 @@ def compare_figures(
             F.lit(metric).alias("metric"),
             F.sum(F.when(~F.col("_stored"), F.col(metric))).alias("file_value"),
             F.sum(F.when(F.col("_stored"), F.col(metric))).alias("stored_value"),
+            F.bool_or(_has_overflowed(metric)).alias("_overflow"),
         )
         for metric in metrics
     ]
     aligned = sides[0].union(sides[1]).groupBy(*keys).agg(F.array(*pairs).alias("_pairs"))
-    cells = aligned.select(*keys, F.inline("_pairs")).dropna(how="all", subset=["file_value", "stored_value"])
+    cells = aligned.select(*keys, F.inline("_pairs")).where("_overflow OR nvl(file_value, stored_value) IS NOT NULL")
     outcome = (
-        F.when(F.isnull("stored_value"), "file_only")
+        F.when(F.col("_overflow"), "overflow")
+        .when(F.isnull("stored_value"), "file_only")
         .when(F.isnull("file_value"), "stored_only")
         .when(F.col("file_value") == F.col("stored_value"), "equal")
         .otherwise("different")
     )
-    return cells.withColumn("outcome", outcome)
+    return cells.withColumn("outcome", outcome).drop("_overflow")
 
 
 def differences(comparison: DataFrame) -> DataFrame:

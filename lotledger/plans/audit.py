@@ -1,15 +1,20 @@
 """Auditing: do the figures in the files agree with what the warehouse holds?"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger import tables
 from lotledger.feeds.spec import Feed, Keys, job_name
+from lotledger.functions import file_names
 from lotledger.operators import gate, totals
+from lotledger.operators.joins import union_all
 from lotledger.operators.versions import of_files
-from lotledger.plans.judge import judge_feeds, stored_dictionary, stored_projects
+from lotledger.plans.judge import judge_feeds, log_figures, stored_dictionary, stored_projects
 from lotledger.reports.summaries import summarize_files
+from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources.inbox import Inbox
@@ -19,12 +24,13 @@ FILE_SUMMARIES = "file_summaries"
 
 def log_control_figures(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Append the control figures of every acceptable file to the control log and return them. Nothing is loaded."""
-    dictionary = stored_dictionary(warehouse)
-    needs_projects = any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds)
-    projects = stored_projects(warehouse) if needs_projects else None
-    with Scratch(warehouse.spark) as scratch:
-        judged = judge_feeds([_figures_only(feed) for feed in feeds], inbox, dictionary, projects, scratch)
-        return warehouse.log(tables.CONTROL_LOG, judged.control_figures(), run, job=job_name("control", feeds))
+    job = job_name("control", feeds)
+    if not warehouse.is_done(job, run):
+        dictionary = stored_dictionary(warehouse)
+        projects = stored_projects(warehouse) if any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds) else None
+        with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
+            log_figures(judge_feeds(list(map(_figures_only, feeds)), inbox, dictionary, projects, scratch), change)
+    return warehouse.written_by(run, tables.CONTROL_LOG, job).drop("import_date", "run_id")
 
 
 def log_file_summaries(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -32,25 +38,43 @@ def log_file_summaries(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFram
     return warehouse.log(FILE_SUMMARIES, summarize_files(inbox, stored_dictionary(warehouse)), run)
 
 
-def audit_feed(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
+def audit_feeds(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Compare the newest acceptable file of each stem with the stem's current version, figure by figure.
 
-    The files' figures go to the control log, the comparison to ``audit_results``, and its differences to a CSV export.
-    Returns the comparison; see ``totals.compare_figures``.
+    The files' figures go to the control log, the comparison to ``audit_results``, and each feed's differences to a CSV
+    export. Returns the comparison; see ``totals.compare_figures``.
     """
-    figures = log_control_figures([feed], inbox, warehouse, run)
-    newest = gate.newest_files(figures)
-    compared = compare_with_stored(gate.in_files(figures, newest), newest, feed, warehouse)
-    results = warehouse.log(tables.AUDIT_RESULTS, compared, run, job=job_name("audit", [feed]))
+    figures = log_control_figures(feeds, inbox, warehouse, run)
+
+    def compare(feed: Feed) -> DataFrame:
+        own = figures.where(F.col("feed").isin(*feed.file_feeds))
+        newest = gate.newest_files(own)
+        return compare_with_stored(gate.in_files(own, newest), newest, feed, warehouse)
+
+    results = warehouse.log(tables.AUDIT_RESULTS, union_all(map(compare, feeds)), run, job=job_name("audit", feeds))
     with warehouse.change("export audit differences", run) as change:
-        change.export(f"{feed.name}_differences_export", totals.differences(results))
+
+        def export(feed: Feed) -> None:
+            own = results.where(file_names.feed("file_name").isin(*feed.file_feeds))
+            change.export(f"{feed.name}_differences_export", totals.differences(own))
+
+        run_together(warehouse.spark, *(partial(export, feed) for feed in feeds))
     return results
 
 
+def stored_rows(feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """All stored versions of a feed: its own table, after its part of the earlier loads in ``feed_facts``."""
+    if feed.table == tables.FACTS or tables.FEED_FACTS not in warehouse:
+        return warehouse.read(feed.table)
+    earlier = warehouse.read(tables.FEED_FACTS).where(F.col("feed").isin(*feed.file_feeds))
+    later = [warehouse.read(feed.table)] if feed.table in warehouse else []
+    return union_all([earlier.withColumnRenamed("feed", "sector"), *later])
+
+
 def compare_with_stored(figures: DataFrame, files: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Set a feed's file figures against the current stored rows of the stems in ``files``."""
-    stored_rows = of_files(warehouse.read(feed.table), files)
-    stored = totals.stored_figures(stored_rows, warehouse.read(tables.CALENDAR), feed.control)
+    versions = of_files(stored_rows(feed, warehouse), files)
+    stored = totals.stored_figures(versions, warehouse.read(tables.CALENDAR), feed.control)
     if feed.control.totals:
         return totals.compare_figures(figures, stored, ["file_name", "sector", "city", "date_key"])
     return totals.compare_figures(figures, stored, ["file_name", "city", "date_key"], ["num_record"])

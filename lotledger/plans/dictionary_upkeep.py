@@ -8,7 +8,7 @@ from lotledger.feeds.spec import Feed, job_name
 from lotledger.functions.text import match_form
 from lotledger.operators import dictionaries, gate
 from lotledger.operators.joins import attach
-from lotledger.plans.judge import conform_feed, stored_dictionary
+from lotledger.plans.judge import conform_feed, export_open_misses, stored_dictionary
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Change, Run, Warehouse
@@ -27,7 +27,7 @@ def find_misses(feed: Feed, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
 def export_misses(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Export every file's unknown values as CSV for the dictionaries' keepers, and return the list."""
     with warehouse.change("export misses", run) as change:
-        return change.export(tables.MISSES_EXPORT, find_misses(feed, inbox, warehouse))
+        return export_open_misses(find_misses(feed, inbox, warehouse), inbox.files_of(feed), warehouse, change)
 
 
 def propose_entries(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -50,15 +50,20 @@ def add_entries(approved: DataFrame, warehouse: Warehouse, run: Run) -> None:
         change.replace(tables.DICTIONARY, dictionaries.adopt(entries, values, run.import_date, scratch))
 
 
-def apply_pending_edits(domain: str, warehouse: Warehouse, run: Run) -> DataFrame:
+def apply_pending_edits(domain: str, warehouse: Warehouse, run: Run, sheet: DataFrame | None = None) -> DataFrame:
     """Apply one domain's pending edits, replace the dictionary, and export a fresh edit sheet for the domain.
 
     Other domains are carried over untouched. Returns the domain's entries, with ``edited`` marking those that changed.
+
+    Args:
+        sheet: an exported edit sheet that has come back. Each ``update_value`` filled in edits its ``entry_id``.
     """
     in_domain = F.col("domain_name") == domain
     with warehouse.change(f"apply edits {domain}", run) as change:
         entries = warehouse.read(tables.DICTIONARY)
-        refreshed = dictionaries.apply_edits(entries.where(in_domain), run.import_date)
+        own = entries.where(in_domain)
+        pending = own if sheet is None else dictionaries.with_edits(own, sheet)
+        refreshed = dictionaries.apply_edits(pending, run.import_date)
         stored = change.replace(tables.DICTIONARY, entries.where(~in_domain).unionByName(refreshed.drop("edited")))
         change.export(EDIT_SHEET_EXPORT, stored.where(in_domain))
     return refreshed
@@ -111,6 +116,8 @@ def _outcomes(held: DataFrame, misses: DataFrame, adopted: DataFrame) -> DataFra
 
 def _release(outcomes: DataFrame, rejects: DataFrame, change: Change) -> None:
     released = gate.accepted_files(outcomes).select("file_id")
+    if released.isEmpty():
+        return
     accepted = gate.in_files(rejects, released).withColumn("verdict", F.lit(gate.ACCEPTED))
     run_together(
         rejects.sparkSession,

@@ -1,4 +1,4 @@
-"""The first half of every load: conform the feeds' rows and give each listed file its verdict. Nothing is stored."""
+"""The first half of every load: conform the feeds' rows and give each listed file its verdict."""
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
@@ -14,10 +14,10 @@ from lotledger.feeds.spec import Feed, Keys
 from lotledger.operators import findings, gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, conform
 from lotledger.operators.dictionaries import Dictionary
-from lotledger.operators.joins import union_all
+from lotledger.operators.joins import attach, union_all
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Warehouse
+from lotledger.sinks.warehouse import Change, Warehouse
 from lotledger.sources.inbox import Inbox
 
 # From this many feeds in one table of rows, sorting it by feed once is cheaper than each feed scanning all of it.
@@ -44,11 +44,16 @@ class JudgedFeeds:
         """The values in each file that the dictionaries do not know."""
         return gate.missing_values(_evidence(self.rows))
 
-    def findings(self) -> DataFrame:
-        """The reasons for every rejection, and the warnings about accepted files."""
+    def findings(self, missing_values: DataFrame) -> DataFrame:
+        """The reasons for every rejection, and the warnings about accepted files, given ``missing_values``."""
         evidence = _evidence(self.rows)
         misnamed = self.verdicts.where(F.col("verdict") == "bad_name")
-        found = [findings.misses(evidence), findings.as_findings(misnamed, "bad_name", "name_date", blocking=True)]
+        found = [
+            findings.missing_values(missing_values),
+            findings.as_findings(misnamed, "bad_name", "name_date", blocking=True),
+        ]
+        if "error" in self.verdicts.columns:
+            found.append(findings.unusable_files(self.verdicts.dropna(subset="error"), F.col("error")))
         if any(feed.duplicate_key for feed in self.rows):
             found.append(findings.duplicates(gate.in_files(evidence, self.verdicts.where("duplicate_rows > 0"))))
         for feed, rows in self.rows.items():
@@ -68,10 +73,7 @@ def stored_dictionary(warehouse: Warehouse) -> Dictionary:
 
 def stored_projects(warehouse: Warehouse) -> DataFrame:
     """The project dimension, which is empty before the first load. ``run_id`` tells which run added a member."""
-    if tables.PROJECTS in warehouse:
-        projects = warehouse.read(tables.PROJECTS)
-    else:
-        projects = warehouse.spark.createDataFrame([], keys.PROJECTS_SCHEMA)
+    projects = warehouse.read_or_empty(tables.PROJECTS, keys.PROJECTS_SCHEMA)
     return projects if "run_id" in projects.columns else projects.selectExpr("*", "string(NULL) AS run_id")
 
 
@@ -114,14 +116,40 @@ def judge_feeds(
     rows = stage_feeds(feeds, inbox, dictionary, projects, scratch)
     faults = gate.judge_files(_evidence(rows), ["file_id"])
     counts = faults.drop("file_id", "verdict").columns
+    errors = [name for name in inbox.files.columns if name == "error"]
     verdict = (
-        F.when(F.isnotnull("error") if "error" in inbox.files.columns else F.lit(False), "unreadable")
+        F.when(F.isnotnull("error") if errors else F.lit(False), "unreadable")
         .when(F.isnull("verdict"), "empty")
         .when(_has_bad_name(feeds), "bad_name")
         .otherwise(F.col("verdict"))
     )
     listed = inbox.files_of(*feeds).join(faults, "file_id", "left")
-    return JudgedFeeds(rows, listed.select(*FILE_COLUMNS, *counts, verdict.alias("verdict")).fillna(0, subset=counts))
+    verdicts = listed.select(*FILE_COLUMNS, *counts, *errors, verdict.alias("verdict"))
+    return JudgedFeeds(rows, verdicts.fillna(0, subset=counts))
+
+
+def log_figures(judged: JudgedFeeds, change: Change) -> None:
+    """Append the accepted files' control figures, if they have any, and a finding for each total that overflows."""
+    if (figures := judged.control_figures()) is None:
+        return
+    logged = change.append(tables.CONTROL_LOG, change.run.stamp(figures))
+    has_totals = any(feed.control and feed.control.totals for feed in judged.rows)
+    if has_totals and not (overflows := findings.overflows(logged)).isEmpty():
+        change.append(tables.FINDINGS, change.run.stamp(overflows))
+
+
+def export_open_misses(missing_values: DataFrame, files: DataFrame, warehouse: Warehouse, change: Change) -> DataFrame:
+    """Bring the export of unknown values up to date for the stems of ``files``, and return their part of it.
+
+    The values of other stems stay on the list until the dictionaries know them.
+    """
+    stamped = missing_values.withColumn("run_id", F.lit(change.run.id))
+    if tables.MISSES_EXPORT not in warehouse:
+        return change.export(tables.MISSES_EXPORT, stamped)
+    stems = files.select("file_name").distinct()
+    earlier = attach(warehouse.read(tables.MISSES_EXPORT), stems, "file_name", "left_anti")
+    still_open = union_all([stamped, stored_dictionary(warehouse).still_missing(earlier)])
+    return attach(change.export(tables.MISSES_EXPORT, still_open), stems, "file_name", "left_semi")
 
 
 def raw_rows(table: str, inbox: Inbox, verdicts: DataFrame) -> DataFrame:

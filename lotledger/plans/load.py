@@ -1,26 +1,37 @@
 """The load: judge every file, add new projects to the dimension, then store each accepted file as a new version."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.columns import FILE_COLUMNS, FILE_ORDER
+from lotledger.columns import FILE_COLUMNS, FILE_ORDER, SUPERSEDED_BY
 from lotledger.feeds.sectors import MEASURES
 from lotledger.feeds.spec import Feed, Keys, job_name
 from lotledger.functions.parsing import local_time
-from lotledger.operators import gate, keys, totals
+from lotledger.operators import findings, gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, keep_own_measures
 from lotledger.operators.joins import attach, attach_files, union_all
 from lotledger.operators.numbering import running_totals
-from lotledger.plans.judge import JudgedFeeds, judge_feeds, raw_rows, stored_dictionary, stored_projects
+from lotledger.operators.versions import ever_current
+from lotledger.plans.judge import (
+    JudgedFeeds,
+    export_open_misses,
+    judge_feeds,
+    log_figures,
+    raw_rows,
+    stored_dictionary,
+    stored_projects,
+)
+from lotledger.plans.watermarks import Watermarks, find_watermarks
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Change, Run, Warehouse
+from lotledger.sources import listing
 from lotledger.sources.inbox import Inbox
 
 LOADED = "loaded"
@@ -45,7 +56,7 @@ def load_feeds(
     Args:
         stream: the name of the stream, if this load is one of its batches. Batches judge against the projects from
             before the stream and share the ones it adds, and a file that arrives after a newer file of its stem is
-            stored as history. The outcome then does not depend on how the files were batched.
+            stored as a late version. The outcome then does not depend on how the files were batched.
     """
     job = job_name("load", feeds)
     if not warehouse.is_done(job, run):
@@ -54,21 +65,39 @@ def load_feeds(
     return warehouse.written_by(run, tables.LOAD_LOG, job)
 
 
+def load_quarter(
+    feeds: Sequence[Feed],
+    inbox: Inbox,
+    warehouse: Warehouse,
+    run: Run,
+    year: int,
+    quarter: int,
+    terms: Sequence[str],
+    families: Sequence[str] = listing.FAMILIES,
+) -> DataFrame:
+    """Load the files that ``listing.files_of_quarter`` picks, and add a finding for each term that matches no area.
+
+    Returns the load log with each file's ``family`` and ``folder``. A family without files has one otherwise empty row.
+    """
+    spark = warehouse.spark
+    selected = listing.files_of_quarter(inbox.files_of(*feeds), terms, year, quarter, families)
+    with Scratch(spark) as scratch:
+        log = load_feeds(feeds, inbox.with_listing(scratch.keep(selected)), warehouse, run)
+    if unmatched := listing.unmatched_terms(selected, terms):
+        nowhere = spark.range(1).selectExpr("string(NULL) AS sector", "string(NULL) AS file_name")
+        found = findings.as_findings(nowhere.withColumn("term", F.explode(F.lit(unmatched))), "unmatched_term", "term")
+        warehouse.log(tables.FINDINGS, found, run, job="report unmatched terms")
+    loaded = selected.select("file_id", "family", "folder").join(log, "file_id")
+    absent = F.array_except(F.lit(list(families)), F.collect_set("family")).alias("families")
+    return union_all([loaded, selected.agg(absent).select(F.explode("families").alias("family"))])
+
+
 def register_projects(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Do only the dimension step of a load, and return the members that it adds."""
     with Scratch(warehouse.spark) as scratch:
         return _Load(feeds, inbox, warehouse, run, scratch).register_projects()
 
 
-@dataclass(frozen=True)
-class _Watermarks:
-    """What a load must stay above: the latest import time and the highest ids in the tables that it adds to."""
-
-    import_date: datetime = datetime.min
-    surrogate_id: int = 0
-    project_key: int = 0
-
-
 class _Load:
     """One attempt at a load."""
 
@@ -89,10 +118,13 @@ class _Load:
         self.is_own_member = F.col("run_id").eqNullSafe(self.member_change.run.id)
 
     def register_projects(self) -> DataFrame:
-        return self._add_members(*run_together(self.warehouse.spark, self._judge, self._watermarks))
+        marks = partial(self._watermarks, self.member_change)
+        return self._add_members(*run_together(self.warehouse.spark, self._judge, marks))
 
     def store(self, change: Change) -> None:
-        judged, marks = run_together(self.warehouse.spark, lambda: self._numbered(self._judge()), self._watermarks)
+        judged, marks = run_together(
+            self.warehouse.spark, lambda: self._numbered(self._judge()), partial(self._watermarks, change)
+        )
         versions = self._versions(judged.verdicts, marks)
 
         def store_accepted_files() -> None:
@@ -100,18 +132,17 @@ class _Load:
             stores = (partial(_store_feed, feed, judged, versions, members, change) for feed in self.feeds)
             run_together(self.warehouse.spark, *stores)
 
-        def log(table: str, rows: DataFrame | None) -> None:
-            if rows is not None:
-                change.append(table, self.run.stamp(rows))
+        def log_findings() -> None:
+            missing_values = export_open_misses(judged.missing_values(), judged.verdicts, self.warehouse, change)
+            change.append(tables.FINDINGS, self.run.stamp(judged.findings(missing_values)))
 
         run_together(
             self.warehouse.spark,
             store_accepted_files,
+            log_findings,
             lambda: change.append(tables.LOAD_LOG, _load_log(judged.verdicts, versions, self.run)),
-            lambda: log(tables.REJECTED_ROWS, self._rejected_rows(judged.verdicts)),
-            lambda: log(tables.FINDINGS, judged.findings()),
-            lambda: log(tables.CONTROL_LOG, judged.control_figures()),
-            lambda: change.export(tables.MISSES_EXPORT, judged.missing_values()),
+            lambda: change.append(tables.REJECTED_ROWS, self.run.stamp(self._rejected_rows(judged.verdicts))),
+            lambda: log_figures(judged, change),
         )
 
     def _judge(self) -> JudgedFeeds:
@@ -126,41 +157,51 @@ class _Load:
         amounts = {"files_so_far": accepted, "ids_so_far": accepted * F.col("last_row_no")}
         return replace(judged, verdicts=running_totals(judged.verdicts, FILE_ORDER, amounts, self.scratch))
 
-    def _watermarks(self) -> _Watermarks:
+    def _watermarks(self, change: Change) -> Watermarks:
         """Project keys in facts count too, so that a new member never adopts the facts of a deleted one."""
         names = {feed.table for feed in self.feeds} | ({tables.PROJECTS} if self.minting_feeds else set())
-        stored = [self.warehouse.read(name) for name in sorted(names) if name in self.warehouse]
-        if not stored:
-            return _Watermarks()
-        floors = vars(_Watermarks())
-        rows = union_all(table.select(*(name for name in floors if name in table.columns)) for table in stored)
-        highest = rows.agg(*(F.max(name).alias(name) for name in rows.columns)).first().asDict()
-        return _Watermarks(**{name: max(value, floors[name]) for name, value in highest.items() if value is not None})
-
-    def _versions(self, verdicts: DataFrame, marks: _Watermarks) -> DataFrame:
+        return find_watermarks(names, self.warehouse, change)
+
+    def _versions(self, verdicts: DataFrame, marks: Watermarks) -> DataFrame:
         """Give each accepted file an import time of its own, a microsecond apart, and its own range of row ids."""
-        files, place = gate.accepted_files(verdicts), F.col("files_so_far")
-        import_date = _shifted(local_time(max(self.run.time - timedelta(microseconds=1), marks.import_date)), place)
-        if self.is_batch and tables.LOAD_LOG in self.warehouse:
-            stems = self.warehouse.read(tables.LOAD_LOG).where(F.col("verdict") == LOADED).groupBy("file_name")
-            stored = stems.agg(F.max(F.struct(*FILE_ORDER)).alias("_newest"), F.min("import_date").alias("_earliest"))
-            files = attach(files, stored, "file_name")
-            is_late = F.struct(*FILE_ORDER) < F.col("_newest")
-            import_date = F.when(is_late, _shifted(F.col("_earliest"), -place)).otherwise(import_date)
-        ids_before = F.col("ids_so_far") - F.col("last_row_no") + marks.surrogate_id
-        return files.select("file_id", import_date.alias("import_date"), ids_before.alias("ids_before"))
-
-    def _add_members(self, judged: JudgedFeeds, marks: _Watermarks) -> DataFrame:
+        start = local_time(max(self.run.time - timedelta(microseconds=1), marks.import_date))
+        files = gate.accepted_files(verdicts)
+        versions = files.select(
+            "file_id",
+            F.timestamp_add("MICROSECOND", "files_so_far", start).alias("import_date"),
+            (F.col("ids_so_far") - F.col("last_row_no") + marks.surrogate_id).alias("ids_before"),
+        )
+        if not self.is_batch or tables.LOAD_LOG not in self.warehouse:
+            return versions
+        stored = ever_current(self.warehouse.read(tables.LOAD_LOG)).where(F.col("verdict") == LOADED)
+        rivals = stored.select("file_name", "import_date", F.struct(*FILE_ORDER).alias("_stored"))
+        newer = files.join(rivals, "file_name").where(F.struct(*FILE_ORDER) < F.col("_stored"))
+        late = newer.groupBy("file_id").agg(F.min("import_date").alias(SUPERSEDED_BY))
+        return self.scratch.keep(versions.join(late, "file_id", "left"))
+
+    def _add_members(self, judged: JudgedFeeds, marks: Watermarks) -> DataFrame:
         """Commit the projects that accepted files name for the first time, and return all that the run has added."""
         run = self.member_change.run
         unknown = union_all(keys.unknown_projects(judged.accepted(feed)) for feed in self.minting_feeds)
-        if self.warehouse.is_done(_ADD_MEMBERS, run):
-            added = keys.as_rows(stored_projects(self.warehouse).where(self.is_own_member))
-            unknown = attach(unknown, added.select("natural_key"), "natural_key", "left_anti")
         with self.member_change as change:
+            if self.warehouse.is_done(_ADD_MEMBERS, run):
+                unknown = self._reuse_own_members(unknown, change)
             change.append(tables.PROJECTS, run.stamp(keys.mint_members(unknown, marks.project_key, self.scratch)))
         return stored_projects(self.warehouse).where(self.is_own_member)
 
+    def _reuse_own_members(self, unknown: DataFrame, change: Change) -> DataFrame:
+        """Leave out the projects that earlier batches have added, and flag those that a branded file now names."""
+        projects = stored_projects(self.warehouse)
+        own = keys.as_rows(projects.where(self.is_own_member))
+        added = own.selectExpr("natural_key", "project_key", "branded_flag AS _stored_flag")
+        matched = self.scratch.keep(attach(unknown, added, "natural_key"))
+        to_flag = matched.where("project_key IS NOT NULL AND branded_flag = 1 AND _stored_flag IS NULL")
+        if not to_flag.isEmpty():
+            marked = attach(projects, to_flag.selectExpr("project_key", "branded_flag AS _flag"), "project_key")
+            flagged = marked.withColumn("branded_flag", F.coalesce("_flag", "branded_flag"))
+            change.replace(tables.PROJECTS, flagged.drop("_flag"))
+        return matched.where(F.isnull("project_key")).select(unknown.columns)
+
     def _rejected_rows(self, verdicts: DataFrame) -> DataFrame:
         def rejected_from(table: str) -> DataFrame:
             file_feeds = [name for feed in self.feeds if feed.rows_table == table for name in feed.file_feeds]
@@ -169,10 +210,6 @@ class _Load:
         return union_all(map(rejected_from, sorted({feed.rows_table for feed in self.feeds})))
 
 
-def _shifted(time: Column, microseconds: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", microseconds, time)
-
-
 def _store_feed(
     feed: Feed, judged: JudgedFeeds, versions: DataFrame, new_members: DataFrame | None, change: Change
 ) -> None:
@@ -210,5 +247,6 @@ def _load_log(verdicts: DataFrame, versions: DataFrame, run: Run) -> DataFrame:
         F.col("row_count").alias("rows_read"),
         F.when(is_loaded, F.col("row_count")).otherwise(0).alias("rows_loaded"),
         F.coalesce("import_date", run.import_date).alias("import_date"),
+        *([SUPERSEDED_BY] if SUPERSEDED_BY in versions.columns else []),
         F.lit(run.id).alias("run_id"),
     )

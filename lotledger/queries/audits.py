@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.feeds.market import INDUSTRIAL_PARK, MAIN_SECTOR, STANDARD_FEEDS
-from lotledger.functions.measures import exact_sum
+from lotledger.functions import file_names
 from lotledger.operators.totals import METRICS, stored_figures
 from lotledger.plans import audit
 from lotledger.queries.trial import Trial
 from lotledger.reports import summaries
+from lotledger.tables import FACTS
+
+_COMPARED_COUNTS = (
+    "file_name", "city", "date_key", "file_value AS file_count", "stored_value AS stored_count", "outcome"
+)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +39,21 @@ def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the main-sector files' control totals with the warehouse's, figure by figure."""
     trial = Trial(spark, data_dir)
-    return audit.audit_feed(MAIN_SECTOR, trial.inbox, trial.warehouse, trial.run)
+    return audit.audit_feeds([MAIN_SECTOR], trial.inbox, trial.warehouse, trial.run)
 
 
 def audit_park_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the industrial-park files' record counts with the warehouse's."""
     trial = Trial(spark, data_dir)
-    return audit.audit_feed(INDUSTRIAL_PARK, trial.inbox, trial.warehouse, trial.run).selectExpr(
-        "file_name", "city", "date_key", "file_value AS file_count", "stored_value AS stored_count", "outcome"
-    )
+    return audit.audit_feeds([INDUSTRIAL_PARK], trial.inbox, trial.warehouse, trial.run).selectExpr(*_COMPARED_COUNTS)
+
+
+def audit_other_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the record counts of tenant, product, indicator, investment and works files with the stored ones."""
+    trial = Trial(spark, data_dir)
+    feeds = [feed for feed in STANDARD_FEEDS if feed.control and feed.table != FACTS]
+    compared = audit.audit_feeds(feeds, trial.inbox, trial.warehouse, trial.run)
+    return compared.withColumn("feed", file_names.feed("file_name")).selectExpr("feed", *_COMPARED_COUNTS)
 
 
 def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +76,6 @@ def latest_audit_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's stored quarterly summary agrees with the newest files of its areas."""
     trial = Trial(spark, data_dir)
-    stored = summaries.summarize_market(trial.facts, trial.projects, trial.calendar, add=exact_sum)
-    files = summaries.summarize_files(trial.inbox, trial.dictionary, add=exact_sum)
+    stored = summaries.summarize_market(trial.facts, trial.projects, trial.calendar, exactly=True)
+    files = summaries.summarize_files(trial.inbox, trial.dictionary, exactly=True)
     return summaries.reconcile(stored, summaries.latest_submissions(files, trial.calendar))

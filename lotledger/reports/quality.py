@@ -21,20 +21,26 @@ from lotledger.sinks.scratch import Scratch
 
 
 def double_counted(facts: DataFrame) -> DataFrame:
-    """Projects and dates with several current facts: the one to keep, and the stock that the others add."""
-    keyed = current_facts(facts).dropna(subset=FACT_GRAIN).withColumn("stock", exact(F.coalesce("stock", F.lit(0.0))))
-    per_file = keyed.groupBy(*FACT_GRAIN, *VERSION).agg(
+    """Projects and dates with several current facts: the one to keep, and the stock that the others add.
+
+    The kept stock is taken off the total. That is exact in decimals, beside which mistyped giants are added as doubles.
+    """
+    parts = {
+        "stock": exact(F.expr("if(abs(stock) < 1e18, stock, 0)")),
+        "giant": F.expr("if(abs(stock) >= 1e18, stock, 0)"),
+    }
+    per_file = current_facts(facts).dropna(subset=FACT_GRAIN).withColumns(parts).groupBy(*FACT_GRAIN, *VERSION).agg(
         F.count("*").alias("rows"),
-        F.sum("stock").alias("all_stock"),
         F.max("surrogate_id").alias("surrogate_id"),
-        F.max_by("stock", "surrogate_id").alias("stock"),
+        *(F.sum(part).alias(f"all_{part}") for part in parts),
+        *(F.max_by(part, "surrogate_id").alias(part) for part in parts),
     )
-    kept = F.max(F.struct(*FACT_PRECEDENCE, "stock"))
+    kept = F.max(F.struct(*FACT_PRECEDENCE, *parts))
     groups = per_file.groupBy(*FACT_GRAIN).agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("file_count"),
         kept["surrogate_id"].alias("keep_id"),
-        (F.sum("all_stock") - kept["stock"]).cast("double").alias("excess_stock"),
+        sum((F.sum(f"all_{part}") - kept[part]).cast("double") for part in parts).alias("excess_stock"),
     )
     return groups.where(F.col("row_count") > 1)
 

@@ -1,34 +1,33 @@
 """Quarterly summaries of the six main sectors, taken once from the files and once from the warehouse.
 
-All sums are plain, those of prices too: they are control figures, meant to be compared and not to be quoted.
+All sums are plain, those of prices too: they are control figures, meant to be compared and not to be quoted. With
+``exactly`` they are decimals, as ``reconcile`` needs them, and null only if they overflow.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.columns import FILE_ORDER
+from lotledger.columns import FILE_ORDER, VERSION
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.feeds.sectors import MAIN_SECTOR_NAMES
-from lotledger.functions.measures import SHARED_MEASURES, shared_measures
+from lotledger.functions.measures import SHARED_MEASURES, exact_sum, shared_measures, strict_sum
 from lotledger.functions.text import spelling
 from lotledger.operators.calendar import QUARTER, on_calendar
 from lotledger.operators.conform import read_fields
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach
-from lotledger.reports.market import current_facts, with_member_city
+from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.versions import current_figures, ever_current
 from lotledger.sources.inbox import Inbox
 
 SUMMED = (*SHARED_MEASURES, "total_supply", "available_units", "quarterly_sales", "unit_primary_price", "occupancy")
 MARKET = ("sector", "city", *QUARTER)
 
-# ``F.sum`` to show a summary, ``measures.exact_sum`` to compare two.
-Adder = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class Scope:
@@ -40,11 +39,11 @@ class Scope:
     cal_quarter: int | None = None
 
 
-def _sums(add: Adder) -> list[Column]:
-    return [add(F.col(name)).alias(name) for name in SUMMED]
+def _sums(exactly: bool) -> list[Column]:
+    return [(exact_sum if exactly else F.sum)(F.col(name)).alias(name) for name in SUMMED]
 
 
-def summarize_files(inbox: Inbox, dictionary: Dictionary, add: Adder = F.sum) -> DataFrame:
+def summarize_files(inbox: Inbox, dictionary: Dictionary, exactly: bool = False) -> DataFrame:
     """One row per main-sector file, accepted or not, over its rows that state a form.
 
     The date is that of the first such row, and the city is looked up from the area in the file's name.
@@ -53,7 +52,7 @@ def summarize_files(inbox: Inbox, dictionary: Dictionary, add: Adder = F.sum) ->
     summaries = (
         rows.withColumns(shared_measures(rows.columns))
         .groupBy("file_id")
-        .agg(F.min_by("date_key", "row_no").alias("date_key"), F.count("*").alias("record_count"), *_sums(add))
+        .agg(F.min_by("date_key", "row_no").alias("date_key"), F.count("*").alias("record_count"), *_sums(exactly))
     )
     files = inbox.files.select("file_id", "file_date", "sector", "area", "modified_at", "modified_by")
     town = spelling(F.regexp_replace("area", r"[0-9]+\z", ""))
@@ -68,11 +67,20 @@ def latest_submissions(file_summaries: DataFrame, calendar: DataFrame) -> DataFr
     return groups.select("sector", "area", *QUARTER, "submissions", "newest.*")
 
 
-def summarize_market(facts: DataFrame, projects: DataFrame, calendar: DataFrame, add: Adder = F.sum) -> DataFrame:
-    """The current main-sector facts by sector, their project's city and quarter."""
-    main = current_facts(facts).where(F.col("sector").isin(*MAIN_SECTOR_NAMES))
-    placed = with_member_city(on_calendar(main, calendar), projects)
-    return placed.groupBy(*MARKET).agg(F.count("*").alias("record_count"), *_sums(add))
+def summarize_market(facts: DataFrame, projects: DataFrame, calendar: DataFrame, exactly: bool = False) -> DataFrame:
+    """The current main-sector facts by sector, their project's city and quarter.
+
+    All versions are summed first, so that only their sums are shuffled to find the current ones.
+    """
+    cities = projects.selectExpr("project_key", "project_city_name AS city", "true AS is_member")
+    measured = ever_current(facts).withColumns(shared_measures(facts.columns)).drop("city")
+    placed = attach(measured, broadcast_if_small(cities, projects), "project_key")
+    per_version = placed.groupBy(*VERSION, "sector", "is_member", "city", "date_key").agg(
+        F.count("*").alias("record_count"), *_sums(exactly)
+    )
+    main = current_figures(per_version).where(F.col("is_member") & F.col("sector").isin(*MAIN_SECTOR_NAMES))
+    sums = ((strict_sum if exactly else F.sum)(F.col(name)).alias(name) for name in ("record_count", *SUMMED))
+    return on_calendar(main, calendar).groupBy(*MARKET).agg(*sums)
 
 
 def within_scopes(summary: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
@@ -86,10 +94,13 @@ def within_scopes(summary: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
 
 
 def reconcile(market_summary: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Whether each row of the market summary equals, to four decimals, the latest submissions of its city's areas."""
+    """Whether each row of the market summary equals, to four decimals, the latest submissions of its city's areas.
+
+    A sum that has overflowed on either side is no match.
+    """
     figures = ("record_count", *SUMMED)
-    submitted = submissions.groupBy(*MARKET).agg(*(F.sum(name).alias(f"file_{name}") for name in figures))
-    agree = [F.expr(f"round(coalesce({name}, 0), 4) = round(coalesce(file_{name}, 0), 4)") for name in figures]
+    submitted = submissions.groupBy(*MARKET).agg(*(strict_sum(F.col(name)).alias(f"file_{name}") for name in figures))
+    agree = [F.expr(f"coalesce(round({name}, 4) = round(file_{name}, 4), false)") for name in figures]
     return attach(market_summary, submitted, MARKET).select(
         *MARKET,
         F.col("record_count").alias("stored_records"),

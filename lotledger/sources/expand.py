@@ -1,7 +1,6 @@
 """Running a small Python decoder over documents, where Spark has no reader for the format."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from types import ModuleType
 
 import pyarrow as pa
@@ -11,21 +10,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 10_000
+_BLOB_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
-def expand_rows(rows: DataFrame, decode: Callable[..., Iterable[tuple]], schema: str, uses: ModuleType) -> DataFrame:
+def expand_rows(rows: DataFrame, decode: Callable[..., Iterable[tuple]], schema: str, *uses: ModuleType) -> DataFrame:
     """Replace each row with the tuples that ``decode`` yields for its values, exchanged in Arrow batches.
 
-    The module ``uses`` is sent along with the tasks, so executors need nothing installed beyond PySpark.
+    The modules ``uses`` are sent along with the tasks, so executors need nothing installed beyond PySpark.
     """
-    cloudpickle.register_pickle_by_value(uses)
+    for module in uses:
+        cloudpickle.register_pickle_by_value(module)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = (values for batch in batches for values in zip(*batch.columns, strict=True))
-        outputs = (row for values in inputs for row in decode(*(value.as_py() for value in values)))
-        for chunk in batched(outputs, _ROWS_PER_BATCH):
+        chunk, blob_bytes = [], 0
+        for row in (row for values in inputs for row in decode(*(value.as_py() for value in values))):
+            chunk.append(row)
+            blob_bytes += sum(len(value) for value in row if isinstance(value, bytes))
+            if len(chunk) == _ROWS_PER_BATCH or blob_bytes > _BLOB_BYTES_PER_BATCH:
+                yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+                chunk, blob_bytes = [], 0
+        if chunk:
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 
     return rows.mapInArrow(expand, result_type)

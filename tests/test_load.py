@@ -6,6 +6,7 @@ from lotledger.feeds import market, side
 from lotledger.feeds.spec import Feed, Field
 from lotledger.functions.parsing import number
 from lotledger.operators.versions import current_rows
+from lotledger.plans.audit import audit_feeds
 from lotledger.plans.load import load_feeds
 from lotledger.plans.side_tables import store_side_tables
 from lotledger.sinks.warehouse import Change, Warehouse
@@ -176,3 +177,15 @@ def test_side_tables_are_appended_or_replaced(spark, tmp_path):
     assert values(warehouse.read("infrastructure_map"), "run_id", "other_cells") == [
         ("first", {"đông": " 0 "}), ("second", {"tây": " 0 "})
     ]
+
+
+def test_open_misses_outlast_other_loads_and_an_overflow_is_reported(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path)
+    lost = [Sheet(f"Office_{city}_1.csv", [row("One", Project_City_Name=city)]) for city in ("Atlantis", "Mended")]
+    load_feeds([market.MAIN_SECTOR], inbox_of(spark, *lost), warehouse, RUN)
+    mended = inbox_of(spark, Sheet("Office_Mended_1.csv", [row("One", NLA="3e21")]))
+    load_feeds([market.MAIN_SECTOR], mended, warehouse, LATER_RUN)
+    assert values(warehouse.read("missing_values_export"), "missing_value") == ["atlantis"]
+    assert values(warehouse.written_by(LATER_RUN, "findings"), "kind") == ["new_key", "overflow"]
+    audited = audit_feeds([market.MAIN_SECTOR], mended, warehouse, LATER_RUN)
+    assert values(audited.where("outcome <> 'equal'"), "metric", "outcome") == [("stock", "overflow")]

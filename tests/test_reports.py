@@ -2,7 +2,7 @@
 
 from lotledger.feeds.market import MACRO, MAIN_SECTOR
 from lotledger.operators import versions
-from lotledger.plans.audit import audit_feed
+from lotledger.plans.audit import audit_feeds
 from lotledger.plans.indicators import current_series, merge_indicator_files
 from lotledger.plans.load import load_feeds
 from lotledger.reports import market, quality
@@ -77,10 +77,10 @@ def test_an_audit_is_clean_after_a_load_and_shows_a_later_revision(spark, tmp_pa
     loaded = inbox_of(spark, Sheet("Office_A_1.csv", [row("One", NLA="1.6")]), Sheet("Macro_A_1.csv", [indicator]))
     load_feeds([MAIN_SECTOR, MACRO], loaded, warehouse, RUN)
     for feed in (MAIN_SECTOR, MACRO):
-        assert set(values(audit_feed(feed, loaded, warehouse, RUN), "outcome")) == {"equal"}
+        assert set(values(audit_feeds([feed], loaded, warehouse, RUN), "outcome")) == {"equal"}
 
     revised = inbox_of(spark, Sheet("Office_A_1.csv", [row("One", NLA="2.1"), row("Two", Date_Key="Q1")]))
-    audit_feed(MAIN_SECTOR, revised, warehouse, LATER_RUN)
+    audit_feeds([MAIN_SECTOR], revised, warehouse, LATER_RUN)
     differences = warehouse.read("main_sector_differences_export").where("metric = 'stock'")
     assert values(differences, "date_key", "file_value", "stored_value", "outcome") == [
         (None, 0, None, "file_only"), (20240331, 2, 1, "different")

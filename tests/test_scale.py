@@ -1,17 +1,22 @@
 """Properties of the plans that decide whether they hold up on a cluster. Broadcasts are off, as they would be there."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators import gate, sizing
+from lotledger.feeds.market import COMMENTARY
+from lotledger.operators import gate, keys, sizing
 from lotledger.operators.joins import attach, attach_files
 from lotledger.operators.versions import current_rows
 from lotledger.queries import audits, checks, files, history, market, projects
+from lotledger.queries.trial import Trial
+from lotledger.reports.quality import broken_links
+from lotledger.reports.summaries import summarize_market
 from lotledger.session import sql_settings
-from tests.builders import table, values
+from tests.builders import FACTS, PROJECTS, calendar, table, values
 
 # Thresholds scaled down, so that a few megabytes behave as terabytes would.
 CLUSTER_IN_MINIATURE = {
@@ -28,8 +33,9 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @pytest.fixture
-def skewed(spark):
-    """Rows of which a third are copies of one row in one file."""
+def skewed(spark, monkeypatch):
+    """Rows of which a third are copies of one row in one file, among too many files to broadcast even their keys."""
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
     with sql_settings(spark, CLUSTER_IN_MINIATURE):
         yield spark.range(90_000, numPartitions=8).selectExpr(
             "id AS row_no",
@@ -56,6 +62,47 @@ def test_a_hot_file_is_salted_even_without_adaptive_execution(spark, skewed):
     assert max(task_sizes) < sum(task_sizes) / 10
 
 
+def test_a_hot_project_is_split_over_tasks(spark, skewed):
+    described = {"project_key": F.col("file_id"), "sub_project_name": F.col("file_name"), "sector": F.lit("OFFICE")}
+    rows = skewed.withColumns(described | {"date_key": F.col("row_no"), "surrogate_id": F.col("row_no")})
+    facts = rows.unionByName(table(spark, FACTS, []), allowMissingColumns=True)
+    members = spark.range(-1, 9000).selectExpr("id AS project_key", "string(id) AS sub_project_name")
+    dimension = members.unionByName(table(spark, PROJECTS, []), allowMissingColumns=True)
+    days = calendar(spark).selectExpr("date_key % 9999 AS date_key", "* EXCEPT (date_key)")
+    for result in (
+        keys.with_known_key(rows.selectExpr("*", "'x' AS city", "'y' AS district"), dimension),
+        broken_links(facts, dimension, calendar(spark)),
+        summarize_market(facts, dimension, days),
+    ):
+        assert re.search(r"skew=true\) \[coalesce\((project|natural)_key", executed_plan(result))
+
+
+def operators_above_scans(rows: DataFrame, column: str) -> list[list[str]]:
+    """For each scan that reads the column, the operators that its rows pass before they are first shuffled."""
+    found, path = [], []
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        operator = line.lstrip(" :+-")
+        path[(len(line) - len(operator)) // 3 :] = [operator]
+        if operator.startswith("FileScan") and re.search(rf"\b{column}#", operator):
+            found.append(list(takewhile(lambda above: not above.startswith("Exchange"), reversed(path))))
+    assert found
+    return found
+
+
+def test_unwanted_rows_are_dropped_or_summed_before_the_first_shuffle(spark, data_dir):
+    with sql_settings(spark, CLUSTER_IN_MINIATURE):
+        for rows, column, reducer in (
+            (Trial(spark, data_dir).inbox.rows(COMMENTARY), "cells", "BroadcastHashJoin.*LeftSemi"),
+            (history.latest_version(spark, data_dir), "nla", "BroadcastHashJoin.*LeftSemi"),
+            (market.market_summary(spark, data_dir), "nla", "HashAggregate"),
+        ):
+            assert all(re.search(reducer, "\n".join(path)) for path in operators_above_scans(rows, column))
+
+
+def test_wide_scans_of_the_facts_are_batched(spark, data_dir):
+    assert "Batched: false" not in executed_plan(history.version_diff(spark, data_dir))
+
+
 def test_the_rows_of_an_inner_join_are_never_the_broadcast_side(spark):
     rows = table(spark, "id bigint", [(1,), (2,), (None,)])
     joined = attach(rows, spark.range(1000).selectExpr("nullif(id, 2) AS id", "id AS found"), "id", "inner")
