@@ -43,5 +43,7 @@ SCHOOLS = Feed(
 CASE_STUDY = Feed(
     "case_study", ("CASESTUDY",), table="case_study", fields=fields(_as_received, "site_name", "note"), replaces=True
 )
+# Hand-kept notes of changes to industrial parks, in whatever columns their authors chose.
+MANUAL_CHANGES = Feed("manual_change_log", ("CHANGELOG",), table="manual_change_log")
 
 SIDE_FEEDS = (COMMUNES, DISTRICTS, ROUTE_POINTS, RETAILER_INPUT, STREET_RETAIL, SCHOOLS, CASE_STUDY)

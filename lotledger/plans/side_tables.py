@@ -3,7 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from lotledger import tables
 from lotledger.feeds.spec import Feed, job_name
+from lotledger.operators import findings
 from lotledger.operators.conform import read_fields
 from lotledger.session import run_together
 from lotledger.sinks.warehouse import Run, Warehouse
@@ -14,7 +18,8 @@ def store_side_tables(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse,
     """Store the rows of all the feeds' files, stamped with their file and the import time.
 
     The rows are appended or, for a feed that ``replaces`` its table, become its whole content. All tables change at
-    one moment.
+    one moment. Unreadable files are reported in ``findings``. A stored table is not replaced if one of its files is
+    unreadable or none has a row, since that would lose what it holds.
     """
     job = job_name("store", feeds)
     if warehouse.is_done(job, run):
@@ -22,7 +27,16 @@ def store_side_tables(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse,
     with warehouse.change(job, run) as change:
 
         def store(feed: Feed) -> None:
-            write = change.replace if feed.replaces else change.append
-            write(feed.table, run.stamp(read_fields(inbox.rows(feed), feed).drop("feed", "sector", "name_date")))
+            rows, files = read_fields(inbox.rows(feed), feed), inbox.files_of(feed)
+            is_faulty = "error" in files.columns and not files.dropna(subset="error").isEmpty()
+            has_much_to_lose = feed.replaces and feed.table in warehouse
+            if is_faulty:
+                unreadable = findings.unusable_files(files.dropna(subset="error"), F.col("error"))
+                change.append(tables.FINDINGS, run.stamp(unreadable))
+            elif is_faulty := has_much_to_lose and rows.isEmpty():
+                change.append(tables.FINDINGS, run.stamp(findings.unusable_files(files, F.lit("It has no rows."))))
+            if not (is_faulty and has_much_to_lose):
+                write = change.replace if feed.replaces else change.append
+                write(feed.table, run.stamp(rows.drop("feed", "sector", "name_date")))
 
         run_together(warehouse.spark, *(partial(store, feed) for feed in feeds))

@@ -1,11 +1,11 @@
-"""The dictionaries and their upkeep."""
+"""The dictionaries and templates, and their upkeep."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import tables
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.operators import dictionaries, gate
-from lotledger.plans import dictionary_upkeep, review
+from lotledger.plans import dictionary_upkeep, master_sheets, review
 from lotledger.queries.trial import Trial
 
 
@@ -54,3 +54,18 @@ def refresh_developer_dictionary(spark: SparkSession, data_dir: str) -> DataFram
     trial = Trial(spark, data_dir)
     entries = dictionary_upkeep.apply_pending_edits(dictionaries.DEVELOPER_DOMAIN, trial.warehouse, trial.run)
     return entries.select("entry_id", "sector", "raw_value", "cleaned_value", "last_update", "edited")
+
+
+def import_dictionary_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the dictionaries that have an uploaded workbook. An imported entry's ``entry_no`` is its row there."""
+    trial = Trial(spark, data_dir)
+    return master_sheets.import_dictionaries(trial.tables["feed_uploads"], trial.warehouse, trial.run).selectExpr(
+        "domain_name", "coalesce(row_no, entry_id) AS entry_no", "upload_id", "sector", "raw_value", "cleaned_value",
+        "last_update",
+    )
+
+
+def import_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feeds' expected headers and column widths from the uploaded template workbooks."""
+    trial = Trial(spark, data_dir)
+    return master_sheets.import_templates(trial.tables["feed_uploads"], trial.warehouse, trial.run)

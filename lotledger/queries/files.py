@@ -11,7 +11,7 @@ from lotledger.operators.conform import read_fields
 from lotledger.queries.trial import Trial
 from lotledger.reports.quality import typed_with_losses
 from lotledger.sources import listing
-from lotledger.sources.uploads import find_uploads, open_uploads, upload_cells
+from lotledger.sources.uploads import open_uploads, upload_cells
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def unseen_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, file_extension: str, sheet_name: str | None = None) -> DataFrame:
     trial = Trial(spark, data_dir)
-    uploads = find_uploads(trial.tables).where(extension("base_name") == file_extension)
+    uploads = trial.tables["file_uploads"].where(extension("base_name") == file_extension)
     return upload_cells(open_uploads(uploads, trial.scratch, sheet_name))
 
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.feeds import market, side
+from lotledger.feeds import market, sectors, side
 from lotledger.feeds.spec import Feed
 from lotledger.functions.measures import shared_measures
 from lotledger.operators.joins import attach, union_all
 from lotledger.plans import ingest
-from lotledger.plans.load import FACT_NAMES, LOADED, load_feeds
+from lotledger.plans.load import FACT_NAMES, LOADED, load_feeds, load_quarter
 from lotledger.plans.side_tables import store_side_tables
 from lotledger.queries.trial import Trial
-from lotledger.sources.uploads import find_uploads
+from lotledger.sources.listing import FAMILIES
+from lotledger.sources.uploads import read_folder
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -40,6 +41,20 @@ def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("file_id", "file_name", "feed", "verdict", "rows_read", "rows_loaded")
 
 
+def load_requested_quarter(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2024,
+    quarter: int = 1,
+    terms: Sequence[str] = ("lam", "DIEN", "an", "zzz"),
+    families: Sequence[str] = FAMILIES,
+) -> DataFrame:
+    """Load one quarter's files of some areas across all families, and tell what became of each."""
+    trial = Trial(spark, data_dir, with_facts=False)
+    log = load_quarter(market.STANDARD_FEEDS, trial.inbox, trial.warehouse, trial.run, year, quarter, terms, families)
+    return log.select("family", "file_id", "folder", "file_name", "feed", "verdict", "rows_loaded")
+
+
 def load_main_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six main sectors into versioned facts. ``known_key`` is null where the load added the project."""
     return _loaded(spark, data_dir, market.MAIN_SECTOR).select(
@@ -68,7 +83,7 @@ def load_single_period_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load industrial-park files as one quarter each, dated by their names."""
     return _loaded(spark, data_dir, market.single_period(market.INDUSTRIAL_PARK)).select(
         "file_id", "row_no", "date_key", "sub_project_name", "city", "district", "developer", "stock", "taken",
-        "known_key",
+        "known_key", "project_key",
     )
 
 
@@ -121,24 +136,70 @@ def load_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_currency(log: DataFrame) -> DataFrame:
+    """Add ``is_current`` to a load log: whether the file is the last one loaded of its stem."""
+    is_loaded = F.col("verdict") == LOADED
+    newest = log.where(is_loaded).groupBy("file_name").agg(F.max("import_date").alias("newest"))
+    return attach(log, newest, "file_name").withColumn("is_current", is_loaded & F.equal_null("import_date", "newest"))
+
+
+def ingest_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Take main-sector CSV and XLSX files from their bytes to stored facts, and tell what became of each.
 
-    The files are those in the folder ``uploads`` of ``data_dir`` if there is one, else those of the table
-    ``file_uploads``.
+    The files are those under ``folder`` if it is given, else those of the table ``file_uploads``.
     """
     trial = Trial(spark, data_dir, with_facts=False)
-    log = ingest.ingest_uploads([market.MAIN_SECTOR], find_uploads(trial.tables), trial.warehouse, trial.run)
+    uploads = read_folder(spark, folder) if folder else trial.tables["file_uploads"]
+    log = ingest.ingest_uploads([market.MAIN_SECTOR], uploads, trial.warehouse, trial.run, read_dates=False)
     facts = trial.warehouse.read(tables.FACTS)
     per_file = facts.withColumns(shared_measures(facts.columns)).groupBy("file_id")
     sums = per_file.agg(F.sum("stock").alias("stock"), F.sum("taken").alias("taken"))
-    is_loaded = F.col("verdict") == LOADED
-    newest = log.where(is_loaded).groupBy("file_name").agg(F.max("import_date").alias("newest"))
-    return attach(log.join(sums, "file_id", "left").fillna(0.0, ["stock", "taken"]), newest, "file_name").select(
-        F.col("file_id").alias("upload_id"),
-        *("file_name", "verdict", "rows_loaded", "stock", "taken"),
-        (is_loaded & F.equal_null("import_date", "newest")).alias("is_current"),
+    return _with_currency(log).join(sums, "file_id", "left").fillna(0.0, ["stock", "taken"]).selectExpr(
+        "file_id AS upload_id", "file_name", "verdict", "rows_loaded", "stock", "taken", "is_current"
+    )
+
+
+def ingest_feed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the files of all other feeds from their bytes to stored versions, workbook dates included.
+
+    Gives a few values of each stored row, and one row with its verdict for each upload that was not loaded.
+    """
+    shown = {
+        market.INDUSTRIAL_PARK: (f"{sectors.INDUSTRIAL_PARK.stock} AS amount", "known_key AS member_key"),
+        market.TENANT: ("acquired_area AS amount",),
+        market.PRODUCT_MIX: ("gfa AS amount", "project_key AS member_key"),
+        market.MACRO: ("indicator_value AS amount", "input_date AS cell_date"),
+        market.COMMENTARY: (),
+        market.FOREIGN_INVESTMENT: ("registered_fdi AS amount", "registered_date AS cell_date"),
+        market.INFRASTRUCTURE: (),
+    }
+    trial = Trial(spark, data_dir, with_facts=False)
+    log = ingest.ingest_uploads(list(shown), trial.tables["feed_uploads"], trial.warehouse, trial.run)
+    stored = union_all(
+        trial.warehouse.read(feed.table).selectExpr("file_id", "row_no", "date_key", _city_of(feed), *values)
+        for feed, values in shown.items()
+    )
+    loaded = attach(stored, _with_currency(log).select("file_id", "feed", "verdict", "is_current"), "file_id")
+    others = log.where(F.col("verdict") != LOADED).selectExpr("file_id", "0L AS row_no", "feed", "verdict")
+    return union_all([loaded, others]).selectExpr(
+        "file_id AS upload_id", "row_no", "feed", "verdict", "date_key", "city", "amount", "cell_date", "member_key",
+        "is_current",
+    )
+
+
+def _city_of(feed: Feed) -> str:
+    return f"{FACT_NAMES['city']} AS city" if feed.table == tables.FACTS else "city"
+
+
+def load_manual_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the hand-kept change logs as written: one row per stored cell, and one per file that was not loaded."""
+    trial = Trial(spark, data_dir)
+    log = ingest.load_manual_changes(trial.tables["feed_uploads"], trial.warehouse, trial.run)
+    cells = trial.warehouse.read(side.MANUAL_CHANGES.table).select(
+        "file_id", "row_no", F.explode("other_cells").alias("column_name", "cell"), F.lit(LOADED).alias("verdict")
     )
+    others = log.where(F.col("verdict") != LOADED).selectExpr("file_id", "0L AS row_no", "verdict")
+    return union_all([cells.dropna(subset="cell"), others]).withColumnRenamed("file_id", "upload_id")
 
 
 def load_area_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ SCHEMAS = {
         "header_cells array<string>"
     ),
     "sheet_rows": "file_id bigint, row_no bigint, cells array<string>",
-    "file_uploads": "upload_id bigint, base_name string, uploaded_at timestamp_ntz, file_bytes binary",
+    **dict.fromkeys(
+        ("file_uploads", "feed_uploads"),
+        "upload_id bigint, base_name string, uploaded_at timestamp_ntz, file_bytes binary",
+    ),
     "template_columns": "feed string, column_no bigint, header_name string, max_length int",
     "dictionary_entries": (
         "entry_id bigint, domain_name string, sector string, raw_value string, cleaned_value string, "

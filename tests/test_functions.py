@@ -34,7 +34,6 @@ CASES = [
     (parsing.date_key, {"20230331.0": 20230331, "20230231": 20230231, "2023-03-31": None, "202303311": None}),
     (parsing.key_to_date, {"20240229": date(2024, 2, 29), "20230229": None, "20231301": None, None: None}),
     (parsing.iso_date, {" 2024-02-29 10:00": date(2024, 2, 29), "2023-02-29": None, "29/02/2024": None}),
-    (parsing.workbook_date, {"45382.5": date(2024, 3, 31), "2024-03-31": date(2024, 3, 31), "2024": None}),
     (file_names.stem, {"Office_X_1.v2.xlsx": "Office_X_1", "README": "README"}),
     (file_names.extension, {"a.v2.XLSX": "xlsx", "README": None}),
     (file_names.feed, {"apt_X": "APARTMENT", "Sa": "SERVICED_APARTMENT", "ip_TENANT_X": "TENANT", "PM_APT": "PM"}),
@@ -78,7 +77,10 @@ def test_column_names_drop_white_space_and_resolve_aliases(spark):
 
 @pytest.mark.parametrize(
     ("summands", "total"),
-    [([1.6, 1.3, None], 2), ([0.1] * 10, 1), ([-1.6, -1.3], -2), ([None], 0), ([1e300, 1.0], None)],
+    [
+        ([1.6, 1.3, None], 2), ([0.1] * 10, 1), ([-1.6, -1.3], -2), ([None], 0), ([1e300, 1.0], None),
+        ([2e21, -2e21, 5.0], 5), ([9e31, 9e31], None),
+    ],
 )
 def test_control_total_is_exact_and_cut_toward_zero(spark, summands, total):
     rows = table(spark, "value double", [(value,) for value in summands])

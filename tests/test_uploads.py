@@ -1,59 +1,28 @@
 """Reading CSV and XLSX files. The damaged files are made up for the tests."""
 
-import csv
-import io
 import os
-import zipfile
 from collections import Counter
+from datetime import date
 from random import Random
-from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
 
-from lotledger.feeds.market import MAIN_SECTOR
-from lotledger.plans.ingest import ingest_uploads
+from lotledger.feeds.market import FOREIGN_INVESTMENT, MAIN_SECTOR
+from lotledger.feeds.side import SCHOOLS
+from lotledger.plans.ingest import ingest_uploads, load_manual_changes
+from lotledger.plans.side_tables import store_side_tables
 from lotledger.queries import files, loads
+from lotledger.sinks.warehouse import Run
 from lotledger.sources import listing
 from lotledger.sources.inbox import Inbox
-from lotledger.sources.tables import SCHEMAS
 from lotledger.sources.uploads import open_uploads, read_folder, upload_cells
-from tests.builders import RUN, day, row, table, values, warehouse_of
+from tests.builders import ENTRIES, LATER_RUN, RUN, row, values, warehouse_of
 from tests.expected import assert_same_rows, expected_rows
-
-
-def workbook(sheets: dict[str, str], strings: str = "") -> bytes:
-    """A workbook from the XML of its rows. The sheets' parts are stored and numbered in reverse."""
-    numbered = list(zip(range(len(sheets), 0, -1), sheets, strict=True))
-    listed = "".join(f'<sheet name="{name}" r:id="r{number}"/>' for number, name in numbered)
-    links = "".join(f'<Relationship Id="r{number}" Target="worksheets/sheet{number}.xml"/>' for number, _ in numbered)
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="m" xmlns:r="r"><sheets>{listed}</sheets></workbook>')
-        archive.writestr(
-            "xl/_rels/workbook.xml.rels",
-            f'<Relationships>{links}<Relationship Id="s" Type="x/sharedStrings" Target="/xl/s.xml"/></Relationships>',
-        )
-        archive.writestr("xl/s.xml", f'<sst xmlns="m">{strings}</sst>')
-        for number, name in reversed(numbered):
-            rows = f'<worksheet xmlns="m"><sheetData>{sheets[name]}</sheetData></worksheet>'
-            archive.writestr(f"xl/worksheets/sheet{number}.xml", rows)
-    return content.getvalue()
-
-
-def text_rows(*rows: list[str]) -> str:
-    cells = ("".join(f'<c t="inlineStr"><is><t>{escape(cell)}</t></is></c>' for cell in cells) for cells in rows)
-    return "".join(f"<row>{content}</row>" for content in cells)
-
-
-def as_csv(rows: list[list[str]], **dialect: str) -> str:
-    content = io.StringIO()
-    csv.writer(content, **dialect).writerows(rows)
-    return content.getvalue()
+from tests.uploads import as_csv, text_rows, uploads_of, workbook
 
 
 def scanned(spark, scratch, contents: dict[str, bytes], sheet_name=None) -> list[tuple]:
-    uploads = [(number, name, day(1), content) for number, (name, content) in enumerate(contents.items(), start=1)]
-    cells = upload_cells(open_uploads(table(spark, SCHEMAS["file_uploads"], uploads), scratch, sheet_name))
+    cells = upload_cells(open_uploads(uploads_of(spark, contents.items()), scratch, sheet_name))
     return values(cells, *cells.columns)
 
 
@@ -165,3 +134,104 @@ def test_uploads_are_judged_like_the_same_cells_in_tables(spark, data_dir, tmp_p
     ingested = loads.ingest_uploads(spark, data_dir).collect()
     assert_same_rows(ingested, (outcome.values() for outcome in expected_rows(data_dir, outcomes, inbox)))
     assert len(Counter(upload.verdict for upload in ingested)) > 2
+
+
+def test_no_file_of_a_folder_is_passed_over(spark, tmp_path):
+    cells, root = row("One"), tmp_path / "100% in #1"
+    sheet = as_csv([[*cells], [*cells.values()]]).encode()
+    contents = {"Office_Empty_1.csv": b"", "_drafts/Office_Kept_1.csv": sheet, "_notes.csv": sheet, ".hidden": b"x"}
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    listed = values(listing.list_folder(spark, str(root)), "folder", "base_name")
+    assert {f"{folder}/{name}".lstrip("/") for folder, name in listed} == set(contents)
+    log = ingest_uploads([MAIN_SECTOR], read_folder(spark, str(root)), warehouse_of(spark, tmp_path), RUN)
+    assert values(log, "file_name", "verdict") == [("Office_Empty_1", "unreadable"), ("Office_Kept_1", "loaded")]
+
+
+def test_a_note_under_a_repeated_header_is_not_a_row(spark, scratch):
+    inbox = open_uploads(uploads_of(spark, [("Office_A_1.csv", b"Grade,grade\nA,\n,see below")]), scratch)
+    assert values(inbox.rows(MAIN_SECTOR), "row_no", "grade") == [(1, "A")]
+
+
+def test_an_investment_workbook_with_serial_dates_loads(spark, tmp_path):
+    styles = (
+        '<numFmts><numFmt numFmtId="164" formatCode="DD/MM"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    )
+    header = ["City", "Project_Name", "Investor_Nationality", "Industry_lv_1", "Registered_Date"]
+    known = text_rows(["Da Moc", "x", "x", "x"]).removesuffix("</row>")
+    dated = "".join(f'{known}<c s="{style}"><v>45292.75</v></c></row>' for style in range(4))
+    sheet = {"Data": text_rows(header) + dated}
+    files = [
+        ("FDI_20240331.xlsx", workbook(sheet, styles=styles)),
+        ("FDI_20240630.xlsx", workbook(sheet, styles=styles, settings='<workbookPr date1904="1"/>')),
+    ]
+    entries = [(domain, None, "x", "X") for domain in ("Project_Name", "Investor_Nationality", "Industry_Lv1")]
+    warehouse = warehouse_of(spark, tmp_path, entries=[*ENTRIES, *entries, ("District", None, "No Information", "-")])
+    ingest_uploads([FOREIGN_INVESTMENT], uploads_of(spark, files), warehouse, RUN)
+    stored = values(warehouse.read("foreign_investments"), "file_id", "row_no", "registered_date")
+    assert [day for _, _, day in stored] == [None, *[date(2024, 1, 1)] * 2, None, None, *[date(2028, 1, 2)] * 2, None]
+
+
+def test_a_broken_or_blank_workbook_leaves_a_side_table_alone(spark, scratch, tmp_path):
+    warehouse, good = warehouse_of(spark, tmp_path), workbook({"Data": text_rows(["School_Name"], ["north"])})
+    for run, content in ((RUN, good), (LATER_RUN, good[:50]), (Run(), workbook({"Data": text_rows(["School_Name"])}))):
+        inbox = open_uploads(uploads_of(spark, [("Education.xlsx", content)]), scratch)
+        store_side_tables([SCHOOLS], inbox, warehouse, run)
+    assert values(warehouse.read("schools"), "school_name") == ["North"]
+    assert values(warehouse.read("findings"), "kind", "file_name") == [("unusable", "Education")] * 2
+
+
+def test_manual_change_logs_are_stored_as_written_and_once(spark, tmp_path):
+    log = text_rows(["Old Name", "", "Note", "note"], [" n/a ", "margin", "0", "repeat"])
+    files = [
+        ("Changelog_IP_1.xlsx", workbook({"Cover": text_rows(["A"], ["b"]), "Sheet1": log})),
+        ("Changelog_IP_2.xlsx", workbook({"sheet1": log})),
+        ("Changelog_IP_3.csv", b"Note\nx"),
+        ("Office_A_1.xlsx", workbook({"Sheet1": log})),
+    ]
+    warehouse = warehouse_of(spark, tmp_path)
+    for _ in range(2):
+        verdicts = load_manual_changes(uploads_of(spark, files), warehouse, RUN)
+    assert values(verdicts, "file_id", "verdict") == [(1, "loaded"), (2, "no_sheet"), (3, "unreadable")]
+    stored = warehouse.read("manual_change_log")
+    assert values(stored, "import_date", "other_cells") == [(RUN.time, {"oldname": " n/a ", "note": "0"})]
+
+
+def test_uploads_of_other_feeds_are_loaded_like_the_same_cells_in_tables(spark, scratch, data_dir, tmp_path):
+    inbox = open_uploads(spark.read.parquet(f"{data_dir}/feed_uploads.parquet"), scratch, read_dates=True)
+    listed = inbox.files.select("file_id", "base_name", "modified_at", "modified_by", "header_cells", "error")
+    pq.write_table(listed.toArrow(), tmp_path / "source_files")
+    pq.write_table(inbox.sheets("sheet_rows").select("file_id", "row_no", "cells").toArrow(), tmp_path / "sheet_rows")
+    tables = "".join(
+        f"CREATE OR REPLACE VIEW {name} AS FROM read_parquet('{tmp_path}/{name}');"
+        for name in ("source_files", "sheet_rows")
+    )
+    outcomes = """
+        WITH judged AS (
+            SELECT file_id, feed,
+                if(error IS NULL, coalesce(replace(verdict, 'accepted', 'loaded'), 'empty'), 'unreadable') AS outcome,
+                if(outcome = 'loaded', file_rank = max(file_rank) OVER (PARTITION BY file_name, outcome), NULL)
+                    AS newest
+            FROM listed_files LEFT JOIN sheet_verdicts USING (file_id)
+            WHERE feed IN ('IP', 'TENANT', 'PM', 'MACRO', 'COMMENTARY', 'FDI', 'INFRA')
+        ), shown (id, row_no, date_key, city, amount, cell_date, member_key) AS (
+            SELECT file_id, row_no, date_key, city, c['land_leaseable_land_area'], NULL, known_key FROM park_rows
+            UNION ALL SELECT file_id, row_no, date_key, city, c['acquired_area'], NULL, NULL FROM tenant_rows
+            UNION ALL SELECT file_id, row_no, date_key, city, c['gfa'], NULL, project_key FROM product_rows
+            UNION ALL SELECT file_id, row_no, date_key, city, c['value'], c['input_date'], NULL FROM indicator_rows
+            UNION ALL SELECT file_id, row_no, name_date, city, NULL, NULL, NULL FROM commentary_rows
+            UNION ALL SELECT file_id, row_no, name_date, city, NULL, NULL, NULL FROM work_rows
+            UNION ALL
+            SELECT file_id, row_no, name_date, city, c['registered_fdi'], c['registered_date'], NULL
+            FROM investment_rows
+        )
+        SELECT file_id, coalesce(row_no, 0), feed, outcome, date_key, city, as_number(amount), as_date(cell_date),
+            member_key, newest
+        FROM judged LEFT JOIN shown ON id = file_id AND outcome = 'loaded'
+    """
+    ingested = loads.ingest_feed_uploads(spark, data_dir).collect()
+    assert_same_rows(ingested, (outcome.values() for outcome in expected_rows(data_dir, outcomes, tables)))
+    assert any(stored.cell_date for stored in ingested)
