@@ -1,9 +1,9 @@
 """Judging and applying corrections: patches to stored facts, and changes of a project's key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.columns import FACT_GRAIN, FILE_COLUMNS, ROW_ORDER
+from lotledger.columns import FACT_GRAIN, FACT_PRECEDENCE, FILE_COLUMNS, FILE_ORDER, ROW_KEY, ROW_ORDER, VERSION
 from lotledger.feeds.corrections import KEY_CHANGE_COLUMNS, KEY_CHANGES, PATCHED_TEXTS, PATCHES
 from lotledger.functions.text import has_value
 from lotledger.operators import gate, keys
@@ -11,7 +11,8 @@ from lotledger.operators.conform import conform, keep_own_measures
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.graphs import follow_to_end
 from lotledger.operators.joins import attach
-from lotledger.operators.versions import of_files
+from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.versions import ever_current, history_order
 from lotledger.sinks.scratch import Scratch
 
 
@@ -27,17 +28,49 @@ def patched_columns(patches: DataFrame) -> list[str]:
     return [*PATCHED_TEXTS, *measures]
 
 
-def with_patch_fault(patches: DataFrame, current_facts: DataFrame) -> DataFrame:
-    """Add ``key_fault``: ``unknown`` if the row names no project, ``orphan`` if it has no fact to correct."""
-    targets = patches.select(*FACT_GRAIN).dropna().distinct()
-    found = attach(current_facts.select(*FACT_GRAIN), targets, FACT_GRAIN, "left_semi").distinct()
-    fault = F.when(F.isnull("project_key"), "unknown").when(F.isnull("_found"), "orphan")
-    marked = attach(patches, found.withColumn("_found", F.lit(True)), FACT_GRAIN)
-    return marked.withColumn("key_fault", fault).drop("_found")
+def patchable_versions(facts: DataFrame, in_turn: bool = False) -> DataFrame:
+    """The versions that patches may hit, with ``is_current`` and the ``first_id`` and ``last_id`` of their rows.
+
+    These are the current versions. With ``in_turn`` there is one for every loaded file, and a patch may hit it only if
+    it falls between ``since`` and ``until`` in file order: after that file, and before the next of its stem.
+    """
+    ids = (F.min("surrogate_id").alias("first_id"), F.max("surrogate_id").alias("last_id"))
+    newest = F.max(F.struct("import_date", "first_id", "last_id")).alias("newest")
+    if not in_turn or "file_id" not in facts.columns:
+        stems = ever_current(facts).groupBy(*VERSION).agg(*ids).groupBy("file_name").agg(newest)
+        return stems.selectExpr("file_name", "newest.*", "true AS is_current")
+    since = F.when(F.isnotnull("file_id"), F.struct(*FILE_ORDER)).alias("since")
+    versions = facts.groupBy(*VERSION, since, history_order(facts).alias("place")).agg(*ids)
+    files = versions.groupBy("file_name", "since").agg(newest, F.max("place").alias("place"))
+    until = F.lead("since").over(Window.partitionBy("file_name").orderBy("place"))
+    return files.select("file_name", "newest.*", until.isNull().alias("is_current"), "since", until.alias("until"))
+
+
+def rows_of_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """The facts of the versions in a written table, with that table's columns."""
+    return attach(facts, broadcast_if_small(versions, versions), VERSION, "inner")
+
+
+def with_targets(patches: DataFrame, facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Find the facts that each patch row hits among the ``patchable_versions``. ``patches`` is read several times.
+
+    Adds ``stems``, the current files with such a fact, and ``key_fault``: ``unknown`` if the row names no project,
+    ``orphan`` if it has no fact to correct.
+    """
+    named = patches.select(*FACT_GRAIN, *ROW_ORDER).dropna(subset=FACT_GRAIN)
+    wanted = broadcast_if_small(named.select(*FACT_GRAIN).distinct(), patches)
+    near = attach(facts.select(*VERSION, *FACT_GRAIN), wanted, FACT_GRAIN, "left_semi").distinct()
+    hits = attach(named, rows_of_versions(near, versions), FACT_GRAIN, "inner")
+    if "since" in versions.columns:
+        turn = F.struct(*FILE_ORDER)
+        hits = hits.where((F.isnull("since") | (F.col("since") < turn)) & (F.isnull("until") | (turn < F.col("until"))))
+    found = hits.groupBy(*ROW_KEY).agg(F.collect_set(F.when(F.col("is_current"), F.col("file_name"))).alias("stems"))
+    fault = F.when(F.isnull("project_key"), "unknown").when(F.isnull("stems"), "orphan")
+    return attach(patches, found, ROW_KEY).withColumn("key_fault", fault)
 
 
 def judge_patches(patches: DataFrame) -> DataFrame:
-    """One row per file of ``with_patch_fault`` rows, with the first ``verdict`` that applies.
+    """One row per file of ``with_targets`` rows, with the first ``verdict`` that applies.
 
     They are ``misses``, ``unknown_key``, ``repeated_key`` (two rows for one fact), ``orphans`` and ``accepted``.
     """
@@ -58,23 +91,26 @@ def judge_patches(patches: DataFrame) -> DataFrame:
     )
 
 
-def overlay_patches(current_facts: DataFrame, patches: DataFrame) -> DataFrame:
-    """All current rows of each file that a patch hits, with the patches' values laid over them.
+def merge_patches(patches: DataFrame) -> DataFrame:
+    """What the rows of ``with_targets`` do to each ``file_name``, project and date, and their number ``patch_hits``.
 
-    For each column the last non-null value in file order wins, so a patch cannot blank a value. Whole files are
-    returned because a new version hides everything in the old one. ``patched`` tells which rows were hit.
+    For each column the last non-null value in file order wins, so a patch cannot blank a value.
     """
-    columns, order = patched_columns(patches), f"struct({', '.join(ROW_ORDER)})"
-    latest = [F.expr(f"max_by({name}, if({name} IS NULL, NULL, {order})) AS _new_{name}") for name in columns]
-    merged = patches.dropna(subset=FACT_GRAIN).groupBy(*FACT_GRAIN).agg(F.lit(True).alias("patched"), *latest)
-    hit = attach(current_facts, merged.select(*FACT_GRAIN), FACT_GRAIN, "left_semi")
+    order = f"struct({', '.join(ROW_ORDER)})"
+    latest = (f"max_by({name}, if({name} IS NULL, NULL, {order})) AS {name}" for name in patched_columns(patches))
+    aimed = patches.withColumn("file_name", F.explode("stems")).groupBy("file_name", *FACT_GRAIN)
+    return aimed.agg(F.count("*").alias("patch_hits"), F.expr(f"struct({', '.join(latest)})").alias("_new"))
+
 
+def overlay(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Lay the values of ``merge_patches`` or ``plan_moves`` over facts. ``patched`` tells which rows were hit."""
     values = {
-        name: F.coalesce(f"_new_{name}", name) if name in current_facts.columns else F.col(f"_new_{name}")
-        for name in columns
+        name: F.coalesce(f"_new.{name}", name) if name in facts.columns else F.col(f"_new.{name}")
+        for name in changes.schema["_new"].dataType.names
     }
-    overlaid = attach(of_files(current_facts.drop("patched"), hit), merged, FACT_GRAIN).withColumns(values)
-    return overlaid.fillna({"patched": False}).drop(*(f"_new_{name}" for name in columns))
+    hit = attach(facts.drop("patch_hits"), broadcast_if_small(changes, changes), ["file_name", *FACT_GRAIN])
+    counts = {"patched": F.isnotnull("patch_hits"), "patch_hits": F.coalesce("patch_hits", F.lit(0))}
+    return hit.withColumns(values | counts).drop("_new")
 
 
 def facts_near_patches(current_facts: DataFrame, patches: DataFrame) -> DataFrame:
@@ -125,9 +161,24 @@ def final_keys(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def overlay_keys(current_facts: DataFrame, chains: DataFrame) -> DataFrame:
-    """All current rows of each file that has a fact to move by ``final_keys``; ``patched`` tells which were moved."""
-    moves = chains.select("project_key", "final_key").dropna()
-    hit = attach(current_facts, moves, "project_key", "left_semi")
-    moved = {"project_key": F.coalesce("final_key", "project_key"), "patched": F.isnotnull("final_key")}
-    return attach(of_files(current_facts, hit), moves, "project_key").withColumns(moved).drop("final_key")
+def plan_moves(current_facts: DataFrame, chains: DataFrame, projects: DataFrame) -> DataFrame:
+    """For each ``file_name``, project and date that ``final_keys`` would move: the new key and city, or ``collides``.
+
+    A move collides, and must be held back, if the final project has a fact of that date already. Of several projects
+    that would arrive on one date, that with the latest fact moves and the others collide.
+    """
+    cities = projects.selectExpr("project_key AS final_key", "project_city_name AS final_city")
+    moves = attach(chains.select("project_key", "final_key").dropna(), cities, "final_key")
+    moving = attach(current_facts, moves, "project_key", "inner").groupBy("file_name", *FACT_GRAIN, "final_key").agg(
+        F.max(F.struct(*FACT_PRECEDENCE)).alias("latest"),
+        *(F.max(name).alias(name) for name in ("sector", "final_city")),
+    )
+    place = ["final_key", "date_key"]
+    residents = attach(current_facts.selectExpr("project_key AS final_key", *FACT_GRAIN), moving, place, "left_semi")
+    claims = residents.withColumn("is_resident", F.lit(True)).unionByName(moving, allowMissingColumns=True)
+    winners = claims.groupBy(*place).agg(F.max_by("project_key", F.struct("is_resident", "latest")).alias("winner"))
+    return attach(moving, winners, place).selectExpr(
+        *("file_name", *FACT_GRAIN, "sector", "final_key", "1L AS patch_hits"),
+        "date_key IS NOT NULL AND winner <> project_key AS collides",
+        "struct(final_key AS project_key, final_city AS project_city_name) AS _new",
+    )

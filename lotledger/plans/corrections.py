@@ -1,24 +1,33 @@
 """Correcting stored facts. Nothing is updated in place: a correction adds a version, so history stays as it was."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.columns import FACT_GRAIN
+from lotledger.columns import FACT_GRAIN, VERSION
 from lotledger.feeds.corrections import KEY_CHANGES, PATCHES
+from lotledger.feeds.market import MAIN_SECTOR
+from lotledger.feeds.sectors import MAIN_SECTOR_NAMES
 from lotledger.functions.measures import shared_measures
+from lotledger.functions.parsing import local_time
 from lotledger.operators import corrections, findings, gate
-from lotledger.operators.joins import union_all
-from lotledger.operators.numbering import number_rows
-from lotledger.operators.versions import current_rows
-from lotledger.plans.judge import raw_rows, stored_dictionary
+from lotledger.operators.joins import attach, union_all
+from lotledger.operators.numbering import running_totals
+from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.versions import of_files
+from lotledger.plans.judge import raw_rows, stored_dictionary, stored_projects
+from lotledger.plans.load import load_feeds
+from lotledger.plans.watermarks import find_watermarks
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Change, Run, Warehouse
 from lotledger.sources.inbox import Inbox
 
+# Its column ``applied`` is null for a file that was only checked.
 PATCH_VERDICTS = "patch_verdicts"
 
 
@@ -27,10 +36,11 @@ def check_patches(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     job = "check patches"
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            patches = _checked_patches(inbox.rows(PATCHES), warehouse, scratch)
+            patches, _ = aim_patches(inbox.rows(PATCHES), stored_projects(warehouse), warehouse, scratch)
+            verdicts = corrections.judge_patches(patches).selectExpr("*", "boolean(NULL) AS applied")
             run_together(
                 warehouse.spark,
-                lambda: change.append(PATCH_VERDICTS, run.stamp(corrections.judge_patches(patches))),
+                lambda: change.append(PATCH_VERDICTS, run.stamp(verdicts)),
                 lambda: change.append(tables.FINDINGS, run.stamp(_patch_findings(patches))),
             )
     return warehouse.written_by(run, PATCH_VERDICTS, job)
@@ -39,7 +49,7 @@ def check_patches(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
 def log_patches(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Append the rows of all acceptable patch files to the change log, and return them. Facts are left alone."""
     with Scratch(warehouse.spark) as scratch:
-        patches = _checked_patches(inbox.rows(PATCHES), warehouse, scratch)
+        patches, _ = aim_patches(inbox.rows(PATCHES), stored_projects(warehouse), warehouse, scratch)
         accepted = gate.in_files(patches, gate.accepted_files(corrections.judge_patches(patches)))
         return warehouse.log(PATCHES.table, _change_log(accepted), run, PATCHES.partition_by)
 
@@ -49,27 +59,31 @@ def apply_patches(sectors: Sequence[str], inbox: Inbox, warehouse: Warehouse, ru
 
     Every stored file with a corrected fact gets one new version that holds all its current rows; ``source_id`` leads
     back to the row each came from. The versions, the change log, and the rejected files with their reasons are
-    committed together.
+    committed together. A file is applied only once, so a later run cannot lay it over figures that were sent since.
     """
     job = " ".join(["patch", *sorted(sectors)])
     if not warehouse.is_done(job, run):
-        with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            patches = _checked_patches(inbox.rows(PATCHES.in_sectors(*sectors)), warehouse, scratch)
-            verdicts = change.append(PATCH_VERDICTS, run.stamp(corrections.judge_patches(patches)))
-            accepted = gate.in_files(patches, gate.accepted_files(verdicts))
-            rejected = raw_rows(PATCHES.rows_table, inbox, gate.rejected_files(verdicts))
-            facts = warehouse.read(tables.FACTS)
-            overlaid = corrections.overlay_patches(current_rows(facts), accepted)
-            run_together(
-                warehouse.spark,
-                lambda: _store_versions(overlaid, facts, change, scratch),
-                lambda: change.append(PATCHES.table, run.stamp(_change_log(accepted)), PATCHES.partition_by),
-                lambda: change.append(tables.REJECTED_ROWS, run.stamp(rejected)),
-                lambda: change.append(tables.FINDINGS, run.stamp(_patch_findings(patches))),
-            )
+        pending = _without_judged(inbox, warehouse, "applied")
+        _apply(job, sectors, pending, stored_projects(warehouse), warehouse, run, in_turn=False)
     return warehouse.written_by(run, tables.FACTS, job)
 
 
+def catch_up(inbox: Inbox, warehouse: Warehouse, run: Run) -> None:
+    """Work off a backlog of main-sector files and their patches as if each had been handled when it came.
+
+    A patch is judged against, and hits, the versions that were current at its turn in file order. So a later file of a
+    stem discards the stem's earlier corrections. Patches never change which facts exist, which is why all files can be
+    loaded first and all patches then be placed between them at once. No file is judged twice.
+    """
+    surveys = inbox.without(warehouse.read(tables.LOAD_LOG)) if tables.LOAD_LOG in warehouse else inbox
+    load_feeds([MAIN_SECTOR], surveys, warehouse, run)
+    job = "catch up on patches"
+    if not warehouse.is_done(job, run):
+        pending = _without_judged(inbox, warehouse, "applied IS NOT NULL")
+        projects = stored_projects(warehouse).where(~F.col("run_id").eqNullSafe(run.id))
+        _apply(job, MAIN_SECTOR_NAMES, pending, projects, warehouse, run, in_turn=True)
+
+
 def resolve_key_changes(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Turn requests to rename, move or reclassify projects into pairs of old and new keys, and return the pairs.
 
@@ -92,21 +106,66 @@ def resolve_key_changes(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFra
 def apply_key_changes(warehouse: Warehouse, run: Run) -> DataFrame:
     """Move current facts to the final key of their project, by all resolved key changes, and return the new versions.
 
-    As with patches, each file with a moved fact gets a whole new version. Changes that go in circles move nothing.
+    As with patches, each file with a moved fact gets a whole new version. The fact takes its new project's city.
+    Changes that go in circles move nothing. A move that would count a project twice on one date is held back, and
+    reported in ``findings`` as a ``collision``.
     """
     job = "apply key changes"
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
             facts = warehouse.read(tables.FACTS)
-            moves = corrections.final_keys(warehouse.read(KEY_CHANGES.table), scratch)
-            _store_versions(corrections.overlay_keys(current_rows(facts), moves), facts, change, scratch)
+            versions = scratch.keep(corrections.patchable_versions(facts))
+            chains = corrections.final_keys(warehouse.read(KEY_CHANGES.table), scratch)
+            current = corrections.rows_of_versions(facts, versions)
+            moves = scratch.keep(corrections.plan_moves(current, chains, stored_projects(warehouse)))
+            collisions = findings.as_findings(moves.where("collides"), "collision", *FACT_GRAIN, "final_key")
+            change.append(tables.FINDINGS, run.stamp(collisions))
+            free = moves.where("NOT collides").drop("sector", "final_key", "collides")
+            _store_versions(free, versions, warehouse, change, scratch)
     return warehouse.written_by(run, tables.FACTS, job)
 
 
-def _checked_patches(rows: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    dictionary = stored_dictionary(warehouse)
-    patches = scratch.keep(corrections.conform_patches(rows, dictionary, warehouse.read(tables.PROJECTS)))
-    return scratch.keep(corrections.with_patch_fault(patches, current_rows(warehouse.read(tables.FACTS))))
+def aim_patches(
+    rows: DataFrame, projects: DataFrame, warehouse: Warehouse, scratch: Scratch, in_turn: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Raw patch rows conformed and ``with_targets``, and the ``patchable_versions`` of the stored facts."""
+    facts, dictionary = warehouse.read(tables.FACTS), stored_dictionary(warehouse)
+    patches, versions = run_together(
+        warehouse.spark,
+        lambda: scratch.keep(corrections.conform_patches(rows, dictionary, projects)),
+        lambda: scratch.keep(corrections.patchable_versions(facts, in_turn)),
+    )
+    return scratch.keep(corrections.with_targets(patches, facts, versions)), versions
+
+
+def _without_judged(inbox: Inbox, warehouse: Warehouse, condition: str) -> Inbox:
+    return inbox.without(warehouse.read(PATCH_VERDICTS).where(condition)) if PATCH_VERDICTS in warehouse else inbox
+
+
+def _apply(
+    job: str, sectors: Sequence[str], inbox: Inbox, projects: DataFrame, warehouse: Warehouse, run: Run, in_turn: bool
+) -> None:
+    with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
+        rows = inbox.rows(PATCHES.in_sectors(*sectors))
+        patches, versions = aim_patches(rows, projects, warehouse, scratch, in_turn)
+        judged = corrections.judge_patches(patches).withColumn("applied", F.col("verdict") == gate.ACCEPTED)
+        verdicts = change.append(PATCH_VERDICTS, run.stamp(judged))
+        accepted = gate.in_files(patches, gate.accepted_files(verdicts))
+
+        def store_versions() -> None:
+            _store_versions(scratch.keep(corrections.merge_patches(accepted)), versions, warehouse, change, scratch)
+
+        def store_rejects() -> None:
+            rejected = raw_rows(PATCHES.rows_table, inbox, gate.rejected_files(verdicts))
+            change.append(tables.REJECTED_ROWS, run.stamp(rejected))
+
+        run_together(
+            warehouse.spark,
+            store_versions,
+            store_rejects,
+            lambda: change.append(PATCHES.table, run.stamp(_change_log(accepted)), PATCHES.partition_by),
+            lambda: change.append(tables.FINDINGS, run.stamp(_patch_findings(patches))),
+        )
 
 
 def _patch_findings(patches: DataFrame) -> DataFrame:
@@ -129,17 +188,26 @@ def _change_log(patches: DataFrame) -> DataFrame:
     return logged.withColumns(shared_measures(values))
 
 
-def _store_versions(rows: DataFrame, facts: DataFrame, change: Change, scratch: Scratch) -> None:
-    """Append corrected files under new ids, in their old order, and at a later time whatever the clock says."""
-    sourced = rows.drop("source_id").withColumnRenamed("surrogate_id", "source_id")
-    numbered, highest_id = run_together(
+def _store_versions(
+    changes: DataFrame, versions: DataFrame, warehouse: Warehouse, change: Change, scratch: Scratch
+) -> None:
+    """Append a whole new version of each file with a change, because it will hide everything in the old one.
+
+    Each file's ids are shifted to a free range as one, so its rows keep their order without being sorted. The import
+    time is later than all others whatever the clock says.
+    """
+    hit, id_range = of_files(versions.where("is_current"), changes), {"ids_so_far": F.expr("last_id - first_id + 1")}
+    ranged, marks = run_together(
         scratch.spark,
-        lambda: number_rows(sourced, "surrogate_id", ["source_id"], scratch),
-        lambda: facts.agg(F.max("surrogate_id")).first()[0] or 0,
+        partial(running_totals, hit, ["first_id"], id_range, scratch),
+        partial(find_watermarks, [tables.FACTS], warehouse, change),
     )
+    shifts = ranged.select(*VERSION, (F.col("ids_so_far") - F.col("last_id") + marks.surrogate_id).alias("_shift"))
+    rows = attach(warehouse.read(tables.FACTS), broadcast_if_small(shifts, versions), VERSION, "inner")
     stamps = {
-        "surrogate_id": F.col("surrogate_id") + highest_id,
-        "import_date": F.greatest(change.run.import_date, F.expr("import_date + INTERVAL 1 MICROSECOND")),
+        "source_id": F.col("surrogate_id"),
+        "surrogate_id": F.col("surrogate_id") + F.col("_shift"),
+        "import_date": local_time(max(change.run.time, marks.import_date + timedelta(microseconds=1))),
         "run_id": F.lit(change.run.id),
     }
-    change.append(tables.FACTS, numbered.withColumns(stamps), partition_by=["sector"])
+    change.append(tables.FACTS, corrections.overlay(rows, changes).withColumns(stamps).drop("_shift"), ["sector"])

@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.columns import FACT_GRAIN
 from lotledger.feeds.corrections import KEY_CHANGES, PATCHED_TEXTS, PATCHES
 from lotledger.feeds.sectors import INDUSTRIAL_PARK, MAIN_MEASURES, MAIN_SECTOR_NAMES
-from lotledger.operators.corrections import (
-    conform_key_changes,
-    conform_patches,
-    facts_near_patches,
-    final_keys,
-    key_pairs,
-    with_patch_fault,
-)
+from lotledger.operators.corrections import conform_key_changes, facts_near_patches, final_keys, key_pairs
 from lotledger.plans import corrections
 from lotledger.queries.trial import Trial
 from lotledger.reports.market import current_facts
+from lotledger.tables import FACTS
 
 
 def patch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +22,9 @@ def patch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch rows that name an unknown project, or a date for which their project has no current fact."""
     trial = Trial(spark, data_dir)
-    named = conform_patches(trial.inbox.rows(PATCHES), trial.dictionary, trial.projects)
-    targets = trial.scratch.keep(named.select("file_id", "row_no", "file_name", "sector", "project_key", "date_key"))
-    return with_patch_fault(targets, current_facts(trial.facts)).dropna(subset="key_fault")
+    patches, _ = corrections.aim_patches(trial.inbox.rows(PATCHES), trial.projects, trial.warehouse, trial.scratch)
+    faulty = patches.dropna(subset="key_fault")
+    return faulty.select("file_id", "row_no", "file_name", "sector", "project_key", "date_key", "key_fault")
 
 
 def patch_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +52,21 @@ def patch_park_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all main-sector files and patches in order of arrival, and tell the origin of each current fact."""
+    trial = Trial(spark, data_dir)
+    corrections.catch_up(trial.inbox, trial.warehouse, trial.run)
+    return current_facts(trial.warehouse.read(FACTS)).selectExpr(
+        "if(file_id IS NULL, 'stored', 'file') AS origin",
+        "coalesce(file_id, source_id, surrogate_id) AS source_id",
+        "coalesce(row_no, 0) AS row_no",
+        *("file_name", "sector"),
+        "if(file_id IS NULL, project_key, known_key) AS known_key",
+        *("date_key", "stock", "taken", "price"),
+        "coalesce(patch_hits, 0) AS patch_hits",
+    )
+
+
 def current_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current facts of the cities and dates that pending patches mention."""
     trial = Trial(spark, data_dir)
@@ -85,4 +95,4 @@ def apply_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     corrections.resolve_key_changes(trial.inbox, trial.warehouse, trial.run)
     versions = corrections.apply_key_changes(trial.warehouse, trial.run)
-    return versions.select("source_id", "file_name", "sector", "project_key", "date_key", "patched")
+    return versions.select("source_id", "file_name", "sector", *FACT_GRAIN, "project_city_name", "patched")

@@ -547,10 +547,11 @@ WITH sides AS (
     SELECT *, looked_up('City', NULL, c) AS city, looked_up('District', NULL, d) AS district,
         CASE WHEN sector IN ('RETAIL', 'VLTH') THEN looked_up('Type', sector, t)
             WHEN sector = 'IP' THEN looked_up('Sub_Type', 'IP', t)
-            ELSE looked_up('Grade', NULL, g) END AS found_class
+            WHEN is_graded(sector) THEN looked_up('Grade', NULL, g) END AS found_class
     FROM sides
 ), named AS (
-    SELECT *, if(city || district || found_class IS NULL, NULL, named_member(row_key)) AS named_key
+    SELECT *, if(city || district || if(is_main(sector) OR sector = 'IP', found_class, '') IS NULL,
+        NULL, named_member(row_key)) AS named_key
     FROM (SELECT *, key_of(sector, n, city, district, found_class) AS row_key FROM standard)
 )
 SELECT file_id, row_no, file_rank, sector,

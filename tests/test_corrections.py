@@ -1,8 +1,13 @@
 import pytest
 
+from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.operators.versions import current_rows
-from lotledger.plans.corrections import apply_key_changes, apply_patches, resolve_key_changes
-from lotledger.plans.repair import merge_duplicate_projects
+from lotledger.plans.corrections import apply_key_changes, apply_patches, catch_up, resolve_key_changes
+from lotledger.plans.load import load_feeds
+from lotledger.plans.repair import compact_facts, merge_duplicate_projects
+from lotledger.queries.trial import Trial
+from lotledger.reports.quality import double_counted
+from lotledger.sinks.warehouse import Run
 from tests.builders import LATER_RUN, RUN, Sheet, day, fact, inbox_of, project, row, values, warehouse_of
 
 PROJECTS = [project(1, "One"), project(2, "Two"), project(3, "Two", project_grade="B")]
@@ -83,7 +88,9 @@ def test_merging_projects_moves_facts_to_the_survivor_and_is_then_done(spark, tm
     ]
     assert values(warehouse.read("projects"), "project_key") == [2, 4]
     assert values(warehouse.read("market_facts"), "project_key") == [None, 2, 2, 3, 4]
+    written = warehouse.folders("market_facts"), warehouse.folders("projects")
     assert merge_duplicate_projects(warehouse, LATER_RUN).isEmpty()
+    assert (warehouse.folders("market_facts"), warehouse.folders("projects")) == written
 
 
 def test_facts_follow_a_chain_of_key_changes_once(spark, tmp_path):
@@ -92,3 +99,70 @@ def test_facts_follow_a_chain_of_key_changes_once(spark, tmp_path):
     resolve_key_changes(inbox_of(spark, Sheet("Rekey_Office_A.csv", requests)), warehouse, RUN)
     assert values(apply_key_changes(warehouse, RUN), "source_id", "project_key") == [(1, 3), (2, None)]
     assert apply_key_changes(warehouse, LATER_RUN).isEmpty()
+
+
+def test_colliding_moves_are_held_back_and_a_moved_fact_takes_its_new_city(spark, tmp_path):
+    projects = [*PROJECTS[:2], project(3, "Far", project_city_name="Da Moc")]
+    facts = [fact(1, 1), fact(2, 2), fact(3, 1, date_key=20231231), fact(4, 3, date_key=20231231)]
+    warehouse = warehouse_of(spark, tmp_path, projects=projects, facts=facts)
+    requests = [row(name, New_Sub_Project_Name="Far", New_Project_City_Name="Da Moc") for name in ("One", "Two")]
+    resolve_key_changes(inbox_of(spark, Sheet("Rekey_Office_A.csv", requests)), warehouse, RUN)
+    assert values(apply_key_changes(warehouse, RUN), "source_id", "project_key", "project_city_name") == [
+        (1, 1, "Lam Khue"), (2, 3, "Da Moc"), (3, 1, "Lam Khue"), (4, 3, "Lam Khue")
+    ]
+    assert values(warehouse.read("findings"), "kind") == ["collision"] * 2
+
+
+def test_key_changes_count_no_project_twice(spark, data_dir):
+    trial = Trial(spark, data_dir)
+    resolve_key_changes(trial.inbox, trial.warehouse, trial.run)
+    apply_key_changes(trial.warehouse, trial.run)
+    assert double_counted(trial.warehouse.read("market_facts")).count() == double_counted(trial.facts).count()
+
+
+def test_an_applied_patch_never_returns_over_a_resubmitted_file(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, projects=PROJECTS, facts=[fact(1, 1, nla=100.0)])
+    inbox = inbox_of(
+        spark,
+        Sheet("Update_Office_North_1.csv", [patch("One", NLA="110")], day(2)),
+        Sheet("Office_North_20240331.csv", [row("One", NLA="200")], day(3)),
+    )
+    assert values(apply_patches(["OFFICE"], inbox, warehouse, RUN), "nla") == [110.0]
+    load_feeds([MAIN_SECTOR], inbox, warehouse, LATER_RUN)
+    apply_patches(["OFFICE"], inbox, warehouse, LATER_RUN)
+    assert values(current_rows(warehouse.read("market_facts")), "surrogate_id", "nla") == [(3, 200.0)]
+    assert values(warehouse.read("change_log"), "nla") == [110.0]
+
+
+def test_a_backlog_takes_effect_in_order_of_arrival_and_once(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, projects=PROJECTS, facts=[fact(1, 1, nla=100.0)])
+    inbox = inbox_of(
+        spark,
+        Sheet("Update_Office_Discarded_1.csv", [patch("One", NLA="110")], day(2)),
+        Sheet("Update_Office_Early_1.csv", [patch("Two", NLA="1")], day(2)),
+        Sheet("Office_North_20240331.csv", [row("One", NLA="200"), row("Two", NLA="20"), row("New")], day(3)),
+        Sheet("Update_Office_Kept_1.csv", [patch("Two", NLA="22")], day(4)),
+        Sheet("Update_Office_Unknown_1.csv", [patch("New", NLA="1")], day(4)),
+    )
+    for run in (RUN, LATER_RUN):
+        catch_up(inbox, warehouse, run)
+    facts = warehouse.read("market_facts")
+    assert values(current_rows(facts), "project_key", "nla", "patch_hits") == [
+        (1, 200.0, 0), (2, 22.0, 1), (4, None, 0)
+    ]
+    assert facts.count() == 1 + 3 + 3
+    assert values(warehouse.read("patch_verdicts"), "file_id", "verdict") == [
+        (1, "accepted"), (2, "orphans"), (4, "accepted"), (5, "unknown_key")
+    ]
+    assert values(warehouse.read("change_log"), "file_id") == [1, 4]
+
+
+def test_compaction_archives_versions_superseded_by_the_cut_off_and_is_then_done(spark, tmp_path):
+    facts = [fact(number, 1, import_date=day(number)) for number in (1, 2, 3)] + [fact(4, 1, file_name="only")]
+    warehouse = warehouse_of(spark, tmp_path, facts=facts)
+    compact_facts(day(2), warehouse, RUN)
+    written = warehouse.folders("market_facts")
+    compact_facts(day(2), warehouse, Run())
+    assert values(warehouse.read("market_facts_archive"), "surrogate_id") == [1]
+    assert values(warehouse.read("market_facts"), "surrogate_id") == [2, 3, 4]
+    assert warehouse.folders("market_facts") == written
