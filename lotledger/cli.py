@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.feeds.market import SINGLE_PERIOD_FEEDS, STANDARD_FEEDS
+from lotledger.feeds.market import FOREIGN_INVESTMENT, SINGLE_PERIOD_FEEDS, STANDARD_FEEDS
 from lotledger.feeds.sectors import SECTORS
 from lotledger.feeds.side import SIDE_FEEDS
 from lotledger.feeds.spec import Feed
@@ -19,8 +19,9 @@ from lotledger.operators.dictionaries import DEVELOPER_DOMAIN
 from lotledger.operators.joins import union_all
 from lotledger.plans import audit, corrections, dictionary_upkeep, indicators, ingest, news, publish, repair, review
 from lotledger.plans.load import LOADED, load_feeds
+from lotledger.plans.master_sheets import import_dictionaries, import_templates
 from lotledger.plans.side_tables import store_side_tables
-from lotledger.reports import market, quality, summaries
+from lotledger.reports import investment, market, quality, summaries
 from lotledger.session import build_session
 from lotledger.sinks.database import Database
 from lotledger.sinks.scratch import Scratch
@@ -28,7 +29,7 @@ from lotledger.sinks.warehouse import Run, Warehouse
 from lotledger.sources import listing
 from lotledger.sources.inbox import Inbox
 from lotledger.sources.tables import SCHEMAS, Tables
-from lotledger.sources.uploads import find_uploads, open_uploads, read_folder
+from lotledger.sources.uploads import open_uploads, read_folder
 from lotledger.streaming.batches import arrivals
 from lotledger.streaming.files import stream_loads
 from lotledger.streaming.news import stream_news
@@ -40,6 +41,7 @@ REPORTS = {
     "trends": (market.market_trends, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
     "summary": (summaries.summarize_market, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
     "price-bands": (market.price_bands, tables.FACTS, tables.CALENDAR),
+    "statuses": (market.status_spells, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
     "current-facts": (market.current_facts, tables.FACTS),
     "history": (versions.version_history, tables.FACTS),
     "last-changes": (versions.last_reload_changes, tables.FACTS),
@@ -59,6 +61,7 @@ def _command(*arguments: tuple[str, dict]) -> Callable:
 
 
 _URL = ("url", {"help": "JDBC URL of the database"})
+_UPLOADS = ("--uploads", {"default": "file_uploads", "help": "without --files: the input table that holds the files"})
 _ARRIVALS = ("arrivals", {"help": "folder in which Parquet files with new rows appear"})
 _EVERY = ("--every", {"help": "keep running with this pause between batches, such as '1 minute'"})
 
@@ -72,8 +75,7 @@ class Commands:
         self.inputs = Tables(self.spark, options.input)
         self.warehouse = Warehouse(self.spark, options.warehouse, base=self.inputs)
         self.run = Run(options.run_id, options.time)
-        chosen = [FEEDS[name] for name in options.feeds]
-        self.feeds = list(map(ingest.with_workbook_dates, chosen)) if options.files else chosen
+        self.feeds = [FEEDS[name] for name in options.feeds]
 
     @_command()
     def preflight(self) -> DataFrame:
@@ -85,11 +87,25 @@ class Commands:
         """Load files as new versions."""
         return load_feeds(self.feeds, self._inbox, self.warehouse, self.run)
 
-    @_command()
+    @_command(_UPLOADS)
     def ingest(self) -> DataFrame:
         """Load the input's uploads, or --files, and set aside those that cannot be read."""
-        uploads = read_folder(self.spark, self.options.files) if self.options.files else find_uploads(self.inputs)
-        return ingest.ingest_uploads(self.feeds, uploads, self.warehouse, self.run, self.options.sheet)
+        return ingest.ingest_uploads(self.feeds, self._uploads(), self.warehouse, self.run, self.options.sheet)
+
+    @_command(_UPLOADS)
+    def manual_changes(self) -> DataFrame:
+        """Append hand-kept change log workbooks as they are."""
+        return ingest.load_manual_changes(self._uploads(), self.warehouse, self.run)
+
+    @_command(_UPLOADS)
+    def import_dictionaries(self) -> DataFrame:
+        """Replace dictionaries with their workbooks."""
+        return import_dictionaries(self._uploads(), self.warehouse, self.run)
+
+    @_command(_UPLOADS)
+    def import_templates(self) -> DataFrame:
+        """Take expected headers and column widths from template workbooks."""
+        return import_templates(self._uploads(), self.warehouse, self.run)
 
     @_command()
     def side_tables(self) -> None:
@@ -110,8 +126,20 @@ class Commands:
     @_command()
     def audit(self) -> DataFrame:
         """Compare the files' control figures with what is stored."""
-        audited = [feed for feed in self.feeds if feed.control and feed.table in self.warehouse]
-        return self._per_feed(audit.audit_feed, audited)
+        has_earlier_loads = tables.FEED_FACTS in self.warehouse
+        audited = [feed for feed in self.feeds if feed.control and (feed.table in self.warehouse or has_earlier_loads)]
+        return audit.audit_feeds(audited, self._inbox, self.warehouse, self.run)
+
+    @_command()
+    def catch_up(self) -> None:
+        """Work off new main-sector files and corrections in order of arrival."""
+        corrections.catch_up(self._inbox, self.warehouse, self.run)
+
+    @_command(("cut_off", {"type": datetime.fromisoformat, "help": "versions superseded by this time are archived"}))
+    def compact(self) -> DataFrame:
+        """Archive old versions of the facts and merge small files."""
+        repair.compact_facts(self.options.cut_off, self.warehouse, self.run)
+        return repair.describe_tiers(self.warehouse)
 
     @_command()
     def patch(self) -> DataFrame:
@@ -137,13 +165,13 @@ class Commands:
     @_command(("entries", {"help": "CSV with domain_name, sector, raw_value and cleaned_value"}))
     def add_entries(self) -> None:
         """Add approved entries to the dictionaries."""
-        approved = self.spark.read.csv(self.options.entries, header=True, escape='"', multiLine=True)
-        dictionary_upkeep.add_entries(approved, self.warehouse, self.run)
+        dictionary_upkeep.add_entries(self._read_csv(self.options.entries), self.warehouse, self.run)
 
-    @_command(("--domain", {"default": DEVELOPER_DOMAIN}))
+    @_command(("--domain", {"default": DEVELOPER_DOMAIN}), ("--edits", {"help": "an exported edit sheet, filled in"}))
     def apply_edits(self) -> DataFrame:
         """Apply a dictionary's pending edits."""
-        return dictionary_upkeep.apply_pending_edits(self.options.domain, self.warehouse, self.run)
+        sheet = self._read_csv(self.options.edits) if self.options.edits else None
+        return dictionary_upkeep.apply_pending_edits(self.options.domain, self.warehouse, self.run, sheet)
 
     @_command()
     def retry(self) -> DataFrame:
@@ -191,6 +219,12 @@ class Commands:
         report, *arguments = REPORTS[self.options.name]
         return report(*map(self.warehouse.read, arguments))
 
+    @_command()
+    def inflows(self) -> DataFrame:
+        """Report foreign investment per quarter."""
+        registrations = audit.stored_rows(FOREIGN_INVESTMENT, self.warehouse)
+        return investment.quarterly_inflows(registrations, self.warehouse.read(tables.CALENDAR))
+
     @_command(("table", {}))
     def show(self) -> DataFrame:
         """Read a table of the warehouse."""
@@ -199,9 +233,15 @@ class Commands:
     def _per_feed(self, job: Callable[[Feed, Inbox, Warehouse, Run], DataFrame], feeds: Sequence[Feed]) -> DataFrame:
         return union_all(job(feed, self._inbox, self.warehouse, self.run) for feed in feeds)
 
+    def _read_csv(self, path: str) -> DataFrame:
+        return self.spark.read.csv(path, header=True, escape='"', multiLine=True)
+
+    def _uploads(self) -> DataFrame:
+        return read_folder(self.spark, self.options.files) if self.options.files else self.inputs[self.options.uploads]
+
     def _fresh_inbox(self) -> Inbox:
         if self.options.files:
-            return open_uploads(read_folder(self.spark, self.options.files), Scratch(self.spark), self.options.sheet)
+            return open_uploads(self._uploads(), Scratch(self.spark), self.options.sheet, read_dates=True)
         return Inbox(Tables(self.spark, self.options.input))
 
     @cached_property
@@ -214,8 +254,8 @@ class Commands:
                 print(f"Not found: {name} in {folder}")
             inbox = inbox.only(routes)
         if options.quarter:
-            selection = listing.select_files(inbox.files, options.areas, *options.quarter)
-            for (term,) in selection.where(F.isnull("file_id")).select("term").collect():
+            selection = listing.files_of_quarter(inbox.files, options.areas, *options.quarter)
+            for term in listing.unmatched_terms(selection, options.areas):
                 print(f"No area matches: {term}")
             inbox = inbox.only(selection)
         if options.new_only and tables.LOAD_LOG in self.warehouse:
@@ -242,7 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--files", help="work on this folder of CSV and XLSX files instead of the input's listing")
     shared.add_argument("--sheet", help="the sheet to read from workbooks; default: the first")
     shared.add_argument("--names", help="only these files, separated by semicolons")
-    shared.add_argument("--quarter", type=_quarter, help="only main-sector files of this quarter, such as 2024Q1")
+    shared.add_argument("--quarter", type=_quarter, help="only files of this quarter, such as 2024Q1")
     shared.add_argument("--areas", nargs="+", default=[""], help="with --quarter: only areas containing these texts")
     shared.add_argument("--new-only", action="store_true", help="skip files that have been loaded before")
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.columns import FACT_GRAIN
-from lotledger.feeds.market import TENANT
+from lotledger.feeds.market import FOREIGN_INVESTMENT, TENANT
 from lotledger.models import grades, prices
 from lotledger.models.outliers import with_plausibility
 from lotledger.operators import gate
 from lotledger.plans import indicators
+from lotledger.plans.audit import stored_rows
 from lotledger.queries.trial import Trial
-from lotledger.reports import market, summaries
+from lotledger.reports import investment, market, summaries
 from lotledger.reports.summaries import Scope
 
 WATCHED_SCOPES = (
@@ -52,6 +53,18 @@ def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where("is_mistyped").select("surrogate_id", "file_name", "sector", *FACT_GRAIN, "price")
 
 
+def project_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's periods of one status, and whether the dimension still shows an earlier one."""
+    trial = Trial(spark, data_dir)
+    return market.status_spells(trial.facts, trial.projects, trial.calendar)
+
+
+def fdi_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign investment per quarter by city, nationality and industry, with shares and running totals."""
+    trial = Trial(spark, data_dir)
+    return investment.quarterly_inflows(stored_rows(FOREIGN_INVESTMENT, trial.warehouse), trial.calendar)
+
+
 def park_tenancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area that the tenants in each stem's newest acceptable list hold, beside their park's leased land."""
     trial = Trial(spark, data_dir)

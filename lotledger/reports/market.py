@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.columns import FACT_GRAIN, FACT_PRECEDENCE
 from lotledger.feeds.sectors import INDUSTRIAL_PARK
 from lotledger.functions.measures import SHARED_MEASURES, shared_measures
+from lotledger.functions.text import match_form
 from lotledger.operators import keys
 from lotledger.operators.calendar import QUARTER, on_calendar, quarter_number
 from lotledger.operators.joins import attach, last_per_group
@@ -68,6 +69,29 @@ def price_bands(facts: DataFrame, calendar: DataFrame, percents: Sequence[int] =
     return groups.withColumns(bands).drop("_prices")
 
 
+def status_spells(facts: DataFrame, projects: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each project's runs of reports with one status. The last tells whether the dimension's status is ``outdated``.
+
+    A project has at most one report per calendar day when they are put in order, however many facts repeat it.
+    """
+    reported = current_rows(facts).where(F.isnotnull("project_key") & F.isnotnull(match_form("project_status")))
+    dated = on_calendar(reported, calendar).select(*FACT_GRAIN, *FACT_PRECEDENCE, "project_status")
+    reports = last_per_group(dated, FACT_GRAIN, FACT_PRECEDENCE).withColumn("state", match_form("project_status"))
+    in_order = Window.partitionBy("project_key").orderBy("date_key")
+    changes = reports.withColumn("is_change", ~F.lag("state").over(in_order).eqNullSafe(F.col("state")))
+    spells = changes.withColumn("spell", F.count_if("is_change").over(in_order)).groupBy("project_key", "spell").agg(
+        F.min("date_key").alias("valid_from"),
+        F.max("date_key").alias("last_seen"),
+        F.min_by("project_status", "date_key").alias("status"),
+        F.count("*").alias("reports"),
+    )
+    ended = spells.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("project_key").orderBy("spell")))
+    outdated = F.when(F.isnull("valid_to"), ~F.equal_null(match_form("current_status"), match_form("status")))
+    return ended.join(projects.select("project_key", "current_status"), "project_key").select(
+        "project_key", "valid_from", "valid_to", "last_seen", "status", "reports", outdated.alias("outdated")
+    )
+
+
 def park_tenancy(tenants: DataFrame, projects: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:
     """Per park and date, the area that its listed tenants hold beside the leased land that the park reports.
 
