@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING = (
     "digest", "document", "size", "count", "key", "set_id", "row_id", "family", "spans", "ids", "place", "last", "data",
-    "selected", "margin", "n_tokens", "is_first", "redacted", "pattern", "verdict", "labels", "shard", "block", "length",
-    "_has_key", "_other_doc_id", "with.dot",
+    "selected", "margin", "n_tokens", "is_first", "redacted", "pattern", "verdict", "labels", "shard", "block",
+    "length", "_has_key", "_other_doc_id", "with.dot",
 )
 
 ODD_TEXTS = [
-    None, "", " ", "\n\t \n", "x", "123 456", "!!!", "a\x00b", "  two  spaces  ", "ends in a space ", "▁marked ▁ spaces",
-    "Ünïcödé ſ K İ é", "日本語のテキスト、空白なし。", "😀 👩‍👩‍👧 🙂", "<s> </s> <unk> <|endoftext|>",
+    None, "", " ", "\n\t \n", "x", "123 456", "!!!", "a\x00b", "  two  spaces  ", "ends in a space ",
+    "▁marked ▁ spaces", "Ünïcödé ſ K İ é", "日本語のテキスト、空白なし。", "😀 👩‍👩‍👧 🙂", "<s> </s> <unk> <|endoftext|>",
     "it's they're 'll ''s", "  \x1c\x85 \r\n",
 ]
 

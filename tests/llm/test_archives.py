@@ -24,7 +24,8 @@ def record(version, url, block, date="19990102030405", content_type="text/html",
 
 
 def version_block(version):
-    return record(version, "filedesc://old.arc", f"{version} 0 test\nURL and so on\n".encode(), content_type="text/plain")
+    block = f"{version} 0 test\nURL and so on\n".encode()
+    return record(version, "filedesc://old.arc", block, content_type="text/plain")
 
 
 def listing(spark, paths):

@@ -47,7 +47,8 @@ def test_chunks_never_change_the_ids(spark, encoding, chunk_bytes, overlap_bytes
 
 def test_scans_that_never_fall_in_step_are_repaired(spark):
     triples, digits = r"\p{N}{1,3}|[^\p{N}]+", "".join(random.Random(5).choices("0123456789", k=2000))
-    encoded = BytePairEncoding(spark, tokenizer_file(ENCODING_RANKS), triples).encode(documents(spark, [(1, digits)]), 100, 50)
+    encoding = BytePairEncoding(spark, tokenizer_file(ENCODING_RANKS), triples)
+    encoded = encoding.encode(documents(spark, [(1, digits)]), 100, 50)
     assert encoded.first().ids == library(triples).encode_ordinary(digits)
 
 

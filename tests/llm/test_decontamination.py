@@ -72,7 +72,8 @@ def test_only_rows_at_or_over_the_share_are_dropped(spark, scratch):
     passage = prose(5, 13)
     at_limit, below = (" ".join(passage + prose(6, extra)) for extra in (247, 248))
     docs = documents(spark, [(1, at_limit), (1, at_limit), (1, below), (None, at_limit), (None, None)])
-    kept = drop_contaminated(docs, find_contamination(docs, benchmark(spark, [(1, " ".join(passage))]), scratch), scratch)
+    findings = find_contamination(docs, benchmark(spark, [(1, " ".join(passage))]), scratch)
+    kept = drop_contaminated(docs, findings, scratch)
     assert kept.dtypes == docs.dtypes
     assert {row[:2] for row in kept.collect()} == {(1, below), (None, None)}
 

@@ -37,7 +37,8 @@ def test_the_query_agrees_with_plain_matching(spark, data_dir):
 
 
 def test_jumbled_and_odd_texts_agree_with_plain_matching(spark, scratch):
-    parts = ["token", "SECRET", "Api_Key", "ſecret", "=", ": ", '"', " ", "😀", "abc123", "0f" * 6, "AKIA", "ZX81" * 2, "\n"]
+    parts = ["token", "SECRET", "Api_Key", "ſecret", "=", ": ", '"', " ", "😀", "abc123"]
+    parts += ["0f" * 6, "AKIA", "ZX81" * 2, "\n"]
     draw = random.Random(1)
     texts = [*ODD_TEXTS, "é" * 2_000_000 + ACCESS_KEY, *("".join(draw.choices(parts, k=40)) for _ in range(400))]
     docs = documents(spark, [(place, text, None, None) for place, text in enumerate(texts)], HOLDERS)

@@ -46,12 +46,12 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, scratch, monkeypatch, broad
     draw = random.Random(8)
 
     def place():
-        return draw.choice(["", "www.", "a.www."]) + draw.choice(["x.test", "ax.test"]) + draw.choice(["", "/p", "/p/q", "/pq"])
+        return "".join(map(draw.choice, [["", "www.", "a.www."], ["x.test", "ax.test"], ["", "/p", "/p/q", "/pq"]]))
 
-    entries = [
-        (draw.choice("AB"), place(), draw.choice(ACTIONS), draw.randrange(20), draw.choice([None, draw.randrange(1, 25)]))
-        for _ in range(120)
-    ]
+    def expiry():
+        return draw.choice([None, draw.randrange(1, 25)])
+
+    entries = [(draw.choice("AB"), place(), draw.choice(ACTIONS), draw.randrange(20), expiry()) for _ in range(120)]
     rows = [(page_id, f"https://{place()}", draw.randrange(-1, 25)) for page_id in range(1500)]
     found = by_id(judge_captures(captures_of(spark, rows), intervals_of(spark, entries), scratch))
     assert [found[page_id].verdict for page_id, _, _ in rows] == [replayed(*row[1:], entries) for row in rows]
@@ -70,7 +70,8 @@ def test_restated_rules_make_one_interval_and_unusable_entries_none(spark):
 
 
 def test_odd_captures(spark, scratch):
-    covered = ["HTTP://me:pw@WWW.X.TEST.:8080/a?b#c", "x.test", "//x.test?q", f"https://{'a.' * 9999}x.test{'/p' * 9999}"]
+    deep = f"https://{'a.' * 9999}x.test{'/p' * 9999}"
+    covered = ["HTTP://me:pw@WWW.X.TEST.:8080/a?b#c", "x.test", "//x.test?q", deep]
     rows = [(1, url, 1) for url in covered * 2] + [(None, "https://y.test/?to=me@x.test", 1), (2, "http://[::1]/", 1)]
     rows += [(3, None, 1), (3, "", 1), (3, "/relative", None), (4, "x.test", None)]
     judged = judge_captures(captures_of(spark, rows), intervals_of(spark, [("A", "x.test", "block", 1, None)]), scratch)
