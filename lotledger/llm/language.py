@@ -1,9 +1,10 @@
 """Language identification by compression.
 
-A text compresses best against a dictionary of its own language. Each dictionary is plain text of one language, which
-zstandard uses as raw content.
+A text compresses best against a dictionary of its own language. Each dictionary lists the commonest words of one
+language, which zstandard uses as raw content. Running text would do worse: a foreign footer in it would match in full.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -22,11 +23,19 @@ from lotledger.llm.sampling import sample_distinct
 UNDETERMINED = "und"
 
 # Languages differ in short strings, so matches of four bytes count. Tables are as large as the default dictionaries.
-_MATCHING = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "hash_log": 17, "chain_log": 17, "search_log": 1}
+_MATCHING = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "hash_log": 16, "chain_log": 16, "search_log": 3}
+# A long text would serve as its own dictionary and blur the margins, so it is compressed frame by frame.
+_FRAME_BYTES = 4096
+# Without something easy to compress, a few words would be stored as they are, at one size in all languages.
+_PADDING = bytes(64)
 
 
 def learn_dictionaries(
-    labelled: DataFrame, texts_per_language: int = 256, excerpt_chars: int = 512, max_languages: int = 500
+    labelled: DataFrame,
+    texts_per_language: int = 1024,
+    excerpt_chars: int = 512,
+    words_per_language: int = 4096,
+    max_languages: int = 250,
 ) -> dict[str, bytes]:
     """One dictionary for each ``lang`` of the labelled ``text`` rows.
 
@@ -37,7 +46,13 @@ def learn_dictionaries(
     excerpts = labelled.select("lang", F.make_valid_utf8(F.substring("text", start, excerpt_chars)).alias("excerpt"))
     usable = excerpts.where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
     samples = sample_distinct(usable, "excerpt", "lang", texts_per_language, max_languages)
-    return {lang: b" ".join(_letters(pa.array(texts))) for lang, texts in samples.items()}
+
+    def word_list(texts: list[str]) -> bytes:
+        """The commonest words come last, where they are cheapest to refer to."""
+        counts = Counter(word for letters in _letters(pa.array(texts)) for word in set(letters.split()))
+        return b" ".join(sorted(counts, key=lambda word: (counts[word], word))[-words_per_language:])
+
+    return {lang: word_list(texts) for lang, texts in samples.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -86,7 +101,7 @@ class _Classifier:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return np.where(has_letter, languages[sizes.argmin(axis=1)], UNDETERMINED), margins * has_letter
 
-    def _sizes(self, letters: bytes, frame_bytes: int = 4096) -> list[int]:
-        """A long text would serve as its own dictionary and blur the margins, so it is compressed frame by frame."""
-        frames = [letters[start : start + frame_bytes] for start in range(0, len(letters) or 1, frame_bytes)]
+    def _sizes(self, letters: bytes) -> list[int]:
+        starts = range(0, len(letters) or 1, _FRAME_BYTES)
+        frames = [letters[start : start + _FRAME_BYTES] + _PADDING for start in starts]
         return [sum(len(compressor.compress(frame)) for frame in frames) for compressor in self._compressors]

@@ -20,17 +20,19 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     held_out = document_languages(spark, data_dir).where("held_out").join(labels, "doc_id")
     right = F.expr("double(lang_pred = lang)")
     accuracy, accepted_accuracy = held_out.agg(F.avg(right), F.avg(F.when(~F.col("rejected"), right))).first()
-    assert accepted_accuracy >= accuracy > 0.97
+    assert accepted_accuracy >= accuracy > 0.98
 
 
 def test_only_labelled_letters_are_learnt_and_repeats_count_once(dictionaries):
-    assert dictionaries == {"de": GERMAN.encode(), "en": ENGLISH.encode()}
+    words = {lang: content.decode().split() for lang, content in dictionaries.items()}
+    assert words == {"de": sorted(set(GERMAN.split())), "en": sorted(set(ENGLISH.split()))}
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
-    rows = spark.range(5000).selectExpr("'text ' || char(97 + id % 26) || id AS text", "'en' AS lang")
+    rows = spark.range(5000).selectExpr("'all ' || translate(id, '0123456789', 'qrstuvwxyz') AS text", "'en' AS lang")
     learnt = learn_dictionaries(rows, texts_per_language=10)
-    assert learnt["en"].count(b"text") == 10
+    assert len(learnt["en"].split()) == 11
+    assert learn_dictionaries(rows, words_per_language=1) == {"en": b"all"}
     assert learnt == learn_dictionaries(rows.repartition(3), texts_per_language=10)
     with pytest.raises(ValueError, match="more than 5"):
         learn_dictionaries(rows.withColumn("lang", F.col("text")), max_languages=5)
