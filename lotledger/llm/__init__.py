@@ -2,5 +2,6 @@
 
 Documents are rows with ``doc_id`` and ``text``. Every operator reads only the columns it names, so others may have any
 name. Unless it says otherwise, an operator returns one row per input row, also where rows or ids repeat or ids are
-null, reads a null text as an empty one, and returns no rows for no rows.
+null, reads a null text as an empty one and a long one whole, and returns no rows for no rows. One text must fit in the
+memory of one task.
 """

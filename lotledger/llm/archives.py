@@ -79,7 +79,8 @@ def convert_arc(
     responses with equal payloads of at least ``min_revisit_bytes``, empty ones included, only the first keeps it. The
     others become ``revisit`` records that refer to it and hold only their HTTP head. ``precedence`` orders them, and
     ties go by archive and offset. Record ids are name-based UUIDs of archive and offset, so a retried task writes the
-    same bytes under the same name. An archive is split after every ``bytes_per_file`` of its content.
+    same bytes under the same name. An archive is split after every ``bytes_per_file`` of its content, but a record
+    never is. Empty archives, or none, give no files. Columns other than ``path`` are ignored.
 
     Returns:
         The written files, as ``path`` and ``n_records``; and the ``archive``, ``offset`` and ``fault`` of all that was

@@ -53,7 +53,8 @@ class BytePairEncoding:
         """Each document's ``doc_id``, ``digest`` and token ``ids``, which are none for a null or empty text.
 
         Chunk sizes never change the result. A text of one chunk has no seam and is not shuffled. If two neighbours
-        find no common boundary, as inside a giant word, their text is scanned again in one piece.
+        find no common boundary, as inside a giant word, their text is scanned again in one piece. Every input row
+        gives one row, also with a null or repeated id. Other columns are ignored.
         """
         overlap_bytes = max(overlap_bytes, _LONGEST_CHARACTER_BYTES)
         if overlap_bytes > chunk_bytes:

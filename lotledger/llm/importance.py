@@ -56,7 +56,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, scratch: Scr
     Returns ``doc_id``, ``digest``, ``log_weight``, the ``gumbel_key`` with the noise added, and whether the document is
     ``selected``. A text without tokens, or a null one, has no weight, does not count and is never selected. The noise
     is a hash of the seed, the id and the text, so every run draws the same documents. Repeated rows tie, and all that
-    tie for the last place are selected.
+    tie for the last place are selected. Every input row gives one row, however long; other columns are ignored.
     """
     weigh = partial(_weigh, log_ratios=docs.sparkSession.sparkContext.broadcast(log_ratios))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT_KEY), 12) + 0.5) / 2.0**52

@@ -65,6 +65,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     * ``margin``: the share of the runner-up's size that the best language saves, from 0 to 1. It is 0 for ``und`` and
       where there is no runner-up.
     * ``lang``: ``best_lang``, or ``und`` if the choice is rejected because its margin is below ``min_margin``.
+
+    Every input row gives one row, repeated or not and however long. Other columns are ignored.
     """
     classifier = _Classifier(docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items()))))
     chosen = derive(docs.select("doc_id", whole_text()), "text", classifier.choose, "best_lang string, margin double")

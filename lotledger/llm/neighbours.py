@@ -44,7 +44,8 @@ class PermutationIndex:
         """The ``k`` nearest vectors found for each of ``queries`` (``vec_id``, ``embedding``), other than its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
-        to the smaller id. Queries that ``build_index`` would leave out get no rows.
+        to the smaller id. Queries that ``build_index`` would leave out get no rows, nor does any if the index is
+        empty. A repeated query is answered once, and other columns are ignored.
 
         Args:
             probed: how many inverted files a query reads.

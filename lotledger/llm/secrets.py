@@ -78,7 +78,7 @@ def scan_secrets(
     * else ``weak``.
 
     Null counts as one more owner, or repository of an owner. Repeated rows add nothing to the counts. A text without
-    secrets, or a null one, has an empty list.
+    secrets, or a null one, has an empty list. Every input row gives one row, however long; other columns are ignored.
     """
     holders = (F.col(owner).alias("owner"), F.col(repository).alias("repository"))
     texts = docs.select("doc_id", text_digest(), *holders, whole_text())

@@ -34,7 +34,7 @@ def count_tokens(
 
     Digests of the texts are joined to the stored counts. Each missing text is encoded once, however many copies it
     has, and appended to the cache. With nothing missing, the texts are read once and never shuffled. A null text is
-    an empty one and has no tokens.
+    an empty one and has no tokens. Every input row gives one row, however long; other columns are ignored.
 
     Args:
         tokenizer_path: a sentencepiece ``.model`` or a tokenizers ``.json`` file. Executors need no copy.

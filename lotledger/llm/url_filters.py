@@ -61,7 +61,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, scratch: Scratch)
     The most specific rule decides: that with the most labels, then the most segments. Among equals a block wins, then
     the later rule. Returns one row per input row, with the deciding rule's columns and a ``verdict``: ``blocked``,
     ``allowed``, ``unlisted``, or ``no_host`` or ``undated`` if the URL or the time is missing. Scheme, user, port,
-    query and fragment are ignored, and so is case in the host.
+    query and fragment are ignored, and so are case in the host and other columns. A URL may be of any length. With no
+    rules every capture is unlisted.
 
     The as-of join is an equi-join on the patterns that could cover a URL, as deep as the lists go. The rules are
     broadcast if they are small. Otherwise adaptive execution splits the captures of a busy host.
