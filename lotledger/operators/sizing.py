@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-_BYTES_PER_BROADCAST_ROW = 16
+_BYTES_PER_BROADCAST_ROW = 48
 
 # Cleaning costs far more per byte than scanning, so a table that Spark would scan in a few tasks is worth spreading.
 _BYTES_PER_CLEANING_TASK = 256 * 1024
