@@ -20,7 +20,7 @@ from lotledger.llm.documents import DOCUMENT_KEY, keyed, whole_text, without
 from lotledger.llm.sampling import kth_largest
 from lotledger.llm.words import PUNCTUATION, WHITE_SPACE, WordRule, gram_hashes
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.sizing import are_few_beside
 from lotledger.sinks.scratch import Scratch
 
 # Case and punctuation are kept, because shouting and runs of symbols are marks of poor text.
@@ -39,7 +39,7 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, buckets: int = 16_384
     number of made-up occurrences that pulls the ratios of rare buckets towards one. Without targets all ratios are one.
     """
     targets = target_ids.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True))
-    marked = attach(docs.select("doc_id", whole_text()), broadcast_if_small(targets, target_ids), "doc_id")
+    marked = _with_labels(docs.select("doc_id", whole_text()), targets)
     texts = marked.select("text", F.isnotnull("is_target").alias("is_target"))
     counts = map_partitions(texts, partial(_count_features, buckets=buckets), "bucket int, raw bigint, target bigint")
     totals = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
@@ -77,7 +77,7 @@ def select_by_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch, seed
     """
     judged = labels.select("doc_id", "quality").dropna()
     verdicts = judged.groupBy("doc_id").agg((F.max("quality") == 1).alias("is_good"))
-    labelled = attach(docs.select("doc_id"), broadcast_if_small(verdicts, labels), "doc_id")
+    labelled = _with_labels(docs.select("doc_id"), verdicts)
     n_docs, n_labelled, n_good = labelled.agg(F.count("*"), F.count("is_good"), F.count_if("is_good")).first()
     share = n_good / n_labelled if n_labelled else 1.0
     error = math.sqrt(share * (1 - share) * (1 / n_labelled - 1 / n_docs)) if n_labelled else 0.0
@@ -90,6 +90,11 @@ def keep_selected(docs: DataFrame, draw: DataFrame, scratch: Scratch) -> DataFra
     return without(docs, scratch.keep(draw.where("NOT selected").select(*DOCUMENT_KEY)))
 
 
+def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels compress so well that their files say little about a broadcast, so the rows themselves are measured."""
+    return attach(docs, F.broadcast(labels) if are_few_beside(labels, docs) else labels, "doc_id")
+
+
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of every unigram and bigram."""
     words = TOKENS.split(texts)
