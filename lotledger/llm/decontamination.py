@@ -12,7 +12,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,7 +145,8 @@ def _screen(texts: pa.Array, guarantees: Sequence[int], bloom_filter: Broadcast)
         rows = np.searchsorted(words.bounds, positions[passes], side="right") - 1
         for row, fingerprint in zip(rows.tolist(), prints[passes].tolist(), strict=True):
             passed[row].add(fingerprint)
-    return words.counts, list(map(list, passed)), pc.if_else(pa.array(map(bool, passed)), texts, None)
+    suspects = pa.array([row if prints else None for row, prints in enumerate(passed)], pa.int32())
+    return words.counts, list(map(list, passed)), texts.take(suspects)
 
 
 def _extend_hits(work: pa.StructArray) -> list[tuple]:
