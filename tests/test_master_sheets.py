@@ -1,13 +1,21 @@
 """Importing dictionaries and templates. The workbooks, damaged ones included, are made up for the tests."""
 
+import re
+from collections import defaultdict
+from contextlib import suppress
+
+import pyarrow.parquet as pq
+
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.plans import dictionary_upkeep
 from lotledger.plans.judge import conform_feed, stored_dictionary
-from lotledger.plans.master_sheets import import_dictionaries, import_templates
-from lotledger.queries import dictionaries
+from lotledger.plans.master_sheets import SHEET_DOMAINS, import_dictionaries, import_templates
+from lotledger.queries import dictionaries, loads
 from lotledger.sinks.warehouse import Warehouse
+from lotledger.sources.sheet_formats import UNREADABLE, workbook_rows
 from lotledger.sources.tables import SCHEMAS
 from tests.builders import LATER_RUN, RUN, Sheet, inbox_of, row, table, values, warehouse_of
+from tests.expected import assert_same_rows
 from tests.uploads import text_rows, uploads_of, workbook
 
 
@@ -80,12 +88,74 @@ def test_templates_take_their_widths_from_the_sheet_of_their_feed(spark, tmp_pat
     assert import_templates(uploads_of(spark, []), warehouse, RUN).count() == 7
 
 
-def test_the_uploaded_workbooks_give_one_row_per_entry_and_column(spark, data_dir):
-    for query, key in (
-        (dictionaries.import_dictionary_sheets, ["domain_name", "entry_no"]),
-        (dictionaries.import_templates, ["feed", "column_no"]),
-    ):
-        rows = values(query(spark, data_dir), *key, "upload_id")
-        assert len({row[:2] for row in rows}) == len(rows)
-        assert len({(row[0], row[2]) for row in rows}) == len({row[0] for row in rows})
-        assert any(row[2] is not None for row in rows)
+def uploaded_workbooks(data_dir):
+    """The stem, id and content of each readable workbook, in order of upload."""
+    uploads = pq.read_table(f"{data_dir}/feed_uploads.parquet").to_pylist()
+    for upload in sorted(uploads, key=lambda upload: (upload["uploaded_at"], upload["upload_id"])):
+        if upload["base_name"].lower().endswith(".xlsx") and records(upload["file_bytes"]) is not None:
+            yield upload["base_name"].split(".")[0], upload["upload_id"], upload["file_bytes"]
+
+
+def records(content, *sheet_options):
+    """A sheet's rows by number, as dicts by lower-case header; None if it cannot be read."""
+    with suppress(*UNREADABLE):
+        rows = dict(workbook_rows(content, *sheet_options))
+        names = ["".join((name or "").split()) for name in rows.pop(0, [])]
+        named = {name.lower(): place for place, name in reversed(list(enumerate(names))) if "Unnamed" not in name}
+        return {
+            number: {name: cells[place] if place < len(cells) else None for name, place in named.items() if name}
+            for number, cells in rows.items()
+        }
+    return None
+
+
+def test_imported_dictionaries_equal_a_reading_file_by_file(spark, data_dir):
+    expected = defaultdict(list)
+    for entry in pq.read_table(f"{data_dir}/dictionary_entries.parquet").to_pylist():
+        expected[entry["domain_name"]].append((entry["entry_id"], None, entry["sector"], entry["cleaned_value"]))
+    for stem, upload_id, content in uploaded_workbooks(data_dir):
+        domain = stem.removesuffix("_Dictionary")
+        raw, cleaned = f"raw_{domain.lower()}", f"cleaned_{domain.lower()}"
+        entries = [
+            (number, upload_id, cells.get("sector"), edit if edit.strip() else cells[cleaned])
+            for number, cells in records(content).items()
+            if cleaned in cells and (cells.get(raw) or "").strip()
+            for edit in [cells.get("update_developer") or ""]
+        ]
+        if entries and domain in SHEET_DOMAINS:
+            expected[domain] = entries
+    imported = dictionaries.import_dictionary_sheets(spark, data_dir).drop("raw_value", "last_update").collect()
+    assert_same_rows(imported, [(domain, *entry) for domain, entries in expected.items() for entry in entries])
+    assert any(entry.upload_id is not None for entry in imported)
+
+
+def test_imported_templates_equal_a_reading_file_by_file(spark, data_dir):
+    expected, workbooks = defaultdict(list), list(uploaded_workbooks(data_dir))
+    for feed, *column in map(dict.values, pq.read_table(f"{data_dir}/template_columns.parquet").to_pylist()):
+        expected[feed].append((*column, None))
+    widths_file = {stem: content for stem, _, content in workbooks}["DataType"]
+    for stem, upload_id, content in workbooks:
+        feed, header = stem.removeprefix("Template_"), dict(workbook_rows(content)).get(0, [])
+        if feed != stem and any(header):
+            limits = reversed((records(widths_file, feed) or {}).values())
+            widths = {cells["column_name"]: re.sub(r"[\s,]|\.0$", "", cells["max_length"] or "") for cells in limits}
+            expected[feed] = [
+                (number, name, int(widths[name]) or None if widths.get(name, "").isdigit() else None, upload_id)
+                for number, name in enumerate(header, start=1)
+                if name
+            ]
+    imported = dictionaries.import_templates(spark, data_dir).collect()
+    assert_same_rows(imported, [(feed, *column) for feed, columns in expected.items() for column in columns])
+    assert any(column.upload_id is not None and column.max_length for column in imported)
+
+
+def test_manual_change_logs_equal_a_reading_file_by_file(spark, data_dir):
+    expected = [
+        (upload_id, number, name, cell, "loaded")
+        for stem, upload_id, content in uploaded_workbooks(data_dir)
+        if stem.upper().startswith("CHANGELOG_")
+        for number, cells in (records(content, "Sheet1", True) or {}).items()
+        for name, cell in cells.items()
+        if cell
+    ]
+    assert_same_rows(loads.load_manual_changelog(spark, data_dir).where("row_no > 0").collect(), expected)
