@@ -2,8 +2,8 @@
 
 With all shingles ordered from rare to common, two similar sets share at least two shingles within short prefixes.
 *Light* sets find such partners by listing every two-shingle subset of their prefix. *Heavy* sets scan the inverted
-lists of their prefix and count. The size that divides them is the one with the lowest estimated cost, and every
-candidate pair is verified on the whole sets.
+lists of their prefix. The size that divides them is the one with the lowest estimated cost, and every candidate pair
+is verified on the whole sets.
 
 Three steps keep the join small without losing a link. Equal sets take part once. Sets with too many shingles that no
 other set has are left out. And where only groups are wanted, a crowd of near copies is first tied to its most typical
@@ -19,7 +19,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import derive, hash_lists
@@ -38,6 +38,8 @@ WORDS = WordRule(WHITE_SPACE)
 CROWDED_LIST = 16
 LEADERS_PER_SET = 3
 POSTINGS_PER_BLOCK = 1024
+# A subset is a row that is shuffled three times, while an entry of a scanned list is only compared.
+ENTRIES_PER_SUBSET = 20
 
 # Every step ends in a written table, so its shuffle files can go at once rather than pile up.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -155,22 +157,25 @@ class JaccardJoin:
     def _prefix_postings(self, sets: DataFrame, *carried: str) -> DataFrame:
         """One row for each shared shingle, as ``key``, that can be the first or second which two linked sets share.
 
-        ``reach`` is the size of the largest partner for which that shingle, one before it and all after it suffice.
+        ``first_reach`` is the size of the largest partner for which that shingle and all after it suffice. ``reach``
+        allows for one more shingle before it.
         """
+
+        def reach(overlap: str) -> Column:
+            return F.expr(f"bigint({overlap}) * {self._of + self._shared} DIV {self._shared} - size")
+
         prefix = f"slice(shared, 1, {self._slack} + 2 - (size - size(shared)))"
         sized = sets.selectExpr("set_id", "size", *carried, "size(shared) AS n_shared", f"{prefix} AS prefix")
-        overlap = "bigint(n_shared - greatest(place - 1, 0))"
-        reach = F.expr(f"{overlap} * {self._of + self._shared} DIV {self._shared} - size")
-        placed = sized.select("*", F.posexplode("prefix").alias("place", "key"))
-        return placed.withColumn("reach", reach).drop("prefix")
+        reaches = {"first_reach": reach("n_shared - place"), "reach": reach("n_shared - greatest(place - 1, 0)")}
+        return sized.select("*", F.posexplode("prefix").alias("place", "key")).withColumns(reaches).drop("prefix")
 
     def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         others = sets.toDF("other_id", "other_size", "other_shared")
         both = attach(attach(pairs, sets, "set_id"), others, "other_id")
         # Exploding the one value keeps the optimizer from computing the intersection once for each use.
-        measured = both.withColumn("common", F.expr("explode(array(bigint(size(array_intersect(shared, other_shared)))))"))
+        common = F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")).cast("bigint")))
         union = "(size + other_size - common)"
-        return measured.where(f"common * {self._of} >= {union} * {self._shared}").selectExpr(
+        return both.withColumn("common", common).where(f"common * {self._of} >= {union} * {self._shared}").selectExpr(
             "least(set_id, other_id) AS set_id",
             "greatest(set_id, other_id) AS other_id",
             f"common / {union} AS similarity",
@@ -180,12 +185,13 @@ class JaccardJoin:
 def cheapest_boundary(postings: DataFrame) -> int:
     """The set size up to which listing subsets costs less than scanning lists, summed over all sets.
 
-    A light set costs one row per subset, and a heavy one as many as its lists have rivals. Sizes are taken in steps of
-    about a fifth, so the estimate is a few dozen rows.
+    A light set costs its subsets, and a heavy one the entries of the lists that it scans. Sizes are taken in steps
+    of about a fifth, so the estimate is a few dozen rows.
     """
-    rivals = F.expr("if(is_outsider, length - 1, outsiders)")
-    per_set = postings.groupBy("set_id", "size").agg(F.count("*").alias("n"), F.sum(rivals).alias("scanned"))
-    steps = per_set.groupBy(F.floor(F.log2("size") * 4)).agg(F.max("size"), F.expr("sum(n * (n - 1) / 2 - scanned)"))
+    entries = F.expr("if(is_outsider AND least_size <= first_reach, length - 1, 0)")
+    per_set = postings.groupBy("set_id", "size").agg(F.count("*").alias("n"), F.sum(entries).alias("scanned"))
+    extra_cost = F.expr(f"sum({ENTRIES_PER_SUBSET} * n * (n - 1) / 2 - scanned)")
+    steps = per_set.groupBy(F.floor(F.log2("size") * 4)).agg(F.max("size"), extra_cost)
     sizes, extra_costs = zip((0, 0), *sorted(step[1:] for step in steps.collect()), strict=True)
     return min(zip(accumulate(extra_costs), sizes, strict=True))[1]
 
@@ -202,15 +208,17 @@ def _light_pairs(postings: DataFrame, boundary: int) -> DataFrame:
 
 
 def _heavy_pairs(postings: DataFrame, boundary: int) -> DataFrame:
-    """The pairs of a heavy set and any other that meet in at least two inverted lists."""
-    met = _meetings(postings).where(F.col("larger_size") > boundary)
-    return met.groupBy("set_id", "other_id").count().where("count >= 2").drop("count")
+    """The pairs of a heavy set and any other that meet in the list of what could be their first common shingle."""
+    in_reach = postings.where(f"least_size <= first_reach AND greatest(size, first_reach) > {boundary}")
+    met = _meetings(in_reach.withColumn("reach", F.col("first_reach")))
+    return met.where(F.col("larger_size") > boundary).select("set_id", "other_id").distinct()
 
 
 def _contested(postings: DataFrame) -> DataFrame:
     """The postings whose list may hold a partner from another ``family``.
 
-    Each gets the ``length`` of its list, the number of ``outsiders`` to the list's largest family, and ``is_outsider``.
+    Each gets the ``length`` of its list, its ``least_size``, the number of ``outsiders`` to the list's largest family,
+    and ``is_outsider``.
     """
     per_family = postings.groupBy("key", "family").agg(
         F.count("*").alias("n"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
@@ -224,7 +232,7 @@ def _contested(postings: DataFrame) -> DataFrame:
     )
     listed = attach(postings, lists.where("outsiders > 0"), "key")
     hopeful = listed.where("coalesce(least_size <= reach AND size <= most_reach, false)")
-    return hopeful.selectExpr("* EXCEPT (largest, least_size, most_reach)", "family <> largest AS is_outsider")
+    return hopeful.selectExpr("* EXCEPT (largest, most_reach)", "family <> largest AS is_outsider")
 
 
 def _meetings(postings: DataFrame) -> DataFrame:

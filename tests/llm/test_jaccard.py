@@ -92,13 +92,16 @@ def test_a_crowd_of_near_copies_needs_few_comparisons(spark, scratch, monkeypatc
 
 
 def test_the_boundary_follows_the_cost(spark):
-    def postings(set_id, size, prefix, length):
-        return [(set_id, size, length, length - 1, True)] * prefix
-
-    rows = postings(1, 8, 4, length=50) + postings(2, 40, 12, length=50) + postings(3, 400, 102, length=2)
-    schema = "set_id bigint, size bigint, length bigint, outsiders bigint, is_outsider boolean"
-    assert cheapest_boundary(spark.createDataFrame(rows, schema)) == 40
-    assert cheapest_boundary(spark.createDataFrame(postings(2, 40, 12, length=2), schema)) == 0
+    def boundary(*sets, is_outsider=True, least_size=1):
+        rows = [(size, length) for size, length in sets for _ in range(size // 4 + 2)]
+        postings = spark.createDataFrame(rows, "size bigint, length bigint").selectExpr(
+            "*", "size AS set_id", "size AS first_reach", f"{least_size} AS least_size", f"{is_outsider} AS is_outsider"
+        )
+        return cheapest_boundary(postings)
+
+    assert boundary((8, 500), (40, 500), (400, 500)) == 40
+    assert boundary((8, 5000), (40, 5000), (400, 5000)) == 400
+    assert boundary((40, 2)) == boundary((40, 500), is_outsider=False) == boundary((40, 500), least_size=41) == 0
 
 
 def test_one_row_of_each_group_stays(spark, scratch):
