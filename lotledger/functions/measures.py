@@ -36,7 +36,8 @@ def strict_sum(value: Column) -> Column:
 
 def exact_sum(value: Column, scale: int = 10) -> Column:
     """A decimal sum with nulls as 0. It is null only if a mistyped value or the sum is too large for a decimal."""
-    return strict_sum(exact(F.coalesce(value, F.lit(0.0)), scale))
+    largest = F.max(F.abs(value))
+    return F.when(largest.isNull(), 0).when(largest < 10.0 ** (38 - scale), F.try_sum(exact(value, scale)))
 
 
 def control_total(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Gapless numbers and running totals in a global order, without sending all rows to one task.
 
 The rows are cut into ranges of the order. Each range is numbered by itself and shifted by the total of the ranges
-before it.
+before it. Rows from tables of broadcast size are one range, which saves several jobs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import attach
+from lotledger.operators.sizing import comes_from_small_tables
 from lotledger.sinks.scratch import Scratch
 
 
@@ -19,9 +20,12 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str,
 
     ``order`` must tell all rows apart, and the amounts must be whole numbers that are not null.
     """
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if comes_from_small_tables(rows):
+        totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        return rows.repartition(1).withColumn("_range", F.spark_partition_id()).withColumns(totals).drop("_range")
     # Range bounds come from a sample, so the ranges are written down to make both passes see the same ones.
     ranged = scratch.keep(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
         name: F.expr(f"array({', '.join(map(str, offsets))})[_range]") + F.sum(amounts[name]).over(so_far)
         for name, offsets in _totals_before_each_range(ranged, amounts).items()

@@ -21,6 +21,13 @@ def is_broadcast_anyway(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def comes_from_small_tables(rows: DataFrame) -> bool:
+    """Whether all that is scanned for the rows is so little that Spark would broadcast it."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scanned = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
+    return scanned <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame, made_from: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join, given the table that it was reduced from.
 
@@ -36,9 +43,7 @@ def are_few_beside(keys: DataFrame, rows: DataFrame) -> bool:
     The optimizer cannot tell how much a filter or an aggregate leaves, so the keys are measured by a job. That costs
     far less than the shuffle of the rows that it may save.
     """
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scanned = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
-    if scanned <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if comes_from_small_tables(rows):
         return False
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_BROADCAST_ROW
     return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES

@@ -155,7 +155,8 @@ class _Load:
         """Count the accepted files, and the row ids that they use up, in file order."""
         accepted = (F.col("verdict") == gate.ACCEPTED).cast("bigint")
         amounts = {"files_so_far": accepted, "ids_so_far": accepted * F.col("last_row_no")}
-        return replace(judged, verdicts=running_totals(judged.verdicts, FILE_ORDER, amounts, self.scratch))
+        numbered = running_totals(judged.verdicts, FILE_ORDER, amounts, self.scratch)
+        return replace(judged, verdicts=self.scratch.keep(numbered))
 
     def _watermarks(self, change: Change) -> Watermarks:
         """Project keys in facts count too, so that a new member never adopts the facts of a deleted one."""

@@ -89,11 +89,13 @@ def test_chains_of_any_length_end_and_cycles_do_not(spark, scratch):
     assert values(ends, "node", "terminus", "hops") == [(node, *walk(node)) for node in sorted(successors)]
 
 
-def test_numbers_and_totals_run_on_across_partitions(spark, scratch):
+@pytest.mark.parametrize("small_tables", ["-1", "10m"])
+def test_numbers_and_totals_run_on_across_partitions(spark, scratch, small_tables):
     random = Random(7)
     rows = [(number, random.choice(["big", "big", "small", None]), random.randrange(5)) for number in range(500)]
     shuffled = table(spark, "id int, part string, amount int", random.sample(rows, len(rows)))
-    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(spark, many_ranges | {"spark.sql.autoBroadcastJoinThreshold": small_tables}):
         totals = running_totals(shuffled, ["id"], {"total": F.col("amount")}, scratch)
         numbered = number_rows(shuffled, "line", ["id"], scratch, within=["part"])
 
