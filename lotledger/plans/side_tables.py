@@ -28,15 +28,15 @@ def store_side_tables(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse,
 
         def store(feed: Feed) -> None:
             rows, files = read_fields(inbox.rows(feed), feed), inbox.files_of(feed)
-            is_faulty = "error" in files.columns and not files.dropna(subset="error").isEmpty()
-            has_much_to_lose = feed.replaces and feed.table in warehouse
-            if is_faulty:
-                unreadable = findings.unusable_files(files.dropna(subset="error"), F.col("error"))
-                change.append(tables.FINDINGS, run.stamp(unreadable))
-            elif is_faulty := has_much_to_lose and rows.isEmpty():
+            overwrites = feed.replaces and feed.table in warehouse
+            if "error" in files.columns and not (unreadable := files.dropna(subset="error")).isEmpty():
+                change.append(tables.FINDINGS, run.stamp(findings.unusable_files(unreadable, F.col("error"))))
+                if overwrites:
+                    return
+            if overwrites and rows.isEmpty():
                 change.append(tables.FINDINGS, run.stamp(findings.unusable_files(files, F.lit("It has no rows."))))
-            if not (is_faulty and has_much_to_lose):
-                write = change.replace if feed.replaces else change.append
-                write(feed.table, run.stamp(rows.drop("feed", "sector", "name_date")))
+                return
+            write = change.replace if feed.replaces else change.append
+            write(feed.table, run.stamp(rows.drop("feed", "sector", "name_date")))
 
         run_together(warehouse.spark, *(partial(store, feed) for feed in feeds))
