@@ -1,5 +1,7 @@
 """Queries over one small folder of tables, with results worked out by hand. All names and figures are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotledger.queries import audits, checks, corrections, dictionaries, files, history, loads, market, projects
@@ -122,6 +124,19 @@ EXAMPLES = [
 ]
 
 
-@pytest.mark.parametrize(("query", "columns", "expected"), EXAMPLES, ids=[query.__name__ for query, *_ in EXAMPLES])
-def test_query_gives_the_worked_result(spark, folder, query, columns, expected):
-    assert values(query(spark, folder), *columns.split()) == expected
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    """The queries run a few at a time, because none of them keeps the machine busy."""
+
+    def result(query, columns):
+        return values(query(spark, folder), *columns.split())
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(result, query, columns) for query, columns, _ in EXAMPLES}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("example", EXAMPLES, ids=lambda example: example[0].__name__)
+def test_query_gives_the_worked_result(results, example):
+    query, _, expected = example
+    assert results[query].result() == expected
