@@ -14,10 +14,14 @@ WITH texts AS (
     SELECT id AS item_id,
            unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM items
+), placed AS (
+    SELECT id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM split WHERE NOT is_item
 ), passages AS (
-    SELECT id, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM split, (SELECT DISTINCT width FROM items) WHERE NOT is_item
+    SELECT id, width, start, string_agg(word, ' ') OVER onward AS passage
+    FROM placed, (SELECT DISTINCT width FROM items)
+    WINDOW onward AS (PARTITION BY id, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+    QUALIFY start + width - 1 <= n_words
 ), hit_words AS (
     SELECT id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage)
 ), hits AS (
@@ -36,10 +40,13 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM split WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onward AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY start = 1 OR start + 4 <= n_words
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.builders import table
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "digest", "document", "size", "count", "key", "set_id", "row_id", "family", "spans", "ids", "place", "last", "data",
@@ -26,7 +28,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
     """Rows of ``doc_id``, ``text`` and the columns in ``more``, beside columns that the operators must ignore."""
-    return with_clashing_columns(spark.createDataFrame(list(rows), f"doc_id bigint, text string{more}"))
+    return with_clashing_columns(table(spark, f"doc_id bigint, text string{more}", rows).coalesce(2))
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> list[str]:
