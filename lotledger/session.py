@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # The JVM does not compile longer methods. A stage that would need one is faster without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows sent to Python hold whole files or texts, and an idle worker keeps the memory of its largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 SESSION_SETTINGS = {
