@@ -11,7 +11,7 @@ from lotledger.operators.conform import conform, keep_own_measures
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.graphs import follow_to_end
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.sizing import are_few_beside, broadcast_if_small
 from lotledger.operators.versions import ever_current, history_order
 from lotledger.sinks.scratch import Scratch
 
@@ -58,9 +58,10 @@ def with_targets(patches: DataFrame, facts: DataFrame, versions: DataFrame) -> D
     ``orphan`` if it has no fact to correct.
     """
     named = patches.select(*FACT_GRAIN, *ROW_ORDER).dropna(subset=FACT_GRAIN)
-    wanted = broadcast_if_small(named.select(*FACT_GRAIN).distinct(), patches)
-    near = attach(facts.select(*VERSION, *FACT_GRAIN), wanted, FACT_GRAIN, "left_semi").distinct()
-    hits = attach(named, rows_of_versions(near, versions), FACT_GRAIN, "inner")
+    near = facts.select(*VERSION, *FACT_GRAIN)
+    if are_few_beside(wanted := named.select(*FACT_GRAIN), facts):
+        near = attach(near, F.broadcast(wanted), FACT_GRAIN, "left_semi")
+    hits = attach(rows_of_versions(near, versions).distinct(), named, FACT_GRAIN, "inner")
     if "since" in versions.columns:
         turn = F.struct(*FILE_ORDER)
         hits = hits.where((F.isnull("since") | (F.col("since") < turn)) & (F.isnull("until") | (turn < F.col("until"))))
