@@ -28,13 +28,18 @@ def comes_from_small_tables(rows: DataFrame) -> bool:
     return scanned <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's files are known to be within the library's limit for a broadcast."""
+    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, made_from: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join, given the table that it was reduced from.
 
     It is broadcast if that table is known to be small. Otherwise it gets a shuffle of its own, which lets adaptive
     execution split the hot keys of the other side.
     """
-    return F.broadcast(lookup) if estimated_bytes(made_from) <= BROADCAST_LIMIT_BYTES else lookup.hint("rebalance")
+    return F.broadcast(lookup) if fits_broadcast(made_from) else lookup.hint("rebalance")
 
 
 def are_few_beside(keys: DataFrame, rows: DataFrame) -> bool:
