@@ -12,13 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import derive
+from lotledger.llm.bloom import BloomFilter
 from lotledger.llm.documents import DOCUMENT_KEY, keyed, whole_text, without
-from lotledger.llm.words import PUNCTUATION, WHITE_SPACE, WordRule, Words, gram_hashes, scramble
+from lotledger.llm.words import PUNCTUATION, WHITE_SPACE, WordRule, Words, gram_hashes
 from lotledger.operators.joins import attach
 from lotledger.operators.sizing import broadcast_if_small
 from lotledger.sinks.scratch import Scratch
@@ -26,11 +26,7 @@ from lotledger.sinks.scratch import Scratch
 # Runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case.
 WORDS = WordRule(WHITE_SPACE + PUNCTUATION)
 
-# The Bloom filter of the benchmark's fingerprints has at most 32 MB. A fuller one only lets more texts into the join.
-_MAX_FILTER_SLOTS = 1 << 22
-_SLOTS_PER_FINGERPRINT = 4
-
-_SEED = "struct<fingerprint: bigint, mask: bigint, guarantee: int, needed: int, lead: int, context: array<bigint>>"
+_SEED = "struct<fingerprint: bigint, guarantee: int, needed: int, lead: int, context: array<bigint>>"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -55,7 +51,7 @@ def find_contamination(
     seeded = derive(item_texts, "text", partial(_seeds, window_words=window_words), f"seeds array<{_SEED}>")
     seeds = scratch.keep(seeded.select("item_id", F.inline("seeds")))
     guarantees, n_seeds = seeds.agg(F.collect_set("guarantee"), F.count("*")).first()
-    screen = partial(_screen, guarantees=guarantees, bloom_filter=_bloom_filter(seeds, n_seeds))
+    screen = partial(_screen, guarantees=guarantees, bloom_filter=BloomFilter(seeds, F.col("fingerprint"), n_seeds))
     screened = scratch.keep(derive(keyed(docs), "text", screen, "n_words bigint, prints array<bigint>, text string"))
 
     suspects = screened.where("size(prints) > 0")
@@ -109,39 +105,21 @@ def _seeds(texts: pa.Array, window_words: int) -> list[list]:
     def of_item(hashes: np.ndarray) -> Iterator[tuple]:
         needed = min(len(hashes), window_words)
         guarantee = needed if needed == window_words else 1 << max(needed.bit_length() - 1, 0)
-        positions, prints = winnow(Words(hashes, np.array([0, len(hashes)])), guarantee)
-        for position, fingerprint, mask in zip(positions, prints, _bloom_masks(prints), strict=True):
+        for position, fingerprint in zip(*winnow(Words(hashes, np.array([0, len(hashes)])), guarantee), strict=True):
             first = max(position - needed + _gram_length(guarantee), 0)
-            yield fingerprint, mask, guarantee, needed, position - first, hashes[first : position + needed].view("i8")
+            yield fingerprint, guarantee, needed, position - first, hashes[first : position + needed].view("i8")
 
     words = WORDS.split(texts)
     return [[list(of_item(words.hashes[start:end])) for start, end in pairwise(words.bounds)]]
 
 
-def _bloom_masks(prints: np.ndarray) -> np.ndarray:
-    """The six bits that each fingerprint sets in its slot of the filter."""
-    choices, masks = scramble(prints.view(np.uint64)), np.zeros(len(prints), np.uint64)
-    for shift in range(0, 36, 6):
-        masks |= np.uint64(1) << ((choices >> np.uint64(shift)) & np.uint64(63))
-    return masks.view(np.int64)
-
-
-def _bloom_filter(seeds: DataFrame, n_seeds: int) -> Broadcast:
-    slots = np.zeros(min(1 << (n_seeds * _SLOTS_PER_FINGERPRINT).bit_length(), _MAX_FILTER_SLOTS), np.int64)
-    slot = F.col("fingerprint").bitwiseAND(len(slots) - 1).alias("slot")
-    filled = seeds.groupBy(slot).agg(F.bit_or("mask").alias("bits")).toArrow()
-    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(slots)
-
-
-def _screen(texts: pa.Array, guarantees: Sequence[int], bloom_filter: Broadcast) -> tuple:
+def _screen(texts: pa.Array, guarantees: Sequence[int], bloom_filter: BloomFilter) -> tuple:
     """Each text's number of words, its fingerprints that pass the filter, and the text itself if any does."""
-    words, slots = WORDS.split(texts), bloom_filter.value
+    words = WORDS.split(texts)
     passed: list[set[int]] = [set() for _ in range(len(texts))]
     for guarantee in guarantees:
         positions, prints = winnow(words, guarantee)
-        masks = _bloom_masks(prints)
-        passes = slots[prints & (len(slots) - 1)] & masks == masks
+        passes = bloom_filter.admits(prints)
         rows = np.searchsorted(words.bounds, positions[passes], side="right") - 1
         for row, fingerprint in zip(rows.tolist(), prints[passes].tolist(), strict=True):
             passed[row].add(fingerprint)

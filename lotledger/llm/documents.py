@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.llm import bloom
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.sizing import broadcast_if_small, fits_broadcast
 
 # Ids may repeat or be null, so a document is known by its id together with its text.
 DOCUMENT_KEY = ("doc_id", "digest")
@@ -27,11 +28,23 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     """Join a written table to the documents, on the columns of ``DOCUMENT_KEY`` that it has.
 
     The documents' own columns are packed in the struct ``document``, where they clash with nothing. The texts stay
-    where they are if the decisions are small enough to broadcast.
+    where they are if the decisions are small enough to broadcast. Beyond that, a Bloom filter picks out the documents
+    that may have a decision, and only those are shuffled. All are if the decisions would overfill the filter.
     """
     key = [name for name in DOCUMENT_KEY if name in decisions.columns]
     packed = docs.select(F.struct("*").alias("document"), "doc_id", text_digest())
-    return attach(packed, broadcast_if_small(decisions, decisions), key, how)
+    lookup = broadcast_if_small(decisions, decisions)
+    if fits_broadcast(decisions) or (n_decisions := decisions.count()) > bloom.CAPACITY:
+        return attach(packed, lookup, key, how)
+    key_hash = F.xxhash64(*(F.col(name).cast(packed.schema[name].dataType) for name in key))
+    is_concerned = bloom.BloomFilter(decisions, key_hash, n_decisions).passes(key_hash)
+    joined = attach(packed.where(is_concerned), lookup, key, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(packed.where(~is_concerned), True)
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that are in the written table ``wanted``."""
+    return with_decisions(docs, wanted, "left_semi").select("document.*")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -38,3 +38,7 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> list[str]:
 
 def by_id(rows: DataFrame) -> dict:
     return {row[0]: row for row in rows.collect()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotledger.llm import decontamination
+from lotledger.llm import bloom
 from lotledger.llm.decontamination import WORDS, drop_contaminated, find_contamination, winnow
 from lotledger.llm.queries import benchmark_overlap
 from lotledger.llm.statements import BENCHMARK_OVERLAP_SQL
@@ -41,7 +41,7 @@ def test_the_query_agrees_with_its_statement(spark, data_dir):
 def test_every_occurrence_is_found(spark, scratch, monkeypatch, is_huge):
     """A benchmark too large for the filter or for a broadcast must give the same result."""
     if is_huge:
-        monkeypatch.setattr(decontamination, "_MAX_FILTER_SLOTS", 1)
+        monkeypatch.setattr(bloom, "_SLOT_BITS", 0)
         monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", -1)
     draw = random.Random(3)
     passages = [prose(size, size, 6 if size > 4 else 60) for size in (1, 2, 3, 4, 7, 8, 12, 13, 14, 30, 60)]
