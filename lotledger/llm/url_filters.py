@@ -14,6 +14,9 @@ from lotledger.sinks.scratch import Scratch
 # Of entries that are otherwise equal, the one later in this list wins.
 ACTIONS = ("remove", "allow", "block")
 
+# A pattern with more rules than this has them sliced by time. That changes the work, never a verdict.
+BUSY_PATTERN_RULES = 64
+
 _HOST_AND_PATH = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 
@@ -27,6 +30,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     Returns ``list_name``, the ``pattern`` in normal form, ``action``, ``valid_from`` and an exclusive ``valid_to``
     that is null while the rule holds. Restating a rule extends its interval, so daily copies of a list cost nothing.
+
+    A pattern's history is put in order month by month, in separate tasks. Only the first and last interval of each
+    month then meet those of the other months.
     """
     labels, segments = _labels_and_segments(F.col("pattern"))
     never = F.lit(None).cast(entries.schema["listed_at"].dataType)
@@ -40,19 +46,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     winner = F.max(F.struct("strength", F.isnull("expires_at").alias("lasts"), "expires_at")).alias("entry")
     changes = stated.groupBy("list_name", "pattern", F.col("listed_at").alias("valid_from")).agg(winner)
 
-    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
+    action = F.element_at(F.lit(list(ACTIONS)), F.col("entry.strength").cast("int"))
+    is_void = F.expr("entry.expires_at <= valid_from").eqNullSafe(True)
     periods = changes.withColumns({
-        "action": F.element_at(F.lit(list(ACTIONS)), F.col("entry.strength").cast("int")),
-        "valid_to": F.least(F.lead("valid_from").over(history), "entry.expires_at"),
-    }).where("action <> 'remove' AND coalesce(valid_from < valid_to, true)")
-    continues = F.lag(F.struct("action", F.col("valid_to").alias("valid_from"))).over(history).eqNullSafe(
-        F.struct("action", "valid_from")
-    )
-    spells = periods.withColumn("is_new", ~continues).withColumn("spell", F.count_if("is_new").over(history))
-    merged = spells.groupBy("list_name", "pattern", "action", "spell").agg(
-        F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to")
-    )
-    return merged.drop("spell")
+        "action": F.when(is_void, "remove").otherwise(action),
+        "valid_to": F.when(~is_void, F.col("entry.expires_at")),
+        "month": F.trunc("valid_from", "month"),
+    })
+    monthly = _spells(periods, "list_name", "pattern", "month").withColumn("month", F.expr("if(is_outer, NULL, month)"))
+    return _spells(monthly, "list_name", "pattern", "month").where("action <> 'remove'").drop("month", "is_outer")
 
 
 def judge_captures(captures: DataFrame, intervals: DataFrame, scratch: Scratch) -> DataFrame:
@@ -65,7 +67,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, scratch: Scratch)
     rules every capture is unlisted.
 
     The as-of join is an equi-join on the patterns that could cover a URL, as deep as the lists go. The rules are
-    broadcast if they are small. Otherwise adaptive execution splits the captures of a busy host.
+    broadcast if they are small. Otherwise adaptive execution splits the captures of a busy host. Where a pattern has
+    many rules, a slice of time is part of the key, so that a capture meets about the square root of their number.
     """
     labels, segments = _labels_and_segments(F.col("pattern"))
     rules = scratch.keep(intervals.withColumns({"n_labels": F.size(labels), "n_segments": F.size(segments)}))
@@ -79,8 +82,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, scratch: Scratch)
         f"explode(sequence(0, least(size(segments), {most_segments or 0}))) AS down",
     )
     covering = _pattern(F.expr("slice(labels, -up, up)"), F.expr("slice(segments, 1, down)")).alias("covering")
-    holds = F.expr("covering = pattern AND valid_from <= fetched_at AND coalesce(fetched_at < valid_to, true)")
-    active = depths.select("url", "fetched_at", covering).join(broadcast_if_small(rules, rules), holds)
+    active = _as_of(depths.select("url", "fetched_at", covering), rules, scratch)
     precedence = F.struct("n_labels", "n_segments", "action", "valid_from", "list_name", "pattern", "valid_to")
     deciding = active.groupBy("url", "fetched_at").agg(F.max(precedence).alias("rule"))
 
@@ -96,6 +98,47 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, scratch: Scratch)
     return judged.select("page_id", "url", "fetched_at", verdict.alias("verdict"), *rule)
 
 
+def _spells(periods: DataFrame, *history_key: str) -> DataFrame:
+    """End each period where the next of its history starts, and merge those that carry on with the same action.
+
+    ``is_outer`` marks the first and the last of a history.
+    """
+    history = Window.partitionBy(*history_key).orderBy("valid_from")
+    following = F.lead("valid_from").over(history)
+    ended = periods.withColumns({
+        "valid_to": F.least(following, "valid_to"),
+        "is_outer": following.isNull() | F.lag("valid_from").over(history).isNull(),
+    })
+    before = F.lag(F.struct("action", F.col("valid_to").alias("valid_from"))).over(history)
+    marked = ended.withColumn("is_new", ~before.eqNullSafe(F.struct("action", "valid_from")))
+    spells = marked.withColumn("spell", F.count_if("is_new").over(history)).groupBy(*history_key, "action", "spell")
+    return spells.agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+        F.bool_or("is_outer").alias("is_outer"),
+    ).drop("spell")
+
+
+def _as_of(lookups: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each lookup (``covering``, ``fetched_at``) with the written rules for that pattern that held at that time."""
+    holds = F.expr("covering = pattern AND valid_from <= fetched_at AND coalesce(fetched_at < valid_to, true)")
+    busy = scratch.keep(rules.groupBy("pattern").count().where(F.col("count") > BUSY_PATTERN_RULES))
+    if busy.isEmpty():
+        return lookups.join(broadcast_if_small(rules, rules), holds)
+    # Cutting at a random share of the rules' own starts gives even slices, however the changes bunch in time.
+    starts = attach(rules, busy, "pattern", "inner").where("pmod(xxhash64(valid_from), ceil(sqrt(count))) = 0")
+    cuts = scratch.keep(starts.groupBy("pattern").agg(F.collect_set("valid_from").alias("cuts")))
+    cuts = broadcast_if_small(cuts, cuts)
+
+    def slice_at(time: str) -> Column:
+        return F.expr(f"coalesce(array_size(filter(cuts, cut -> coalesce(cut <= {time}, true))), 0)")
+
+    spanned = F.explode(F.sequence(slice_at("valid_from"), slice_at("valid_to")))
+    sliced = scratch.keep(attach(rules, cuts, "pattern").withColumn("rule_slice", spanned).drop("cuts"))
+    placed = attach(lookups, cuts.toDF("covering", "cuts"), "covering").withColumn("slice", slice_at("fetched_at"))
+    return placed.drop("cuts").join(broadcast_if_small(sliced, sliced), holds & F.expr("slice = rule_slice"))
+
+
 def _labels_and_segments(url: Column) -> tuple[Column, Column]:
     host, path = F.lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     return F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")

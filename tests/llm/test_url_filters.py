@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from lotledger.llm import url_filters
 from lotledger.llm.url_filters import ACTIONS, judge_captures, validity_intervals
 from lotledger.operators import sizing
 from tests.llm.corpus import by_id, with_clashing_columns
@@ -57,6 +58,27 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, scratch, monkeypatch, broad
     assert [found[page_id].verdict for page_id, _, _ in rows] == [replayed(*row[1:], entries) for row in rows]
 
 
+@pytest.mark.parametrize("busy_rules", [0, 64])
+def test_a_pattern_that_changes_for_years_is_judged_in_slices(spark, scratch, monkeypatch, busy_rules):
+    monkeypatch.setattr(url_filters, "BUSY_PATTERN_RULES", busy_rules)
+    draw, entries = random.Random(3), [("C", "x.test", "allow", 450, None), ("A", "y.test", "block", 31, 400)]
+    for start in (draw.randrange(1, 900) for _ in range(700)):
+        pattern, end = draw.choice(["x.test"] * 9 + ["x.test/p"]), draw.choice([None, start + draw.randrange(70)])
+        entries.append((draw.choice("AB"), pattern, draw.choice(ACTIONS), start, end))
+    urls = ("https://x.test", "https://x.test/p", "https://y.test")
+    rows = [(3 * fetched + place, url, fetched) for fetched in range(980) for place, url in enumerate(urls)]
+    found = by_id(judge_captures(captures_of(spark, rows), intervals_of(spark, entries), scratch))
+    assert [found[page_id].verdict for page_id, _, _ in rows] == [replayed(*row[1:], entries) for row in rows]
+
+
+def test_intervals_run_across_months(spark):
+    entries = [("A", "x.test", "block", start, start + 2) for start in range(200)]
+    entries += [("A", "x.test", "allow", 200, None), ("A", "x.test", "block", 500, 499)]
+    assert sorted(row[2:] for row in intervals_of(spark, entries).collect()) == [
+        ("allow", day(200), day(500)), ("block", day(0), day(200)),
+    ]
+
+
 def test_restated_rules_make_one_interval_and_unusable_entries_none(spark):
     entries = [("A", "X.test.", "block", start, start + 1) for start in (1, 2, 2, 3, 6)]
     entries += [(None, "http://y.test/p/", "ALLOW", 1, None), (None, "y.test/p", "remove", 1, None)]
