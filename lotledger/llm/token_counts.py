@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import derive
-from lotledger.llm.documents import DOCUMENT_KEY, text_digest, whole_text
+from lotledger.llm.documents import DOCUMENT_KEY, among, text_digest, whole_text, without
 from lotledger.operators.joins import attach
 from lotledger.sinks.folders import Location
 from lotledger.sinks.scratch import Scratch
@@ -33,8 +33,9 @@ def count_tokens(
     """Each document's ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, without special tokens or truncation.
 
     Digests of the texts are joined to the stored counts. Each missing text is encoded once, however many copies it
-    has, and appended to the cache. With nothing missing, the texts are read once and never shuffled. A null text is
-    an empty one and has no tokens. Every input row gives one row, however long; other columns are ignored.
+    has, and appended to the cache. The texts to encode are picked out by the shorter of two lists, theirs or that of
+    all others, so that few texts move whether the cache is cold or warm. A null text is an empty one and has no
+    tokens. Every input row gives one row, however long; other columns are ignored.
 
     Args:
         tokenizer_path: a sentencepiece ``.model`` or a tokenizers ``.json`` file. Executors need no copy.
@@ -54,14 +55,17 @@ def count_tokens(
         return spark.read.schema(_CACHE_SCHEMA).parquet(partition)
 
     texts = docs.select("doc_id", F.coalesce(normalise(whole_text()), F.lit("")).alias("text"))
-    texts = texts.select("*", text_digest())
-    sizes = scratch.keep(texts.select(*DOCUMENT_KEY, F.octet_length("text").cast("bigint").alias("n_bytes")))
+    sizes = scratch.keep(texts.select("doc_id", text_digest(), F.octet_length("text").cast("bigint").alias("n_bytes")))
     distinct = sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     misses = scratch.keep(distinct.join(stored(), "digest", "left_anti"))
-    if not misses.isEmpty():
-        missed = attach(texts, misses, DOCUMENT_KEY, "left_semi").select("digest", "text")
+    if n_misses := misses.count():
+        if 2 * n_misses <= sizes.count():
+            missed = among(texts, misses)
+        else:
+            others = attach(sizes.select(*DOCUMENT_KEY), misses, DOCUMENT_KEY, "left_anti")
+            missed = without(texts, scratch.keep(others))
         counter = counter_type(spark.sparkContext.broadcast(model))
-        counts = derive(missed, "text", counter.count, "n_tokens bigint").distinct()
+        counts = derive(missed.select(text_digest(), "text"), "text", counter.count, "n_tokens bigint").distinct()
         counts.write.mode("append").parquet(partition)
     known = stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return attach(sizes, known, "digest").drop("digest")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.queries import COUNTING_MODEL, document_token_counts, tokenizer_file
 from lotledger.llm.token_counts import count_tokens
+from lotledger.operators import sizing
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -50,6 +51,18 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, scratch, tmp_path,
     assert spark.read.parquet(forged).count() == 4
 
 
+@pytest.mark.parametrize("n_cached", [10, 250])
+def test_cold_and_warm_caches_beyond_the_broadcast_limit(
+    spark, scratch, tmp_path, monkeypatch, model, library_count, n_cached
+):
+    rows = [(doc_id, " ".join(prose(doc_id % 300, 9))) for doc_id in range(400)]
+    count_tokens(documents(spark, rows[:n_cached]), model, str(tmp_path), scratch)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", -1)
+    counts = by_id(count_tokens(documents(spark, rows), model, str(tmp_path), scratch))
+    assert [counts[doc_id].n_tokens for doc_id, _ in rows] == [library_count(text) for _, text in rows]
+    assert spark.read.parquet(str(tmp_path)).count() == 300
+
+
 def test_each_tokenizer_has_counts_of_its_own(spark, scratch, tmp_path, model):
     docs, other = documents(spark, enumerate(ODD_TEXTS)), tokenizer_file("byte_bpe_50k.json")
     count_tokens(docs, model, str(tmp_path), scratch)
