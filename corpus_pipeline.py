@@ -21,8 +21,7 @@ from lotledger.sources.tables import Tables
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample towards the documents that ``labels`` calls good. Null and blank texts go; repeats share their fate."""
-    scratch = Scratch(spark)
-    return keep_selected(docs, select_by_quality(docs, Tables(spark, sf_dir)["labels"], scratch), scratch)
+    return keep_selected(docs, select_by_quality(docs, Tables(spark, sf_dir)["labels"], Scratch(spark)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,16 +7,17 @@ draws ``k`` documents without replacement in proportion to their weights.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.batches import derive, map_partitions
-from lotledger.llm.documents import DOCUMENT_KEY, keyed, whole_text, without
+from lotledger.llm.batches import bounded, derive, map_partitions
+from lotledger.llm.documents import DOCUMENT_KEY, keyed, text_digest, whole_text
 from lotledger.llm.sampling import kth_largest
 from lotledger.llm.words import PUNCTUATION, WHITE_SPACE, WordRule, gram_hashes
 from lotledger.operators.joins import attach
@@ -32,6 +33,22 @@ _DITTO = 1
 _KEY_UNITS = 2**24
 
 
+@dataclass(frozen=True)
+class Draw:
+    """Made by ``resample``.
+
+    Attributes:
+        decisions: each row's ``doc_id``, ``digest``, ``log_weight``, the ``gumbel_key`` with the noise added, and
+            whether it is ``selected``.
+        cut_off: the lowest key that is selected, in whole units; None if nothing is.
+    """
+
+    decisions: DataFrame
+    log_ratios: Broadcast
+    seed: int
+    cut_off: int | None
+
+
 def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, buckets: int = 16_384, prior: float = 20.0) -> np.ndarray:
     """For each bucket of n-grams, the log of its probability in the target documents over that in all documents.
 
@@ -50,25 +67,24 @@ def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, buckets: int = 16_384
     return log_ratios
 
 
-def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, scratch: Scratch, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, scratch: Scratch, seed: int = 0) -> Draw:
     """Draw ``share`` of the documents, rounded up, by their importance weights.
 
-    Returns ``doc_id``, ``digest``, ``log_weight``, the ``gumbel_key`` with the noise added, and whether the document is
-    ``selected``. A text without tokens, or a null one, has no weight, does not count and is never selected. The noise
-    is a hash of the seed, the id and the text, so every run draws the same documents. Repeated rows tie, and all that
-    tie for the last place are selected. Every input row gives one row, however long; other columns are ignored.
+    A text without tokens, or a null one, has no weight, does not count and is never selected. The noise is a hash of
+    the seed, the id and the text, so every run draws the same documents. Repeated rows tie, and all that tie for the
+    last place are selected. Every input row gets one decision, however long; other columns are ignored.
     """
-    weigh = partial(_weigh, log_ratios=docs.sparkSession.sparkContext.broadcast(log_ratios))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT_KEY), 12) + 0.5) / 2.0**52
-    units = F.floor((F.col("log_weight") - F.log(-F.log(uniform))) * _KEY_UNITS)
-    drawn = scratch.keep(derive(keyed(docs), "text", weigh, "log_weight double").withColumn("units", units))
+    model = docs.sparkSession.sparkContext.broadcast(log_ratios)
+    weighed = derive(keyed(docs), "text", lambda texts: [_weigh(texts, model)], "log_weight double")
+    drawn = scratch.keep(weighed.withColumn("units", _gumbel_units(F.col("log_weight"), F.col("digest"), seed)))
     wanted = math.ceil(round(share * drawn.where("units IS NOT NULL").count(), 6))
-    selected = F.col("units") >= kth_largest(drawn, "units", wanted) if wanted else F.lit(False)
+    cut_off = kth_largest(drawn, "units", wanted) if wanted else None
     key = (F.col("units") / _KEY_UNITS).alias("gumbel_key")
-    return drawn.select(*DOCUMENT_KEY, "log_weight", key, F.coalesce(selected, F.lit(False)).alias("selected"))
+    selected = (F.col("units") >= cut_off).eqNullSafe(True).alias("selected")
+    return Draw(drawn.select(*DOCUMENT_KEY, "log_weight", key, selected), model, seed, cut_off)
 
 
-def select_by_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch, seed: int = 0) -> DataFrame:
+def select_by_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch, seed: int = 0) -> Draw:
     """``resample`` towards the documents that ``labels`` (``doc_id``, ``quality``) marks with 1.
 
     As many are drawn as the labels suggest are good, plus one standard error of that estimate, since losing good text
@@ -85,9 +101,24 @@ def select_by_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch, seed
     return resample(docs, log_ratios, min(share + error, 1.0), scratch, seed)
 
 
-def keep_selected(docs: DataFrame, draw: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``resample`` selected."""
-    return without(docs, scratch.keep(draw.where("NOT selected").select(*DOCUMENT_KEY)))
+def keep_selected(docs: DataFrame, draw: Draw) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that the draw selects.
+
+    Each text is weighed again and held against the cut-off, so nothing is joined and no text is shuffled, however
+    many are rejected. Documents that arrive after the draw can be judged in the same way.
+    """
+    model = draw.log_ratios
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.float64()), *(_weigh(part, model) for part in bounded(texts))])
+
+    log_weight = F.arrow_udf(weigh, "double")(whole_text())
+    return docs.where(_gumbel_units(log_weight, text_digest(), draw.seed) >= draw.cut_off)
+
+
+def _gumbel_units(log_weight: Column, digest: Column, seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", digest), 12) + 0.5) / 2.0**52
+    return F.floor((log_weight - F.log(-F.log(uniform))) * _KEY_UNITS)
 
 
 def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -116,7 +147,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator
     yield used, raw[used], target[used]
 
 
-def _weigh(texts: pa.Array, log_ratios: Broadcast) -> list[pa.Array]:
+def _weigh(texts: pa.Array, log_ratios: Broadcast) -> pa.Array:
     rows, features = _features(texts, len(log_ratios.value))
     weights = np.bincount(rows, log_ratios.value[features], len(texts))
-    return [pa.array(weights, pa.float64(), mask=np.bincount(rows, minlength=len(texts)) == 0)]
+    return pa.array(weights, pa.float64(), mask=np.bincount(rows, minlength=len(texts)) == 0)

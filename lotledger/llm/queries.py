@@ -102,7 +102,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against those labelled good, and whether it is drawn."""
     tables = Tables(spark, data_dir)
-    return select_by_quality(_documents(tables), tables["labels"], Scratch(spark)).drop("digest")
+    return select_by_quality(_documents(tables), tables["labels"], Scratch(spark)).decisions.drop("digest")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.importance import fit_log_ratios, keep_selected, resample, select_by_quality
 from lotledger.llm.queries import quality_selection
 from lotledger.llm.sampling import kth_largest
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, plan_of, prose
 
 
 def labels_of(spark, rows):
@@ -18,7 +18,7 @@ def labels_of(spark, rows):
 def test_held_out_labels_are_met(spark, scratch, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     draw = select_by_quality(docs.where("text IS NOT NULL"), labels.where("doc_id % 3 > 0"), scratch)
-    held_out = draw.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    held_out = draw.decisions.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("selected").cast("double"))).collect())
     assert kept[1] > 0.95
     assert kept[0] < 0.25
@@ -28,7 +28,7 @@ def test_held_out_labels_are_met(spark, scratch, data_dir):
 def test_documents_are_drawn_in_proportion_to_their_weights(spark, scratch):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'good', 'poor') AS text")
     log_ratios = fit_log_ratios(docs, docs.where("doc_id % 2 = 0 OR doc_id % 6 = 1"))
-    draw = resample(docs, log_ratios, 0.05, scratch)
+    draw = resample(docs, log_ratios, 0.05, scratch).decisions
     weights = sorted(row[0] for row in draw.select("log_weight").distinct().collect())
     assert weights == pytest.approx([math.log(0.5), math.log(1.5)], abs=0.01)
     chosen = {row.doc_id for row in draw.where("selected").collect()}
@@ -36,7 +36,7 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark, scratch):
     assert sum(doc_id % 2 == 0 for doc_id in chosen) / 3000 == pytest.approx(0.745, abs=0.03)
 
     def again(docs, seed):
-        return {row.doc_id for row in resample(docs, log_ratios, 0.05, scratch, seed).where("selected").collect()}
+        return {row.doc_id for row in keep_selected(docs, resample(docs, log_ratios, 0.05, scratch, seed)).collect()}
 
     assert again(docs.repartition(3), seed=0) == chosen != again(docs, seed=1)
 
@@ -48,24 +48,26 @@ def test_odd_rows_have_defined_results(spark, scratch):
     labels = labels_of(spark, [*((seed, 1) for seed in range(7)), (0, 0), (7, None), (8, 0), (None, 1), (99, 0)])
     log_ratios = fit_log_ratios(docs, labels.where("quality = 1"), buckets=256)
     draw = resample(docs.where("doc_id IS NOT NULL"), log_ratios, 9 / 11, scratch)
-    kept = keep_selected(docs.where("doc_id IS NOT NULL"), draw, scratch)
+    kept = keep_selected(docs.where("doc_id IS NOT NULL"), draw)
+    assert "Exchange" not in plan_of(kept)
     assert kept.dtypes == docs.dtypes
     assert sorted(row[:2] for row in kept.collect()) == [good[0], *good]
 
-    weighed = by_id(select_by_quality(docs, labels, scratch))
+    weighed = by_id(select_by_quality(docs, labels, scratch).decisions)
     assert math.isfinite(weighed[None].log_weight)
     assert [weighed[doc_id][2:] for doc_id in (10, 11)] == [(None, None, False)] * 2
 
 
 def test_rows_that_tie_for_the_last_place_are_all_selected(spark, scratch):
     draw = resample(documents(spark, [(1, "same")] * 4), np.zeros(16), 0.25, scratch)
-    assert [row.selected for row in draw.collect()] == [True] * 4
+    assert [row.selected for row in draw.decisions.collect()] == [True] * 4
 
 
 def test_empty_tables(spark, scratch):
-    assert select_by_quality(documents(spark, []), labels_of(spark, [(1, 1)]), scratch).count() == 0
+    nothing = select_by_quality(documents(spark, []), labels_of(spark, [(1, 1)]), scratch)
+    assert nothing.decisions.count() == keep_selected(documents(spark, [(1, "a")]), nothing).count() == 0
     draw = select_by_quality(documents(spark, [(1, "a"), (2, "b c")]), labels_of(spark, []), scratch)
-    assert [(row.log_weight, row.selected) for row in draw.collect()] == [(0, True)] * 2
+    assert [(row.log_weight, row.selected) for row in draw.decisions.collect()] == [(0, True)] * 2
 
 
 @pytest.mark.parametrize("k", [1, 2, 250, 503, 600])
