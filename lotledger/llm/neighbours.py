@@ -6,7 +6,8 @@ query reads the files of its own nearest pivots, ranks what it finds there by Sp
 scores for the best of it.
 
 The index is cut into shards by a hash of the id, and queries into blocks. A task holds one shard and one block, so its
-size does not depend on the data, however many vectors are alike.
+size is bounded, however many vectors are alike. Each side is shuffled once for every part of the other. So as soon as
+there are enough parts to keep a cluster busy, they grow in size rather than in number, up to what a task can hold.
 """
 
 import math
@@ -24,7 +25,9 @@ from lotledger.llm.batches import derive
 from lotledger.llm.sampling import sample_distinct
 from lotledger.sinks.scratch import Scratch
 
-QUERIES_PER_BLOCK = 1024
+# The most that a task holds: a shard with its inverted files, and a block.
+SHARD_BYTES = 256 << 20
+QUERIES_PER_BLOCK = 16_384
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class PermutationIndex:
                 search is exact.
         """
         usable = _one_per_id(_usable(queries).where(F.size("embedding") == self.pivots.value.shape[1]))
-        blocks = max(math.ceil(usable.count() / QUERIES_PER_BLOCK), 1)
+        blocks = count_parts(usable.count(), smallest=1024, largest=QUERIES_PER_BLOCK, enough=2)
         asked = _dealt(_with_nearest_pivots(usable, self.pivots, probed), "block", blocks, "shard", self.shards)
         stored = _dealt(self.entries, "shard", self.shards, "block", blocks)
         found = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
@@ -71,13 +74,14 @@ class PermutationIndex:
 
 
 def build_index(
-    vectors: DataFrame, scratch: Scratch, n_pivots: int = 2048, posted: int = 64, shard_size: int = 4096
+    vectors: DataFrame, scratch: Scratch, n_pivots: int = 2048, posted: int = 64, shard_size: int | None = None
 ) -> PermutationIndex:
     """Index every row of ``vectors`` (``vec_id``, ``embedding``) under its ``posted`` nearest pivots.
 
     The pivots are a reproducible sample of at most ``n_pivots`` distinct vectors. Rows take no part if their id is
     null, or their vector is null, zero, not of the commonest length, or has a null or non-finite component. Of rows
-    with one id, that with the smallest vector counts.
+    with one id, that with the smallest vector counts. Shards grow to about ``shard_size`` vectors, by default as many
+    as fit in ``SHARD_BYTES``.
     """
     usable = _usable(vectors).withColumn("length", F.size("embedding"))
     commonest = usable.groupBy("length").count().orderBy(F.desc("count"), "length").first()
@@ -86,7 +90,14 @@ def build_index(
     sample = sample_distinct(usable, "embedding", "length", n_pivots, max_groups=1).get(length, [[1.0]])
     pivots = vectors.sparkSession.sparkContext.broadcast(_directions(np.array(sample)))
     entries = scratch.keep(_with_nearest_pivots(_one_per_id(usable), pivots, posted))
-    return PermutationIndex(pivots, entries, max(math.ceil(n_vectors / shard_size), 1))
+    bytes_in_task = 12 * length + 32 * posted
+    shards = count_parts(n_vectors, smallest=4096, largest=shard_size or SHARD_BYTES // bytes_in_task, enough=16)
+    return PermutationIndex(pivots, entries, shards)
+
+
+def count_parts(n_rows: int, smallest: int, largest: int, enough: int) -> int:
+    """Parts have ``smallest`` rows until there are ``enough`` of them, and then grow to ``largest``."""
+    return max(min(math.ceil(n_rows / smallest), enough), math.ceil(n_rows / largest), 1)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lotledger.llm import neighbours
-from lotledger.llm.neighbours import build_index
+from lotledger.llm.neighbours import build_index, count_parts
 from lotledger.llm.queries import nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
 
@@ -58,6 +58,11 @@ def test_unsound_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, scrat
     assert [row.query_id for row in found] == [1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4]
 
 
+@pytest.mark.parametrize(("n_rows", "parts"), [(0, 1), (10, 1), (25, 3), (300, 4), (400, 4), (10**6, 10**4)])
+def test_parts_grow_in_size_before_they_grow_in_number(n_rows, parts):
+    assert count_parts(n_rows, smallest=10, largest=100, enough=4) == parts
+
+
 def test_nothing_to_find(spark, scratch):
     one, none = vectors_of(spark, [(1, [1.0])]), vectors_of(spark, [])
     for stored, asked in [(one, one), (one, none), (none, one), (none, none)]:
