@@ -9,6 +9,7 @@ _BYTES_PER_BROADCAST_ROW = 48
 # Cleaning costs far more per byte than scanning, so a table that Spark would scan in a few tasks is worth spreading.
 _BYTES_PER_CLEANING_TASK = 256 * 1024
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+_BYTES_PER_BUCKET = 64 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,9 +24,19 @@ def is_broadcast_anyway(rows: DataFrame) -> bool:
 
 def comes_from_small_tables(rows: DataFrame) -> bool:
     """Whether all that is scanned for the rows is so little that Spark would broadcast it."""
+    return sum(_scan_sizes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def bucket_count(table: DataFrame) -> int:
+    """Enough buckets for a task to hold one, as far as the table's size is known, and to keep all tasks busy."""
+    spark = table.sparkSession
+    known = sum(size for size in _scan_sizes(table) if size < spark._jconf.defaultSizeInBytes())
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), known // _BYTES_PER_BUCKET)
+
+
+def _scan_sizes(rows: DataFrame) -> list[int]:
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scanned = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
-    return scanned <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return [int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size())]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -54,8 +65,15 @@ def are_few_beside(keys: DataFrame, rows: DataFrame) -> bool:
     return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_few(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Prepare ``keys`` for a join by which ``rows`` are picked: they are broadcast if they ``are_few_beside`` those."""
+    return F.broadcast(keys) if are_few_beside(keys, rows) else keys
+
+
 def spread(table: DataFrame, *row_key: str) -> DataFrame:
     """Give a small table enough tasks to keep the cores busy. A large one has them already and is not shuffled."""
+    if table.isStreaming:
+        return table
     size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_CLEANING_TASK)
     return table.repartition(tasks, *row_key) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else table

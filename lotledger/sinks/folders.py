@@ -41,11 +41,15 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def make_folder(self) -> None:
+        """Create the folder unless it exists."""
+        self._file_system.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self._path.toString())
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
     def remove_temporary_folder(self) -> None:

@@ -5,15 +5,18 @@ small file to ``_commits`` that lists its subfolders. Readers open only listed s
 therefore shows nothing, its retry stores nothing twice, and a table can be replaced while it is being read. Nothing is
 ever deleted; ``Warehouse.unused_folders`` tells a retention job what may go.
 
+A table's subfolders are its *parts*. A job can read some of them alone, and write a new one in place of some.
+
 Two commits exclude each other only where a rename refuses to overwrite, as on HDFS. Elsewhere, and on object stores in
 particular, run one writing application at a time.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,12 @@ from pyspark.sql.types import StructType
 from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import union_all
 from lotledger.sinks.folders import Location
+from lotledger.sinks.layouts import Layout
+
+# The column that tells which part a row was read from, and its value for the rows of a base table.
+PART = "part"
+BASE_PART = "base"
+_SUBFOLDER = "write"
 
 # CSV in which every cell survives as it is: padding, line breaks and quotes, and null apart from empty text.
 # Where an option must name a character that is to have no effect, it names a Unicode noncharacter.
@@ -34,7 +43,6 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 # The reader nulls every field equal to ``nullValue``, quoted or not. Only absent fields are meant to be null.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\ufdd0"}}
 # Spark would put empty text in the same folder as null.
@@ -42,6 +50,9 @@ _EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"
 # Each full bundle of commits is also kept in one file, so that a long history opens quickly.
 COMMITS_PER_BUNDLE = 100
 
+_committing = Lock()
+_listeners: dict[SparkSession, tuple[str, Callable[[set[str]], None]]] = {}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -73,6 +84,17 @@ class _Write:
     file_format: str
     schema: str
     partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
+    buckets: int = 0
+    instead_of: Sequence[str] = ()
+
+    @property
+    def part(self) -> str:
+        return self.subfolder.removeprefix(f"{_SUBFOLDER}=")
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
 
 
 @dataclass(frozen=True)
@@ -106,15 +128,30 @@ class Warehouse:
         self._known_commits: tuple[_Commit, ...] = ()
 
     def __contains__(self, table: str) -> bool:
-        return bool(self._live_writes(table)) or table in self._base
+        return bool(self.parts(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's committed rows."""
-        writes = self._live_writes(table)
-        has_base = table in self._base and not any(write.replaces for write in writes)
-        if not writes and not has_base:
-            raise KeyError(f"The warehouse at {self.root} has no table {table!r}.")
-        return union_all([*([self._base[table]] if has_base else []), *self._open(writes)])
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's committed rows, or those of some ``parts``. Other parts are not opened, but add their columns."""
+        return self._read(table, parts).drop(_SUBFOLDER)
+
+    def read_parts(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """``read``, with each row's part in the column ``PART``."""
+        return self._read(table, parts).withColumnRenamed(_SUBFOLDER, PART)
+
+    def parts(self, table: str, since: int | None = None) -> list[str]:
+        """The table's parts, oldest first; or only those committed since the warehouse was at a ``position``."""
+        writes = self._writes(table, since or 0)
+        parts = dict.fromkeys([BASE_PART] if since is None and table in self._base else [])
+        for write in writes:
+            for replaced in list(parts) if write.replaces else write.instead_of:
+                parts.pop(replaced, None)
+            parts[write.part] = None
+        return list(parts)
+
+    def layout(self, table: str) -> Layout | None:
+        """How the table was last written."""
+        writes = self._writes(table)
+        return Layout(writes[-1].partition_by, writes[-1].sort_by, writes[-1].buckets) if writes else None
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The table's committed rows, or no rows before its first write."""
@@ -122,8 +159,7 @@ class Warehouse:
 
     def written_since(self, position: int, table: str) -> list[DataFrame]:
         """What has been committed to the table since the warehouse was at ``position``."""
-        commits = self._commits()[position:]
-        return self._open([write for commit in commits for write in commit.writes if write.table == table])
+        return [rows.drop(_SUBFOLDER) for rows in self._open(self._writes(table, position))]
 
     def position(self) -> int:
         """The number of commits so far."""
@@ -139,7 +175,7 @@ class Warehouse:
         writes = [write for commit in commits for write in commit.writes if write.table == table]
         if not writes:
             raise KeyError(f"Run {run.id!r} has committed nothing to {table!r}.")
-        return union_all(self._open(writes))
+        return union_all(self._open(writes)).drop(_SUBFOLDER)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's committed files, for readers outside Spark."""
@@ -158,6 +194,10 @@ class Warehouse:
         """Start a set of writes that is committed at the end of a ``with`` block, unless the block fails."""
         return Change(self, job, run)
 
+    def follow(self, listener: Callable[[set[str]], None]) -> None:
+        """Report the tables of each commit that this application makes here. A session has one listener at a time."""
+        _listeners[self.spark] = self.root, listener
+
     def log(
         self, table: str, rows: DataFrame, run: Run, partition_by: Sequence[str] = (), job: str | None = None
     ) -> DataFrame:
@@ -165,7 +205,7 @@ class Warehouse:
         job = job or f"log {table}"
         if not self.is_done(job, run):
             with self.change(job, run) as change:
-                change.append(table, run.stamp(rows), partition_by)
+                change.append(table, run.stamp(rows), Layout(partition_by))
         return self.written_by(run, table, job).select(rows.columns)
 
     def _commit_file(self, number: int) -> Location:
@@ -192,30 +232,51 @@ class Warehouse:
             bundled = [*after, commit][-COMMITS_PER_BUNDLE:]
             self._bundle_file(len(after)).create(json.dumps(list(map(asdict, bundled))), draft_suffix)
 
+    def _read(self, table: str, parts: Collection[str] | None) -> DataFrame:
+        if not (live := self.parts(table)):
+            raise KeyError(f"The warehouse at {self.root} has no table {table!r}.")
+        wanted = {*(live if parts is None else parts)}
+        scans = self._open(self._live_writes(table), wanted)
+        if BASE_PART in live:
+            base = self._base[table].withColumn(_SUBFOLDER, F.lit(BASE_PART))
+            scans.insert(0, base if BASE_PART in wanted else base.limit(0))
+        return union_all(scans)
+
+    def _writes(self, table: str, since: int = 0) -> list[_Write]:
+        return [write for commit in self._commits()[since:] for write in commit.writes if write.table == table]
+
     def _live_writes(self, table: str) -> list[_Write]:
-        writes = [write for commit in self._commits() for write in commit.writes if write.table == table]
-        return writes[max((place for place, write in enumerate(writes) if write.replaces), default=0) :]
+        live = {*self.parts(table, since=0)}
+        return [write for write in self._writes(table) if write.part in live]
 
     def _path(self, write: _Write) -> str:
         return f"{self.root}/{write.table}/{write.subfolder}"
 
-    def _open(self, writes: Sequence[_Write]) -> list[DataFrame]:
-        """One scan for each layout among the writes of a table."""
+    def _open(self, writes: Sequence[_Write], wanted: Collection[str] | None = None) -> list[DataFrame]:
+        """One scan, of the ``wanted`` parts, for each layout among the writes. Buckets are scanned part by part."""
         layouts = defaultdict(list)
         for write in writes:
-            layouts[write.file_format, write.schema, tuple(write.partition_by)].append(write)
-        return [self._scan(alike) for alike in layouts.values()]
+            layouts[write.file_format, write.schema, *write.partition_by, write.buckets and write.part].append(write)
+        return [
+            self._scan(alike[0], [self._path(write) for write in alike if wanted is None or write.part in wanted])
+            for alike in layouts.values()
+        ]
+
+    def _scan(self, first: _Write, paths: list[str]) -> DataFrame:
+        schema = first.columns.add(_SUBFOLDER, "string")
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        if first.buckets:
+            rows = Layout((), first.sort_by, first.buckets).read_buckets(self.spark, *paths, first.columns)
+            return rows.withColumn(_SUBFOLDER, F.lit(first.part))
+        options = {"basePath": f"{self.root}/{first.table}", **_READ_OPTIONS[first.file_format]}
+        rows = self.spark.read.load(paths, first.file_format, schema, **options)
+        return _rename_folders(rows, first.partition_by, _EMPTY_TEXT_FOLDER, "")
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        layout = writes[0]
-        rows = self.spark.read.load(
-            [self._path(write) for write in writes],
-            format=layout.file_format,
-            schema=StructType.fromJson(json.loads(layout.schema)),
-            basePath=f"{self.root}/{layout.table}",
-            **_READ_OPTIONS[layout.file_format],
-        )
-        return _rename_folders(rows.drop("write"), layout.partition_by, _EMPTY_TEXT_FOLDER, "")
+
+def parts_of(rows: DataFrame) -> list[str]:
+    """The parts that rows of ``Warehouse.read_parts`` come from. There are no more of them than commits have named."""
+    return sorted(rows.agg(F.collect_set(PART)).first()[0])
 
 
 def _rename_folders(rows: DataFrame, partition_by: Sequence[str], old: str, new: str) -> DataFrame:
@@ -237,35 +298,44 @@ class Change:
     def __exit__(self, error_type, *_) -> None:
         if error_type is not None:
             return
-        commits = self._warehouse._commits()
-        changed_meanwhile = {write.table for commit in commits[self._commits_at_start :] for write in commit.writes}
-        if contested := changed_meanwhile & {write.table for write in self._commit.writes}:
-            raise ConcurrentChangeError(f"Changed by another job: {', '.join(sorted(contested))}.")
-        self._warehouse._add_commit(self._commit, after=commits)
+        warehouse, written = self._warehouse, {write.table for write in self._commit.writes}
+        with _committing:
+            commits = warehouse._commits()
+            changed_meanwhile = {write.table for commit in commits[self._commits_at_start :] for write in commit.writes}
+            if contested := changed_meanwhile & written:
+                raise ConcurrentChangeError(f"Changed by another job: {', '.join(sorted(contested))}.")
+            warehouse._add_commit(self._commit, after=commits)
+        for session, (root, listener) in list(_listeners.items()):
+            if root == warehouse.root and session.sparkContext is warehouse.spark.sparkContext:
+                listener(written)
 
     def note(self, name: str, value: object) -> None:
         """Commit a small JSON value along with the writes, for later jobs to start from."""
         self._commit.notes[name] = value
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table."""
-        return self._write(table, rows, partition_by, "parquet", replaces=False)
+    def append(
+        self, table: str, rows: DataFrame, layout: Layout = Layout(), instead_of: Collection[str] = ()
+    ) -> DataFrame:
+        """Add rows to a table as a new part. The parts ``instead_of`` leave the table at the same moment."""
+        return self._write(table, rows, layout, "parquet", replaces=False, instead_of=instead_of)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make ``rows`` the whole content of a table. They may be derived from that table."""
-        return self._write(table, rows, partition_by, "parquet", replaces=True)
+        return self._write(table, rows, layout, "parquet", replaces=True)
 
     def export(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows as CSV with headers, for people to open. The export takes the place of the last of its name."""
-        return self._write(name, rows, partition_by, "csv", replaces=True)
+        return self._write(name, rows, Layout(partition_by), "csv", replaces=True)
 
     def _write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], file_format: str, replaces: bool
+        self, table: str, rows: DataFrame, layout: Layout, kind: str, replaces: bool, instead_of: Collection[str] = ()
     ) -> DataFrame:
-        schema = rows.schema.toNullable().json()
-        write = _Write(table, f"write={uuid4().hex}", replaces, file_format, schema, partition_by)
-        path = self._warehouse._path(write)
-        writer = _rename_folders(rows, partition_by, "", _EMPTY_TEXT_FOLDER).write
-        writer.save(path, format=file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
+        subfolder, schema = f"{_SUBFOLDER}={uuid4().hex}", rows.schema.toNullable().json()
+        write = _Write(table, subfolder, replaces, kind, schema, **asdict(layout), instead_of=sorted(instead_of))
+        path, rows = self._warehouse._path(write), _rename_folders(rows, layout.partition_by, "", _EMPTY_TEXT_FOLDER)
+        if kind == "csv":
+            rows.write.save(path, format="csv", partitionBy=list(layout.partition_by), **_CSV_DIALECT)
+        else:
+            layout.write(rows, path)
         self._commit.writes.append(write)
-        return self._warehouse._open([write])[0]
+        return self._warehouse._open([write])[0].drop(_SUBFOLDER)
