@@ -1,7 +1,11 @@
 """Groups of columns that mean the same throughout the library."""
 
+# An id tells files apart only within their source: a listing, a table of uploads, or the file system. The digest of a
+# file's cells tells its contents apart, and is null for files that were decoded elsewhere.
+FILE_LOCATION = ("file_source", "file_id")
+FILE_IDENTITY = (*FILE_LOCATION, "file_digest")
 # What every row knows about its file. ``file_name`` is the stem and ``file_date`` the time it was last saved.
-FILE_COLUMNS = ("file_id", "file_name", "file_date", "feed", "sector", "name_date")
+FILE_COLUMNS = (*FILE_IDENTITY, "file_name", "file_date", "feed", "sector", "name_date")
 ROW_KEY = ("file_id", "row_no")
 
 # "File order": of two files or rows, the later in this order is the newer.
@@ -9,6 +13,8 @@ FILE_ORDER = ("file_date", "file_id")
 ROW_ORDER = (*FILE_ORDER, "row_no")
 
 VERSION = ("file_name", "import_date")
+# The versions that supersede each other: those of one stem, within a feed and, in some feeds, within a date.
+SERIES = ("series_feed", "file_name", "series_date")
 # Set only in a version that came after a newer file of its stem, and so was never current: that file's import time.
 SUPERSEDED_BY = "superseded_by"
 FACT_GRAIN = ("project_key", "date_key")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_LOCATION
 from lotledger.functions import headers
 from lotledger.functions.parsing import number
 from lotledger.functions.text import clean, fold, spelling, title_case
@@ -134,6 +135,6 @@ def overlong_columns(sheets: DataFrame, templates: DataFrame) -> DataFrame:
         octet_length(cell) > _least AND length(cell) > try_element_at(_limits, name),
         struct(name AS column_name, try_element_at(_limits, name) AS max_length, length(cell) AS _length), NULL))"""
     checked = attach(sheets, broadcast_if_small(per_feed, templates), "feed")
-    found = checked.selectExpr("file_id", "file_name", "sector", f"inline(array_compact({overlong}))")
-    columns = found.groupBy("file_id", "file_name", "sector", "column_name", "max_length")
+    found = checked.selectExpr(*FILE_LOCATION, "file_name", "sector", f"inline(array_compact({overlong}))")
+    columns = found.groupBy(*FILE_LOCATION, "file_name", "sector", "column_name", "max_length")
     return columns.agg(F.max("_length").alias("longest"), F.count("*").alias("rows_over"))

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.columns import FILE_LOCATION
 from lotledger.operators import gate, totals
 from lotledger.operators.keys import PROJECT_DESCRIPTION
 
+_PLACE = {"file_source": "string", "file_id": "bigint", "row_no": "bigint"}
+
 
 def as_findings(rows: DataFrame, kind: str, *detail: str, blocking: Column | bool = False) -> DataFrame:
     """One finding per row: where it is, whether it rejects the file, and the ``detail`` columns as JSON."""
-    place = [name if name in rows.columns else F.lit(None).cast("bigint").alias(name) for name in ("file_id", "row_no")]
+    place = [name if name in rows.columns else F.lit(None).cast(typed).alias(name) for name, typed in _PLACE.items()]
     return rows.select(
         F.lit(kind).alias("kind"),
         "sector",
@@ -22,7 +25,7 @@ def as_findings(rows: DataFrame, kind: str, *detail: str, blocking: Column | boo
 
 def duplicates(rows: DataFrame) -> DataFrame:
     """A finding for each conformed row that a later one repeats."""
-    checked = rows.dropna(subset="repeat_key").select("sector", "file_name", "file_id", "row_no", "repeat_key")
+    checked = rows.dropna(subset="repeat_key").select("sector", "file_name", *FILE_LOCATION, "row_no", "repeat_key")
     return as_findings(gate.repeated_rows(checked), "duplicate", "repeat_key", "last_row_no", blocking=True)
 
 
@@ -54,7 +57,7 @@ def other_dates(rows: DataFrame) -> DataFrame:
 
 def new_projects(rows: DataFrame) -> DataFrame:
     """A notice at the first row of each file for every project that the dimension does not have yet."""
-    unknown = rows.where(F.isnull("known_key")).groupBy("file_id", "file_name", "sector", "natural_key")
+    unknown = rows.where(F.isnull("known_key")).groupBy(*FILE_LOCATION, "file_name", "sector", "natural_key")
     first = unknown.agg(F.min(F.struct("row_no", *PROJECT_DESCRIPTION)).alias("first"))
     return as_findings(first.select("*", "first.*"), "new_key", *PROJECT_DESCRIPTION)
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.columns import FILE_COLUMNS, FILE_ORDER
+from lotledger.columns import FILE_COLUMNS, FILE_LOCATION, FILE_ORDER
 from lotledger.operators.joins import attach, attach_files, last_per_group
 
 ACCEPTED = "accepted"
@@ -85,7 +85,7 @@ def repeated_rows(rows: DataFrame, key: Sequence[str] = ("repeat_key",)) -> Data
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """One row per file, domain and spelling that the dictionaries do not know, with the number of rows that have it."""
-    misses = rows.select("file_id", "file_name", "sector", F.inline("misses"))
+    misses = rows.select(*FILE_LOCATION, "file_name", "sector", F.inline("misses"))
     return misses.groupBy(*misses.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
+from lotledger.columns import FILE_IDENTITY
 from lotledger.feeds.spec import Feed, job_name
 from lotledger.functions.text import match_form
 from lotledger.operators import dictionaries, gate
@@ -11,7 +12,7 @@ from lotledger.operators.joins import attach
 from lotledger.plans.judge import conform_feed, export_open_misses, stored_dictionary
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Change, Run, Warehouse
+from lotledger.sinks.warehouse import PART, Change, Run, Warehouse, parts_of
 from lotledger.sources.inbox import Inbox
 
 EDIT_SHEET_EXPORT = "edit_sheet_export"
@@ -73,13 +74,14 @@ def retry_rejects(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run, max_
     """Adopt the nearest known spelling for each value that blocks a rejected file, and judge those files again.
 
     The dictionary is extended, and the rows of files that no longer miss anything move from ``rejected_rows`` to
-    ``accepted_rows``; the next load stores them. Returns one row per file that had been rejected for its misses.
+    ``accepted_rows``; the next load stores them. Returns one row per file of the inbox that had been rejected for its
+    misses.
     """
     job = job_name("retry", [feed])
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            entries, rejects = warehouse.read(tables.DICTIONARY), warehouse.read(tables.REJECTED_ROWS)
-            held = _held_files(rejects.where(F.col("feed").isin(*feed.file_feeds)))
+            entries, rejects = warehouse.read(tables.DICTIONARY), warehouse.read_parts(tables.REJECTED_ROWS)
+            held = scratch.keep(inbox.own(_held_files(rejects.where(F.col("feed").isin(*feed.file_feeds)))))
             misses = scratch.keep(find_misses(feed.reduced_to(), inbox.only(held), warehouse).where("blocking"))
             suggestions = dictionaries.suggest_entries(misses, entries, max_distance)
             adopted = scratch.keep(suggestions.dropna(subset="spelling"))
@@ -88,16 +90,20 @@ def retry_rejects(feed: Feed, inbox: Inbox, warehouse: Warehouse, run: Run, max_
                 change.replace(tables.DICTIONARY, dictionaries.adopt(entries, adopted, run.import_date, scratch))
 
             def release_files() -> None:
-                _release(change.append(RETRY_LOG, run.stamp(_outcomes(held, misses, adopted))), rejects, change)
+                outcomes = change.append(RETRY_LOG, run.stamp(_outcomes(held.drop("parts"), misses, adopted)))
+                _release(gate.in_files(held, gate.accepted_files(outcomes)), warehouse, change)
 
             run_together(warehouse.spark, extend_dictionary, release_files)
     return warehouse.written_by(run, RETRY_LOG, job)
 
 
 def _held_files(rejects: DataFrame) -> DataFrame:
-    """Each rejected file, however often it was rejected, with its latest verdict and its number of rows."""
-    files = rejects.groupBy("file_id", "file_name")
-    return files.agg(F.max_by("verdict", "import_date").alias("verdict"), F.count_distinct("row_no").alias("rows"))
+    """Each rejected file, however often it was rejected, with its latest verdict, its size and where it is held."""
+    return rejects.groupBy(*FILE_IDENTITY, "file_name").agg(
+        F.max_by("verdict", "import_date").alias("verdict"),
+        F.count_distinct("row_no").alias("rows"),
+        F.collect_set(PART).alias("parts"),
+    )
 
 
 def _outcomes(held: DataFrame, misses: DataFrame, adopted: DataFrame) -> DataFrame:
@@ -110,17 +116,19 @@ def _outcomes(held: DataFrame, misses: DataFrame, adopted: DataFrame) -> DataFra
         "verdict": F.when(is_clear, gate.ACCEPTED).otherwise(F.col("verdict")),
         "rows_released": F.when(is_clear, F.col("rows")).otherwise(0),
     }
-    retried = held.where(F.col("verdict") == "misses").join(counts, "file_id", "left").fillna(0)
-    return retried.withColumns(outcome).drop("rows")
+    retried = held.where(F.col("verdict") == "misses").join(counts, "file_id", "left")
+    return retried.fillna(0, ["misses_before", "misses_after"]).withColumns(outcome).drop("rows")
 
 
-def _release(outcomes: DataFrame, rejects: DataFrame, change: Change) -> None:
-    released = gate.accepted_files(outcomes).select("file_id")
-    if released.isEmpty():
+def _release(files: DataFrame, warehouse: Warehouse, change: Change) -> None:
+    """Move the rows of some held files. Only the parts of the rejects that hold them are rewritten."""
+    if not (parts := parts_of(files.select(F.explode("parts").alias(PART)))):
         return
-    accepted = gate.in_files(rejects, released).withColumn("verdict", F.lit(gate.ACCEPTED))
+    rejects, released = warehouse.read(tables.REJECTED_ROWS, parts), files.select(*FILE_IDENTITY)
+    accepted = attach(rejects, released, FILE_IDENTITY, "left_semi").withColumn("verdict", F.lit(gate.ACCEPTED))
+    still_held = attach(rejects, released, FILE_IDENTITY, "left_anti")
     run_together(
-        rejects.sparkSession,
+        warehouse.spark,
         lambda: change.append(tables.ACCEPTED_ROWS, change.run.stamp(accepted)),
-        lambda: change.replace(tables.REJECTED_ROWS, attach(rejects, released, "file_id", "left_anti")),
+        lambda: change.append(tables.REJECTED_ROWS, still_held, instead_of=parts),
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lotledger.columns import FILE_COLUMNS
 from lotledger.feeds.market import MACRO
 from lotledger.operators import gate, merging
 from lotledger.plans.judge import conform_feed, stored_dictionary
@@ -20,10 +21,9 @@ def merge_indicator_files(inbox: Inbox, warehouse: Warehouse, run: Run) -> None:
     Files may come in any order and any number of runs. One that has been merged before is skipped.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.change("merge indicators", run) as change:
-        rows = scratch.keep(conform_feed(MACRO, inbox, stored_dictionary(warehouse)))
-        files = gate.accepted_files(gate.judge_files(rows, ["file_id"])).select("file_id")
-        if MERGED_FILES in warehouse:
-            files = files.join(warehouse.read(MERGED_FILES), "file_id", "left_anti")
+        pending = inbox.without(warehouse.read(MERGED_FILES)) if MERGED_FILES in warehouse else inbox
+        rows = scratch.keep(conform_feed(MACRO, pending, stored_dictionary(warehouse)))
+        files = gate.accepted_files(gate.judge_files(rows)).select(*FILE_COLUMNS)
         points = merging.as_series_points(gate.in_files(rows, change.append(MERGED_FILES, run.stamp(files))))
         SERIES.upsert(points, warehouse, change)
 

@@ -13,10 +13,10 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.columns import FILE_COLUMNS, ROW_KEY
+from lotledger.columns import FILE_COLUMNS, FILE_IDENTITY, FILE_LOCATION, ROW_KEY
 from lotledger.feeds.spec import Feed, Variant
 from lotledger.functions import file_names, headers
-from lotledger.operators.joins import attach_files
+from lotledger.operators.joins import attach, attach_files, last_per_group
 from lotledger.operators.sizing import spread
 from lotledger.sinks.scratch import Scratch
 
@@ -28,7 +28,9 @@ _FOLDER = "feed_folder"
 class Inbox:
     """The table ``source_files`` and the ``ROW_TABLES`` that hold the listed files' rows.
 
-    A row without any cell, or whose file is not listed, is not data.
+    A row without any cell, or whose file is not listed, is not data. Within one inbox, ``file_id`` tells files apart.
+    What outlasts a job names them by ``FILE_IDENTITY``. Unless the listing has those columns, a file's source is
+    ``source_files`` and it has no digest.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
@@ -37,7 +39,7 @@ class Inbox:
     @cached_property
     def files(self) -> DataFrame:
         """The listing, with what each file's name and header say about it."""
-        listing = spread(self._tables["source_files"], "file_id")
+        listing = _identified(spread(self._tables["source_files"], "file_id"))
         named = listing.withColumns({"file_name": file_names.stem("base_name"), "file_date": F.col("modified_at")})
         described = named.withColumns(
             {
@@ -70,9 +72,15 @@ class Inbox:
         """The inbox reduced to the files whose ``file_id`` is in ``files``."""
         return self.with_listing(self._tables["source_files"].join(files.select("file_id"), "file_id", "left_semi"))
 
-    def without(self, files: DataFrame) -> "Inbox":
-        """The inbox without the files whose ``file_id`` is in ``files``."""
-        return self.with_listing(self._tables["source_files"].join(files.select("file_id"), "file_id", "left_anti"))
+    def without(self, log: DataFrame) -> "Inbox":
+        """The inbox without the files that a log has an entry for, unless their cells have changed since."""
+        entries = log.select(*FILE_IDENTITY, "import_date", "file_date")
+        latest = last_per_group(entries, FILE_LOCATION, ["import_date", "file_date"]).select(*FILE_IDENTITY)
+        return self.with_listing(attach(_identified(self._tables["source_files"]), latest, FILE_IDENTITY, "left_anti"))
+
+    def own(self, log: DataFrame) -> DataFrame:
+        """The entries of a log that are about this inbox's files, with the cells that they have now."""
+        return attach(log, self.files.select(*FILE_IDENTITY), FILE_IDENTITY, "left_semi")
 
     def within_ids(self, tables: Iterable[str], first_id: int | None, last_id: int | None) -> "Inbox":
         """The inbox with a range of file ids as a filter on tables of rows, which lets their scans skip the rest."""
@@ -121,6 +129,11 @@ class Inbox:
         return spread(rows, *ROW_KEY)
 
 
+def _identified(listing: DataFrame) -> DataFrame:
+    defaults = {"file_source": F.lit("source_files"), "file_digest": F.lit(None).cast("bigint")}
+    return listing.withColumns({name: value for name, value in defaults.items() if name not in listing.columns})
+
+
 def _belongs_to(feed: Feed) -> Column:
     named = F.col("feed").isin(*feed.file_feeds)
     return named & feed.claims() if feed.claims else named

@@ -3,10 +3,14 @@
 from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.session import with_defaults
 from lotledger.sinks.folders import Location
 
+# These number their files independently, so each gets its name as the column ``file_source``.
+UPLOAD_TABLES = ("file_uploads", "feed_uploads")
+
 # Tables with a fixed layout. The others may carry any of the templates' optional columns.
 SCHEMAS = {
     "source_files": (
@@ -14,10 +18,7 @@ SCHEMAS = {
         "header_cells array<string>"
     ),
     "sheet_rows": "file_id bigint, row_no bigint, cells array<string>",
-    **dict.fromkeys(
-        ("file_uploads", "feed_uploads"),
-        "upload_id bigint, base_name string, uploaded_at timestamp_ntz, file_bytes binary",
-    ),
+    **dict.fromkeys(UPLOAD_TABLES, "upload_id bigint, base_name string, uploaded_at timestamp_ntz, file_bytes binary"),
     "template_columns": "feed string, column_no bigint, header_name string, max_length int",
     "dictionary_entries": (
         "entry_id bigint, domain_name string, sector string, raw_value string, cleaned_value string, "
@@ -48,7 +49,8 @@ class Tables(Mapping[str, DataFrame]):
             if name not in self:
                 raise KeyError(f"{self.folder} has no table {name!r}.")
             reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-            self._opened[name] = reader.parquet(self._path(name))
+            rows = reader.parquet(self._path(name))
+            self._opened[name] = rows.withColumn("file_source", F.lit(name)) if name in UPLOAD_TABLES else rows
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

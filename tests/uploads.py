@@ -2,8 +2,10 @@
 
 import csv
 import io
+import os
 import zipfile
 from collections.abc import Iterable
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,16 @@ def as_csv(rows: list[list[str]], **dialect: str) -> str:
     return content.getvalue()
 
 
+def sheet_of(*rows: dict[str, str]) -> list[list[str]]:
+    return [[*rows[0]], *([*cells.values()] for cells in rows)]
+
+
+def save(path: Path, content: bytes, modified: int) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified, modified))
+
+
 def uploads_of(spark: SparkSession, files: Iterable[tuple[str, bytes]]) -> DataFrame:
     """Names and contents as uploads, whose ids count from 1."""
     rows = [(number, name, day(1), content) for number, (name, content) in enumerate(files, start=1)]
