@@ -16,10 +16,9 @@ from lotledger.operators.versions import ever_current, history_order
 from lotledger.sinks.scratch import Scratch
 
 
-def conform_patches(raw_rows: DataFrame, dictionary: Dictionary, projects: DataFrame) -> DataFrame:
-    """Typed patch rows with the ``project_key`` that each names, or null."""
-    rows = keep_own_measures(conform(raw_rows, PATCHES, dictionary), PATCHES)
-    return keys.with_known_key(rows, projects).withColumnRenamed("known_key", "project_key")
+def conform_patches(raw_rows: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Typed patch rows with the natural key of the project that each names."""
+    return keys.with_natural_key(keep_own_measures(conform(raw_rows, PATCHES, dictionary), PATCHES))
 
 
 def patched_columns(patches: DataFrame) -> list[str]:
@@ -28,19 +27,19 @@ def patched_columns(patches: DataFrame) -> list[str]:
     return [*PATCHED_TEXTS, *measures]
 
 
-def patchable_versions(facts: DataFrame, in_turn: bool = False) -> DataFrame:
-    """The versions that patches may hit, with ``is_current`` and the ``first_id`` and ``last_id`` of their rows.
+def patchable_versions(described: DataFrame, in_turn: bool = False) -> DataFrame:
+    """Those of ``describe_versions`` that patches may hit, with ``is_current`` and their ``first_id`` and ``last_id``.
 
     These are the current versions. With ``in_turn`` there is one for every loaded file, and a patch may hit it only if
     it falls between ``since`` and ``until`` in file order: after that file, and before the next of its stem.
     """
-    ids = (F.min("surrogate_id").alias("first_id"), F.max("surrogate_id").alias("last_id"))
+    ids = (F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     newest = F.max(F.struct("import_date", "first_id", "last_id")).alias("newest")
-    if not in_turn or "file_id" not in facts.columns:
-        stems = ever_current(facts).groupBy(*VERSION).agg(*ids).groupBy("file_name").agg(newest)
+    if not in_turn:
+        stems = ever_current(described).groupBy(*VERSION).agg(*ids).groupBy("file_name").agg(newest)
         return stems.selectExpr("file_name", "newest.*", "true AS is_current")
     since = F.when(F.isnotnull("file_id"), F.struct(*FILE_ORDER)).alias("since")
-    versions = facts.groupBy(*VERSION, since, history_order(facts).alias("place")).agg(*ids)
+    versions = described.groupBy(*VERSION, since, history_order(described).alias("place")).agg(*ids)
     files = versions.groupBy("file_name", "since").agg(newest, F.max("place").alias("place"))
     until = F.lead("since").over(Window.partitionBy("file_name").orderBy("place"))
     return files.select("file_name", "newest.*", until.isNull().alias("is_current"), "since", until.alias("until"))

@@ -43,11 +43,28 @@ _PART_SEPARATOR = " \x1f "
 
 
 def as_rows(projects: DataFrame) -> DataFrame:
-    """The dimension under the column names of conformed rows, with each member's class and natural key."""
+    """The dimension under the column names of conformed rows, with each member's class and natural key.
+
+    ``member_keys`` have that shape already, so they may stand for the dimension in every lookup.
+    """
+    if "natural_key" in projects.columns:
+        return projects
     row_names = {stored: name for name, stored in DIMENSION_NAMES.items()}
     return with_natural_key(spread(projects, "project_key").withColumnsRenamed(row_names))
 
 
+def member_keys(projects: DataFrame) -> DataFrame:
+    """What lookups need of each member, with its ``key_hash``, and its ``run_id`` and ``part`` if it has them."""
+    origin = (name if name in projects.columns else f"string(NULL) AS {name}" for name in ("run_id", "part"))
+    members = as_rows(projects).selectExpr("natural_key", *_KEY_PARTS, "project_key", "branded_flag", *origin)
+    return members.withColumn("key_hash", key_hash())
+
+
+def key_hash() -> Column:
+    """A hash of the name, city and district in ``natural_key``. It serves the lookups with and without a class."""
+    return F.xxhash64(F.substring_index("natural_key", _PART_SEPARATOR.strip(" "), _KEY_PARTS.index("project_class")))
+
+
 def natural_key(without: str | None = None) -> Column:
     """The natural key as one text, optionally leaving out one of its parts."""
     parts = F.array(*(part for part in _KEY_PARTS if part != without))
@@ -56,6 +73,8 @@ def natural_key(without: str | None = None) -> Column:
 
 def with_natural_key(rows: DataFrame) -> DataFrame:
     """Add ``project_class``, which is the type, sub-type or grade according to the sector, and ``natural_key``."""
+    if "natural_key" in rows.columns:
+        return rows
 
     def attribute(name: str) -> Column:
         return F.col(name) if name in rows.columns else F.lit(None).cast("string")

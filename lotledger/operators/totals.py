@@ -50,12 +50,13 @@ def overflows(figures: DataFrame) -> DataFrame:
 
 
 def stored_figures(table: DataFrame, calendar: DataFrame, control: Control) -> DataFrame:
-    """The control figures of each stem's current version, by sector, city and calendar day. Every stored row counts.
+    """The control figures of each stem's current version by city and calendar day, and totals by sector too.
 
-    All versions are summed first, so that only their figures and not their rows are shuffled to find the current one.
+    Every stored row counts. All versions are summed first, so that only their figures and not their rows are shuffled
+    to find the current one.
     """
     rows = ever_current(table).withColumnRenamed("project_city_name", "city")
-    per_version = _figures(rows, (*VERSION, "sector"), replace(control, counted=None))
+    per_version = _figures(rows, (*VERSION, "sector") if control.totals else VERSION, replace(control, counted=None))
     current = current_figures(per_version, control.current_per)
     return on_calendar(current, calendar).select(per_version.drop("import_date").columns)
 

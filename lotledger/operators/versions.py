@@ -18,19 +18,38 @@ from lotledger.feeds.sectors import MEASURES
 from lotledger.functions.measures import shared_measures
 from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import are_few_beside
+from lotledger.operators.sizing import broadcast_if_few
+
+# Up to this many stems are written into a scan's filter.
+MAX_NAMED_STEMS = 512
 
 _COMPARED_COLUMNS = ("project_city_name", "project_status", "form", *MEASURES)
+_OPTIONAL_COLUMNS = {
+    **dict.fromkeys((SUPERSEDED_BY, "file_date"), "timestamp_ntz"),
+    **dict.fromkeys(("file_id", "surrogate_id"), "bigint"),
+}
 
 
 def current_rows(rows: DataFrame, per: Sequence[str] = ("file_name",)) -> DataFrame:
     """All rows of each file's newest version, or of its newest version for each value of further ``per`` columns.
 
     Filter on other columns afterwards, not before, or rows of superseded versions come back. The rows are shuffled
-    only if there are too many files to broadcast their names.
+    only if there are too many files to broadcast their names. Rows that state ``is_current``, as those of
+    ``History.current`` do, are taken at their word.
     """
+    if "is_current" in rows.columns:
+        return rows.where("is_current").drop("is_current")
     newest = _newest(rows, per)
-    return attach(rows, F.broadcast(newest) if are_few_beside(newest, rows) else newest, newest.columns, "left_semi")
+    return attach(rows, broadcast_if_few(newest, rows), newest.columns, "left_semi")
+
+
+def describe_versions(rows: DataFrame, *by: str) -> DataFrame:
+    """One row per version and value of ``by``: its file if that is known, its size and the range of its ids."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_COLUMNS.items() if name not in rows.columns}
+    file_date = F.when(F.isnotnull("file_id"), F.col("file_date")).alias("file_date")
+    return rows.withColumns(absent).groupBy(*dict.fromkeys([*by, *VERSION]), SUPERSEDED_BY, "file_id", file_date).agg(
+        F.count("*").alias("row_count"), F.min("surrogate_id").alias("first_id"), F.max("surrogate_id").alias("last_id")
+    )
 
 
 def current_figures(figures: DataFrame, per: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -57,7 +76,7 @@ def with_expiry(rows: DataFrame, cut_off: datetime) -> DataFrame:
     visible = _newest(rows.where(F.col("import_date") <= local_time(cut_off)), ["file_name"]).toDF("file_name", "_then")
     order = history_order(rows)
     is_older = (order["time"] < F.col("_then")) | (~order["on_time"] & (order["time"] == F.col("_then")))
-    placed = attach(rows, F.broadcast(visible) if are_few_beside(visible, rows) else visible, "file_name")
+    placed = attach(rows, broadcast_if_few(visible, rows), "file_name")
     return placed.withColumn("expired", is_older.eqNullSafe(True)).drop("_then")
 
 
@@ -70,6 +89,12 @@ def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return attach(rows, files.select("file_name").distinct(), "file_name", "left_semi")
 
 
+def near_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """At least the rows ``of_files``, without a join. A few stems become a filter, by which a scan skips row groups."""
+    stems = [stem for (stem,) in files.select("file_name").distinct().limit(MAX_NAMED_STEMS + 1).collect()]
+    return rows.where(F.col("file_name").isin(stems)) if len(stems) <= MAX_NAMED_STEMS else rows
+
+
 def version_history(rows: DataFrame) -> DataFrame:
     """One row per version: its number, when it was superseded, its size and how that differs from the one before.
 
@@ -101,17 +126,20 @@ def version_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def last_two(versions: DataFrame) -> DataFrame:
+    """The current and the previous version, with ``_age`` 1 and 2, of each stem that has both among the given rows."""
+    newest_first = Window.partitionBy("file_name").orderBy(F.desc("_place"))
+    placed = versions.select(*VERSION, history_order(versions).alias("_place")).distinct()
+    aged = placed.select(*VERSION, F.row_number().over(newest_first).alias("_age")).where("_age <= 2")
+    return aged.withColumn("_kept", F.count("*").over(Window.partitionBy("file_name"))).where("_kept = 2").drop("_kept")
+
+
 def last_reload_changes(facts: DataFrame, compared: Sequence[str] = _COMPARED_COLUMNS) -> DataFrame:
     """What each file's current version ``added``, ``removed`` or ``changed`` against the version before it.
 
     Facts correspond by project and date, nulls equal; of repeats within a version the highest id counts.
     """
-    newest_first = Window.partitionBy("file_name").orderBy(F.desc("_place"))
-    placed = facts.select(*VERSION, history_order(facts).alias("_place")).distinct()
-    versions = placed.select(*VERSION, F.row_number().over(newest_first).alias("_age"))
-    last_two = versions.where("_age <= 2").withColumn("_kept", F.count("*").over(Window.partitionBy("file_name")))
-    rows = attach(facts, last_two.where(F.col("_kept") == 2), VERSION, "inner")
-
+    rows = attach(facts, broadcast_if_few(last_two(facts), facts), VERSION, "inner")
     content = F.struct("surrogate_id", *compared)
     pairs = rows.groupBy("file_name", *FACT_GRAIN).agg(
         F.max_by(content, F.when(F.col("_age") == 2, F.col("surrogate_id"))).alias("old"),

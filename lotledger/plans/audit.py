@@ -12,6 +12,7 @@ from lotledger.functions import file_names
 from lotledger.operators import gate, totals
 from lotledger.operators.joins import union_all
 from lotledger.operators.versions import of_files
+from lotledger.plans.history import History
 from lotledger.plans.judge import judge_feeds, log_figures, stored_dictionary, stored_projects
 from lotledger.reports.summaries import summarize_files
 from lotledger.session import run_together
@@ -51,7 +52,8 @@ def audit_feeds(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run:
         newest = gate.newest_files(own)
         return compare_with_stored(gate.in_files(own, newest), newest, feed, warehouse)
 
-    results = warehouse.log(tables.AUDIT_RESULTS, union_all(map(compare, feeds)), run, job=job_name("audit", feeds))
+    compared = run_together(warehouse.spark, *(partial(compare, feed) for feed in feeds))
+    results = warehouse.log(tables.AUDIT_RESULTS, union_all(compared), run, job=job_name("audit", feeds))
     with warehouse.change("export audit differences", run) as change:
 
         def export(feed: Feed) -> None:
@@ -62,19 +64,14 @@ def audit_feeds(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run:
     return results
 
 
-def stored_rows(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """All stored versions of a feed: its own table, after its part of the earlier loads in ``feed_facts``."""
-    if feed.table == tables.FACTS or tables.FEED_FACTS not in warehouse:
-        return warehouse.read(feed.table)
-    earlier = warehouse.read(tables.FEED_FACTS).where(F.col("feed").isin(*feed.file_feeds))
-    later = [warehouse.read(feed.table)] if feed.table in warehouse else []
-    return union_all([earlier.withColumnRenamed("feed", "sector"), *later])
-
-
 def compare_with_stored(figures: DataFrame, files: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Set a feed's file figures against the current stored rows of the stems in ``files``."""
-    versions = of_files(stored_rows(feed, warehouse), files)
-    stored = totals.stored_figures(versions, warehouse.read(tables.CALENDAR), feed.control)
+    """Set a feed's file figures against the current stored rows of the stems in ``files``.
+
+    Loads and row groups without those are skipped. What is read is summed where it lies, and only then are the stems
+    picked, so no stored row is shuffled.
+    """
+    rows = History.of(feed, warehouse).near_current(files)
+    stored = of_files(totals.stored_figures(rows, warehouse.read(tables.CALENDAR), feed.control), files)
     if feed.control.totals:
         return totals.compare_figures(figures, stored, ["file_name", "sector", "city", "date_key"])
     return totals.compare_figures(figures, stored, ["file_name", "city", "date_key"], ["num_record"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.columns import FACT_GRAIN, VERSION
+from lotledger.columns import FACT_GRAIN, FILE_LOCATION, VERSION
 from lotledger.feeds.corrections import KEY_CHANGES, PATCHES
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.feeds.sectors import MAIN_SECTOR_NAMES
@@ -18,11 +18,14 @@ from lotledger.operators import corrections, findings, gate
 from lotledger.operators.joins import attach, union_all
 from lotledger.operators.numbering import running_totals
 from lotledger.operators.sizing import broadcast_if_small
-from lotledger.operators.versions import of_files
+from lotledger.operators.versions import near_files, of_files
+from lotledger.plans import dimension
+from lotledger.plans.history import MARKET_FACTS, History, index_versions
 from lotledger.plans.judge import raw_rows, stored_dictionary, stored_projects
 from lotledger.plans.load import load_feeds
 from lotledger.plans.watermarks import find_watermarks
 from lotledger.session import run_together
+from lotledger.sinks.layouts import Layout
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Change, Run, Warehouse
 from lotledger.sources.inbox import Inbox
@@ -36,7 +39,7 @@ def check_patches(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     job = "check patches"
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            patches, _ = aim_patches(inbox.rows(PATCHES), stored_projects(warehouse), warehouse, scratch)
+            patches, _ = aim_patches(inbox.rows(PATCHES), warehouse, scratch)
             verdicts = corrections.judge_patches(patches).selectExpr("*", "boolean(NULL) AS applied")
             run_together(
                 warehouse.spark,
@@ -49,7 +52,7 @@ def check_patches(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
 def log_patches(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     """Append the rows of all acceptable patch files to the change log, and return them. Facts are left alone."""
     with Scratch(warehouse.spark) as scratch:
-        patches, _ = aim_patches(inbox.rows(PATCHES), stored_projects(warehouse), warehouse, scratch)
+        patches, _ = aim_patches(inbox.rows(PATCHES), warehouse, scratch)
         accepted = gate.in_files(patches, gate.accepted_files(corrections.judge_patches(patches)))
         return warehouse.log(PATCHES.table, _change_log(accepted), run, PATCHES.partition_by)
 
@@ -60,11 +63,12 @@ def apply_patches(sectors: Sequence[str], inbox: Inbox, warehouse: Warehouse, ru
     Every stored file with a corrected fact gets one new version that holds all its current rows; ``source_id`` leads
     back to the row each came from. The versions, the change log, and the rejected files with their reasons are
     committed together. A file is applied only once, so a later run cannot lay it over figures that were sent since.
+    Saving it again changes nothing in that; editing its cells makes it a new patch.
     """
     job = " ".join(["patch", *sorted(sectors)])
     if not warehouse.is_done(job, run):
         pending = _without_judged(inbox, warehouse, "applied")
-        _apply(job, sectors, pending, stored_projects(warehouse), warehouse, run, in_turn=False)
+        _apply(job, sectors, pending, warehouse, run, in_turn=False)
     return warehouse.written_by(run, tables.FACTS, job)
 
 
@@ -80,8 +84,7 @@ def catch_up(inbox: Inbox, warehouse: Warehouse, run: Run) -> None:
     job = "catch up on patches"
     if not warehouse.is_done(job, run):
         pending = _without_judged(inbox, warehouse, "applied IS NOT NULL")
-        projects = stored_projects(warehouse).where(~F.col("run_id").eqNullSafe(run.id))
-        _apply(job, MAIN_SECTOR_NAMES, pending, projects, warehouse, run, in_turn=True)
+        _apply(job, MAIN_SECTOR_NAMES, pending, warehouse, run, in_turn=True)
 
 
 def resolve_key_changes(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -113,41 +116,52 @@ def apply_key_changes(warehouse: Warehouse, run: Run) -> DataFrame:
     job = "apply key changes"
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
-            facts = warehouse.read(tables.FACTS)
-            versions = scratch.keep(corrections.patchable_versions(facts))
+            versions = scratch.keep(corrections.patchable_versions(History(warehouse).versions()))
             chains = corrections.final_keys(warehouse.read(KEY_CHANGES.table), scratch)
-            current = corrections.rows_of_versions(facts, versions)
+            current = corrections.rows_of_versions(_facts_near(versions, warehouse), versions)
             moves = scratch.keep(corrections.plan_moves(current, chains, stored_projects(warehouse)))
             collisions = findings.as_findings(moves.where("collides"), "collision", *FACT_GRAIN, "final_key")
             change.append(tables.FINDINGS, run.stamp(collisions))
             free = moves.where("NOT collides").drop("sector", "final_key", "collides")
             _store_versions(free, versions, warehouse, change, scratch)
+        index_versions(warehouse)
     return warehouse.written_by(run, tables.FACTS, job)
 
 
 def aim_patches(
-    rows: DataFrame, projects: DataFrame, warehouse: Warehouse, scratch: Scratch, in_turn: bool = False
+    rows: DataFrame, warehouse: Warehouse, scratch: Scratch, backlog: Run | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Raw patch rows conformed and ``with_targets``, and the ``patchable_versions`` of the stored facts."""
-    facts, dictionary = warehouse.read(tables.FACTS), stored_dictionary(warehouse)
-    patches, versions = run_together(
+    """Raw patch rows conformed and ``with_targets``, and the ``patchable_versions`` of the stored facts.
+
+    Args:
+        backlog: the run whose files the patches take turns with. They cannot name the projects that it has added.
+    """
+    dictionary, described = stored_dictionary(warehouse), History(warehouse).versions()
+    conformed, versions, _ = run_together(
         warehouse.spark,
-        lambda: scratch.keep(corrections.conform_patches(rows, dictionary, projects)),
-        lambda: scratch.keep(corrections.patchable_versions(facts, in_turn)),
+        lambda: scratch.keep(corrections.conform_patches(rows, dictionary)),
+        lambda: scratch.keep(corrections.patchable_versions(described, in_turn=backlog is not None)),
+        lambda: dimension.PROJECT_KEYS.refresh(warehouse),
     )
-    return scratch.keep(corrections.with_targets(patches, facts, versions)), versions
+    members = dimension.members_near(conformed, warehouse)
+    members = scratch.keep(members.where(~dimension.added_by(backlog.id)) if backlog else members)
+    patches = dimension.with_known_key(conformed, members, scratch).withColumnRenamed("known_key", "project_key")
+    return scratch.keep(corrections.with_targets(patches, _facts_near(versions, warehouse), versions)), versions
+
+
+def _facts_near(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    history = History(warehouse)
+    return history.near(attach(history.versions(), versions, VERSION, "left_semi"))
 
 
 def _without_judged(inbox: Inbox, warehouse: Warehouse, condition: str) -> Inbox:
     return inbox.without(warehouse.read(PATCH_VERDICTS).where(condition)) if PATCH_VERDICTS in warehouse else inbox
 
 
-def _apply(
-    job: str, sectors: Sequence[str], inbox: Inbox, projects: DataFrame, warehouse: Warehouse, run: Run, in_turn: bool
-) -> None:
+def _apply(job: str, sectors: Sequence[str], inbox: Inbox, warehouse: Warehouse, run: Run, in_turn: bool) -> None:
     with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
         rows = inbox.rows(PATCHES.in_sectors(*sectors))
-        patches, versions = aim_patches(rows, projects, warehouse, scratch, in_turn)
+        patches, versions = aim_patches(rows, warehouse, scratch, run if in_turn else None)
         judged = corrections.judge_patches(patches).withColumn("applied", F.col("verdict") == gate.ACCEPTED)
         verdicts = change.append(PATCH_VERDICTS, run.stamp(judged))
         accepted = gate.in_files(patches, gate.accepted_files(verdicts))
@@ -163,13 +177,14 @@ def _apply(
             warehouse.spark,
             store_versions,
             store_rejects,
-            lambda: change.append(PATCHES.table, run.stamp(_change_log(accepted)), PATCHES.partition_by),
+            lambda: change.append(PATCHES.table, run.stamp(_change_log(accepted)), Layout(PATCHES.partition_by)),
             lambda: change.append(tables.FINDINGS, run.stamp(_patch_findings(patches))),
         )
+    index_versions(warehouse)
 
 
 def _patch_findings(patches: DataFrame) -> DataFrame:
-    keyed = patches.dropna(subset="project_key").select("sector", "file_name", "file_id", "row_no", *FACT_GRAIN)
+    keyed = patches.dropna(subset="project_key").select("sector", "file_name", *FILE_LOCATION, "row_no", *FACT_GRAIN)
     repeats = gate.repeated_rows(keyed, FACT_GRAIN)
     return union_all(
         [
@@ -183,7 +198,7 @@ def _patch_findings(patches: DataFrame) -> DataFrame:
 def _change_log(patches: DataFrame) -> DataFrame:
     values = corrections.patched_columns(patches)
     values_set = " + ".join(f"int({name} IS NOT NULL)" for name in values)
-    origin = ("file_id", "row_no", "file_name", "file_date", "sector")
+    origin = (*FILE_LOCATION, "row_no", "file_name", "file_date", "sector")
     logged = patches.selectExpr(*origin, *FACT_GRAIN, *values, f"{values_set} AS values_set")
     return logged.withColumns(shared_measures(values))
 
@@ -197,17 +212,19 @@ def _store_versions(
     time is later than all others whatever the clock says.
     """
     hit, id_range = of_files(versions.where("is_current"), changes), {"ids_so_far": F.expr("last_id - first_id + 1")}
-    ranged, marks = run_together(
+    ranged, marks, facts = run_together(
         scratch.spark,
         partial(running_totals, hit, ["first_id"], id_range, scratch),
         partial(find_watermarks, [tables.FACTS], warehouse, change),
+        lambda: near_files(_facts_near(hit, warehouse), changes),
     )
     shifts = ranged.select(*VERSION, (F.col("ids_so_far") - F.col("last_id") + marks.surrogate_id).alias("_shift"))
-    rows = attach(warehouse.read(tables.FACTS), broadcast_if_small(shifts, versions), VERSION, "inner")
+    rows = attach(facts, broadcast_if_small(shifts, versions), VERSION, "inner")
     stamps = {
         "source_id": F.col("surrogate_id"),
         "surrogate_id": F.col("surrogate_id") + F.col("_shift"),
         "import_date": local_time(max(change.run.time, marks.import_date + timedelta(microseconds=1))),
         "run_id": F.lit(change.run.id),
     }
-    change.append(tables.FACTS, corrections.overlay(rows, changes).withColumns(stamps).drop("_shift"), ["sector"])
+    corrected = corrections.overlay(rows, changes).withColumns(stamps)
+    change.append(tables.FACTS, corrected.drop("_shift"), MARKET_FACTS.layout)

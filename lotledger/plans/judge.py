@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -26,14 +26,23 @@ _FEEDS_WORTH_SORTING = 3
 
 @dataclass(frozen=True)
 class JudgedFeeds:
-    """Each feed's conformed rows, accepted or not, and one verdict per listed file."""
+    """Each feed's conformed rows, accepted or not, and one verdict per listed file.
+
+    Attributes:
+        with_keys: the rows of some feeds once more, with the ``known_key`` that their verdicts do not need.
+    """
 
     rows: Mapping[Feed, DataFrame]
     verdicts: DataFrame
+    with_keys: Mapping[Feed, DataFrame] = field(default_factory=dict)
+
+    def keyed(self, feed: Feed) -> DataFrame:
+        """The feed's rows with all that is known of their projects."""
+        return self.with_keys.get(feed, self.rows[feed])
 
     def accepted(self, feed: Feed) -> DataFrame:
         """The rows of the feed's accepted files."""
-        return gate.in_files(self.rows[feed], gate.accepted_files(self.verdicts))
+        return gate.in_files(self.keyed(feed), gate.accepted_files(self.verdicts))
 
     def control_figures(self) -> DataFrame | None:
         """The control figures of the accepted files; None if none of the feeds keeps any."""
@@ -80,8 +89,10 @@ def stored_projects(warehouse: Warehouse) -> DataFrame:
 def conform_feed(feed: Feed, inbox: Inbox, dictionary: Dictionary, projects: DataFrame | None = None) -> DataFrame:
     """The conformed rows of all the feed's files, linked to ``projects`` if those are given."""
     rows = conform(inbox.rows(feed), feed, dictionary)
-    if projects is None or feed.keys is Keys.NONE:
+    if feed.keys is Keys.NONE:
         return rows
+    if projects is None:
+        return keys.with_natural_key(rows)
     link = keys.with_known_key if feed.keys is Keys.ADD_UNKNOWN else keys.with_required_key
     return link(rows, projects)
 
@@ -108,13 +119,18 @@ def stage_feeds(
 def judge_feeds(
     feeds: Sequence[Feed], inbox: Inbox, dictionary: Dictionary, projects: DataFrame | None, scratch: Scratch
 ) -> JudgedFeeds:
-    """Stage the feeds and judge every listed file.
+    """Stage the feeds and judge every listed file."""
+    rows = stage_feeds(feeds, inbox, dictionary, projects, scratch)
+    return JudgedFeeds(rows, file_verdicts(rows, inbox))
+
+
+def file_verdicts(rows: Mapping[Feed, DataFrame], inbox: Inbox) -> DataFrame:
+    """One row per listed file of the staged feeds, with its ``verdict`` and its faults counted.
 
     Three verdicts come before those of ``gate.judge_files``: ``unreadable`` if the listing has an ``error`` for the
     file, ``empty`` if it has no rows, and ``bad_name`` if its name lacks the date or sector that its feed requires.
     """
-    rows = stage_feeds(feeds, inbox, dictionary, projects, scratch)
-    faults = gate.judge_files(_evidence(rows), ["file_id"])
+    feeds, faults = list(rows), gate.judge_files(_evidence(rows), ["file_id"])
     counts = faults.drop("file_id", "verdict").columns
     errors = [name for name in inbox.files.columns if name == "error"]
     verdict = (
@@ -125,7 +141,7 @@ def judge_feeds(
     )
     listed = inbox.files_of(*feeds).join(faults, "file_id", "left")
     verdicts = listed.select(*FILE_COLUMNS, *counts, *errors, verdict.alias("verdict"))
-    return JudgedFeeds(rows, verdicts.fillna(0, subset=counts))
+    return verdicts.fillna(0, subset=counts)
 
 
 def log_figures(judged: JudgedFeeds, change: Change) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
-from lotledger.columns import FILE_COLUMNS, FILE_ORDER, SUPERSEDED_BY
+from lotledger.columns import FILE_COLUMNS, FILE_ORDER, SUPERSEDED_BY, VERSION
 from lotledger.feeds.sectors import MEASURES
 from lotledger.feeds.spec import Feed, Keys, job_name
 from lotledger.functions.parsing import local_time
@@ -17,20 +17,23 @@ from lotledger.operators import findings, gate, keys, totals
 from lotledger.operators.conform import EVIDENCE_COLUMNS, keep_own_measures
 from lotledger.operators.joins import attach, attach_files, union_all
 from lotledger.operators.numbering import running_totals
-from lotledger.operators.versions import ever_current
+from lotledger.operators.versions import ever_current, near_files
+from lotledger.plans import dimension
+from lotledger.plans.history import History, index_versions, table_of
 from lotledger.plans.judge import (
     JudgedFeeds,
     export_open_misses,
-    judge_feeds,
+    file_verdicts,
     log_figures,
     raw_rows,
+    stage_feeds,
     stored_dictionary,
     stored_projects,
 )
 from lotledger.plans.watermarks import Watermarks, find_watermarks
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Change, Run, Warehouse
+from lotledger.sinks.warehouse import PART, Change, Run, Warehouse, parts_of
 from lotledger.sources import listing
 from lotledger.sources.inbox import Inbox
 
@@ -62,9 +65,20 @@ def load_feeds(
     if not warehouse.is_done(job, run):
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
             _Load(feeds, inbox, warehouse, run, scratch, stream).store(change)
+        index_versions(warehouse, map(table_of, feeds))
     return warehouse.written_by(run, tables.LOAD_LOG, job)
 
 
+def not_loaded(inbox: Inbox, warehouse: Warehouse) -> Inbox:
+    """The inbox without the files whose present content has been loaded, unless that load was withdrawn."""
+    if tables.LOAD_LOG not in warehouse:
+        return inbox
+    loaded = warehouse.read(tables.LOAD_LOG).where(F.col("verdict") == LOADED)
+    if tables.WITHDRAWALS in warehouse:
+        loaded = attach(loaded, warehouse.read(tables.WITHDRAWALS).where("is_withdrawn"), VERSION, "left_anti")
+    return inbox.without(loaded)
+
+
 def load_quarter(
     feeds: Sequence[Feed],
     inbox: Inbox,
@@ -115,21 +129,21 @@ class _Load:
         self.minting_feeds = [feed for feed in feeds if feed.keys is Keys.ADD_UNKNOWN]
         # Opened before the dimension is read, so that it fails if another load mints keys in the meantime.
         self.member_change = warehouse.change(_ADD_MEMBERS, replace(run, id=stream or run.id))
-        self.is_own_member = F.col("run_id").eqNullSafe(self.member_change.run.id)
+        self.is_own_member = dimension.added_by(self.member_change.run.id)
 
     def register_projects(self) -> DataFrame:
         marks = partial(self._watermarks, self.member_change)
-        return self._add_members(*run_together(self.warehouse.spark, self._judge, marks))
+        (judged, members), marks = run_together(self.warehouse.spark, self._judge, marks)
+        self._add_members(judged, members, marks)
+        return stored_projects(self.warehouse).where(self.is_own_member)
 
     def store(self, change: Change) -> None:
-        judged, marks = run_together(
-            self.warehouse.spark, lambda: self._numbered(self._judge()), partial(self._watermarks, change)
-        )
+        (judged, members), marks = run_together(self.warehouse.spark, self._judge, partial(self._watermarks, change))
         versions = self._versions(judged.verdicts, marks)
 
         def store_accepted_files() -> None:
-            members = self._add_members(judged, marks) if self.minting_feeds else None
-            stores = (partial(_store_feed, feed, judged, versions, members, change) for feed in self.feeds)
+            added = self._add_members(judged, members, marks) if self.minting_feeds else None
+            stores = (partial(_store_feed, feed, judged, versions, added, change) for feed in self.feeds)
             run_together(self.warehouse.spark, *stores)
 
         def log_findings() -> None:
@@ -145,18 +159,41 @@ class _Load:
             lambda: log_figures(judged, change),
         )
 
-    def _judge(self) -> JudgedFeeds:
-        """Judge against the projects from before the run, so that a retry sees what the first attempt saw."""
+    def _judge(self) -> tuple[JudgedFeeds, DataFrame | None]:
+        """The judged feeds, and the members that the rows of minting feeds may name.
+
+        Rows are linked to the projects from before the run, so that a retry sees what the first attempt saw.
+        """
+        warehouse, scratch = self.warehouse, self.scratch
+        stage = partial(stage_feeds, self.feeds, self.inbox, stored_dictionary(warehouse), None, scratch)
         is_keyed = any(feed.keys is not Keys.NONE for feed in self.feeds)
-        projects = stored_projects(self.warehouse).where(~self.is_own_member) if is_keyed else None
-        return judge_feeds(self.feeds, self.inbox, stored_dictionary(self.warehouse), projects, self.scratch)
+        key_members = [partial(dimension.PROJECT_KEYS.refresh, warehouse)] if is_keyed else []
+        staged, *_ = run_together(warehouse.spark, stage, *key_members)
+
+        def checked(rows: DataFrame) -> DataFrame:
+            members = dimension.members_near(rows, warehouse).where(~self.is_own_member)
+            return scratch.keep(keys.with_required_key(rows, members))
 
-    def _numbered(self, judged: JudgedFeeds) -> JudgedFeeds:
+        def judge() -> JudgedFeeds:
+            rows = staged | {feed: checked(staged[feed]) for feed in self.feeds if feed.keys is Keys.REJECT_UNKNOWN}
+            return JudgedFeeds(rows, self._numbered(file_verdicts(rows, self.inbox)))
+
+        def link() -> tuple[DataFrame, dict[Feed, DataFrame]]:
+            named = union_all(staged[feed].select("natural_key") for feed in self.minting_feeds)
+            members = scratch.keep(dimension.members_near(named, warehouse))
+            keyed = partial(dimension.with_known_key, members=members.where(~self.is_own_member), scratch=scratch)
+            return members, {feed: keyed(staged[feed]) for feed in self.minting_feeds}
+
+        if not self.minting_feeds:
+            return judge(), None
+        judged, (members, with_keys) = run_together(warehouse.spark, judge, link)
+        return replace(judged, with_keys=with_keys), members
+
+    def _numbered(self, verdicts: DataFrame) -> DataFrame:
         """Count the accepted files, and the row ids that they use up, in file order."""
         accepted = (F.col("verdict") == gate.ACCEPTED).cast("bigint")
         amounts = {"files_so_far": accepted, "ids_so_far": accepted * F.col("last_row_no")}
-        numbered = running_totals(judged.verdicts, FILE_ORDER, amounts, self.scratch)
-        return replace(judged, verdicts=self.scratch.keep(numbered))
+        return self.scratch.keep(running_totals(verdicts, FILE_ORDER, amounts, self.scratch))
 
     def _watermarks(self, change: Change) -> Watermarks:
         """Project keys in facts count too, so that a new member never adopts the facts of a deleted one."""
@@ -172,35 +209,39 @@ class _Load:
             F.timestamp_add("MICROSECOND", "files_so_far", start).alias("import_date"),
             (F.col("ids_so_far") - F.col("last_row_no") + marks.surrogate_id).alias("ids_before"),
         )
-        if not self.is_batch or tables.LOAD_LOG not in self.warehouse:
+        if not self.is_batch or not any(feed.table in self.warehouse for feed in self.feeds):
             return versions
-        stored = ever_current(self.warehouse.read(tables.LOAD_LOG)).where(F.col("verdict") == LOADED)
+        history = History(self.warehouse, map(table_of, self.feeds))
+        stored = ever_current(near_files(history.versions(), files)).dropna(subset="file_id")
         rivals = stored.select("file_name", "import_date", F.struct(*FILE_ORDER).alias("_stored"))
         newer = files.join(rivals, "file_name").where(F.struct(*FILE_ORDER) < F.col("_stored"))
         late = newer.groupBy("file_id").agg(F.min("import_date").alias(SUPERSEDED_BY))
         return self.scratch.keep(versions.join(late, "file_id", "left"))
 
-    def _add_members(self, judged: JudgedFeeds, marks: Watermarks) -> DataFrame:
-        """Commit the projects that accepted files name for the first time, and return all that the run has added."""
-        run = self.member_change.run
+    def _add_members(self, judged: JudgedFeeds, members: DataFrame, marks: Watermarks) -> DataFrame:
+        """Commit the projects that accepted files name for the first time.
+
+        Returns their keys, and those of the ``members`` that earlier attempts or batches of the run have added.
+        """
+        run, own = self.member_change.run, members.where(self.is_own_member)
         unknown = union_all(keys.unknown_projects(judged.accepted(feed)) for feed in self.minting_feeds)
         with self.member_change as change:
             if self.warehouse.is_done(_ADD_MEMBERS, run):
-                unknown = self._reuse_own_members(unknown, change)
-            change.append(tables.PROJECTS, run.stamp(keys.mint_members(unknown, marks.project_key, self.scratch)))
-        return stored_projects(self.warehouse).where(self.is_own_member)
+                unknown = self._reuse_own_members(unknown, own, change)
+            minted = keys.mint_members(unknown, marks.project_key, self.scratch)
+            added = change.append(tables.PROJECTS, run.stamp(minted))
+        return union_all(keys.as_rows(rows).select("natural_key", "project_key") for rows in (own, added))
 
-    def _reuse_own_members(self, unknown: DataFrame, change: Change) -> DataFrame:
+    def _reuse_own_members(self, unknown: DataFrame, own: DataFrame, change: Change) -> DataFrame:
         """Leave out the projects that earlier batches have added, and flag those that a branded file now names."""
-        projects = stored_projects(self.warehouse)
-        own = keys.as_rows(projects.where(self.is_own_member))
-        added = own.selectExpr("natural_key", "project_key", "branded_flag AS _stored_flag")
+        added = own.selectExpr("natural_key", "project_key", "branded_flag AS _stored_flag", PART)
         matched = self.scratch.keep(attach(unknown, added, "natural_key"))
         to_flag = matched.where("project_key IS NOT NULL AND branded_flag = 1 AND _stored_flag IS NULL")
-        if not to_flag.isEmpty():
-            marked = attach(projects, to_flag.selectExpr("project_key", "branded_flag AS _flag"), "project_key")
+        if parts := parts_of(to_flag):
+            flags = to_flag.selectExpr("project_key", "branded_flag AS _flag")
+            marked = attach(self.warehouse.read(tables.PROJECTS, parts), flags, "project_key")
             flagged = marked.withColumn("branded_flag", F.coalesce("_flag", "branded_flag"))
-            change.replace(tables.PROJECTS, flagged.drop("_flag"))
+            change.append(tables.PROJECTS, flagged.drop("_flag"), instead_of=parts)
         return matched.where(F.isnull("project_key")).select(unknown.columns)
 
     def _rejected_rows(self, verdicts: DataFrame) -> DataFrame:
@@ -214,13 +255,13 @@ class _Load:
 def _store_feed(
     feed: Feed, judged: JudgedFeeds, versions: DataFrame, new_members: DataFrame | None, change: Change
 ) -> None:
-    rows = attach_files(keep_own_measures(judged.rows[feed], feed), versions)
+    rows = attach_files(keep_own_measures(judged.keyed(feed), feed), versions)
     if feed.keys is Keys.ADD_UNKNOWN:
         rows = keys.with_project_key(rows, new_members)
     if feed.table == tables.FACTS:
         rows = _as_facts(rows)
     stamped = rows.withColumn("run_id", F.lit(change.run.id)).drop(*_WORKING_COLUMNS)
-    written = change.append(feed.table, stamped, feed.partition_by)
+    written = change.append(feed.table, stamped, table_of(feed).layout)
     if feed.control and feed.control.read_back:
         change.append(tables.AUDIT_RESULTS, change.run.stamp(_count_audit(feed, judged.accepted(feed), written)))
 

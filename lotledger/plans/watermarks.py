@@ -19,11 +19,12 @@ class Watermarks:
 
 
 def find_watermarks(names: Collection[str], warehouse: Warehouse, change: Change) -> Watermarks:
-    """The highest values that any of the tables has held; those of the facts include the archived ones.
+    """The highest values that any of the tables has held; archived and withdrawn rows count.
 
     They are noted in ``change``, so that the next job scans only what has been written since.
     """
-    names = sorted({*names, tables.ARCHIVED_FACTS} if tables.FACTS in names else {*names})
+    archive = [tables.ARCHIVED_FACTS] if tables.FACTS in names else []
+    names = sorted({*names, *archive, *(name + tables.WITHDRAWN_SUFFIX for name in names)})
     subject, position, highest = " ".join(["watermarks", *names]), warehouse.position(), vars(Watermarks())
     if noted := warehouse.last_note(subject):
         since, highest = noted

@@ -11,6 +11,9 @@ NEWS = "news_articles"
 
 # Versions of the facts that were superseded long ago.
 ARCHIVED_FACTS = "market_facts_archive"
+# The versions that were taken back or thereby restored. The rows taken back from a table get its name and the suffix.
+WITHDRAWALS = "withdrawals"
+WITHDRAWN_SUFFIX = "_withdrawn"
 
 # What became of each file, and why.
 LOAD_LOG = "load_log"

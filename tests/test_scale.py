@@ -1,10 +1,8 @@
 """Properties of the plans that decide whether they hold up on a cluster. Broadcasts are off, as they would be there."""
 
 import re
-from itertools import takewhile
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.feeds.market import COMMENTARY
@@ -17,19 +15,7 @@ from lotledger.reports.quality import broken_links
 from lotledger.reports.summaries import summarize_market
 from lotledger.session import sql_settings
 from tests.builders import FACTS, PROJECTS, calendar, table, values
-
-# Thresholds scaled down, so that a few megabytes behave as terabytes would.
-CLUSTER_IN_MINIATURE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-}
-
-
-def executed_plan(rows: DataFrame) -> str:
-    rows._jdf.queryExecution().toRdd().count()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.plans import CLUSTER_IN_MINIATURE, executed_plan, operators_above_scans
 
 
 @pytest.fixture
@@ -77,23 +63,12 @@ def test_a_hot_project_is_split_over_tasks(spark, skewed):
         assert re.search(r"skew=true\) \[coalesce\((project|natural)_key", executed_plan(result))
 
 
-def operators_above_scans(rows: DataFrame, column: str) -> list[list[str]]:
-    """For each scan that reads the column, the operators that its rows pass before they are first shuffled."""
-    found, path = [], []
-    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
-        operator = line.lstrip(" :+-")
-        path[(len(line) - len(operator)) // 3 :] = [operator]
-        if operator.startswith("FileScan") and re.search(rf"\b{column}#", operator):
-            found.append(list(takewhile(lambda above: not above.startswith("Exchange"), reversed(path))))
-    assert found
-    return found
-
-
 def test_unwanted_rows_are_dropped_or_summed_before_the_first_shuffle(spark, data_dir):
     with sql_settings(spark, CLUSTER_IN_MINIATURE):
         for rows, column, reducer in (
             (Trial(spark, data_dir).inbox.rows(COMMENTARY), "cells", "BroadcastHashJoin.*LeftSemi"),
             (history.latest_version(spark, data_dir), "nla", "BroadcastHashJoin.*LeftSemi"),
+            (history.version_diff(spark, data_dir), "nla", "BroadcastHashJoin"),
             (market.market_summary(spark, data_dir), "nla", "HashAggregate"),
         ):
             assert all(re.search(reducer, "\n".join(path)) for path in operators_above_scans(rows, column))
