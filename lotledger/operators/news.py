@@ -15,11 +15,20 @@ ARTICLE_COLUMNS = ("link", "title", "topic", "news_time", "crawl_time", "short_d
 
 def first_sightings(records: DataFrame, sites: Sequence[NewsSite], blocked_links: Sequence[str]) -> DataFrame:
     """The first record of each link, except links that contain any of ``blocked_links``, with its ``news_time``."""
+    return with_news_time(first_per_group(without_links(records, blocked_links), ["link"], CRAWL_ORDER), sites)
+
+
+def without_links(records: DataFrame, blocked_links: Sequence[str]) -> DataFrame:
+    """The records whose link contains none of ``blocked_links``."""
     for blocked in blocked_links:
         records = records.where(~F.col("link").contains(blocked))
+    return records
+
+
+def with_news_time(records: DataFrame, sites: Sequence[NewsSite]) -> DataFrame:
+    """Replace ``time_text`` with the ``news_time`` that the record's site means by it."""
     per_site = [F.when(F.col("host") == site.host, site.read_time(F.col("time_text"))) for site in sites]
-    first = first_per_group(records, ["link"], CRAWL_ORDER)
-    return first.withColumn("news_time", F.nullif(F.coalesce(*per_site), F.lit(""))).drop("time_text")
+    return records.withColumn("news_time", F.nullif(F.coalesce(*per_site), F.lit(""))).drop("time_text")
 
 
 def as_articles(sightings: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Continuous versions of the jobs.
 
-Their state is the warehouse itself, not Spark's state store: it has to cover all history, so no watermark could ever
-trim it, and batch jobs and reports read the same tables.
+What they remember has to cover all history, so no watermark ever trims it. Loads and totals keep it in the warehouse,
+where batch jobs and reports read it too. The news keeps the links and titles that it has seen in Spark's state store.
 """

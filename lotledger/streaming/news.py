@@ -1,19 +1,26 @@
-"""Appending unseen articles as pages are fetched."""
+"""Appending unseen articles as pages are fetched.
+
+The links and titles seen so far are keys in Spark's state store, so the cost of a batch does not grow with the stored
+news. Articles that the stream did not store itself reach the state once, through a second input.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger import tables
-from lotledger.feeds.sites import NEWS_SITES, NewsSite
+from lotledger.feeds.sites import ADVERTISING_LINKS, NEWS_SITES, NewsSite
+from lotledger.functions.text import match_form
 from lotledger.operators import news
-from lotledger.plans.news import sightings, stored_articles
+from lotledger.operators.joins import union_all
+from lotledger.sinks.folders import Location
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Run, Warehouse
-from lotledger.streaming.batches import start_batches
-
-FIRST_SIGHTINGS = "news_first_sightings"
+from lotledger.sinks.warehouse import Change, Run, Warehouse
+from lotledger.sources.pages import extract_articles
+from lotledger.streaming.batches import arrivals, progress_folder, start_batches
+from lotledger.streaming.state import first_ever, with_state_on_disk
 
 
 def stream_news(
@@ -26,18 +33,58 @@ def stream_news(
     """Append the articles of a stream of pages, in crawl order, whose link and title have never been seen.
 
     Only a link's first record is ever considered. Links are remembered even when that record was turned away, so an
-    old story that comes back under a new headline is not stored.
+    old story that comes back under a new headline is not stored. Articles that other jobs store, before the stream or
+    between its batches, count as seen.
     """
+    others = _OtherArticles(warehouse, name)
+    with warehouse.change(f"start {name}", Run()) as change:
+        others.hand_over(change)
+
+    def first_unknown(rows: DataFrame, key: str) -> DataFrame:
+        """Stored articles have no place in crawl order, and so come before every page."""
+        known = others.stream.select(key).withColumn("is_stored", F.lit(True))
+        first = first_ever(union_all([rows, known]), F.col(key), news.CRAWL_ORDER)
+        return first.where(F.isnull("is_stored")).drop("is_stored")
 
     def store_batch(batch: DataFrame, run: Run) -> None:
-        if warehouse.is_done(name, run):
-            return
-        with Scratch(warehouse.spark) as scratch, warehouse.change(name, run) as change:
-            first = sightings(batch, sites)
-            if FIRST_SIGHTINGS in warehouse:
-                first = news.not_in_history(scratch.keep(first), warehouse.read(FIRST_SIGHTINGS), "link")
-            articles = news.as_articles(change.append(FIRST_SIGHTINGS, first))
-            unseen = news.first_per_title(news.unseen_articles(articles, stored_articles(warehouse)))
-            change.append(tables.NEWS, run.stamp(unseen.select(*news.ARTICLE_COLUMNS)))
-
-    return start_batches(pages, name, warehouse, store_batch, every)
+        with Scratch(warehouse.spark) as scratch:
+            # Even a batch that has been stored must be computed again, or the state would lack its keys.
+            articles = scratch.keep(batch)
+            if warehouse.is_done(name, run):
+                return
+            with warehouse.change(name, run) as change:
+                if (stored_meanwhile := others.hand_over(change, stores_news=True)) is not None:
+                    articles = news.unseen_articles(articles, stored_meanwhile)
+                change.append(tables.NEWS, run.stamp(articles))
+
+    records = news.without_links(extract_articles(pages, sites), ADVERTISING_LINKS)
+    new_links = news.as_articles(news.with_news_time(first_unknown(records, "link"), sites))
+    new_titles = first_unknown(new_links.withColumn("title_key", match_form("title")), "title_key")
+    with with_state_on_disk(warehouse.spark):
+        return start_batches(new_titles.select(*news.ARTICLE_COLUMNS), name, warehouse, store_batch, every)
+
+
+class _OtherArticles:
+    """The links and titles of the articles that a stream has not stored itself, as a ``stream`` of their own."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._warehouse, self._note = warehouse, f"{name} knows"
+        self._folder = f"{progress_folder(warehouse, name)}-known"
+        Location(warehouse.spark, self._folder).make_folder()
+        self.stream = arrivals(warehouse.spark, self._folder, "link string, title_key string")
+
+    def hand_over(self, change: Change, stores_news: bool = False) -> DataFrame | None:
+        """Pass on, and return, those that were committed since the last call.
+
+        Args:
+            stores_news: whether ``change`` holds the stream's own articles, which the next call is to leave out. Such
+                a change fails if another job stores news first, so none can be skipped in its place.
+        """
+        position = self._warehouse.position()
+        parts = self._warehouse.parts(tables.NEWS, since=self._warehouse.last_note(self._note))
+        change.note(self._note, position + stores_news)
+        if not parts:
+            return None
+        articles = self._warehouse.read(tables.NEWS, parts)
+        articles.select("link", match_form("title").alias("title_key")).write.mode("append").parquet(self._folder)
+        return articles
