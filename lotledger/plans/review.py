@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger import tables
+from lotledger.columns import FILE_LOCATION
 from lotledger.feeds.market import MAIN_SECTOR
 from lotledger.feeds.spec import Control, Feed, Keys, job_name
 from lotledger.operators import cells, findings, gate, keys, totals
-from lotledger.operators.joins import union_all
+from lotledger.operators.joins import attach, union_all
 from lotledger.plans.audit import compare_with_stored
-from lotledger.plans.judge import conform_feed, raw_rows, stage_feeds, stored_dictionary, stored_projects
+from lotledger.plans.judge import conform_feed, judge_feeds, raw_rows, stage_feeds, stored_dictionary, stored_projects
+from lotledger.reports.worklist import repair_states
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.warehouse import Run, Warehouse
@@ -23,6 +25,8 @@ PREFLIGHT_FINDINGS = "preflight_findings"
 PREFLIGHT_TOTALS = "preflight_totals"
 PREFLIGHT_SUMMARY = "preflight_summary"
 OWNER_FINDINGS = "owner_findings"
+REPAIR_STATES = "repair_states"
+WORKLIST_EXPORT = "editor_worklist_export"
 
 # The columns of the preflight summary, and the kind of finding that each counts.
 _PREFLIGHT_COUNTS = {
@@ -121,6 +125,29 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     return groups.agg(F.count("*").alias("findings"), F.min("detail").alias("detail"))
 
 
+def list_repairs(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Judge the feeds' files as a load would, and return the ``repair_states`` of the rejected ones.
+
+    Files without rows are left out. Each editor's open files are exported as CSV, in a folder per editor, with one
+    line for every finding that rejects them. Both results take the place of the last ones.
+    """
+    projects = stored_projects(warehouse) if any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds) else None
+    with Scratch(warehouse.spark) as scratch, warehouse.change("list repairs", run) as change:
+        checked = [feed.reduced_to() for feed in feeds]
+        judged = judge_feeds(checked, inbox, stored_dictionary(warehouse), projects, scratch)
+        editors = inbox.files.selectExpr("file_id", "modified_by AS editor")
+        judged = replace(judged, verdicts=scratch.keep(judged.verdicts.join(editors, "file_id")))
+        taken = judged.verdicts.where("verdict <> 'empty'")
+        files = taken.select(*FILE_LOCATION, "file_name", "file_date", "feed", "verdict", "editor")
+        states = change.replace(REPAIR_STATES, repair_states(files, scratch))
+
+        queued = states.dropna(subset="queue_place").select("file_id", "editor", "queue_place", "state", "verdict")
+        reasons = judged.findings(judged.missing_values()).where("blocking").drop("blocking")
+        lines = attach(reasons, queued, "file_id", "inner").hint("rebalance", "editor")
+        change.export(WORKLIST_EXPORT, lines.sortWithinPartitions("editor", "queue_place", "row_no"), ["editor"])
+    return states
+
+
 def _checks_only(feed: Feed) -> Feed:
     """The feed cut down to the columns that its verdicts, project keys and control figures need."""
     control = feed.control or Control()
