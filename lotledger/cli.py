@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotledger import tables
 from lotledger.feeds.market import FOREIGN_INVESTMENT, SINGLE_PERIOD_FEEDS, STANDARD_FEEDS
@@ -18,10 +17,13 @@ from lotledger.operators import versions
 from lotledger.operators.dictionaries import DEVELOPER_DOMAIN
 from lotledger.operators.joins import union_all
 from lotledger.plans import audit, corrections, dictionary_upkeep, indicators, ingest, news, publish, repair, review
-from lotledger.plans.load import LOADED, load_feeds
+from lotledger.plans.history import History
+from lotledger.plans.load import load_feeds, not_loaded
 from lotledger.plans.master_sheets import import_dictionaries, import_templates
+from lotledger.plans.named_tables import publish_names
 from lotledger.plans.side_tables import store_side_tables
-from lotledger.reports import investment, market, quality, summaries
+from lotledger.plans.withdrawal import withdraw_loads
+from lotledger.reports import amenities, balances, investment, market, quality, summaries
 from lotledger.session import build_session
 from lotledger.sinks.database import Database
 from lotledger.sinks.scratch import Scratch
@@ -33,20 +35,22 @@ from lotledger.sources.uploads import open_uploads, read_folder
 from lotledger.streaming.batches import arrivals
 from lotledger.streaming.files import stream_loads
 from lotledger.streaming.news import stream_news
+from lotledger.streaming.uploads import Channel, stream_uploads, watch_folder
 
 FEEDS = {feed.name: feed for feed in (*STANDARD_FEEDS, *SINGLE_PERIOD_FEEDS)}
 
-# Each report, and the warehouse tables that are its arguments.
+# Each report, the facts that it needs, and the warehouse tables that are its further arguments.
 REPORTS = {
-    "trends": (market.market_trends, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
-    "summary": (summaries.summarize_market, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
-    "price-bands": (market.price_bands, tables.FACTS, tables.CALENDAR),
-    "statuses": (market.status_spells, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
-    "current-facts": (market.current_facts, tables.FACTS),
-    "history": (versions.version_history, tables.FACTS),
-    "last-changes": (versions.last_reload_changes, tables.FACTS),
-    "double-counted": (quality.double_counted, tables.FACTS),
-    "broken-links": (quality.broken_links, tables.FACTS, tables.PROJECTS, tables.CALENDAR),
+    "trends": (market.market_trends, History.current, tables.PROJECTS, tables.CALENDAR),
+    "summary": (summaries.summarize_market, History.current, tables.PROJECTS, tables.CALENDAR),
+    "price-bands": (market.price_bands, History.current, tables.CALENDAR),
+    "statuses": (market.status_spells, History.current, tables.PROJECTS, tables.CALENDAR),
+    "current-facts": (market.current_facts, History.current),
+    "history": (versions.version_history, History.rows),
+    "last-changes": (versions.last_reload_changes, History.last_reloads),
+    "double-counted": (quality.double_counted, History.current),
+    "broken-links": (quality.broken_links, History.current, tables.PROJECTS, tables.CALENDAR),
+    "balances": (balances.imbalances, History.current, tables.CALENDAR),
 }
 
 
@@ -90,7 +94,8 @@ class Commands:
     @_command(_UPLOADS)
     def ingest(self) -> DataFrame:
         """Load the input's uploads, or --files, and set aside those that cannot be read."""
-        return ingest.ingest_uploads(self.feeds, self._uploads(), self.warehouse, self.run, self.options.sheet)
+        sheet, new_only = self.options.sheet, self.options.new_only
+        return ingest.ingest_uploads(self.feeds, self._uploads(), self.warehouse, self.run, sheet, new_only=new_only)
 
     @_command(_UPLOADS)
     def manual_changes(self) -> DataFrame:
@@ -118,6 +123,11 @@ class Commands:
         """Count what the owner of each main-sector file should look at."""
         return review.report_findings(self._inbox, self.warehouse, self.run)
 
+    @_command()
+    def worklist(self) -> DataFrame:
+        """Export the files that each editor still has to repair, and tell who mended the others."""
+        return review.list_repairs(self.feeds, self._inbox, self.warehouse, self.run)
+
     @_command()
     def export_rejects(self) -> DataFrame:
         """Export the rows of faulty files as CSV."""
@@ -141,6 +151,19 @@ class Commands:
         repair.compact_facts(self.options.cut_off, self.warehouse, self.run)
         return repair.describe_tiers(self.warehouse)
 
+    @_command()
+    def adopt(self) -> None:
+        """Copy the input's stored facts, master data and news into the warehouse, sorted and indexed."""
+        repair.adopt_history(self.warehouse, self.run)
+
+    @_command(
+        ("start", {"type": datetime.fromisoformat, "help": "the first import time that is withdrawn"}),
+        ("end", {"type": datetime.fromisoformat, "help": "the first import time after that which stays"}),
+    )
+    def withdraw(self) -> DataFrame:
+        """Take back the loads of a time span, so that the versions before them are current again."""
+        return withdraw_loads(self.options.start, self.options.end, self.warehouse, self.run)
+
     @_command()
     def patch(self) -> DataFrame:
         """Apply corrections to stored facts."""
@@ -195,6 +218,18 @@ class Commands:
         listed = arrivals(self.spark, self.options.arrivals, SCHEMAS["source_files"])
         stream_loads(self.feeds, listed, self._fresh_inbox, self.warehouse, every=self.options.every).awaitTermination()
 
+    @_command(("folder", {"help": "folder under which CSV and XLSX files appear"}), _EVERY)
+    def watch_folder(self) -> None:
+        """Load raw files as they are put in a folder."""
+        watch_folder(self.feeds, self.options.folder, self.warehouse, every=self.options.every).awaitTermination()
+
+    @_command(_ARRIVALS, _UPLOADS, _EVERY)
+    def watch_uploads(self) -> None:
+        """Load raw files as rows of a table of uploads arrive."""
+        channel = Channel(arrivals(self.spark, self.options.arrivals, SCHEMAS["file_uploads"]), self.feeds)
+        source, every = self.options.uploads, self.options.every
+        stream_uploads({source: channel}, self.warehouse, source, every).awaitTermination()
+
     @_command(_ARRIVALS, _EVERY)
     def watch_news(self) -> None:
         """Store unseen articles as fetched pages arrive."""
@@ -216,13 +251,24 @@ class Commands:
     @_command(("name", {"choices": REPORTS}))
     def report(self) -> DataFrame:
         """Report on the stored facts."""
-        report, *arguments = REPORTS[self.options.name]
-        return report(*map(self.warehouse.read, arguments))
+        report, facts, *others = REPORTS[self.options.name]
+        return report(facts(History(self.warehouse)), *map(self.warehouse.read, others))
+
+    @_command()
+    def amenities(self) -> DataFrame:
+        """Find each project's nearest school and route point."""
+        return amenities.nearest_amenities(self.warehouse.read(tables.PROJECTS), self._inbox, Scratch(self.spark))
+
+    @_command(("statement", {"help": "such as 'SELECT sum(nla) FROM office_current', or 'SHOW VIEWS'"}))
+    def sql(self) -> DataFrame:
+        """Query the warehouse by its published names."""
+        publish_names(self.warehouse)
+        return self.spark.sql(self.options.statement)
 
     @_command()
     def inflows(self) -> DataFrame:
         """Report foreign investment per quarter."""
-        registrations = audit.stored_rows(FOREIGN_INVESTMENT, self.warehouse)
+        registrations = History.of(FOREIGN_INVESTMENT, self.warehouse).current()
         return investment.quarterly_inflows(registrations, self.warehouse.read(tables.CALENDAR))
 
     @_command(("table", {}))
@@ -237,7 +283,16 @@ class Commands:
         return self.spark.read.csv(path, header=True, escape='"', multiLine=True)
 
     def _uploads(self) -> DataFrame:
-        return read_folder(self.spark, self.options.files) if self.options.files else self.inputs[self.options.uploads]
+        """With --quarter, the folders of other areas and periods are not even listed."""
+        options = self.options
+        if not options.files:
+            return self.inputs[options.uploads]
+        manifest = self._read_csv(options.editors) if options.editors else None
+        if not options.quarter:
+            return read_folder(self.spark, options.files, manifest=manifest)
+        request = (options.areas, *options.quarter)
+        on_the_way = read_folder(self.spark, options.files, listing.leads_to_quarter(*request), manifest)
+        return listing.files_of_quarter(on_the_way, *request)
 
     def _fresh_inbox(self) -> Inbox:
         if self.options.files:
@@ -258,9 +313,7 @@ class Commands:
             for term in listing.unmatched_terms(selection, options.areas):
                 print(f"No area matches: {term}")
             inbox = inbox.only(selection)
-        if options.new_only and tables.LOAD_LOG in self.warehouse:
-            inbox = inbox.without(self.warehouse.read(tables.LOAD_LOG).where(F.col("verdict") == LOADED))
-        return inbox
+        return not_loaded(inbox, self.warehouse) if options.new_only else inbox
 
 
 def _quarter(text: str) -> tuple[int, int]:
@@ -280,11 +333,12 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--time", type=datetime.fromisoformat, default=new_run.time, help="import time, UTC")
     shared.add_argument("--feeds", nargs="+", choices=FEEDS, default=[feed.name for feed in STANDARD_FEEDS])
     shared.add_argument("--files", help="work on this folder of CSV and XLSX files instead of the input's listing")
+    shared.add_argument("--editors", help="with --files: CSV with the folder, base_name and modified_by of each")
     shared.add_argument("--sheet", help="the sheet to read from workbooks; default: the first")
     shared.add_argument("--names", help="only these files, separated by semicolons")
     shared.add_argument("--quarter", type=_quarter, help="only files of this quarter, such as 2024Q1")
     shared.add_argument("--areas", nargs="+", default=[""], help="with --quarter: only areas containing these texts")
-    shared.add_argument("--new-only", action="store_true", help="skip files that have been loaded before")
+    shared.add_argument("--new-only", action="store_true", help="skip files that were loaded and have not changed")
 
     parser = argparse.ArgumentParser(prog="lotledger")
     subparsers = parser.add_subparsers(required=True, metavar="command")

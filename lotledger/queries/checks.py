@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import tables
 from lotledger.columns import FILE_COLUMNS
-from lotledger.feeds.market import INDUSTRIAL_PARK, MAIN_SECTOR
+from lotledger.feeds.market import INDUSTRIAL_PARK, MAIN_SECTOR, STANDARD_FEEDS
 from lotledger.functions.parsing import date_key
 from lotledger.operators import cells, gate
 from lotledger.operators.joins import union_all
@@ -37,6 +37,15 @@ def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.report_findings(trial.inbox, trial.warehouse, trial.run)
 
 
+def editor_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rejected files of all feeds each editor still has to repair, and who mended the others how quickly."""
+    trial = Trial(spark, data_dir)
+    return review.list_repairs(STANDARD_FEEDS, trial.inbox, trial.warehouse, trial.run).select(
+        "file_id", "file_name", "feed", "verdict", "editor", "state", "mended_file_id", "mended_by", "seconds_to_mend",
+        "queue_place",
+    )
+
+
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rejected main-sector files as CSV, and read their identifying cells back."""
     trial = Trial(spark, data_dir)

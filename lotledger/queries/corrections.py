@@ -7,9 +7,9 @@ from lotledger.feeds.corrections import KEY_CHANGES, PATCHED_TEXTS, PATCHES
 from lotledger.feeds.sectors import INDUSTRIAL_PARK, MAIN_MEASURES, MAIN_SECTOR_NAMES
 from lotledger.operators.corrections import conform_key_changes, facts_near_patches, final_keys, key_pairs
 from lotledger.plans import corrections
+from lotledger.plans.history import History
 from lotledger.queries.trial import Trial
 from lotledger.reports.market import current_facts
-from lotledger.tables import FACTS
 
 
 def patch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def patch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch rows that name an unknown project, or a date for which their project has no current fact."""
     trial = Trial(spark, data_dir)
-    patches, _ = corrections.aim_patches(trial.inbox.rows(PATCHES), trial.projects, trial.warehouse, trial.scratch)
+    patches, _ = corrections.aim_patches(trial.inbox.rows(PATCHES), trial.warehouse, trial.scratch)
     faulty = patches.dropna(subset="key_fault")
     return faulty.select("file_id", "row_no", "file_name", "sector", "project_key", "date_key", "key_fault")
 
@@ -56,7 +56,7 @@ def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off all main-sector files and patches in order of arrival, and tell the origin of each current fact."""
     trial = Trial(spark, data_dir)
     corrections.catch_up(trial.inbox, trial.warehouse, trial.run)
-    return current_facts(trial.warehouse.read(FACTS)).selectExpr(
+    return current_facts(History(trial.warehouse).current()).selectExpr(
         "if(file_id IS NULL, 'stored', 'file') AS origin",
         "coalesce(file_id, source_id, surrogate_id) AS source_id",
         "coalesce(row_no, 0) AS row_no",

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators import versions
+from lotledger.plans import repair, withdrawal
+from lotledger.plans.history import FEED_FACTS, MARKET_FACTS, History
 from lotledger.queries.trial import Trial
-from lotledger.reports import quality
+from lotledger.reports import balances, quality
 from lotledger.reports.market import current_facts
 
 REPORTING_TIMES = (datetime(2022, 1, 1), datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2024, 6, 1))
@@ -44,3 +46,32 @@ def fact_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current facts that summaries lose or misplace because their project or date is wrong."""
     trial = Trial(spark, data_dir)
     return quality.broken_links(trial.facts, trial.projects, trial.calendar)
+
+
+def check_fact_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored figures that do not add up: vacancy against stock, and supply or sales against the quarter before."""
+    trial = Trial(spark, data_dir)
+    return balances.imbalances(trial.facts, trial.calendar)
+
+
+def adopt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the stored facts into the warehouse, and list each file's current versions from the index that it keeps."""
+    trial = Trial(spark, data_dir)
+    repair.adopt_history(trial.warehouse, trial.run)
+    current = History(trial.warehouse, [MARKET_FACTS, FEED_FACTS]).current_versions()
+    return current.selectExpr(
+        "stored_in", "series_feed AS feed", "file_name", "series_date AS date_key", "import_date", "row_count"
+    )
+
+
+def withdraw_loads(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 5, 1), end: datetime = datetime(2024, 12, 1)
+) -> DataFrame:
+    """Adopt the stored facts, take back the loads of a time span, and list the rows that went or became current."""
+    trial = Trial(spark, data_dir)
+    repair.adopt_history(trial.warehouse, trial.run)
+    withdrawal.withdraw_loads(start, end, trial.warehouse, trial.run)
+    return withdrawal.affected_rows(trial.warehouse, trial.run).selectExpr(
+        "stored_in AS source", "coalesce(surrogate_id, record_id) AS row_id", "file_name", "import_date", "date_key",
+        "outcome", "needs_reload",
+    )

@@ -1,6 +1,7 @@
 """Loads. Each returns what it stored, read back from the warehouse."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from lotledger.feeds.spec import Feed
 from lotledger.functions.measures import shared_measures
 from lotledger.operators.joins import attach, union_all
 from lotledger.plans import ingest
-from lotledger.plans.load import FACT_NAMES, LOADED, load_feeds, load_quarter
+from lotledger.plans.load import FACT_NAMES, LOADED, load_feeds, load_quarter, not_loaded
 from lotledger.plans.side_tables import store_side_tables
 from lotledger.queries.trial import Trial
+from lotledger.reports.holdings import with_currency
 from lotledger.sources.listing import FAMILIES
 from lotledger.sources.uploads import read_folder
 
@@ -136,13 +138,6 @@ def load_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_currency(log: DataFrame) -> DataFrame:
-    """Add ``is_current`` to a load log: whether the file is the last one loaded of its stem."""
-    is_loaded = F.col("verdict") == LOADED
-    newest = log.where(is_loaded).groupBy("file_name").agg(F.max("import_date").alias("newest"))
-    return attach(log, newest, "file_name").withColumn("is_current", is_loaded & F.equal_null("import_date", "newest"))
-
-
 def ingest_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Take main-sector CSV and XLSX files from their bytes to stored facts, and tell what became of each.
 
@@ -154,7 +149,7 @@ def ingest_uploads(spark: SparkSession, data_dir: str, folder: str | None = None
     facts = trial.warehouse.read(tables.FACTS)
     per_file = facts.withColumns(shared_measures(facts.columns)).groupBy("file_id")
     sums = per_file.agg(F.sum("stock").alias("stock"), F.sum("taken").alias("taken"))
-    return _with_currency(log).join(sums, "file_id", "left").fillna(0.0, ["stock", "taken"]).selectExpr(
+    return with_currency(log).join(sums, "file_id", "left").fillna(0.0, ["stock", "taken"]).selectExpr(
         "file_id AS upload_id", "file_name", "verdict", "rows_loaded", "stock", "taken", "is_current"
     )
 
@@ -179,7 +174,7 @@ def ingest_feed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         trial.warehouse.read(feed.table).selectExpr("file_id", "row_no", "date_key", _city_of(feed), *values)
         for feed, values in shown.items()
     )
-    loaded = attach(stored, _with_currency(log).select("file_id", "feed", "verdict", "is_current"), "file_id")
+    loaded = attach(stored, with_currency(log).select("file_id", "feed", "verdict", "is_current"), "file_id")
     others = log.where(F.col("verdict") != LOADED).selectExpr("file_id", "0L AS row_no", "feed", "verdict")
     return union_all([loaded, others]).selectExpr(
         "file_id AS upload_id", "row_no", "feed", "verdict", "date_key", "city", "amount", "cell_date", "member_key",
@@ -187,6 +182,18 @@ def ingest_feed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded and then the listed main-sector files into one warehouse, and tell what became of each.
+
+    Both sources number their files from 1, and only what has been loaded from the same source is skipped.
+    """
+    trial = Trial(spark, data_dir, with_facts=False)
+    uploads, feeds = trial.tables["file_uploads"], [market.MAIN_SECTOR]
+    ingest.ingest_uploads(feeds, uploads, trial.warehouse, replace(trial.run, id="uploads"), read_dates=False)
+    load_feeds(feeds, not_loaded(trial.inbox, trial.warehouse), trial.warehouse, trial.run)
+    return trial.warehouse.read(tables.LOAD_LOG).select("file_source", "file_id", "file_name", "verdict", "rows_loaded")
+
+
 def _city_of(feed: Feed) -> str:
     return f"{FACT_NAMES['city']} AS city" if feed.table == tables.FACTS else "city"
 

@@ -10,7 +10,7 @@ from lotledger.models import grades, prices
 from lotledger.models.outliers import with_plausibility
 from lotledger.operators import gate
 from lotledger.plans import indicators
-from lotledger.plans.audit import stored_rows
+from lotledger.plans.history import History
 from lotledger.queries.trial import Trial
 from lotledger.reports import investment, market, summaries
 from lotledger.reports.summaries import Scope
@@ -62,7 +62,7 @@ def project_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fdi_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign investment per quarter by city, nationality and industry, with shares and running totals."""
     trial = Trial(spark, data_dir)
-    return investment.quarterly_inflows(stored_rows(FOREIGN_INVESTMENT, trial.warehouse), trial.calendar)
+    return investment.quarterly_inflows(History.of(FOREIGN_INVESTMENT, trial.warehouse).current(), trial.calendar)
 
 
 def park_tenancy(spark: SparkSession, data_dir: str) -> DataFrame:

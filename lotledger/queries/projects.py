@@ -12,6 +12,7 @@ from lotledger.operators import gate, keys, members
 from lotledger.plans import repair
 from lotledger.plans.load import register_projects
 from lotledger.queries.trial import Trial
+from lotledger.reports import amenities
 from lotledger.reports.quality import new_project_lines
 
 _NAMING = MAIN_SECTOR.reduced_to(*keys.NAMING_COLUMNS)
@@ -65,3 +66,9 @@ def cluster_misspelt_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of members that are probably one project entered under slightly different names."""
     trial = Trial(spark, data_dir)
     return members.misspelling_clusters(trial.projects, trial.scratch)
+
+
+def nearest_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's and park's nearest school and nearest route point, with their distances."""
+    trial = Trial(spark, data_dir)
+    return amenities.nearest_amenities(trial.projects, trial.inbox, trial.scratch)
