@@ -8,12 +8,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm import lexical_search
 from lotledger.llm.byte_pairs import BytePairEncoding
 from lotledger.llm.decontamination import find_contamination
 from lotledger.llm.importance import select_by_quality
 from lotledger.llm.jaccard import JaccardJoin
 from lotledger.llm.language import UNDETERMINED, identify_languages, learn_dictionaries
 from lotledger.llm.neighbours import build_index
+from lotledger.llm.repeated_lines import drop_repeated_lines
 from lotledger.llm.secrets import KINDS, scan_secrets
 from lotledger.llm.token_counts import count_tokens
 from lotledger.operators.sizing import spread
@@ -111,5 +113,19 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(vectors, Scratch(spark)).search(vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because five documents have them, and a digest of what it keeps."""
+    return drop_repeated_lines(_documents(Tables(spark, data_dir)), Scratch(spark)).selectExpr(
+        "document.doc_id", "n_lines", "n_dropped", "sha2(coalesce(document.text, ''), 256) AS kept_sha256"
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    tables = Tables(spark, data_dir)
+    index = lexical_search.build_index(_documents(tables), Scratch(spark), only_for=tables["benchmark"])
+    return index.search(tables["benchmark"], k=10)
+
+
 def _documents(tables: Tables) -> DataFrame:
     return spread(tables["documents"], "doc_id")
