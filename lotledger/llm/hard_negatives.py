@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import map_partitions
-from lotledger.llm.ranking import Leaders, at_least_kth, in_blocks, matrix, top_k
+from lotledger.llm.ranking import Leaders, at_least_kth, in_blocks, lengths_of, matrix, top_k
 from lotledger.llm.residues import OVERFLOW, exact_products
 from lotledger.operators.joins import first_per_group
 from lotledger.operators.sizing import spread
@@ -88,12 +88,13 @@ def _select(
 ) -> Iterator[list]:
     """A window's lower end rises to its ``k``-th best score so far, so later tiles add little."""
     anchors = block.value.combine_chunks()
-    windows, counts = pc.list_flatten(anchors["windows"]).combine_chunks(), _lengths(anchors["windows"])
+    windows, counts = pc.list_flatten(anchors["windows"]).combine_chunks(), lengths_of(anchors["windows"])
     firsts, highs = np.cumsum(counts) - counts, windows.field("high").to_numpy()
     anchor_ids, anchor_labels = np.asarray(anchors["vec_id"]), np.asarray(anchors["label"])
     leaders = Leaders(windows.field("low").to_numpy(), k)
-    for batch in batches:
-        ids, labels, found = np.asarray(batch["vec_id"]), np.asarray(batch["label"]), []
+
+    def offers(batch: pa.RecordBatch) -> Iterator[tuple]:
+        ids, labels = np.asarray(batch["vec_id"]), np.asarray(batch["label"])
         for chosen, rows, scores in _score_tiles(anchors["embedding"], batch["embedding"], scale):
             may_pair = (anchor_labels[chosen, None] == labels[rows]) == same_label
             scores = np.where(may_pair & (anchor_ids[chosen, None] != ids[rows]), scores, OVERFLOW)
@@ -102,24 +103,19 @@ def _select(
                 lists, within = firsts[chosen[having]] + place, scores[having]
                 within[within > highs[lists, None]] = OVERFLOW
                 where = np.nonzero(at_least_kth(within, k) & (within >= leaders.floors[lists, None]))
-                found.append((lists[where[0]], ids[rows[where[1]]], within[where]))
-            if sum(len(lists) for lists, _, _ in found) > _TILE_PAIRS:
-                leaders.offer(found)
-                found = []
-        leaders.offer(found)
+                yield lists[where[0]], ids[rows[where[1]]], within[where]
+
+    for batch in batches:
+        leaders.take_in(offers(batch))
     owners = np.repeat(anchor_ids, counts)
     yield [owners[leaders.lists], windows.take(leaders.lists), leaders.ids, leaders.scores]
 
 
 def _score_tiles(anchors: pa.ChunkedArray, vectors: pa.Array, scale: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The places of some anchors and some vectors of one length, and all their scores."""
-    anchor_lengths, lengths = _lengths(anchors), _lengths(vectors)
+    anchor_lengths, lengths = lengths_of(anchors), lengths_of(vectors)
     for length in np.intersect1d(anchor_lengths, lengths):
         alike, rows = np.flatnonzero(anchor_lengths == length), np.flatnonzero(lengths == length)
         quantised, step = np.floor(scale * matrix(vectors.take(rows))), max(_TILE_PAIRS // len(rows), 1)
         for chosen in np.split(alike, range(step, len(alike), step)):
             yield chosen, rows, exact_products(np.floor(scale * matrix(anchors.take(chosen))), quantised)
-
-
-def _lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_value_length(lists), np.int64)

@@ -187,5 +187,5 @@ def _rank_partition(
         impacts = scoring.impacts(counts, docs["length"].to_numpy(), np.repeat(np.arange(len(docs)), sizes))
         sketches = Sketches(terms, impacts, np.append(0, np.cumsum(sizes)), cells)
         best = enumerate(sketches.best(*query, k, floor) for query, floor in zip(queries, leaders.floors, strict=True))
-        leaders.offer([(np.full(len(rows), number), ids[rows], scores) for number, (rows, scores) in best])
+        leaders.take_in((np.full(len(rows), number), ids[rows], scores) for number, (rows, scores) in best)
     yield [items["item_id"].combine_chunks().take(leaders.lists), leaders.ids, leaders.scores]

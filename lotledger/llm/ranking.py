@@ -1,6 +1,6 @@
 """What the searches share: sending queries to the data in blocks, and keeping the best answers to each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from lotledger.sinks.scratch import Scratch
 BLOCK_BYTES = 16 << 20
 
 _SALTS = 256
+_OFFERS_AT_ONCE = 1 << 16
 
 
 def in_blocks(
@@ -52,6 +53,10 @@ def matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.nd
     return values.reshape(len(lists), len(values) // len(lists))
 
 
+def lengths_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_value_length(lists), np.int64)
+
+
 def at_least_kth(values: np.ndarray, k: int) -> np.ndarray:
     """Which entries are among the ``k`` largest of their row, or tie with those."""
     last = max(values.shape[1] - k, 0)
@@ -69,8 +74,18 @@ class Leaders:
         self.floors, self._k = floors.copy(), k
         self.lists, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), floors[:0]
 
-    def offer(self, found: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-        """Take in arrays of lists, ids and scores. An entry that is offered twice counts once."""
+    def take_in(self, offers: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        """Take in arrays of lists, ids and scores, raising the floors on the way. A repeated entry counts once."""
+        waiting, count = [], 0
+        for offer in offers:
+            waiting.append(offer)
+            if (count := count + len(offer[0])) > max(len(self.lists), _OFFERS_AT_ONCE):
+                self._merge(waiting)
+                waiting, count = [], 0
+        if count:
+            self._merge(waiting)
+
+    def _merge(self, found: Sequence[tuple[np.ndarray, ...]]) -> None:
         entries = list(map(np.concatenate, zip((self.lists, self.ids, self.scores), *found, strict=True)))
         entries = [column[entries[2] >= self.floors[entries[0]]] for column in entries]
         order = np.lexsort((entries[1], -entries[2], entries[0]))
