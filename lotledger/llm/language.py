@@ -4,21 +4,23 @@ A text compresses best against a dictionary of its own language. Each dictionary
 language, which zstandard uses as raw content. Running text would do worse: a foreign footer in it would match in full.
 """
 
-from collections import Counter
 from collections.abc import Mapping
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import derive
 from lotledger.llm.documents import whole_text
+from lotledger.llm.ranking import top_k
 from lotledger.llm.sampling import sample_distinct
+from lotledger.operators import sizing
+from lotledger.sinks.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -31,28 +33,31 @@ _PADDING = bytes(64)
 
 
 def learn_dictionaries(
-    labelled: DataFrame,
-    texts_per_language: int = 1024,
-    excerpt_chars: int = 512,
-    words_per_language: int = 4096,
-    max_languages: int = 250,
+    labelled: DataFrame, texts_per_language: int = 1024, dictionary_bytes: int = 40_000
 ) -> dict[str, bytes]:
-    """One dictionary for each ``lang`` of the labelled ``text`` rows.
+    """One dictionary for each ``lang`` of the labelled ``text`` rows, however many languages there are.
 
-    It is fitted on a bounded sample: ``texts_per_language`` distinct excerpts, each from the middle of a text, away
-    from headers and footers. The sample depends only on the texts. Rows without a language or a letter teach nothing.
-    """
-    start = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
-    excerpts = labelled.select("lang", F.make_valid_utf8(F.substring("text", start, excerpt_chars)).alias("excerpt"))
-    usable = excerpts.where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-    samples = sample_distinct(usable, "excerpt", "lang", texts_per_language, max_languages)
-
-    def word_list(texts: list[str]) -> bytes:
-        """The commonest words come last, where they are cheapest to refer to."""
-        counts = Counter(word for letters in _letters(pa.array(texts)) for word in set(letters.split()))
-        return b" ".join(sorted(counts, key=lambda word: (counts[word], word))[-words_per_language:])
+    Rows without a language or a letter teach nothing. Of the others, ``texts_per_language`` distinct texts are sampled
+    by their hashes and read whole. Each word is ranked by the number of those texts that have it.
 
-    return {lang: word_list(texts) for lang, texts in samples.items()}
+    Args:
+        dictionary_bytes: how much of that ranking makes a dictionary. All dictionaries are broadcast, so where they
+            would exceed the limit for that together, each gets an equal share of it.
+    """
+    usable = labelled.select("lang", whole_text()).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    with Scratch(labelled.sparkSession) as scratch:
+        sample = sample_distinct(usable, "text", "lang", texts_per_language, scratch)
+        words = derive(sample, "text", _distinct_words, "words array<binary>").select("lang", F.explode("words"))
+        counts = scratch.keep(words.toDF("lang", "word").groupBy("lang", "word").count())
+        languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
+        room = min(dictionary_bytes, sizing.BROADCAST_LIMIT_BYTES // max(len(languages), 1))
+        ranked = top_k(counts.where(F.length("word") < room), ["lang"], [F.desc("count"), F.desc("word")], room // 2)
+        filled = F.sum(F.length("word") + 1).over(Window.partitionBy("lang").orderBy("rank"))
+        # The commonest words come last, where they are cheapest to refer to.
+        in_order = F.sort_array(F.collect_list(F.struct("count", F.col("word").cast("string").alias("word"))))["word"]
+        fitting = ranked.withColumn("filled", filled).where(F.col("filled") <= room).groupBy("lang")
+        listed = dict(fitting.agg(F.array_join(in_order, " ")).collect())
+    return {lang: listed.get(lang, "").encode() for lang in languages}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -68,8 +73,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     Every input row gives one row, repeated or not and however long. Other columns are ignored.
     """
-    classifier = _Classifier(docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items()))))
-    chosen = derive(docs.select("doc_id", whole_text()), "text", classifier.choose, "best_lang string, margin double")
+    choose = partial(_choose, dictionaries=docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items()))))
+    chosen = derive(docs.select("doc_id", whole_text()), "text", choose, "best_lang string, margin double")
     return chosen.withColumn("lang", F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED))
 
 
@@ -79,31 +84,29 @@ def _letters(texts: pa.Array) -> list[bytes]:
     return words.cast(pa.binary()).to_pylist()
 
 
-class _Classifier:
-    def __init__(self, dictionaries: Broadcast):
-        self._dictionaries = dictionaries
-
-    @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        parameters = zstandard.ZstdCompressionParameters(window_log=20, write_content_size=False, **_MATCHING)
-        compressors = []
-        for content in self._dictionaries.value.values():
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=parameters)
-            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
-        return compressors
-
-    def choose(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        languages = np.array(list(self._dictionaries.value), object)
-        if not len(languages):
-            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        sizes = np.array([self._sizes(letters) for letters in _letters(texts)])
-        smallest = np.sort(sizes, axis=1)[:, :2]
-        margins = 1 - smallest[:, 0] / smallest[:, -1]
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        return np.where(has_letter, languages[sizes.argmin(axis=1)], UNDETERMINED), margins * has_letter
-
-    def _sizes(self, letters: bytes) -> list[int]:
-        starts = range(0, len(letters) or 1, _FRAME_BYTES)
-        frames = [letters[start : start + _FRAME_BYTES] + _PADDING for start in starts]
-        return [sum(len(compressor.compress(frame)) for frame in frames) for compressor in self._compressors]
+def _distinct_words(texts: pa.Array) -> list[list]:
+    return [[list(set(letters.split())) for letters in _letters(texts)]]
+
+
+def _choose(texts: pa.Array, dictionaries: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    languages = np.array(list(dictionaries.value), object)
+    if not len(languages):
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    framed = [
+        [letters[start : start + _FRAME_BYTES] + _PADDING for start in range(0, len(letters) or 1, _FRAME_BYTES)]
+        for letters in _letters(texts)
+    ]
+    sizes = np.array([_sizes(framed, content) for content in dictionaries.value.values()]).T
+    smallest = np.sort(sizes, axis=1)[:, :2]
+    margins = 1 - smallest[:, 0] / smallest[:, -1]
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    return np.where(has_letter, languages[sizes.argmin(axis=1)], UNDETERMINED), margins * has_letter
+
+
+def _sizes(framed: list[list[bytes]], content: bytes) -> list[int]:
+    """One language is set up at a time, so that memory does not grow with their number."""
+    parameters = zstandard.ZstdCompressionParameters(window_log=20, write_content_size=False, **_MATCHING)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+    return [sum(len(compressor.compress(frame)) for frame in frames) for frames in framed]

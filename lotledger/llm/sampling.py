@@ -1,33 +1,25 @@
 """Reproducible samples and exact order statistics, without sorting a table or gathering it in one place."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DIGIT_BITS = 16
+from lotledger.llm.ranking import top_k
+from lotledger.operators.joins import attach
+from lotledger.operators.sizing import broadcast_if_small
+from lotledger.sinks.scratch import Scratch
 
+_DIGIT_BITS = 16
 
-def sample_distinct(rows: DataFrame, value: str, group: str, size: int, max_groups: int) -> dict[object, list]:
-    """For each group, the ``size`` distinct values with the lowest hashes, in that order. Neither may be null.
 
-    A first pass estimates each group's number of values, so that only about twice ``size`` of them are shuffled.
+def sample_distinct(rows: DataFrame, value: str, group: str, size: int, scratch: Scratch) -> DataFrame:
+    """For each of any number of groups, the ``size`` distinct values with the lowest hashes.
 
-    Raises:
-        ValueError: if there are more than ``max_groups`` groups.
+    The hashes are chosen in a first pass, so that no other value is shuffled.
     """
     drawn = rows.select(group, value, F.xxhash64(value).alias("_draw"))
-    totals = dict(drawn.groupBy(group).agg(F.approx_count_distinct("_draw")).limit(max_groups + 1).collect())
-    if len(totals) > max_groups:
-        raise ValueError(f"{group} has more than {max_groups} values.")
-    if not totals:
-        return {}
-    shares = F.create_map(*(F.lit(item) for name, total in totals.items() for item in (name, (2 * size + 64) / total)))
-    likely = drawn.where(F.col("_draw") / 2.0**64 + 0.5 <= shares[F.col(group)]).distinct()
-    place = F.row_number().over(Window.partitionBy(group).orderBy("_draw"))
-    samples = {name: [] for name in sorted(totals)}
-    chosen = likely.withColumn("_place", place).where(F.col("_place") <= size).collect()
-    for row in sorted(chosen, key=lambda row: row["_place"]):
-        samples[row[group]].append(row[value])
-    return samples
+    chosen = scratch.keep(top_k(drawn.drop(value).distinct(), [group], ["_draw"], size).drop("rank"))
+    sampled = attach(drawn, broadcast_if_small(chosen, chosen), chosen.columns, "left_semi")
+    return sampled.dropDuplicates(chosen.columns).drop("_draw")
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> int | None:

@@ -1,4 +1,8 @@
+from collections import Counter, defaultdict
+
 import pytest
+import regex
+import zstandard
 from pyspark.sql import functions as F
 
 from lotledger.llm.language import identify_languages, learn_dictionaries
@@ -32,10 +36,50 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     rows = spark.range(5000).selectExpr("'all ' || translate(id, '0123456789', 'qrstuvwxyz') AS text", "'en' AS lang")
     learnt = learn_dictionaries(rows, texts_per_language=10)
     assert len(learnt["en"].split()) == 11
-    assert learn_dictionaries(rows, words_per_language=1) == {"en": b"all"}
+    assert learn_dictionaries(rows, dictionary_bytes=4) == {"en": b"all"}
     assert learnt == learn_dictionaries(rows.repartition(3), texts_per_language=10)
-    with pytest.raises(ValueError, match="more than 5"):
-        learn_dictionaries(rows.withColumn("lang", F.col("text")), max_languages=5)
+
+
+def test_sampled_texts_are_read_whole(spark):
+    tabled = f"{GERMAN} {'12 345 ' * 5000} schluss"
+    learnt = learn_dictionaries(documents(spark, [(1, tabled, "de"), (2, ENGLISH, "en")], ", lang string"))
+    assert {*learnt["de"].decode().split()} == {*GERMAN.split(), "schluss"}
+    assert identify_languages(documents(spark, [(1, tabled)]), learnt).first().lang == "de"
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    made_up_word = "translate(sha2(string(id), 256), '0123456789', 'ghijklmnop') AS text"
+    rows = spark.range(300).selectExpr("id AS doc_id", made_up_word, "string(id) AS lang")
+    assert identify_languages(rows, learn_dictionaries(rows)).where("lang = string(doc_id)").count() == 300
+
+
+def test_dictionaries_and_choices_equal_a_plain_version(spark, data_dir):
+    def letters(text: str) -> bytes:
+        return regex.sub(r" ?[^\pL\pM ][^\pL\pM]*", " ", text.lower()).encode()
+
+    def compressor(content: bytes) -> zstandard.ZstdCompressor:
+        matching = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "hash_log": 16, "chain_log": 16}
+        settings = zstandard.ZstdCompressionParameters(window_log=20, search_log=3, write_content_size=0, **matching)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    rows, counts = [row for row in docs.collect() if regex.search(r"\pL", row.text or "")], defaultdict(Counter)
+    for lang, text in {(row.lang, row.text) for row in rows if row.lang}:
+        counts[lang].update(set(letters(text).split()))
+    expected = {}
+    for lang, counted in counts.items():
+        ranked = b" ".join(sorted(counted, key=lambda word: (counted[word], word)))
+        expected[lang] = (b" " + ranked)[-5000:].partition(b" ")[2]
+    assert learn_dictionaries(docs, texts_per_language=len(rows), dictionary_bytes=5000) == expected
+
+    found = by_id(identify_languages(docs, expected))
+    compressors = {lang: compressor(content) for lang, content in expected.items()}
+    for row in rows:
+        frames = [frame + bytes(64) for frame in regex.findall(rb"(?s).{1,4096}", letters(row.text))]
+        sizes = sorted((sum(len(own.compress(frame)) for frame in frames), lang) for lang, own in compressors.items())
+        assert found[row.doc_id][1:3] == (sizes[0][1], pytest.approx(1 - sizes[0][0] / sizes[1][0]))
 
 
 def test_odd_texts_have_defined_results(spark, dictionaries):
