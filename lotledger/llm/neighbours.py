@@ -1,33 +1,44 @@
 """Approximate nearest neighbours by inner product, through a permutation index.
 
 Vectors that are close see a fixed set of pivots in a similar order (Chávez, Figueroa and Navarro, 2008). Each vector is
-posted in the inverted files of its nearest pivots, with the pivot's place in its order (Amato and Savino, 2008). A
-query reads the files of its own nearest pivots, ranks what it finds there by Spearman's footrule, and computes exact
-scores for the best of it.
+posted, with the start of that order, in the inverted files of its nearest pivots (Amato and Savino, 2008). A query
+meets only the files of its own nearest pivots, ranks each by Spearman's footrule, and scores the first few exactly.
 
-The index is cut into shards by a hash of the id, and queries into blocks. A task holds one shard and one block, so its
-size is bounded, however many vectors are alike. Each side is shuffled once for every part of the other. So as soon as
-there are enough parts to keep a cluster busy, they grow in size rather than in number, up to what a task can hold.
+The files are one table, sorted by pivot and cut into even ranges, so a crowded file is spread over tasks. Queries go to
+it in blocks, and a search shuffles nothing but answers. How many files a query must meet depends on the data: a few if
+the vectors form clusters, and a large share if they fill many dimensions evenly. So that number is measured.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.batches import derive
-from lotledger.llm.sampling import sample_distinct
+from lotledger.llm.batches import derive, map_partitions
+from lotledger.llm.ranking import Leaders, in_blocks, lengths_of, matrix, top_k
+from lotledger.operators import sizing
 from lotledger.sinks.scratch import Scratch
 
-# The most that a task holds: a shard with its inverted files, and a block.
-SHARD_BYTES = 256 << 20
-QUERIES_PER_BLOCK = 16_384
+# How much of its order a posted vector keeps, and how much of a query's order that is compared with.
+_KEPT_PLACES, _COMPARED_PLACES = 64, 128
+_POSTINGS_AT_ONCE, _QUERIES_AT_ONCE = 1024, 256
+_MAX_NAMED_FILES = 512
+
+
+@dataclass(frozen=True)
+class Effort:
+    """How many files a query meets, and how many postings of each get exact scores, as a multiple of ``k``."""
+
+    probed: int = 8
+    reranked: int = 1
 
 
 @dataclass(frozen=True)
@@ -35,72 +46,106 @@ class PermutationIndex:
     """Made by ``build_index``.
 
     Attributes:
-        pivots: unit vectors, one per row.
-        entries: a written table of ``vec_id``, ``embedding`` and the ``nearest_pivots`` in order.
+        pivots: for each length of vector, unit vectors as the rows of a matrix.
+        entries: a written table of ``vec_id``, ``embedding`` and the ``order`` of its nearest pivots.
+        postings: a written table of each entry once for every ``pivot`` in whose file it is.
     """
 
     pivots: Broadcast
     entries: DataFrame
-    shards: int
+    postings: DataFrame
+    scratch: Scratch
 
-    def search(self, queries: DataFrame, k: int = 20, probed: int = 128, reranked: float = 0.1) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, effort: Effort | None = None) -> DataFrame:
         """The ``k`` nearest vectors found for each of ``queries`` (``vec_id``, ``embedding``), other than its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go
-        to the smaller id. Queries that ``build_index`` would leave out get no rows, nor does any if the index is
-        empty. A repeated query is answered once, and other columns are ignored.
+        to the smaller id. A query meets the vectors of its own length; if its files hold fewer than ``k`` of them, it
+        meets all. Queries that ``build_index`` would leave out get no rows, nor does any if the index is empty. A
+        repeated query is answered once, and other columns are ignored.
 
         Args:
-            probed: how many inverted files a query reads.
-            reranked: the share of each shard that gets exact scores, and at least ``10 * k`` vectors. With 1 the
-                search is exact.
+            effort: by default, the ``effort_needed`` for a recall of 0.95.
+        """
+        asked = self.scratch.keep(_usable(queries))
+        if not (effort := effort or self.effort_needed(asked, k)):
+            return self._answers(asked, k)
+        found = self._answers(asked, k, effort)
+        answered = found.where(F.col("rank") == k).select("query_id")
+        if (short := asked.join(answered, F.expr("vec_id = query_id"), "left_anti")).isEmpty():
+            return found
+        return found.join(answered, "query_id", "left_semi").union(self._answers(short, k))
+
+    def exact(self, queries: DataFrame, k: int = 20) -> DataFrame:
+        """``search`` by brute force."""
+        return self._answers(_usable(queries), k)
+
+    def recall(self, queries: DataFrame, k: int = 20, effort: Effort | None = None) -> float:
+        """The share of the true ``k`` nearest that ``search`` finds; 1 if there are none."""
+        return _recall(self.search(queries, k, effort), self.exact(queries, k))
+
+    def effort_needed(self, queries: DataFrame, k: int, recall: float = 0.95, sampled: int = 256) -> Effort | None:
+        """What it takes for ``sampled`` of the queries to reach that recall; None if it takes all files.
+
+        More files are probed while that helps. Where it does not, the neighbours were met and passed over.
         """
-        usable = _one_per_id(_usable(queries).where(F.size("embedding") == self.pivots.value.shape[1]))
-        blocks = count_parts(usable.count(), smallest=1024, largest=QUERIES_PER_BLOCK, enough=2)
-        asked = _dealt(_with_nearest_pivots(usable, self.pivots, probed), "block", blocks, "shard", self.shards)
-        stored = _dealt(self.entries, "shard", self.shards, "block", blocks)
-        found = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, reranked),
-            "query_id bigint, vec_id bigint, score double",
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    def recall(self, queries: DataFrame, k: int = 20, **settings) -> float:
-        """The share of the true ``k`` nearest that ``search`` finds with these settings; 1 if there are none."""
-        found = self.search(queries, k, **settings).select("query_id", "vec_id", F.lit(1).alias("found"))
-        true = self.search(queries, k, reranked=1.0).join(found, ["query_id", "vec_id"], "left")
-        return true.agg(F.coalesce(F.avg(F.coalesce("found", F.lit(0))), F.lit(1.0))).first()[0]
-
-
-def build_index(
-    vectors: DataFrame, scratch: Scratch, n_pivots: int = 2048, posted: int = 64, shard_size: int | None = None
-) -> PermutationIndex:
-    """Index every row of ``vectors`` (``vec_id``, ``embedding``) under its ``posted`` nearest pivots.
-
-    The pivots are a reproducible sample of at most ``n_pivots`` distinct vectors. Rows take no part if their id is
-    null, or their vector is null, zero, not of the commonest length, or has a null or non-finite component. Of rows
-    with one id, that with the smallest vector counts. Shards grow to about ``shard_size`` vectors, by default as many
-    as fit in ``SHARD_BYTES``.
+        sample = self.scratch.keep(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(sampled))
+        true, effort, before, missed_before = self._answers(sample, k), Effort(), Effort(), 1.0
+        while effort.probed < max(map(len, self.pivots.value.values()), default=0):
+            if (missed := 1 - _recall(self._answers(sample, k, effort), true)) <= 1 - recall:
+                return effort
+            was_in_vain = effort.probed > before.probed and missed > 0.9 * missed_before
+            if was_in_vain and k * effort.reranked < _POSTINGS_AT_ONCE:
+                effort = Effort(before.probed, 2 * effort.reranked)
+                continue
+            # The share that is missed falls about exponentially with a power of the number of files.
+            shortfall = math.log(max(1 - recall, 0.001)) / math.log(min(missed, 0.99))
+            before, missed_before = effort, missed
+            effort = Effort(math.ceil(effort.probed * min(max(shortfall**1.5, 1.3), 6)), effort.reranked)
+        return None
+
+    def _answers(self, queries: DataFrame, k: int, effort: Effort = Effort(probed=0)) -> DataFrame:
+        """Without files to probe, every entry is scored."""
+        probed = effort.probed
+        ordered = _with_order(queries, self.pivots, max(probed, _COMPARED_PLACES)) if probed else queries
+
+        def answer(block: Broadcast) -> DataFrame:
+            stored = sizing.spread(self.entries, "vec_id")
+            if probed:
+                wanted = pc.unique(pc.list_flatten(pc.list_slice(block.value["order"], 0, probed))).to_pylist()
+                stored = self.postings.where(F.col("pivot").isin(wanted) if len(wanted) <= _MAX_NAMED_FILES else "true")
+            search = partial(_search, block=block, pivots=self.pivots, k=k, effort=effort)
+            found = map_partitions(stored, search, "query_id bigint, vec_id bigint, score double")
+            return top_k(found.distinct(), ["query_id"], [F.desc("score"), "vec_id"], k)
+
+        size = 8 * F.size("embedding") + 4 * max(probed, _COMPARED_PLACES) + 24 * k
+        return in_blocks(ordered, "vec_id", size, answer, self.scratch).select("query_id", "rank", "vec_id", "score")
+
+
+def build_index(vectors: DataFrame, scratch: Scratch, n_pivots: int | None = None, posted: int = 2) -> PermutationIndex:
+    """Post every row of ``vectors`` (``vec_id``, ``embedding``) in the files of its ``posted`` nearest pivots.
+
+    The pivots are a reproducible sample of ``n_pivots`` distinct vectors: by default eight times the square root of
+    their number, and no more than fit a broadcast. Each length of vector has its own. A length so rare that it has
+    none gets a single file, which is scored in full.
+
+    Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite component. Of rows
+    with one id, that with the smallest vector counts.
     """
-    usable = _usable(vectors).withColumn("length", F.size("embedding"))
-    commonest = usable.groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    length, n_vectors = commonest or (1, 0)
-    usable = usable.where(F.col("length") == length)
-    sample = sample_distinct(usable, "embedding", "length", n_pivots, max_groups=1).get(length, [[1.0]])
-    pivots = vectors.sparkSession.sparkContext.broadcast(_directions(np.array(sample)))
-    entries = scratch.keep(_with_nearest_pivots(_one_per_id(usable), pivots, posted))
-    bytes_in_task = 12 * length + 32 * posted
-    shards = count_parts(n_vectors, smallest=4096, largest=shard_size or SHARD_BYTES // bytes_in_task, enough=16)
-    return PermutationIndex(pivots, entries, shards)
-
-
-def count_parts(n_rows: int, smallest: int, largest: int, enough: int) -> int:
-    """Parts have ``smallest`` rows until there are ``enough`` of them, and then grow to ``largest``."""
-    return max(min(math.ceil(n_rows / smallest), enough), math.ceil(n_rows / largest), 1)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
+    n_vectors, longest = _sound(vectors).agg(F.count("*"), F.max(F.size("embedding"))).first()
+    wanted = min(n_pivots or 8 * math.isqrt(n_vectors), sizing.BROADCAST_LIMIT_BYTES // (8 * (longest or 1)))
+    drawn = _sound(vectors).select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(wanted)
+    sample = sorted((vector.values.to_numpy() for vector in drawn.toArrow()["embedding"]), key=len)
+    by_length = {length: _directions(np.array(list(alike), np.float64)) for length, alike in groupby(sample, len)}
+    pivots = scratch.spark.sparkContext.broadcast(by_length)
+    entries = scratch.keep(_with_order(_usable(vectors), pivots, _KEPT_PLACES))
+    in_files = entries.withColumns({"length": F.size("embedding"), "pivot": F.explode(F.slice("order", 1, posted))})
+    place = ("length", "pivot", "vec_id")
+    postings = in_files.repartitionByRange(sizing.bucket_count(entries), *place).sortWithinPartitions(*place)
+    return PermutationIndex(pivots, entries, scratch.keep(postings), scratch)
+
+
+def _sound(vectors: DataFrame) -> DataFrame:
     """Not-a-number sorts above infinity, so the extremes show every component that is not finite."""
     lowest, highest = F.array_min("embedding"), F.array_max("embedding")
     is_whole = F.size(F.array_compact("embedding")) == F.size("embedding")
@@ -108,26 +153,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(F.isnotnull("vec_id") & is_sound)
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _usable(vectors: DataFrame) -> DataFrame:
+    return _sound(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, across: str, n_across: int) -> DataFrame:
-    """Put each row in one of its own side's parts, and repeat it for each part of the other side."""
-    return rows.select(
-        "*",
-        F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(n_across - 1))).alias(across),
-    )
+def _recall(found: DataFrame, true: DataFrame) -> float:
+    marked = true.join(found.select("query_id", "vec_id", F.lit(1).alias("found")), ["query_id", "vec_id"], "left")
+    return marked.agg(F.coalesce(F.avg(F.coalesce("found", F.lit(0))), F.lit(1.0))).first()[0]
 
 
-def _with_nearest_pivots(vectors: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
+def _with_order(vectors: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
     order = partial(_nearest_pivots, pivots=pivots, count=count)
-    return derive(vectors.withColumn("vector", F.col("embedding")), "vector", order, "nearest_pivots array<int>")
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists), dtype).reshape(len(lists), -1)
+    return derive(vectors.withColumn("vector", F.col("embedding")), "vector", order, "order array<int>")
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -135,49 +172,98 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _nearest_pivots(vectors: pa.Array, pivots: Broadcast, count: int, rows_at_once: int = 512) -> list[pa.Array]:
-    directions, count, orders = _directions(_matrix(vectors, np.float64)), min(count, len(pivots.value)), []
-    for start in range(0, len(directions), rows_at_once):
-        distances = -directions[start : start + rows_at_once] @ pivots.value.T
-        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        orders.extend(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
-    return [pa.array(orders).cast(pa.list_(pa.int32()))]
-
-
-class _InvertedFiles:
-    """For each pivot, the rows of a shard that are posted under it, and at which place."""
-
-    def __init__(self, orders: np.ndarray):
-        self._n_rows, self._posted = orders.shape
-        by_pivot = np.argsort(orders, axis=None)
-        self._pivots = orders.ravel()[by_pivot]
-        self._rows, self._places = np.divmod(by_pivot, self._posted)
-
-    def footrule(self, order: np.ndarray) -> np.ndarray:
-        """Each row's footrule distance from ``order``, less that of a row with no pivot in common.
-
-        A pivot that is missing from one of the two orders counts as standing just after the end of the longer.
-        """
-        starts, ends = (np.searchsorted(self._pivots, order, side) for side in ("left", "right"))
-        lengths = ends - starts
-        postings = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-        later = np.maximum(self._places[postings], np.repeat(np.arange(len(order)), lengths))
-        return 2.0 * np.bincount(self._rows[postings], later - max(len(order), self._posted), self._n_rows)
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, reranked: float) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], np.float64)
-        files, norms = _InvertedFiles(_matrix(shard["nearest_pivots"], np.int32)), np.linalg.norm(vectors, axis=1)
-        last = min(max(math.ceil(reranked * len(ids)), 10 * k), len(ids)) - 1
-        queries = _matrix(block["embedding"], np.float64), _matrix(block["nearest_pivots"], np.int32)
-        for query_id, query, order in zip(block["vec_id"].to_numpy(), *queries, strict=True):
-            # Orders show only the angle, and at one angle a longer vector scores further from the average.
-            distances = files.footrule(order)
-            distances = (distances - distances.mean()) * norms
-            rows = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (ids != query_id))
-            scores = (vectors[rows] * query).sum(axis=1)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
+def _in_steps(places: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    return (places[start : start + step] for start in range(0, len(places), step))
+
+
+def _nearest_pivots(vectors: pa.Array, pivots: Broadcast, count: int) -> list[list]:
+    lengths, orders = lengths_of(vectors), [np.zeros(1, np.int32)] * len(vectors)
+    for length in pivots.value.keys() & set(lengths.tolist()):
+        own = pivots.value[length]
+        for rows in _in_steps(np.flatnonzero(lengths == length), max((1 << 20) // len(own), 1)):
+            distances = -_directions(matrix(vectors.take(rows))) @ own.T
+            nearest = np.argpartition(distances, min(count, len(own)) - 1, axis=1)[:, :count]
+            ranked = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
+            for row, order in zip(rows, ranked.astype(np.int32), strict=True):
+                orders[row] = order
+    return [orders]
+
+
+class _Queries:
+    """The queries of one length in a block. They have ``places`` in it."""
+
+    def __init__(self, block: pa.Table, places: np.ndarray, n_pivots: int, probed: int):
+        own, self.places, self._n_pivots = block.take(places), places, n_pivots if probed else 0
+        self.ids, self.vectors = own["vec_id"].to_numpy(), matrix(own["embedding"])
+        if self._n_pivots:
+            self._orders = matrix(own["order"], np.int32)
+            files = self._orders[:, :probed]
+            by_file = np.argsort(files, axis=None)
+            self._files, self._visitors = files.ravel()[by_file], by_file // files.shape[1]
+
+    def meeting(self, pivot: int) -> np.ndarray:
+        """Those that probe a file."""
+        if not self._n_pivots:
+            return np.arange(len(self.ids))
+        return self._visitors[slice(*np.searchsorted(self._files, np.array([pivot, pivot + 1], np.int32)))]
+
+    def shortlists(
+        self, chosen: np.ndarray, postings: pa.RecordBatch, norms: np.ndarray, size: int
+    ) -> np.ndarray | None:
+        """For each of some queries, the postings that come first by footrule; None if all are to be scored."""
+        if not self._n_pivots:
+            return None
+        compared = self._orders[chosen, :_COMPARED_PLACES]
+        places = np.full((self._n_pivots, len(chosen)), _COMPARED_PLACES, np.uint8)
+        places[compared, np.arange(len(chosen))[:, None]] = np.arange(compared.shape[1])
+        # Absent pivots count as last. A shared one lowers the footrule by twice its later place's lead over that.
+        saved = np.zeros((len(postings), len(chosen)), np.uint16)
+        for place, pivots in enumerate(matrix(postings["order"], np.intp).T):
+            saved += _COMPARED_PLACES - np.maximum(places[pivots], place)
+        # Orders show only the angle, and at one angle a longer vector scores higher.
+        return np.argsort(-np.sqrt(saved.T) * norms, axis=1, kind="stable")[:, :size]
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadcast, k: int, effort: Effort
+) -> Iterator[list]:
+    lengths, probed = lengths_of(block.value["embedding"]), effort.probed
+    asking = {
+        length: _Queries(block.value, np.flatnonzero(lengths == length), len(pivots.value.get(length, ())), probed)
+        for length in set(lengths.tolist())
+    }
+    leaders = Leaders(np.full(len(lengths), -np.inf), k)
+    search_file = partial(_search_file, floors=leaders.floors, k=k, scored=k * effort.reranked + 1)
+    for batch in batches:
+        stretches = ((asking[length], *stretch) for length, *stretch in _stretches(batch) if length in asking)
+        leaders.take_in(found for stretch in stretches for found in search_file(*stretch))
+    yield [block.value["vec_id"].to_numpy()[leaders.lists], leaders.ids, leaders.scores]
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Length, pivot and some postings of one file. Entries of one length count as one file."""
+    lengths = lengths_of(batch["embedding"])
+    files = lengths << 32 | (batch["pivot"].to_numpy() if "pivot" in batch.schema.names else 0)
+    rows = np.argsort(files, kind="stable")
+    for start, end in pairwise(np.flatnonzero(np.diff(files[rows], prepend=-1, append=-1))):
+        for stretch in _in_steps(rows[start:end], _POSTINGS_AT_ONCE):
+            yield *divmod(int(files[stretch[0]]), 1 << 32), batch.take(stretch)
+
+
+def _search_file(
+    queries: _Queries, pivot: int, postings: pa.RecordBatch, floors: np.ndarray, k: int, scored: int
+) -> Iterator[tuple]:
+    """Matrix products round by where a row stands. What may count is summed again, so that copies tie exactly."""
+    ids, vectors = postings["vec_id"].to_numpy(), matrix(postings["embedding"])
+    norms = np.linalg.norm(vectors, axis=1)
+    for chosen in _in_steps(queries.meeting(pivot), _QUERIES_AT_ONCE):
+        own, rows = queries.vectors[chosen], queries.shortlists(chosen, postings, norms, scored)
+        rough = own @ vectors.T if rows is None else np.einsum("qrd,qd->qr", vectors[rows], own)
+        kth = np.partition(rough, last := max(rough.shape[1] - k - 1, 0), axis=1)[:, last]
+        needed = np.maximum(kth, floors[queries.places[chosen]]) - 1e-9 * norms.max() * np.linalg.norm(own, axis=1)
+        asker, column = np.nonzero(rough >= needed[:, None])
+        row = column if rows is None else rows[asker, column]
+        is_other = ids[row] != queries.ids[chosen[asker]]
+        for pairs in _in_steps(np.flatnonzero(is_other), 4096):
+            scores = (own[asker[pairs]] * vectors[row[pairs]]).sum(axis=1)
+            yield queries.places[chosen[asker[pairs]]], ids[row[pairs]], scores

@@ -2,15 +2,17 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lotledger.llm import neighbours
-from lotledger.llm.neighbours import build_index, count_parts
+from lotledger.llm import ranking
+from lotledger.llm.neighbours import Effort, build_index
 from lotledger.llm.queries import nearest_neighbours
+from tests.builders import table
 from tests.llm.corpus import with_clashing_columns
 
 
 def vectors_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(list(rows), "vec_id bigint, embedding array<float>"))
+    return with_clashing_columns(table(spark, "vec_id bigint, embedding array<float>", rows))
 
 
 def brute_force(vectors, k):
@@ -37,20 +39,33 @@ def test_the_query_finds_nearly_all_neighbours(spark, data_dir):
     assert_recall(nearest_neighbours(spark, data_dir), true, at_least=0.95)
 
 
-def test_shards_blocks_uneven_norms_and_a_third_of_copies(spark, scratch, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
+def test_blocks_uneven_norms_and_a_third_of_copies(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_BYTES", 250_000)
     draw = np.random.default_rng(1)
     matrix = draw.standard_normal((6000, 24)) * draw.uniform(0.5, 2, (6000, 1))
     matrix[::3] = matrix[0]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
-    index, queries = build_index(vectors, scratch, shard_size=2000), vectors.where("vec_id % 20 = 0")
+    index, queries = build_index(vectors, scratch), vectors.where("vec_id % 20 = 0")
     assert_recall(index.search(queries, k=10), brute_force(vectors, 10), at_least=0.9)
-    assert_recall(index.search(queries, k=10, reranked=1.0), brute_force(vectors, 10), at_least=1)
-    assert 0.9 <= index.recall(queries, k=10) > index.recall(queries, k=10, probed=1)
+    assert_recall(index.exact(queries, k=10), brute_force(vectors, 10), at_least=1)
+    assert index.recall(queries, 10, Effort(probed=1)) < 0.9
+    assert max(size for _, size in index.postings.groupBy(F.input_file_name()).count().collect()) < 2000
+
+
+@pytest.mark.parametrize("n_vectors", [5000, 20_000])
+def test_clustered_vectors_are_found_in_a_few_files(spark, scratch, n_vectors):
+    draw = np.random.default_rng(2)
+    centres = draw.standard_normal((n_vectors // 50, 32))
+    matrix = draw.choice(centres, n_vectors) + 0.3 * draw.standard_normal((n_vectors, 32))
+    vectors = vectors_of(spark, enumerate((matrix / np.linalg.norm(matrix, axis=1)[:, None]).tolist()))
+    index, queries = build_index(vectors, scratch), vectors.where("vec_id % 20 = 0")
+    effort = index.effort_needed(queries, k=10)
+    assert effort.probed <= 16 < len(index.pivots.value[32]) / 30
+    assert_recall(index.search(queries, 10, effort), brute_force(vectors, 10), at_least=0.93)
 
 
 def test_unsound_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, scratch):
-    unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0], [1.0] * 3]
+    unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (4, [9.0, 9.0])]
     vectors = vectors_of(spark, [*rows, (None, [5.0, 5.0]), *enumerate(unsound, 10)])
     found = sorted(build_index(vectors, scratch).search(vectors).collect())
@@ -58,9 +73,13 @@ def test_unsound_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, scrat
     assert [row.query_id for row in found] == [1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4]
 
 
-@pytest.mark.parametrize(("n_rows", "parts"), [(0, 1), (10, 1), (25, 3), (300, 4), (400, 4), (10**6, 10**4)])
-def test_parts_grow_in_size_before_they_grow_in_number(n_rows, parts):
-    assert count_parts(n_rows, smallest=10, largest=100, enough=4) == parts
+@pytest.mark.parametrize("n_pivots", [1, None])
+def test_every_length_of_vector_is_searched_by_itself(spark, scratch, n_pivots):
+    rows = [[1.0, 2.0, 3.0], [1.0, 1.0], [1.0, 2.0], [2.0, 1.0], [0.0, 0.0, 2.0], [5.0], *[[1.0] * 50_000] * 2]
+    vectors = vectors_of(spark, enumerate(rows))
+    assert sorted(build_index(vectors, scratch, n_pivots).search(vectors, 1, Effort(3, 2)).collect()) == [
+        (0, 1, 4, 6.0), (1, 1, 2, 3.0), (2, 1, 3, 4.0), (3, 1, 2, 4.0), (4, 1, 0, 6.0), (6, 1, 7, 5e4), (7, 1, 6, 5e4)
+    ]
 
 
 def test_nothing_to_find(spark, scratch):
