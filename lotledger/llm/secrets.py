@@ -22,6 +22,7 @@ from lotledger.operators.joins import attach
 from lotledger.sinks.scratch import Scratch
 
 REDACTED = "[REDACTED]"
+VERDICTS = ("live", "weak", "example")
 
 
 @dataclass(frozen=True)
@@ -31,29 +32,38 @@ class Kind:
     Attributes:
         pattern: in the syntax that Python and RE2 share. Its group is the secret.
         min_length: shorter matches are passed over.
-        certain: whether every match is reported. Otherwise only those judged ``live`` are.
+        reported: the verdicts with which a match is reported.
     """
 
     name: str
     pattern: str
     min_length: int = 0
-    certain: bool = False
+    reported: tuple[str, ...] = ("live", "weak")
+
+    @property
+    def certain(self) -> bool:
+        """Whether every match is reported."""
+        return self.reported == VERDICTS
 
 
 # Assignments to telling names, access key ids and hexadecimal strings; then publicly documented token prefixes,
 # passwords in URLs, authorization headers, PEM key bodies, and any long string with a digit amid letters.
 KINDS = (
-    Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
-    Kind("access", r"(AKIA[A-Z0-9]{16,})", certain=True),
-    Kind("hex", r"([0-9a-f]{24,})", certain=True),
+    Kind(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, VERDICTS
+    ),
+    Kind("access", r"(AKIA[A-Z0-9]{16,})", reported=VERDICTS),
+    Kind("hex", r"([0-9a-f]{24,})", reported=VERDICTS),
     Kind("prefixed", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{16,})"),
     Kind("url", r"://[^\s:/@]+:([^\s/@]+)@", 6),
     Kind("bearer", r"\bBearer +([A-Za-z0-9+/_.=~-]{16,})"),
     Kind("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,})-----END"),
-    Kind("random", r"\b([A-Za-z]*[0-9][A-Za-z0-9+/_-]{19,}|[A-Za-z]{12,}[0-9][A-Za-z0-9+/_-]*)", 32),
+    Kind("random", r"\b([A-Za-z]*[0-9][A-Za-z0-9+/_-]{19,}|[A-Za-z]{12,}[0-9][A-Za-z0-9+/_-]*)", 32, ("live",)),
 )
 
 _STAND_INS = re.compile(r"(?i)example|sample|dummy|changeme|placeholder|password|your|xxxx|12345|abcdef")
+# Such words turn up by chance in long random values, so they mark a stand-in only if they are this much of it.
+_STAND_IN_SHARE = 0.25
 _MIN_LIVE_BITS = 28
 _MIN_BITS_PER_CHARACTER = 2.5
 
@@ -74,9 +84,11 @@ def scan_secrets(
     ``n_repositories`` that hold its value anywhere in ``docs``, and a ``verdict``:
 
     * ``example`` if at least ``example_owners`` owners hold it in at least ``example_repositories`` repositories;
-    * else ``live`` if it looks random and has no word that marks a stand-in;
+    * else ``live`` if it looks random and is not largely made of words that mark a stand-in;
     * else ``weak``.
 
+    A match of a known shape, such as a private key, is left out only if its owners show it to be an example.
+
     Null counts as one more owner, or repository of an owner. Repeated rows add nothing to the counts. A text without
     secrets, or a null one, has an empty list. Every input row gives one row, however long; other columns are ignored.
     """
@@ -95,10 +107,10 @@ def scan_secrets(
         "kind": F.lit([kind.name for kind in KINDS])[F.col("kind_no")],
         "verdict": F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("weak"),
     })
-    is_certain = F.col("kind").isin([kind.name for kind in KINDS if kind.certain])
+    is_reported = F.array_contains(F.lit([list(kind.reported) for kind in KINDS])[F.col("kind_no")], F.col("verdict"))
     secret = F.struct("kind", "start", "end", "n_owners", "n_repositories", "verdict").alias("secret")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind_no", secret)))["secret"]
-    per_text = judged.where(is_certain | (F.col("verdict") == "live")).groupBy("digest").agg(in_order.alias("secrets"))
+    per_text = judged.where(is_reported).groupBy("digest").agg(in_order.alias("secrets"))
 
     clean = scanned.where("size(candidates) = 0").select("doc_id", "digest")
     everything = attach(suspects.select("doc_id", "digest"), per_text, "digest").unionByName(clean, True)
@@ -148,7 +160,8 @@ def _candidates(text: str, kind_numbers: Iterable[int]) -> Iterator[tuple]:
 def _looks_live(value: str) -> bool:
     bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
     is_random = bits >= max(_MIN_LIVE_BITS, _MIN_BITS_PER_CHARACTER * len(value))
-    return is_random and not value.isdigit() and not _STAND_INS.search(value)
+    is_stand_in = sum(map(len, _STAND_INS.findall(value))) >= _STAND_IN_SHARE * len(value)
+    return is_random and not value.isdigit() and not is_stand_in
 
 
 def _blank_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:

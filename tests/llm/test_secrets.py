@@ -1,5 +1,6 @@
 """Every credential in this file is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -71,6 +72,20 @@ def test_redaction_changes_only_leaks(spark, scratch):
     assert sorted(row[:5] for row in redacted.collect()) == [*rows[:6], *[(8, clean, "me", "app", len(clean))] * 2]
 
 
+def test_every_private_key_is_redacted_unless_many_owners_quote_it(spark, scratch):
+    def wrapped(body):
+        return f"-----BEGIN PRIVATE KEY-----\n{body}-----END PRIVATE KEY-----"
+
+    draw = random.Random(2)
+    bodies = [base64.encodebytes(draw.randbytes(2300)).decode() for _ in range(3000)]
+    assert sum("your" in body.lower() for body in bodies[1:]) > 3
+    rows = [(place, wrapped(body), "me", "app") for place, body in enumerate([*bodies[1:], "YourKeyHere" * 9])]
+    rows += [(-place, wrapped(bodies[0]), f"owner{place}", "manual") for place in range(1, 6)]
+    docs = documents(spark, rows, HOLDERS)
+    texts = redact_secrets(docs, scan_secrets(docs, scratch), scratch).groupBy("text").count()
+    assert dict(texts.collect()) == {wrapped("[REDACTED]"): 3000, wrapped(bodies[0]): 5}
+
+
 def test_no_rows(spark, scratch):
     docs = documents(spark, [], HOLDERS)
     assert redact_secrets(docs, scan_secrets(docs, scratch), scratch).count() == 0
