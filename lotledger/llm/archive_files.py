@@ -17,19 +17,25 @@ from uuid import uuid4
 from pyarrow.fs import FileSystem
 
 _READ_BYTES = 1 << 20
+# A longer block is held in memory only once its declared length has proved right.
+_UNCHECKED_BYTES = 4 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 
 _ARC_DATE = re.compile(rb" \d{8,17} ")
 _ARC_LENGTH = re.compile(rb" (\d{1,18})\r?\n")
+_ARC_START = re.compile(rb" \d{8,17} [^\n]{0,4096} \d{1,18}\r?\n")
+_WARC_START = re.compile(rb"(?m)^WARC/\d")
 _WARC_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d{1,18})\s*$")
+_NEXT_LINE = re.compile(rb"\s*+([^\n]+\n)")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
 class Frame(NamedTuple):
     """A record's header and its block, which starts at ``offset`` of the uncompressed file.
 
-    ``fault`` is ``truncated``, ``bad_length`` if no separator follows the declared length, ``unframed`` for a stretch
-    that belongs to no record, or ``unreadable`` if decompression fails, which ends the file.
+    ``fault`` is ``truncated`` if the declared length passes the end of the file, ``bad_length`` if it ends within a
+    line or within a later record, ``unframed`` for a stretch that belongs to no record, or ``unreadable`` if
+    decompression fails, which ends the file. A frame with a fault has no block.
     """
 
     offset: int
@@ -39,17 +45,16 @@ class Frame(NamedTuple):
 
 
 def frames(path: str, is_warc: bool) -> Iterator[Frame]:
-    """The records of a file. After damage, reading goes on at the next line that starts a record."""
-    read_header, offset, is_lost = _warc_header if is_warc else _arc_header, 0, False
+    """The records of a file. After damage, the search for the next record starts right behind the damaged header."""
+    read_header, record_start = (_warc_header, _WARC_START) if is_warc else (_arc_header, _ARC_START)
+    offset, is_lost = 0, False
     with opened(path) as stream:
         try:
-            while line := stream.readline():
+            while line := stream.readline(_UNCHECKED_BYTES):
                 header, length = read_header(line, stream)
                 offset += len(header)
                 if length is not None:
-                    block = _read_up_to(stream, length)
-                    is_closed = stream.peek(1)[:1] in b"\r\n" or block.endswith(b"\n")
-                    fault = "truncated" if len(block) < length else None if is_closed else "bad_length"
+                    block, fault = _block(stream, offset, length, record_start)
                     yield Frame(offset, header, block, fault)
                     offset, is_lost = offset + len(block), fault is not None
                 elif line.strip() and not is_lost:
@@ -106,10 +111,20 @@ def _warc_header(line: bytes, stream: BinaryIO) -> tuple[bytes, int | None]:
     return header, int(length[1]) if length else None
 
 
-def _read_up_to(stream: BinaryIO, length: int) -> bytes:
-    """Read in steps, so that an absurd declared length reserves no memory."""
-    parts = []
-    while length and (part := stream.read(min(length, _READ_BYTES))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
+def _block(stream: BinaryIO, offset: int, length: int, record_start: re.Pattern) -> tuple[bytes, str | None]:
+    """The block at which the stream stands, or its fault. With a fault, the stream stays where it is."""
+    block = last_part = stream.read(min(length, _UNCHECKED_BYTES))
+    missing = length - len(block)
+    while missing and (last_part := stream.read(min(missing, _READ_BYTES))):
+        missing -= len(last_part)
+    following = stream.peek(1)
+    is_closed = following[:1] in b"\r\n" or last_part.endswith(b"\n")
+    next_line = _NEXT_LINE.match(following)
+    has_swallowed = next_line and not record_start.search(next_line[1]) and record_start.search(block)
+    if missing or not is_closed or has_swallowed:
+        stream.seek(offset)
+        return b"", "truncated" if missing else "bad_length"
+    if len(block) < length:
+        stream.seek(offset)
+        block = stream.read(length)
+    return block, None

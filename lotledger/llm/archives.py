@@ -117,6 +117,9 @@ def read_warc(archives: DataFrame) -> DataFrame:
     whole ``header``, any ``http_head``, the ``payload`` and its base32 SHA-1 ``payload_digest``. A revisit's payload
     is empty; it lies in the record referred to. ``fault`` is as in ``Frame``, or ``bad_digest`` if the block differs
     from its declared SHA-1.
+
+    Null paths are ignored and a repeated one is read once. Empty files, or none, give no rows. A record of any size is
+    read whole, and columns other than ``path`` are ignored.
     """
 
     def field(name: str) -> Column:
@@ -137,6 +140,31 @@ def read_warc(archives: DataFrame) -> DataFrame:
     )
 
 
+def resolve_revisits(records: DataFrame, label: Column, scratch: Scratch) -> DataFrame:
+    """For each capture among the records of ``read_warc``, the size and digest of the payload that it stands for.
+
+    Returns its ``label``, which is worked out from the record, ``payload_bytes``, ``payload_digest``, ``record_type``
+    and ``fault``, and as ``refers_to`` the label of a revisit's original. A revisit whose original is absent or damaged
+    has the fault ``unresolved`` and nulls. Damaged records stay, with their fault. Payloads are not shuffled.
+    """
+    size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
+    own = F.struct(label.alias("label"), size, "payload_digest").alias("own")
+    captures = records.where("record_type IS DISTINCT FROM 'warcinfo'")
+    described = scratch.keep(captures.select(own, "record_type", "record_id", "refers_to", "fault"))
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    sound = described.where(~is_revisit & F.isnull("fault")).dropna(subset="record_id")
+    originals = sound.groupBy(F.col("record_id").alias("refers_to")).agg(F.min("own").alias("original"))
+    revisits = attach(described.where(is_revisit), originals, "refers_to")
+    payload = F.when(is_revisit, F.col("original")).otherwise(F.col("own"))
+    return revisits.unionByName(described.where(~is_revisit), allowMissingColumns=True).select(
+        "own.label",
+        *(payload[name].alias(name) for name in ("payload_bytes", "payload_digest")),
+        "record_type",
+        F.col("original.label").alias("refers_to"),
+        F.coalesce("fault", F.when(is_revisit & F.isnull("original"), "unresolved")).alias("fault"),
+    )
+
+
 def _record_id() -> Column:
     """A version 5 UUID, in the namespace of URLs."""
     name = F.concat_ws("#", "archive", "offset").cast("binary")

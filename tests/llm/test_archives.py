@@ -3,14 +3,17 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 import uuid
 import zlib
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from lotledger.llm.archives import convert_arc, read_warc
+from lotledger.llm.archive_files import frames
+from lotledger.llm.archives import convert_arc, read_warc, resolve_revisits
 from tests.llm.corpus import with_clashing_columns
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -103,6 +106,34 @@ def test_damage_is_reported_and_the_rest_converted(convert):
     assert faults == ["unframed", "bad_length", "bad_header", "bad_header", "truncated", "unreadable"]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("length", [10**17, 20_000_000, *range(40_200, 40_204), 7])
+def test_one_wrong_length_costs_one_record_and_bounded_memory(tmp_path, pack, length):
+    body = HEAD + b"abc\n" * 10_000
+    sound, wrong = pack(record(1, "http://a.test/", body)), pack(record(1, "http://x.test/", body, length=length))
+    (tmp_path / "old.arc").write_bytes(sound + wrong + sound * 1000)
+    tracemalloc.start()
+    intact = [frame.block == body and not frame.fault for frame in frames(str(tmp_path / "old.arc"), is_warc=False)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert intact == [True, False, *[True] * 1000]
+    assert peak < 16 << 20
+
+
+def test_pages_come_back_with_the_payloads_that_their_revisits_stand_for(spark, scratch, data_dir, tmp_path):
+    payloads = [(page.html or "").encode() for page in spark.read.parquet(f"{data_dir}/pages.parquet").collect()]
+    pages = {f"http://a.test/{number}": payload for number, payload in enumerate([*payloads, *payloads[:3]])}
+    (tmp_path / "old.arc").write_bytes(b"".join(record(1, url, HEAD + payload) for url, payload in pages.items()))
+    expected, first_with = set(), {}
+    for url, payload in pages.items():
+        kind = ("response", None) if first_with.setdefault(payload, url) == url else ("revisit", first_with[payload])
+        expected.add((url, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind, None))
+    records = read_warc(convert_arc(listing(spark, [tmp_path / "old.arc"]), str(tmp_path / "new"), scratch)[0])
+    assert set(resolve_revisits(records, F.col("url"), scratch).collect()) == expected
+    orphans = resolve_revisits(records.where("record_type = 'revisit'"), F.col("url"), scratch)
+    assert {row[1:] for row in orphans.collect()} == {(None, None, "revisit", None, "unresolved")}
+
+
 def test_an_altered_block_fails_its_digest(spark, convert, tmp_path):
     (written,), _ = convert(record(1, "http://a.test/", HEAD + b"original"))
     altered = tmp_path / "altered.warc"
