@@ -7,6 +7,7 @@ have since been cleaned up and struck off.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.llm import urls
 from lotledger.operators.joins import attach
 from lotledger.operators.sizing import broadcast_if_small
 from lotledger.sinks.scratch import Scratch
@@ -17,14 +18,13 @@ ACTIONS = ("remove", "allow", "block")
 # A pattern with more rules than this has them sliced by time. That changes the work, never a verdict.
 BUSY_PATTERN_RULES = 64
 
-_HOST_AND_PATH = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
-
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn the dated entries of lists into the periods for which each rule held.
 
     An entry has a ``list_name``, a ``pattern``, an ``action`` from ``ACTIONS``, a time ``listed_at`` and optionally
     ``expires_at``. A pattern is a domain, which covers its subdomains, and may go on with leading segments of a path.
+    With a query it covers only that very path, where the query is the URL's whole query or one of its parameters.
     An entry holds until it expires or its list has a later one for the pattern. Entries without a host, a time or a
     known action are ignored; a null ``list_name`` is a list like any other.
 
@@ -34,11 +34,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     A pattern's history is put in order month by month, in separate tasks. Only the first and last interval of each
     month then meet those of the other months.
     """
-    labels, segments = _labels_and_segments(F.col("pattern"))
     never = F.lit(None).cast(entries.schema["listed_at"].dataType)
-    stated = entries.select(
+    stated = _parsed(entries, "pattern").select(
         "list_name",
-        F.when(F.size(labels) > 0, _pattern(labels, segments)).alias("pattern"),
+        F.when(F.size("labels") > 0, _pattern("labels", "segments", "array_join(parameters, '&')")).alias("pattern"),
         "listed_at",
         F.array_position(F.lit(list(ACTIONS)), F.lower("action")).alias("strength"),
         (F.col("expires_at") if "expires_at" in entries.columns else never).alias("expires_at"),
@@ -60,30 +59,30 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, intervals: DataFrame, scratch: Scratch) -> DataFrame:
     """Judge each capture (``page_id``, ``url``, ``fetched_at``) by the ``validity_intervals`` that held at its time.
 
-    The most specific rule decides: that with the most labels, then the most segments. Among equals a block wins, then
-    the later rule. Returns one row per input row, with the deciding rule's columns and a ``verdict``: ``blocked``,
-    ``allowed``, ``unlisted``, or ``no_host`` or ``undated`` if the URL or the time is missing. Scheme, user, port,
-    query and fragment are ignored, and so are case in the host and other columns. A URL may be of any length. With no
-    rules every capture is unlisted.
+    The most specific rule decides: that with the most labels, then segments, then parameters. Among equals a block
+    wins, then the later rule. Returns one row per input row, with the deciding rule's columns and a ``verdict``:
+    ``blocked``, ``allowed``, ``unlisted``, or ``no_host`` or ``undated`` if the URL or the time is missing. Both sides
+    are compared in the normal form of ``urls``. Scheme, user, port and fragment are ignored, and so are other columns.
+    A URL may be of any length. With no rules every capture is unlisted.
 
     The as-of join is an equi-join on the patterns that could cover a URL, as deep as the lists go. The rules are
     broadcast if they are small. Otherwise adaptive execution splits the captures of a busy host. Where a pattern has
     many rules, a slice of time is part of the key, so that a capture meets about the square root of their number.
     """
-    labels, segments = _labels_and_segments(F.col("pattern"))
-    rules = scratch.keep(intervals.withColumns({"n_labels": F.size(labels), "n_segments": F.size(segments)}))
-    most_labels, most_segments = rules.agg(F.max("n_labels"), F.max("n_segments")).first()
+    sizes = {f"n_{part}": F.size(part) for part in ("labels", "segments", "parameters")}
+    rules = scratch.keep(_parsed(intervals, "pattern").withColumns(sizes).select(*intervals.columns, *sizes))
+    most_labels, most_segments, most_parameters = rules.agg(*map(F.max, sizes)).first()
 
-    labels, segments = _labels_and_segments(F.col("url"))
-    parsed = captures.select("page_id", "url", "fetched_at", labels.alias("labels"), segments.alias("segments"))
+    parsed = _parsed(captures.select("page_id", "url", "fetched_at"), "url")
+    queries = "array_union(array('', array_join(parameters, '&')), parameters)"
     depths = parsed.where("size(labels) > 0 AND fetched_at IS NOT NULL").selectExpr(
         "*",
         f"explode(sequence(1, least(size(labels), {most_labels or 1}))) AS up",
         f"explode(sequence(0, least(size(segments), {most_segments or 0}))) AS down",
-    )
-    covering = _pattern(F.expr("slice(labels, -up, up)"), F.expr("slice(segments, 1, down)")).alias("covering")
+    ).selectExpr("*", f"explode(if({bool(most_parameters)} AND down = size(segments), {queries}, array(''))) AS query")
+    covering = _pattern("slice(labels, -up, up)", "slice(segments, 1, down)", "query").alias("covering")
     active = _as_of(depths.select("url", "fetched_at", covering), rules, scratch)
-    precedence = F.struct("n_labels", "n_segments", "action", "valid_from", "list_name", "pattern", "valid_to")
+    precedence = F.struct(*sizes, "action", "valid_from", "list_name", "pattern", "valid_to")
     deciding = active.groupBy("url", "fetched_at").agg(F.max(precedence).alias("rule"))
 
     verdict = (
@@ -139,10 +138,10 @@ def _as_of(lookups: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
     return placed.drop("cuts").join(broadcast_if_small(sliced, sliced), holds & F.expr("slice = rule_slice"))
 
 
-def _labels_and_segments(url: Column) -> tuple[Column, Column]:
-    host, path = F.lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
-    return F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")
+def _parsed(rows: DataFrame, url: str) -> DataFrame:
+    """Add the ``labels``, ``segments`` and ``parameters`` of a column of URLs or patterns."""
+    return rows.withColumns({part.__name__: part(F.col(url)) for part in (urls.labels, urls.segments, urls.parameters)})
 
 
-def _pattern(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
+def _pattern(labels: str, segments: str, query: str) -> Column:
+    return F.expr(f"concat_ws('?', concat_ws('/', array_join({labels}, '.'), {segments}), nullif({query}, ''))")

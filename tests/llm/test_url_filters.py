@@ -102,6 +102,22 @@ def test_odd_captures(spark, scratch):
     }
 
 
+def test_rules_neither_overreach_nor_fall_for_other_spellings(spark, scratch):
+    patterns = ["blog.test/?p=7", "shop.test/i?b=2&a=1", "x.test/bad", "bücher.test", "xn--mnchen-3ya.test/%c3%a9"]
+    blocked = [
+        "blog.test?p=7", "www.blog.test/?utm=1&p=%37#top", "shop.test/i/?a=1&b=2", "x.test/%62ad", "x.test/ok/../bad",
+        "x.test/./../a/%2E%2e/bad/x?y", "%78.test/bad", "xn--bcher-kva.test", "www.BÜCHER。test/", "münchen.test/é/%z",
+    ]
+    unlisted = [
+        "blog.test/about", "blog.test/about?p=7", "blog.test/?p=77", "shop.test/i?a=1", "x.test/bad/../ok",
+        "x.test/%2562ad", "x.test/a%2F..%2Fbad", "x.test/Bad", "bucher.test", f"{'ü' * 99}.test", "%zz.test",
+    ]
+    intervals = intervals_of(spark, [("A", pattern, "block", 1, None) for pattern in patterns])
+    captures = captures_of(spark, [(1, f"https://{url}", 2) for url in (*blocked, *unlisted)])
+    verdicts = {row.url[8:]: row.verdict for row in judge_captures(captures, intervals, scratch).collect()}
+    assert verdicts == dict.fromkeys(blocked, "blocked") | dict.fromkeys(unlisted, "unlisted")
+
+
 def test_empty_tables(spark, scratch):
     nothing = intervals_of(spark, [])
     assert judge_captures(captures_of(spark, [(1, "x.test", 1)]), nothing, scratch).first().verdict == "unlisted"
