@@ -2,13 +2,14 @@
 
 Of every ``w`` consecutive ``k``-gram hashes the smallest is kept as a fingerprint (Schleimer, Wilkerson and Aiken,
 2003). Two texts that share ``w + k - 1`` words therefore share a fingerprint within them. Fingerprints of documents and
-benchmark items are joined, and each hit is extended word by word to the span that the two have in common.
+benchmark items are joined, and each hit is extended to the windows around it that the benchmark really has.
+
+Only distinct fingerprints and windows are joined. A prompt that thousands of items share costs what one item costs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,15 @@ from lotledger.llm.batches import derive
 from lotledger.llm.bloom import BloomFilter
 from lotledger.llm.documents import DOCUMENT_KEY, keyed, whole_text, without
 from lotledger.llm.words import PUNCTUATION, WHITE_SPACE, WordRule, Words, gram_hashes
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import attach, first_per_group
 from lotledger.operators.sizing import broadcast_if_small
 from lotledger.sinks.scratch import Scratch
 
 # Runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case.
 WORDS = WordRule(WHITE_SPACE + PUNCTUATION)
 
-_SEED = "struct<fingerprint: bigint, guarantee: int, needed: int, lead: int, context: array<bigint>>"
+_PRINT = "struct<fingerprint: bigint, length: bigint, first: bigint, windows: array<bigint>>"
+_WINNOWED = f"n_words bigint, prints array<{_PRINT}>"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -44,24 +46,31 @@ def find_contamination(
       not listed. Rows with one id count as one item;
     * ``contaminated``: whether some words are hit, and at least ``min_share`` of all.
 
-    Null and empty texts have no words, so they neither hit nor are hit. The corpus is read once, and only texts that
-    may share a fingerprint with the benchmark are stored and shuffled.
+    Null and empty texts have no words, so they neither hit nor are hit. A long text is read whole, and every input row
+    gives one row. The corpus is read once. No text is stored or shuffled, only the fingerprints that may be shared.
     """
     item_texts = items.select(F.col("item_id").cast("string"), whole_text())
-    seeded = derive(item_texts, "text", partial(_seeds, window_words=window_words), f"seeds array<{_SEED}>")
-    seeds = scratch.keep(seeded.select("item_id", F.inline("seeds")))
-    guarantees, n_seeds = seeds.agg(F.collect_set("guarantee"), F.count("*")).first()
-    screen = partial(_screen, guarantees=guarantees, bloom_filter=BloomFilter(seeds, F.col("fingerprint"), n_seeds))
-    screened = scratch.keep(derive(keyed(docs), "text", screen, "n_words bigint, prints array<bigint>, text string"))
-
-    suspects = screened.where("size(prints) > 0")
-    prints = suspects.select("digest", F.explode("prints").alias("fingerprint")).distinct()
-    hits = attach(prints, broadcast_if_small(seeds, seeds), "fingerprint", "inner")
-    hit = F.struct("fingerprint", "guarantee", "needed", "lead", "context", "item_id")
-    per_text = hits.groupBy("digest").agg(F.collect_list(hit).alias("hits"))
-    texts = suspects.select("digest", "text").dropDuplicates(["digest"])
-    work = attach(texts, per_text, "digest", "inner").select("digest", F.struct("text", "hits").alias("work"))
-    extended = derive(work, "work", _extend_hits, f"n_hit bigint, spans {_SPANS}, item_ids array<string>")
+    seeded = derive(item_texts, "text", partial(_winnow_items, window_words=window_words), _WINNOWED)
+    seeds = scratch.keep(seeded.select("item_id", F.inline("prints")))
+    holders = seeds.select("fingerprint", F.explode("windows").alias("window"), "item_id").distinct()
+    # Windows that belong to the same items share an ``owners`` hash, so a passage is traced to its items only once.
+    owners = F.bit_xor(F.xxhash64("item_id")).alias("owners")
+    windows = scratch.keep(holders.groupBy("fingerprint", "window").agg(owners))
+    lengths, n_seeds = seeds.agg(F.collect_set("length"), F.count("*")).first()
+    screen = partial(_winnow_documents, lengths=lengths, wanted=BloomFilter(seeds, F.col("fingerprint"), n_seeds))
+    screened = scratch.keep(derive(keyed(docs), "text", screen, _WINNOWED))
+
+    suspects, fingerprints = screened.where("size(prints) > 0"), windows.select("fingerprint").distinct()
+    prints = suspects.dropDuplicates(["digest"]).select("digest", F.inline("prints"))
+    hits = attach(prints, broadcast_if_small(fingerprints, windows), "fingerprint", "left_semi")
+    around = hits.select("digest", "fingerprint", "length", "first", F.posexplode("windows").alias("shift", "window"))
+    occurrences = attach(around, broadcast_if_small(windows, windows), ["fingerprint", "window"], "inner")
+    per_text = occurrences.groupBy("digest").agg(
+        F.collect_list(F.expr("array(first + shift, first + shift + length)")).alias("places"),
+        F.sort_array(F.collect_set("owners")).alias("owner_sets"),
+    )
+    merged = scratch.keep(derive(per_text, "places", _merge_places, f"n_hit bigint, spans {_SPANS}"))
+    extended = attach(merged, _item_lists(merged, windows, holders), "owner_sets").drop("owner_sets")
 
     clean = screened.where("size(prints) = 0").select(*DOCUMENT_KEY, "n_words")
     found = attach(suspects.select(*DOCUMENT_KEY, "n_words"), extended, "digest").unionByName(clean, True)
@@ -79,78 +88,64 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame, scratch: Scratch) ->
     return without(docs, scratch.keep(findings.where("contaminated").select(*DOCUMENT_KEY)))
 
 
-def winnow(words: Words, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and values of fingerprints, such that any ``guarantee`` consecutive words of a text hold one."""
-    starts = np.flatnonzero(words.room() >= guarantee)
-    if not len(starts):
-        return starts, np.empty(0, np.int64)
-    gram = _gram_length(guarantee)
-    grams = gram_hashes(words.hashes, gram)
-    smallest = starts + np.lib.stride_tricks.sliding_window_view(grams, guarantee - gram + 1).argmin(axis=1)[starts]
-    positions = smallest[np.diff(smallest, prepend=-1) > 0]
-    return positions, grams[positions].view(np.int64)
-
-
-def _gram_length(guarantee: int) -> int:
-    """Thirteen words give 8-grams, which rarely match by chance, of which two in seven are kept."""
-    return guarantee - guarantee * 2 // 5
+def winnow(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of ``length`` words of a text starts, and the position and value of the fingerprint in it.
 
-
-def _seeds(texts: pa.Array, window_words: int) -> list[list]:
-    """Each item's fingerprints, with the words around them that a window through the fingerprint can reach.
-
-    Short items are winnowed with the next lower power of two as the guarantee, so that documents need few passes.
+    Thirteen words give 8-grams, which rarely match by chance, and of which two in seven become fingerprints.
     """
+    starts = np.flatnonzero(words.room() >= length)
+    if not len(starts):
+        return starts, starts, starts
+    gram = length - length * 2 // 5
+    grams = gram_hashes(words.hashes, gram)
+    positions = starts + np.lib.stride_tricks.sliding_window_view(grams, length - gram + 1).argmin(axis=1)[starts]
+    return starts, positions, grams[positions].view(np.int64)
 
-    def of_item(hashes: np.ndarray) -> Iterator[tuple]:
-        needed = min(len(hashes), window_words)
-        guarantee = needed if needed == window_words else 1 << max(needed.bit_length() - 1, 0)
-        for position, fingerprint in zip(*winnow(Words(hashes, np.array([0, len(hashes)])), guarantee), strict=True):
-            first = max(position - needed + _gram_length(guarantee), 0)
-            yield fingerprint, guarantee, needed, position - first, hashes[first : position + needed].view("i8")
 
-    words = WORDS.split(texts)
-    return [[list(of_item(words.hashes[start:end])) for start, end in pairwise(words.bounds)]]
+def _item_lists(texts: DataFrame, windows: DataFrame, holders: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` for each distinct value of the texts' ``owner_sets``."""
+    examples = first_per_group(windows, ["owners"], ["window"])
+    members = attach(holders, examples, ["fingerprint", "window"], "inner").select("owners", "item_id")
+    asked = texts.select("owner_sets").distinct().withColumn("owners", F.explode("owner_sets"))
+    listed = asked.join(members, "owners").groupBy("owner_sets")
+    return listed.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _screen(texts: pa.Array, guarantees: Sequence[int], bloom_filter: BloomFilter) -> tuple:
-    """Each text's number of words, its fingerprints that pass the filter, and the text itself if any does."""
+def _winnow_items(texts: pa.Array, window_words: int) -> list:
     words = WORDS.split(texts)
-    passed: list[set[int]] = [set() for _ in range(len(texts))]
-    for guarantee in guarantees:
-        positions, prints = winnow(words, guarantee)
-        passes = bloom_filter.admits(prints)
-        rows = np.searchsorted(words.bounds, positions[passes], side="right") - 1
-        for row, fingerprint in zip(rows.tolist(), prints[passes].tolist(), strict=True):
-            passed[row].add(fingerprint)
-    suspects = pa.array([row if prints else None for row, prints in enumerate(passed)], pa.int32())
-    return words.counts, list(map(list, passed)), texts.take(suspects)
-
-
-def _extend_hits(work: pa.StructArray) -> list[tuple]:
-    words = WORDS.split(work.field("text"))
-    texts = (Words(words.hashes[start:end], np.array([0, end - start])) for start, end in pairwise(words.bounds))
-    return list(zip(*map(_extend_in_text, texts, work.field("hits").to_pylist()), strict=True))
-
-
-def _extend_in_text(words: Words, hits: list[dict]) -> tuple[int, list[tuple], list[str]]:
-    places: dict[tuple[int, int], list[int]] = {(hit["guarantee"], hit["fingerprint"]): [] for hit in hits}
-    for guarantee in {guarantee for guarantee, _ in places}:
-        for position, fingerprint in zip(*(values.tolist() for values in winnow(words, guarantee)), strict=True):
-            if (guarantee, fingerprint) in places:
-                places[guarantee, fingerprint].append(position)
-
-    hashes, is_hit, item_ids = words.hashes.view(np.int64), np.zeros(len(words.hashes), bool), set()
-    for hit in hits:
-        context, lead = np.array(hit["context"], np.int64), hit["lead"]
-        origins = np.array(places[hit["guarantee"], hit["fingerprint"]], np.int64) - lead
-        aligned = origins[:, None] + np.arange(len(context))
-        same = (hashes.take(aligned, mode="clip") == context) & (aligned >= 0) & (aligned < len(hashes))
-        leftward = np.logical_and.accumulate(same[:, :lead][:, ::-1], axis=1)[:, ::-1]
-        common = np.hstack([leftward, np.logical_and.accumulate(same[:, lead:], axis=1)])
-        common &= common.sum(axis=1, keepdims=True) >= hit["needed"]
-        is_hit[aligned[common]] = True
-        if common.any() and hit["item_id"] is not None:
-            item_ids.add(hit["item_id"])
-    edges = np.flatnonzero(np.diff(is_hit, prepend=False, append=False))
-    return int(is_hit.sum()), list(map(tuple, edges.reshape(-1, 2).tolist())), sorted(item_ids)
+    own_length = np.repeat(np.minimum(words.counts, window_words), words.counts)
+    return _prints(words, np.unique(own_length).tolist(), lambda length, starts, _: own_length[starts] == length)
+
+
+def _winnow_documents(texts: pa.Array, lengths: Sequence[int], wanted: BloomFilter) -> list:
+    return _prints(WORDS.split(texts), lengths, lambda _, __, fingerprints: wanted.admits(fingerprints))
+
+
+def _prints(words: Words, lengths: Sequence[int], is_wanted: Callable[..., np.ndarray]) -> list:
+    """Each text's number of words, and its wanted fingerprints with the hashes of the windows that chose them."""
+    listed: list[list[tuple]] = [[] for _ in words.counts]
+    for length in lengths:
+        starts, positions, fingerprints = winnow(words, length)
+        kept = np.flatnonzero(is_wanted(length, starts, fingerprints))
+        if not len(kept):
+            continue
+        windows = gram_hashes(words.hashes, length)[starts[kept]].view(np.int64).tolist()
+        edges = np.flatnonzero(np.diff(positions[kept], prepend=-1, append=-1))
+        firsts = kept[edges[:-1]]
+        rows = np.searchsorted(words.bounds, starts[firsts], side="right") - 1
+        columns = (rows, fingerprints[firsts], starts[firsts] - words.bounds[rows], edges[:-1], edges[1:])
+        for row, fingerprint, first, low, high in zip(*(column.tolist() for column in columns), strict=True):
+            listed[row].append((fingerprint, length, first, windows[low:high]))
+    return [words.counts, listed]
+
+
+def _merge_places(texts: pa.Array) -> list[tuple]:
+    """The number of words that each text's windows cover, and the spans that they make up."""
+
+    def merge(places: pa.Array) -> tuple[int, list[tuple]]:
+        starts, ends = np.sort(places.flatten().to_numpy().reshape(-1, 2), axis=0).T
+        is_gap = starts[1:] > ends[:-1]
+        starts, ends = starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]
+        return int((ends - starts).sum()), list(zip(starts.tolist(), ends.tolist(), strict=True))
+
+    return list(zip(*(merge(text.values) for text in texts), strict=True))

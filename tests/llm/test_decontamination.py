@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotledger.llm import bloom
+from lotledger.llm import bloom, decontamination
 from lotledger.llm.decontamination import WORDS, drop_contaminated, find_contamination, winnow
 from lotledger.llm.queries import benchmark_overlap
 from lotledger.llm.statements import BENCHMARK_OVERLAP_SQL
@@ -63,11 +63,26 @@ def test_every_occurrence_is_found(spark, scratch, monkeypatch, is_huge):
 
 
 def test_winnowing_keeps_few_fingerprints_and_leaves_no_gap():
-    positions, _ = winnow(WORDS.split(pa.array([" ".join(prose(4, 10_000))])), guarantee=13)
+    positions = np.unique(winnow(WORDS.split(pa.array([" ".join(prose(4, 10_000))])), length=13)[1])
     assert len(positions) < 3000
     assert np.diff(positions).max() <= 6
 
 
+def test_a_prompt_that_all_items_share_is_extended_once_per_window(spark, scratch, monkeypatch):
+    prompt, merge = prose(1, 30), decontamination._merge_places
+
+    def merge_few(texts):
+        assert max(texts.value_lengths().to_pylist()) <= 30 + 20 - 12
+        return merge(texts)
+
+    monkeypatch.setattr(decontamination, "_merge_places", merge_few)
+    items = [(number, " ".join(prompt + prose(number + 2, 20))) for number in range(10_000)]
+    texts = [items[7][1], " ".join(prose(9, 20)), *(" ".join([*prompt, f"own{number}"]) for number in range(200))]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items), scratch)
+    counts = found.selectExpr("doc_id", "n_hit", "size(item_ids)")
+    assert sorted(counts.collect()) == [(0, 50, 10_000), (1, 20, 1), *((no, 30, 10_000) for no in range(2, 202))]
+
+
 def test_only_rows_at_or_over_the_share_are_dropped(spark, scratch):
     passage = prose(5, 13)
     at_limit, below = (" ".join(passage + prose(6, extra)) for extra in (247, 248))
