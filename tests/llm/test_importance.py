@@ -1,8 +1,14 @@
+import hashlib
 import math
 import random
+import re
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lotledger.llm.importance import fit_log_ratios, keep_selected, resample, select_by_quality
@@ -10,6 +16,8 @@ from lotledger.llm.queries import quality_selection
 from lotledger.llm.sampling import kth_largest
 from tests.llm.corpus import by_id, documents, plan_of, prose
 
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
 
 def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int")
@@ -25,6 +33,52 @@ def test_held_out_labels_are_met(spark, scratch, data_dir):
     assert quality_selection(spark, data_dir).count() == docs.count()
 
 
+def mixed(value):
+    """The SplitMix64 finaliser."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+@cache
+def token_hash(token):
+    return mixed(len(token) + sum(byte * mixed(place * GOLDEN_RATIO) for place, byte in enumerate(token, 1)))
+
+
+def buckets_of(text):
+    hashes = list(map(token_hash, re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^\sA-Za-z0-9\x80-\xff]+", text.encode())))
+    tokens = [1 if token == before else token for before, token in pairwise([None, *hashes])]
+    bigrams = [mixed((2 * GOLDEN_RATIO + first) * GOLDEN_RATIO + second) for first, second in pairwise(tokens)]
+    return [gram % 16_384 for gram in tokens + bigrams]
+
+
+def gumbel_noise(doc_id, text):
+    state = 42
+    for part in (bytes(4), doc_id.to_bytes(8, "little", signed=True), hashlib.sha256(text.encode()).digest()):
+        state = xxhash.xxh64_intdigest(part, state)
+    return -math.log(-math.log(((state >> 12) + 0.5) / 2**52))
+
+
+def test_weights_and_the_draw_equal_a_plain_version(spark, data_dir):
+    texts = dict(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect())
+    labels = dict(spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").collect())
+    features = {doc_id: buckets for doc_id, text in texts.items() if (buckets := buckets_of(text or ""))}
+    raw = Counter(bucket for buckets in features.values() for bucket in buckets)
+    target = Counter(bucket for doc_id, buckets in features.items() if labels.get(doc_id) == 1 for bucket in buckets)
+    scale = target.total() / raw.total()
+    ratios = {bucket: math.log((target[bucket] + 20) / (count * scale + 20)) for bucket, count in raw.items()}
+    weights = {doc_id: sum(map(ratios.get, buckets)) for doc_id, buckets in features.items()}
+
+    judged = [quality for doc_id, quality in labels.items() if quality is not None and doc_id in texts]
+    share = sum(judged) / len(judged)
+    share += math.sqrt(share * (1 - share) * (1 / len(judged) - 1 / len(texts)))
+    ranked = sorted(weights, key=lambda doc_id: -weights[doc_id] - gumbel_noise(doc_id, texts[doc_id]))
+    found = quality_selection(spark, data_dir).collect()
+    assert {row.doc_id: row.log_weight for row in found if row.log_weight is not None} == pytest.approx(weights)
+    assert {row.doc_id for row in found if row.selected} == set(ranked[: math.ceil(share * len(ranked))])
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark, scratch):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'good', 'poor') AS text")
     log_ratios = fit_log_ratios(docs, docs.where("doc_id % 2 = 0 OR doc_id % 6 = 1"))
