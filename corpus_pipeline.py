@@ -1,8 +1,8 @@
 """From raw documents to token ids for training.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given, whatever their names. No rows in give
-no rows out.
+stage before it kept. All but the last return the columns that they were given, whatever their names. Every stage reads
+a text whole, however long. No rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +30,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row of which a twentieth or more is passages of ``benchmark``. Null and blank texts stay."""
+    """Drop each row of which a twentieth or more is passages of ``benchmark``.
+
+    Null and blank texts stay, and repeats share their fate.
+    """
     scratch = Scratch(spark)
     return drop_contaminated(docs, find_contamination(docs, Tables(spark, sf_dir)["benchmark"], scratch), scratch)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out secrets, except the examples that many sources quote. Every row stays, and null texts stay null."""
-    scratch = Scratch(spark)
-    return redact_secrets(docs, scan_secrets(docs, scratch, owner="source", repository="doc_id"), scratch)
+    """Blank out secrets, except the examples that many values of ``source`` quote.
+
+    Every row stays, repeated or not, and null texts stay null. Without that column, all rows have one source.
+    """
+    scratch, owned = Scratch(spark), docs if "source" in docs.columns else docs.withColumn("source", F.lit(""))
+    return redact_secrets(docs, scan_secrets(owned, scratch, owner="source", repository="doc_id"), scratch)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether they decode to its text. Null texts have no ids."""
+    """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether they decode to its text.
+
+    Null and empty texts have no ids, and each repeat gets a row of its own.
+    """
     encoding = BytePairEncoding(spark, tokenizer_file(ENCODING_RANKS))
     round_trips = F.unhex(F.sha2(encoding.decode("ids"), 256)) == F.col("digest")
     n_tokens = F.size("ids").cast("bigint")
