@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, through a permutation index.
 
-Vectors that are close see a fixed set of pivots in a similar order (Chávez, Figueroa and Navarro, 2008). Each vector is
-posted, with the start of that order, in the inverted files of its nearest pivots (Amato and Savino, 2008). A query
+Vectors that are close see a fixed set of pivots in a similar order (Chávez, Figueroa and Navarro, 2008). Each vector
+is posted, with the start of that order, in the inverted files of its nearest pivots (Amato and Savino, 2008). A query
 meets only the files of its own nearest pivots, ranks each by Spearman's footrule, and scores the first few exactly.
 
 The files are one table, sorted by pivot and cut into even ranges, so a crowded file is spread over tasks. Queries go to
