@@ -29,9 +29,13 @@ def comes_from_small_tables(rows: DataFrame) -> bool:
 
 def bucket_count(table: DataFrame) -> int:
     """Enough buckets for a task to hold one, as far as the table's size is known, and to keep all tasks busy."""
-    spark = table.sparkSession
-    known = sum(size for size in _scan_sizes(table) if size < spark._jconf.defaultSizeInBytes())
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), known // _BYTES_PER_BUCKET)
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, known_bytes(table) // _BYTES_PER_BUCKET)
+
+
+def known_bytes(rows: DataFrame) -> int:
+    """The size of all that is scanned for the rows, leaving out sources whose size Spark cannot tell."""
+    return sum(size for size in _scan_sizes(rows) if size < rows.sparkSession._jconf.defaultSizeInBytes())
 
 
 def _scan_sizes(rows: DataFrame) -> list[int]:

@@ -12,8 +12,9 @@ from lotledger.functions import file_names
 from lotledger.operators import gate, totals
 from lotledger.operators.joins import union_all
 from lotledger.operators.versions import of_files
+from lotledger.plans.dimension import stored_keys
 from lotledger.plans.history import History
-from lotledger.plans.judge import judge_feeds, log_figures, stored_dictionary, stored_projects
+from lotledger.plans.judge import judge_feeds, log_figures, stored_dictionary
 from lotledger.reports.summaries import summarize_files
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
@@ -28,7 +29,7 @@ def log_control_figures(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehous
     job = job_name("control", feeds)
     if not warehouse.is_done(job, run):
         dictionary = stored_dictionary(warehouse)
-        projects = stored_projects(warehouse) if any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds) else None
+        projects = stored_keys(warehouse) if any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds) else None
         with Scratch(warehouse.spark) as scratch, warehouse.change(job, run) as change:
             log_figures(judge_feeds(list(map(_figures_only, feeds)), inbox, dictionary, projects, scratch), change)
     return warehouse.written_by(run, tables.CONTROL_LOG, job).drop("import_date", "run_id")

@@ -24,10 +24,16 @@ def added_by(run_id: str) -> Column:
     return F.col("run_id").eqNullSafe(run_id)
 
 
+def stored_keys(warehouse: Warehouse) -> DataFrame:
+    """The ``member_keys`` of the whole dimension, for checks that write nothing."""
+    has_members = tables.PROJECTS in warehouse
+    return PROJECT_KEYS.read(warehouse) if has_members else keys.member_keys(stored_projects(warehouse))
+
+
 def members_near(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The ``member_keys`` of all members that share name and place with one of the rows, which have natural keys."""
     if tables.PROJECTS not in warehouse:
-        return keys.member_keys(stored_projects(warehouse))
+        return stored_keys(warehouse)
     PROJECT_KEYS.refresh(warehouse)
     asked = rows.select(keys.key_hash().alias("key_hash")).distinct()
     in_buckets = asked.repartition(warehouse.layout(PROJECT_KEYS.name).buckets, "key_hash")

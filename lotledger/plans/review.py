@@ -13,7 +13,8 @@ from lotledger.feeds.spec import Control, Feed, Keys, job_name
 from lotledger.operators import cells, findings, gate, keys, totals
 from lotledger.operators.joins import attach, union_all
 from lotledger.plans.audit import compare_with_stored
-from lotledger.plans.judge import conform_feed, judge_feeds, raw_rows, stage_feeds, stored_dictionary, stored_projects
+from lotledger.plans.dimension import stored_keys
+from lotledger.plans.judge import conform_feed, judge_feeds, raw_rows, stage_feeds, stored_dictionary
 from lotledger.reports.worklist import repair_states
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
@@ -86,7 +87,7 @@ def preflight(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run: Ru
             dictionary, checked = stored_dictionary(warehouse), list(map(_checks_only, feeds))
             staged, layout_faults = run_together(
                 warehouse.spark,
-                lambda: stage_feeds(checked, inbox, dictionary, stored_projects(warehouse), scratch),
+                lambda: stage_feeds(checked, inbox, dictionary, stored_keys(warehouse), scratch),
                 lambda: change.append(PREFLIGHT_FINDINGS, run.stamp(_layout_findings(feeds, inbox, warehouse))),
             )
             figures = (totals.file_figures(rows, feed.control or Control()) for feed, rows in staged.items())
@@ -109,7 +110,7 @@ def report_findings(inbox: Inbox, warehouse: Warehouse, run: Run) -> DataFrame:
     dictionary = stored_dictionary(warehouse)
     feed = MAIN_SECTOR.reduced_to(*keys.NAMING_COLUMNS, *totals.TOTALLED_COLUMNS)
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.keep(keys.with_known_key(conform_feed(feed, inbox, dictionary), stored_projects(warehouse)))
+        rows = scratch.keep(keys.with_known_key(conform_feed(feed, inbox, dictionary), stored_keys(warehouse)))
         accepted = scratch.keep(gate.accepted_files(gate.judge_files(rows)))
         figures = totals.file_figures(gate.in_files(rows, gate.newest_files(accepted)), feed.control)
         differences = totals.differences(compare_with_stored(figures, accepted, feed, warehouse))
@@ -131,7 +132,7 @@ def list_repairs(feeds: Sequence[Feed], inbox: Inbox, warehouse: Warehouse, run:
     Files without rows are left out. Each editor's open files are exported as CSV, in a folder per editor, with one
     line for every finding that rejects them. Both results take the place of the last ones.
     """
-    projects = stored_projects(warehouse) if any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds) else None
+    projects = stored_keys(warehouse) if any(feed.keys is Keys.REJECT_UNKNOWN for feed in feeds) else None
     with Scratch(warehouse.spark) as scratch, warehouse.change("list repairs", run) as change:
         checked = [feed.reduced_to() for feed in feeds]
         judged = judge_feeds(checked, inbox, stored_dictionary(warehouse), projects, scratch)
@@ -157,7 +158,7 @@ def _checks_only(feed: Feed) -> Feed:
 
 def _verdicts(feed: Feed, inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     dictionary = stored_dictionary(warehouse)
-    projects = stored_projects(warehouse) if feed.keys is Keys.REJECT_UNKNOWN else None
+    projects = stored_keys(warehouse) if feed.keys is Keys.REJECT_UNKNOWN else None
     return gate.judge_files(conform_feed(feed.reduced_to(), inbox, dictionary, projects))
 
 

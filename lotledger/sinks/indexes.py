@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotledger.operators.joins import union_all
-from lotledger.operators.sizing import bucket_count
+from lotledger.operators.sizing import bucket_count, known_bytes
 from lotledger.sinks.layouts import Layout
-from lotledger.sinks.warehouse import PART, Run, Warehouse
+from lotledger.sinks.warehouse import BASE_PART, PART, Run, Warehouse
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,8 @@ class PartIndex:
     """The table ``name``, which holds what ``derive`` makes of the rows of ``table``, sorted by ``key``.
 
     It is never out of date. Rows that stem from replaced parts are left out when it is read, and parts that it does not
-    cover yet are derived on the spot. ``refresh`` only saves that work.
+    cover yet are derived on the spot. ``refresh`` only saves that work. A base table counts as replaced when the size
+    of its files has changed.
 
     Attributes:
         derive: is given the rows with their ``PART``. It must keep that column, and treat each part by itself.
@@ -33,31 +34,32 @@ class PartIndex:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The index of the table, which must exist, as it is now."""
-        return union_all([*([self._stored(warehouse)] if self.name in warehouse else []), *self._derived(warehouse)])
+        return self._with_new_parts(warehouse.parts(self.name), self._new_parts(warehouse), warehouse)
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Store what the table's new parts add. The whole index is rewritten only when it outgrows its buckets."""
         position = warehouse.position()
-        if not (added := self._derived(warehouse)):
+        if not (new_parts := self._new_parts(warehouse)):
             return
         layers, layout = warehouse.parts(self.name), warehouse.layout(self.name)
         folded = layers[1:] if len(layers) >= self.max_layers else []
         buckets = bucket_count(warehouse.read(self.table)) if self.bucketed else 0
-        if layout is None or buckets > 4 * layout.buckets:
+        if layout is None or buckets > 4 * layout.buckets or BASE_PART in new_parts:
             layout, folded = Layout(sort_by=[self.key], buckets=buckets), layers
         with warehouse.change(f"refresh {self.name}", Run()) as change:
-            rows = union_all([*added, *([self._stored(warehouse, folded)] if folded else [])])
-            change.append(self.name, rows, layout, instead_of=folded)
-            change.note(self._covered, position)
+            change.append(self.name, self._with_new_parts(folded, new_parts, warehouse), layout, instead_of=folded)
+            change.note(f"{self.name} covers", [position, self._base_size(warehouse)])
 
-    @property
-    def _covered(self) -> str:
-        return f"{self.name} covers"
+    def _new_parts(self, warehouse: Warehouse) -> list[str]:
+        position, base_size = warehouse.last_note(f"{self.name} covers") or (0, None)
+        has_new_base = self._base_size(warehouse) not in (None, base_size)
+        return [*([BASE_PART] if has_new_base else []), *warehouse.parts(self.table, since=position)]
 
-    def _stored(self, warehouse: Warehouse, layers: list[str] | None = None) -> DataFrame:
-        live = ", ".join(map(repr, warehouse.parts(self.table)))
-        return warehouse.read(self.name, layers).where(f"{PART} IN ({live})")
+    def _base_size(self, warehouse: Warehouse) -> int | None:
+        has_base = BASE_PART in warehouse.parts(self.table)
+        return known_bytes(warehouse.base[self.table]) if has_base else None
 
-    def _derived(self, warehouse: Warehouse) -> list[DataFrame]:
-        uncovered = warehouse.parts(self.table, since=warehouse.last_note(self._covered))
-        return [self.derive(warehouse.read_parts(self.table, uncovered))] if uncovered else []
+    def _with_new_parts(self, layers: list[str], new_parts: list[str], warehouse: Warehouse) -> DataFrame:
+        covered = ", ".join(repr(part) for part in warehouse.parts(self.table) if part not in new_parts)
+        stored = [warehouse.read(self.name, layers).where(f"{PART} IN ({covered})")] if layers and covered else []
+        return union_all([*stored, *([self.derive(warehouse.read_parts(self.table, new_parts))] if new_parts else [])])

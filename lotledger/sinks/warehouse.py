@@ -124,7 +124,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._base = {} if base is None else base
+        self.base = {} if base is None else base
         self._known_commits: tuple[_Commit, ...] = ()
 
     def __contains__(self, table: str) -> bool:
@@ -141,7 +141,7 @@ class Warehouse:
     def parts(self, table: str, since: int | None = None) -> list[str]:
         """The table's parts, oldest first; or only those committed since the warehouse was at a ``position``."""
         writes = self._writes(table, since or 0)
-        parts = dict.fromkeys([BASE_PART] if since is None and table in self._base else [])
+        parts = dict.fromkeys([BASE_PART] if since is None and table in self.base else [])
         for write in writes:
             for replaced in list(parts) if write.replaces else write.instead_of:
                 parts.pop(replaced, None)
@@ -238,7 +238,7 @@ class Warehouse:
         wanted = {*(live if parts is None else parts)}
         scans = self._open(self._live_writes(table), wanted)
         if BASE_PART in live:
-            base = self._base[table].withColumn(_SUBFOLDER, F.lit(BASE_PART))
+            base = self.base[table].withColumn(_SUBFOLDER, F.lit(BASE_PART))
             scans.insert(0, base if BASE_PART in wanted else base.limit(0))
         return union_all(scans)
 

@@ -103,8 +103,8 @@ def test_a_load_that_dies_after_its_projects_is_completed_by_a_retry(spark, tmp_
     inbox = inbox_of(spark, Sheet("Office_North_20240331.csv", [row("One"), row("Two")]))
     append = Change.append
 
-    def append_then_die(change, table, rows, *partition_by):
-        written = append(change, table, rows.limit(1) if table == "market_facts" else rows, *partition_by)
+    def append_then_die(change, table, rows, *layout, **options):
+        written = append(change, table, rows.limit(1) if table == "market_facts" else rows, *layout, **options)
         if table == "market_facts":
             raise ConnectionError
         return written

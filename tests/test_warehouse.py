@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from lotledger.plans.watermarks import find_watermarks
 from lotledger.sinks.folders import Location
+from lotledger.sinks.indexes import PartIndex
+from lotledger.sinks.layouts import Layout
 from lotledger.sinks.scratch import Scratch
 from lotledger.sinks.summaries import SummaryTable
 from lotledger.sinks.warehouse import ConcurrentChangeError, Run, Warehouse
@@ -53,9 +55,10 @@ def test_of_two_overlapping_changes_to_a_table_the_second_fails(spark, warehouse
 
 
 def test_writes_may_differ_in_columns_and_folders_or_be_empty(spark, warehouse):
+    by_sector = Layout(["sector"])
     with warehouse.change("job", RUN) as change:
-        change.append("mixed", table(spark, "id int, sector string", [(0, ""), (1, "007"), (2, None)]), ["sector"])
-        change.append("mixed", table(spark, "id int, sector string", []), ["sector"])
+        change.append("mixed", table(spark, "id int, sector string", [(0, ""), (1, "007"), (2, None)]), by_sector)
+        change.append("mixed", table(spark, "id int, sector string", []), by_sector)
         change.append("mixed", table(spark, "id int, sector string", [(3, "IP")]))
         change.append("mixed", table(spark, "note string, id int", [("new", 4)]))
     assert values(warehouse.read("mixed"), "id", "sector", "note") == [
@@ -63,6 +66,25 @@ def test_writes_may_differ_in_columns_and_folders_or_be_empty(spark, warehouse):
     ]
 
 
+def test_some_parts_are_read_with_all_columns_and_replaced_alone(spark, warehouse):
+    for number, run in ((5, RUN), (6, LATER_RUN)):
+        warehouse.log("numbers", spark.range(number, number + 1), run)
+    base, first, second = warehouse.parts("numbers")
+    assert values(warehouse.read("numbers", [base]), "id", "run_id") == [(0, None), (1, None)]
+    with warehouse.change("job", RUN) as change:
+        change.append("numbers", spark.range(7, 8), instead_of=[base, second])
+    assert values(warehouse.read_parts("numbers"), "id", "part") == [(5, first), (7, warehouse.parts("numbers")[1])]
+
+
+def test_an_index_notices_that_its_base_table_has_changed(spark, tmp_path):
+    index = PartIndex("sizes", "rows", lambda rows: rows.groupBy("part").count(), "part")
+    for size in (3, 3, 4):
+        warehouse = Warehouse(spark, str(tmp_path), {"rows": spark.range(size)})
+        assert values(index.read(warehouse), "count") == [size]
+        index.refresh(warehouse)
+    assert (values(warehouse.read("sizes"), "count"), warehouse.position()) == ([4], 2)
+
+
 def test_csv_export_alters_no_cell(spark, warehouse):
     # Awkward cells, made up for the test.
     random = Random(1)
