@@ -313,7 +313,7 @@ class Commands:
             for term in listing.unmatched_terms(selection, options.areas):
                 print(f"No area matches: {term}")
             inbox = inbox.only(selection)
-        return not_loaded(inbox, self.warehouse) if options.new_only else inbox
+        return not_loaded(inbox, self.warehouse).settled(Scratch(self.spark)) if options.new_only else inbox
 
 
 def _quarter(text: str) -> tuple[int, int]:

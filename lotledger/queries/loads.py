@@ -190,7 +190,7 @@ def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, with_facts=False)
     uploads, feeds = trial.tables["file_uploads"], [market.MAIN_SECTOR]
     ingest.ingest_uploads(feeds, uploads, trial.warehouse, replace(trial.run, id="uploads"), read_dates=False)
-    load_feeds(feeds, not_loaded(trial.inbox, trial.warehouse), trial.warehouse, trial.run)
+    load_feeds(feeds, not_loaded(trial.inbox, trial.warehouse).settled(trial.scratch), trial.warehouse, trial.run)
     return trial.warehouse.read(tables.LOAD_LOG).select("file_source", "file_id", "file_name", "verdict", "rows_loaded")
 
 

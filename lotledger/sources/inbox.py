@@ -74,9 +74,14 @@ class Inbox:
 
     def without(self, log: DataFrame) -> "Inbox":
         """The inbox without the files that a log has an entry for, unless their cells have changed since."""
-        entries = log.select(*FILE_IDENTITY, "import_date", "file_date")
-        latest = last_per_group(entries, FILE_LOCATION, ["import_date", "file_date"]).select(*FILE_IDENTITY)
-        return self.with_listing(attach(_identified(self._tables["source_files"]), latest, FILE_IDENTITY, "left_anti"))
+        listing, times = _identified(self._tables["source_files"]), ["import_date", "file_date"]
+        entries = attach(log.select(*FILE_IDENTITY, *times), listing.select(*FILE_LOCATION), FILE_LOCATION, "left_semi")
+        latest = last_per_group(entries, FILE_LOCATION, times).select(*FILE_IDENTITY)
+        return self.with_listing(attach(listing, latest, FILE_IDENTITY, "left_anti"))
+
+    def settled(self, scratch: Scratch) -> "Inbox":
+        """The inbox with its listing written down, so that a job's many steps do not each pick the files again."""
+        return self.with_listing(scratch.keep(self._tables["source_files"]))
 
     def own(self, log: DataFrame) -> DataFrame:
         """The entries of a log that are about this inbox's files, with the cells that they have now."""
