@@ -11,14 +11,14 @@ def test_balances_use_each_quarters_last_fact_and_only_the_quarter_just_before(s
     sold = {"sector": "APARTMENT", "total_launched_units": 50.0}
     facts = [
         fact(1, 1, date_key=20231130, nla=1.0),
-        fact(2, 1, date_key=20231231, nla=100.0, leased_area=60.0, vacant_area=40.005, file_name="earlier"),
-        fact(3, 1, nla=90.0, leased_area=60.0, vacant_area=35.0),
+        fact(2, 1, date_key=20231231, nla=100.0, leased_area_end_of_q=60.0, vacant_area=40.005, file_name="earlier"),
+        fact(3, 1, nla=90.0, leased_area_end_of_q=60.0, vacant_area=35.0),
         fact(4, 1, date_key=20240930, nla=500.0),
-        fact(5, 1, nla=7.0, leased_area=1.0, import_date=day(1) - timedelta(days=1)),
+        fact(5, 1, nla=7.0, leased_area_end_of_q=1.0, import_date=day(1) - timedelta(days=1)),
         fact(6, 2, total_sold_units=50.0, **sold),
         fact(7, 2, date_key=20240630, total_sold_units=45.0, quarterly_sales=5.0, available_units=5.0, **sold),
-        fact(8, None, nla=9.0, leased_area=1.0),
-        fact(9, 3, date_key=20240231, nla=9.0, leased_area=1.0),
+        fact(8, None, nla=9.0, leased_area_end_of_q=1.0),
+        fact(9, 3, date_key=20240231, nla=9.0, leased_area_end_of_q=1.0),
         fact(10, 4, sector="HOTEL", total_supply=9.0, leased_rooms=1.0),
     ]
     found = imbalances(table(spark, FACTS, facts), calendar(spark))

@@ -26,7 +26,7 @@ def lotledger(spark, tmp_path):
     return run
 
 
-def test_files_are_picked_loaded_and_reported_on(lotledger, capsys):
+def test_files_are_picked_loaded_and_reported_on(spark, lotledger, capsys):
     first = lotledger("load", "--feeds", "main_sector", "--quarter", "2024q1", "--areas", "NOR", "west")
     assert values(first, "file_name", "verdict") == [("Office_North_20240331", "loaded")]
     assert "No area matches: west" in capsys.readouterr().out
@@ -37,3 +37,7 @@ def test_files_are_picked_loaded_and_reported_on(lotledger, capsys):
     assert "Not found: Office_East_20240331" in capsys.readouterr().out
 
     assert values(lotledger("report", "trends"), "city", "project_count", "stock") == [("Lam Khue", 2, 4.0)]
+
+    assert values(lotledger("sql", "SELECT sum(nla) AS nla FROM office_current"), "nla") == [4.0]
+    assert values(lotledger("withdraw", "2000-01-01", "2999-01-01"), "outcome") == ["withdrawn_current"] * 2
+    assert spark.table("office").isEmpty()

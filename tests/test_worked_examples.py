@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.queries import audits, checks, corrections, dictionaries, files, history, loads, market, projects
 from lotledger.sources.tables import SCHEMAS
@@ -125,18 +126,69 @@ EXAMPLES = [
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder):
+def faulty_folder(spark, tmp_path_factory):
+    """Files that name their projects and dates wrongly, and facts with a mistyped price and a changing status."""
+    park = PLACE | {"Sub_Project_Name": "Dock", "Status": "Operating", "Project_Type": "Land", "Developer_Name": "a b"}
+    products = [row(name, Product_Code=code) for code, name in zip("abcd", ["Sky", "Sky", "Palm", "Bay"], strict=True)]
+    sheets = {
+        "inbox/IP/Lam Khue/2024/Q1": Sheet("IP_A_20240630.csv", [park]),
+        "inbox/IP/Da Moc/2024/Q1": Sheet("IP_B_20240630.csv", [park, park | {"Date_Key": "20231231"}]),
+        "inbox/Product mix/Bach Dien": Sheet("PM_VLTH_A_1.csv", products),
+        "inbox/Main sector/Lam Khue/2024/Q1": Sheet("Office_A_1.csv", [row("One")]),
+        "inbox/Main sector/Lam Khue/2024/Q2": Sheet("Office_A_2.csv", [row("One")]),
+        "inbox/Update": Sheet("Update_Office_1.csv", [row("One"), row("One", Date_Key="20240630"), row("Nobody")]),
+    }
+    villas = [("Palm", "Villa"), ("Palm", None), ("Bay", "Villa")]
+    members = [project(key, name, sector="VLTH", project_type=kind) for key, (name, kind) in enumerate(villas, 2)]
+    statuses = {20230331: "Planned", 20230630: " planned", 20230930: None, 20231231: "Open", 20240331: "OPEN"}
+    facts = [
+        fact(number, 1, date_key=date, project_status=status, avg_gross_rent=20.0 + number)
+        for number, (date, status) in enumerate(statuses.items())
+    ]
+    facts += [fact(number, None, avg_gross_rent=number + 0.0) for number in (*range(15, 35), 2_500_000)]
+    tables = base_tables(spark, [project(1, "One", current_status="Planned"), *members], facts)
+    tables |= inbox_tables(spark, *sheets.values())
+    folder = F.lit(list(sheets))[F.col("file_id").cast("int") - 1]
+    path = tmp_path_factory.mktemp("faults")
+    for name, rows in (tables | {"source_files": tables["source_files"].withColumn("folder", folder)}).items():
+        rows.coalesce(1).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+FAULT_EXAMPLES = [
+    (loads.load_requested_quarter, "file_id family verdict", [
+        *((None, family, None) for family in ("Commentary", "FDI", "Infra", "Macro economic")),
+        (1, "IP", "misses"), (3, "Product mix", "unknown_key"), (4, "Main sector", "loaded"),
+    ]),
+    (loads.load_single_period_parks, "file_id date_key developer project_key", [(1, 20240630, "A B", 5)]),
+    (projects.product_key_faults, "sub_project_name key_fault row_count", [
+        ("Palm", "ambiguous", 1), ("Sky", "unknown", 2),
+    ]),
+    (corrections.patch_faults, "row_no project_key key_fault", [(2, 1, "orphan"), (3, None, "unknown")]),
+    (market.mistyped_prices, "price", [2_500_000.0]),
+    (market.project_status_history, "valid_from valid_to last_seen status reports outdated", [
+        (20230331, 20231231, 20230630, "Planned", 2, None), (20231231, None, 20240331, "Open", 2, True),
+    ]),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, faulty_folder):
     """The queries run a few at a time, because none of them keeps the machine busy."""
 
-    def result(query, columns):
-        return values(query(spark, folder), *columns.split())
+    def result(query, tables, columns):
+        return values(query(spark, tables), *columns.split())
 
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {query: pool.submit(result, query, columns) for query, columns, _ in EXAMPLES}
+    yield {
+        query: pool.submit(result, query, tables, columns)
+        for tables, examples in ((faulty_folder, FAULT_EXAMPLES), (folder, EXAMPLES))
+        for query, columns, _ in examples
+    }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("example", EXAMPLES, ids=lambda example: example[0].__name__)
+@pytest.mark.parametrize("example", [*EXAMPLES, *FAULT_EXAMPLES], ids=lambda example: example[0].__name__)
 def test_query_gives_the_worked_result(results, example):
     query, _, expected = example
     assert results[query].result() == expected
