@@ -10,6 +10,7 @@ the vectors form clusters, and a large share if they fill many dimensions evenly
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -37,7 +38,7 @@ _MAX_NAMED_FILES = 512
 class Effort:
     """How many files a query meets, and how many postings of each get exact scores, as a multiple of ``k``."""
 
-    probed: int = 8
+    probed: int
     reranked: int = 1
 
 
@@ -85,24 +86,28 @@ class PermutationIndex:
         return _recall(self.search(queries, k, effort), self.exact(queries, k))
 
     def effort_needed(self, queries: DataFrame, k: int, recall: float = 0.95, sampled: int = 256) -> Effort | None:
-        """What it takes for ``sampled`` of the queries to reach that recall; None if it takes all files.
+        """The least effort with which ``sampled`` of the queries reach that recall; None if they have no neighbours.
 
-        More files are probed while that helps. Where it does not, the neighbours were met and passed over.
+        Their true neighbours are found by brute force and then looked up in the files, which shows for each how many
+        files must be probed to meet it, and how far down the footrule puts it there.
         """
-        sample = self.scratch.keep(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(sampled))
-        true, effort, before, missed_before = self._answers(sample, k), Effort(), Effort(), 1.0
-        while effort.probed < max(map(len, self.pivots.value.values()), default=0):
-            if (missed := 1 - _recall(self._answers(sample, k, effort), true)) <= 1 - recall:
-                return effort
-            was_in_vain = effort.probed > before.probed and missed > 0.9 * missed_before
-            if was_in_vain and k * effort.reranked < _POSTINGS_AT_ONCE:
-                effort = Effort(before.probed, 2 * effort.reranked)
-                continue
-            # The share that is missed falls about exponentially with a power of the number of files.
-            shortfall = math.log(max(1 - recall, 0.001)) / math.log(min(missed, 0.99))
-            before, missed_before = effort, missed
-            effort = Effort(math.ceil(effort.probed * min(max(shortfall**1.5, 1.3), 6)), effort.reranked)
-        return None
+        sample = _usable(_sound(queries).orderBy(F.xxhash64("vec_id"), "embedding").limit(sampled))
+        n_pivots = max(map(len, self.pivots.value.values()), default=1)
+        true = self._answers(sample, k).groupBy("query_id").agg(F.collect_list("vec_id")).toDF("vec_id", "neighbours")
+
+        def locate(block: Broadcast) -> DataFrame:
+            schema = "query_id bigint, vec_id bigint, probed bigint, passed bigint"
+            return map_partitions(self.postings, partial(_locate, block=block, pivots=self.pivots), schema)
+
+        asked, size = _with_order(sample.join(true, "vec_id"), self.pivots, n_pivots), 8 * F.size("embedding")
+        located = in_blocks(asked, "vec_id", size + 4 * n_pivots + 8 * k, locate, self.scratch)
+        multiples = [2**power for power in range((_POSTINGS_AT_ONCE // k).bit_length() + 1)]
+        least = (F.min(F.when(F.col("passed") <= k * multiple, F.col("probed"))) for multiple in multiples)
+        if not (needs := located.groupBy("query_id", "vec_id").agg(F.array(*least).alias("probed")).collect()):
+            return None
+        enough = np.sort(np.array([need.probed for need in needs], float), axis=0)[math.ceil(recall * len(needs)) - 1]
+        best = np.nanargmin(enough * (1 + np.array(multiples)))
+        return Effort(int(enough[best]), multiples[best])
 
     def _answers(self, queries: DataFrame, k: int, effort: Effort = Effort(probed=0)) -> DataFrame:
         """Without files to probe, every entry is scored."""
@@ -207,6 +212,15 @@ class _Queries:
             return np.arange(len(self.ids))
         return self._visitors[slice(*np.searchsorted(self._files, np.array([pivot, pivot + 1], np.int32)))]
 
+    def reach(self, chosen: np.ndarray, rows: np.ndarray, pivot: int, postings: pa.RecordBatch) -> tuple:
+        """For pairs of query and posting: the file's place in the query's order, and the postings before that one."""
+        if not self._n_pivots:
+            return np.ones_like(rows), np.zeros_like(rows)
+        distinct, again = np.unique(chosen, return_inverse=True)
+        norms = np.linalg.norm(matrix(postings["embedding"]), axis=1)
+        passed = self.shortlists(distinct, postings, norms, len(postings)).argsort(axis=1)
+        return 1 + (self._orders[distinct] == pivot).argmax(axis=1)[again], passed[again, rows]
+
     def shortlists(
         self, chosen: np.ndarray, postings: pa.RecordBatch, norms: np.ndarray, size: int
     ) -> np.ndarray | None:
@@ -224,15 +238,36 @@ class _Queries:
         return np.argsort(-np.sqrt(saved.T) * norms, axis=1, kind="stable")[:, :size]
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadcast, k: int, effort: Effort
-) -> Iterator[list]:
-    lengths, probed = lengths_of(block.value["embedding"]), effort.probed
-    asking = {
+def _by_length(block: Broadcast, pivots: Broadcast, probed: int) -> dict[int, _Queries]:
+    lengths = lengths_of(block.value["embedding"])
+    return {
         length: _Queries(block.value, np.flatnonzero(lengths == length), len(pivots.value.get(length, ())), probed)
         for length in set(lengths.tolist())
     }
-    leaders = Leaders(np.full(len(lengths), -np.inf), k)
+
+
+def _locate(batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadcast) -> Iterator[Iterator[tuple]]:
+    """For each posting of a query's ``neighbours``: the files it must probe, and the postings that it passes first."""
+    asking, seekers = _by_length(block, pivots, probed=1), defaultdict(list)
+    for queries in asking.values():
+        for query, neighbours in enumerate(block.value["neighbours"].take(queries.places).to_pylist()):
+            for vec_id in neighbours:
+                seekers[vec_id].append(query)
+    found = []
+    for length, pivot, postings in (stretch for batch in batches for stretch in _stretches(batch)):
+        ids = postings["vec_id"].to_pylist()
+        if sought := [(query, row) for row, vec_id in enumerate(ids) for query in seekers.get(vec_id, ())]:
+            queries, (chosen, rows) = asking[length], np.array(sought).T
+            probed, passed = queries.reach(chosen, rows, pivot, postings)
+            found += zip(queries.ids[chosen], np.array(ids)[rows], probed, passed, strict=True)
+    if found:
+        yield zip(*found, strict=True)
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadcast, k: int, effort: Effort
+) -> Iterator[list]:
+    asking, leaders = _by_length(block, pivots, effort.probed), Leaders(np.full(len(block.value), -np.inf), k)
     search_file = partial(_search_file, floors=leaders.floors, k=k, scored=k * effort.reranked + 1)
     for batch in batches:
         stretches = ((asking[length], *stretch) for length, *stretch in _stretches(batch) if length in asking)
