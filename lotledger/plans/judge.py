@@ -17,7 +17,7 @@ from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach, union_all
 from lotledger.session import run_together
 from lotledger.sinks.scratch import Scratch
-from lotledger.sinks.warehouse import Change, Warehouse
+from lotledger.sinks.warehouse import PART, Change, Warehouse, parts_of
 from lotledger.sources.inbox import Inbox
 
 # From this many feeds in one table of rows, sorting it by feed once is cheaper than each feed scanning all of it.
@@ -157,15 +157,19 @@ def log_figures(judged: JudgedFeeds, change: Change) -> None:
 def export_open_misses(missing_values: DataFrame, files: DataFrame, warehouse: Warehouse, change: Change) -> DataFrame:
     """Bring the export of unknown values up to date for the stems of ``files``, and return their part of it.
 
-    The values of other stems stay on the list until the dictionaries know them.
+    The values of other stems stay on the list until the dictionaries know them. An earlier part of the export is
+    rewritten only if it loses an entry, and one without entries is dropped, so a job writes what it has changed.
     """
     stamped = missing_values.withColumn("run_id", F.lit(change.run.id))
     if tables.MISSES_EXPORT not in warehouse:
         return change.export(tables.MISSES_EXPORT, stamped)
     stems = files.select("file_name").distinct()
-    earlier = attach(warehouse.read(tables.MISSES_EXPORT), stems, "file_name", "left_anti")
-    still_open = union_all([stamped, stored_dictionary(warehouse).still_missing(earlier)])
-    return attach(change.export(tables.MISSES_EXPORT, still_open), stems, "file_name", "left_semi")
+    earlier = warehouse.read_parts(tables.MISSES_EXPORT)
+    still_open = stored_dictionary(warehouse).still_missing(attach(earlier, stems, "file_name", "left_anti"))
+    unchanged = parts_of(earlier.groupBy(PART).count().intersect(still_open.groupBy(PART).count()))
+    changed = sorted({*warehouse.parts(tables.MISSES_EXPORT)} - {*unchanged})
+    entries = union_all([stamped, still_open.where(F.col(PART).isin(changed)).drop(PART)])
+    return attach(change.extend_export(tables.MISSES_EXPORT, entries, changed), stems, "file_name", "left_semi")
 
 
 def raw_rows(table: str, inbox: Inbox, verdicts: DataFrame) -> DataFrame:

@@ -327,6 +327,10 @@ class Change:
         """Write rows as CSV with headers, for people to open. The export takes the place of the last of its name."""
         return self._write(name, rows, Layout(partition_by), "csv", replaces=True)
 
+    def extend_export(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> DataFrame:
+        """``append`` for an export: add rows as a CSV part, and take out the parts ``instead_of``."""
+        return self._write(name, rows, Layout(), "csv", replaces=False, instead_of=instead_of)
+
     def _write(
         self, table: str, rows: DataFrame, layout: Layout, kind: str, replaces: bool, instead_of: Collection[str] = ()
     ) -> DataFrame:

@@ -83,3 +83,24 @@ def test_proposed_entries_once_corrected_and_added_end_the_misses(spark, tmp_pat
     assert values(added, "sector", "cleaned_value") == [("Main Sector", "Dat Company")]
     outcomes = dictionary_upkeep.retry_rejects(MAIN_SECTOR, inbox, warehouse, RUN)
     assert values(outcomes, "misses_before", "verdict") == [(0, "accepted"), (0, "accepted")]
+
+
+def test_an_export_of_misses_rewrites_only_the_parts_that_lose_an_entry(spark, tmp_path):
+    warehouse, name = warehouse_of(spark, tmp_path), "missing_values_export"
+
+    def export(**cities: str) -> list[str]:
+        sheets = (Sheet(f"Office_{area}_1.csv", [row("One", Project_City_Name=city)]) for area, city in cities.items())
+        own = dictionary_upkeep.export_misses(MAIN_SECTOR, inbox_of(spark, *sheets), warehouse, RUN)
+        assert values(own, "missing_value") == sorted({*cities.values()} - {"Da Moc"})
+        return warehouse.parts(name)
+
+    (first,) = export(North="atlantis", South="lemuria")
+    kept, second = export(East="avalon")
+    assert kept == first
+    kept, third = export(South="Da Moc")
+    assert (kept, values(warehouse.read(name), "missing_value")) == (second, ["atlantis", "avalon"])
+
+    warehouse.base["dictionary_entries"] = dictionary(spark, [*ENTRIES, ("City", None, "Avalon", "Da Moc")])
+    for _ in range(2):
+        assert export(West="Da Moc")[:-1] == [third]
+    assert values(warehouse.read(name), "missing_value") == ["atlantis"]
