@@ -12,6 +12,7 @@ from lotledger.models.fixed_point import steady_mean, steady_sum
 from lotledger.models.outliers import plausible_prices
 from lotledger.operators.calendar import on_calendar, quarter_number
 from lotledger.operators.joins import attach
+from lotledger.operators.skew import attach_evenly
 from lotledger.reports.market import current_facts
 from lotledger.sinks.scratch import Scratch
 
@@ -44,8 +45,8 @@ def estimate_prices(
         "sector", "project_key", F.struct("years", "log_price", "weight").alias("own_centre")
     )
 
-    rows = attach(dated.where("years >= 0"), members, "project_key")
-    rows = attach(rows, own, ["project_key", "sector"])
+    rows = attach_evenly(dated.where("years >= 0"), members, "project_key")
+    rows = attach_evenly(rows, own, ["project_key", "sector"])
     rows = attach(rows, scratch.keep(segments), _SEGMENT)
     rows = attach(rows, scratch.keep(sectors), "sector")
     segment_level = _drawn_toward(_level("sector_centre"), "segment_centre", _SECTOR_WEIGHT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.parsing import local_time
 from lotledger.functions.text import fold
-from lotledger.operators.joins import attach
+from lotledger.operators.skew import attach_evenly
 from lotledger.sinks.scratch import Scratch
 
 _SMOOTHING = 0.3
@@ -40,7 +40,8 @@ def classify_articles(articles: DataFrame, trained_before: datetime, scratch: Sc
     gain = F.log1p(F.col("count") / _SMOOTHING).cast(_ORDER_FREE)
     first_topic = F.col("topic") == F.min("topic").over(Window.partitionBy("word"))
     model = counts.select("word", "topic", gain.alias("gain"), first_topic.cast("int").alias("known_words"))
-    seen = attach(others.select("article_no", F.explode("words").alias("word")), model, "word", "inner")
+    words = others.select("article_no", F.explode("words").alias("word"))
+    seen = attach_evenly(words, model, "word", "inner", row_id=["article_no"])
     per_topic = seen.groupBy("article_no", "topic").agg(*(F.sum(name).alias(name) for name in ("gain", "known_words")))
     evidence = per_topic.groupBy("article_no").agg(
         F.map_from_entries(F.collect_list(F.struct("topic", "gain"))).alias("gains"),

@@ -12,6 +12,7 @@ from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.graphs import follow_to_end
 from lotledger.operators.joins import attach
 from lotledger.operators.sizing import are_few_beside, broadcast_if_small
+from lotledger.operators.skew import attach_evenly
 from lotledger.operators.versions import ever_current, history_order
 from lotledger.sinks.scratch import Scratch
 
@@ -47,7 +48,7 @@ def patchable_versions(described: DataFrame, in_turn: bool = False) -> DataFrame
 
 def rows_of_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """The facts of the versions in a written table, with that table's columns."""
-    return attach(facts, broadcast_if_small(versions, versions), VERSION, "inner")
+    return attach_evenly(facts, versions, VERSION, "inner")
 
 
 def with_targets(patches: DataFrame, facts: DataFrame, versions: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from lotledger.columns import ROW_ORDER
 from lotledger.feeds.market import BRANDED
 from lotledger.feeds.sectors import SECTORS, VLTH
 from lotledger.functions.text import match_form
-from lotledger.operators.joins import attach
 from lotledger.operators.numbering import number_rows
 from lotledger.operators.sizing import spread
+from lotledger.operators.skew import attach_evenly
 from lotledger.sinks.scratch import Scratch
 
 PROJECTS_SCHEMA = (
@@ -97,7 +97,7 @@ def with_known_key(rows: DataFrame, projects: DataFrame) -> DataFrame:
         F.max("project_key").alias("known_key"),
         F.max(F.when(F.col("branded_flag") == 1, F.col("project_key"))).alias("_branded_key"),
     )
-    named = attach(with_natural_key(rows), keys, "natural_key")
+    named = attach_evenly(with_natural_key(rows), keys, "natural_key")
     if BRANDED.name in rows.columns:
         visible_key = F.when(F.col(BRANDED.name), F.col("_branded_key")).otherwise(F.col("known_key"))
         named = named.withColumn("known_key", visible_key)
@@ -120,7 +120,7 @@ def with_required_key(rows: DataFrame, projects: DataFrame) -> DataFrame:
             (F.min("natural_key") != F.max("natural_key")).alias("_ambiguous"),
         )
     )
-    matched = attach(with_natural_key(rows).withColumn("_stated_key", stated_key), keys, "_stated_key")
+    matched = attach_evenly(with_natural_key(rows).withColumn("_stated_key", stated_key), keys, "_stated_key")
     key_fault = F.when(F.isnull("project_key"), "unknown").when(F.col("_ambiguous"), "ambiguous")
     return matched.withColumn("key_fault", key_fault).drop("_stated_key", "_ambiguous")
 
@@ -135,7 +135,7 @@ def with_key_across_cities(rows: DataFrame, projects: DataFrame, city_contains:
     key = natural_key(without="city")
     members = as_rows(projects).where(fits).groupBy(key.alias("_key"))
     keys = members.agg(F.max("project_key").alias("project_key"), F.count("*").alias("candidates"))
-    matched = attach(with_natural_key(rows).withColumns({"_key": key, "_fits": fits}), keys, "_key")
+    matched = attach_evenly(with_natural_key(rows).withColumns({"_key": key, "_fits": fits}), keys, "_key")
     found = {
         "project_key": F.when(F.col("_fits"), F.col("project_key")),
         "candidates": F.coalesce(F.when(F.col("_fits"), F.col("candidates")), F.lit(0)),
@@ -172,4 +172,4 @@ def mint_members(unknown: DataFrame, highest_key: int, scratch: Scratch) -> Data
 def with_project_key(rows: DataFrame, new_members: DataFrame) -> DataFrame:
     """Add ``project_key``: the row's ``known_key``, or else the key just minted for its natural key."""
     minted = as_rows(new_members).select("natural_key", "project_key")
-    return attach(rows, minted, "natural_key").withColumn("project_key", F.coalesce("known_key", "project_key"))
+    return attach_evenly(rows, minted, "natural_key").withColumn("project_key", F.coalesce("known_key", "project_key"))

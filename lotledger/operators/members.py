@@ -7,6 +7,7 @@ from lotledger.functions.text import match_form, tidy
 from lotledger.operators import keys
 from lotledger.operators.graphs import connected_components
 from lotledger.operators.joins import attach
+from lotledger.operators.skew import attach_evenly
 from lotledger.operators.spelling import one_edit_links
 from lotledger.sinks.scratch import Scratch
 
@@ -28,7 +29,7 @@ def redundant_members(projects: DataFrame) -> DataFrame:
 
 def move_to_keys(rows: DataFrame, moves: DataFrame, target: str) -> DataFrame:
     """Replace each row's ``project_key`` with the ``target`` that ``moves`` gives for it, if any."""
-    moved = attach(rows, moves.select("project_key", target).dropna(), "project_key")
+    moved = attach_evenly(rows, moves.select("project_key", target).dropna(), "project_key")
     return moved.withColumn("project_key", F.coalesce(target, "project_key")).drop(target)
 
 

@@ -69,11 +69,6 @@ def are_few_beside(keys: DataFrame, rows: DataFrame) -> bool:
     return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_few(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Prepare ``keys`` for a join by which ``rows`` are picked: they are broadcast if they ``are_few_beside`` those."""
-    return F.broadcast(keys) if are_few_beside(keys, rows) else keys
-
-
 def spread(table: DataFrame, *row_key: str) -> DataFrame:
     """Give a small table enough tasks to keep the cores busy. A large one has them already and is not shuffled."""
     if table.isStreaming:

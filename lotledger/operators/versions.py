@@ -18,7 +18,7 @@ from lotledger.feeds.sectors import MEASURES
 from lotledger.functions.measures import shared_measures
 from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import broadcast_if_few
+from lotledger.operators.skew import attach_evenly
 
 # Up to this many stems are written into a scan's filter.
 MAX_NAMED_STEMS = 512
@@ -40,7 +40,7 @@ def current_rows(rows: DataFrame, per: Sequence[str] = ("file_name",)) -> DataFr
     if "is_current" in rows.columns:
         return rows.where("is_current").drop("is_current")
     newest = _newest(rows, per)
-    return attach(rows, broadcast_if_few(newest, rows), newest.columns, "left_semi")
+    return attach_evenly(rows, newest, newest.columns, "left_semi")
 
 
 def describe_versions(rows: DataFrame, *by: str) -> DataFrame:
@@ -76,7 +76,7 @@ def with_expiry(rows: DataFrame, cut_off: datetime) -> DataFrame:
     visible = _newest(rows.where(F.col("import_date") <= local_time(cut_off)), ["file_name"]).toDF("file_name", "_then")
     order = history_order(rows)
     is_older = (order["time"] < F.col("_then")) | (~order["on_time"] & (order["time"] == F.col("_then")))
-    placed = attach(rows, broadcast_if_few(visible, rows), "file_name")
+    placed = attach_evenly(rows, visible, "file_name")
     return placed.withColumn("expired", is_older.eqNullSafe(True)).drop("_then")
 
 
@@ -139,7 +139,7 @@ def last_reload_changes(facts: DataFrame, compared: Sequence[str] = _COMPARED_CO
 
     Facts correspond by project and date, nulls equal; of repeats within a version the highest id counts.
     """
-    rows = attach(facts, broadcast_if_few(last_two(facts), facts), VERSION, "inner")
+    rows = attach_evenly(facts, last_two(facts), VERSION, "inner")
     content = F.struct("surrogate_id", *compared)
     pairs = rows.groupBy("file_name", *FACT_GRAIN).agg(
         F.max_by(content, F.when(F.col("_age") == 2, F.col("surrogate_id"))).alias("old"),

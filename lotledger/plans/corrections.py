@@ -17,7 +17,7 @@ from lotledger.functions.parsing import local_time
 from lotledger.operators import corrections, findings, gate
 from lotledger.operators.joins import attach, union_all
 from lotledger.operators.numbering import running_totals
-from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.skew import attach_evenly
 from lotledger.operators.versions import near_files, of_files
 from lotledger.plans import dimension
 from lotledger.plans.history import MARKET_FACTS, History, index_versions
@@ -219,7 +219,7 @@ def _store_versions(
         lambda: near_files(_facts_near(hit, warehouse), changes),
     )
     shifts = ranged.select(*VERSION, (F.col("ids_so_far") - F.col("last_id") + marks.surrogate_id).alias("_shift"))
-    rows = attach(facts, broadcast_if_small(shifts, versions), VERSION, "inner")
+    rows = attach_evenly(facts, shifts, VERSION, "inner")
     stamps = {
         "source_id": F.col("surrogate_id"),
         "surrogate_id": F.col("surrogate_id") + F.col("_shift"),

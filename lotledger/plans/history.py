@@ -18,7 +18,7 @@ from lotledger.feeds.market import STANDARD_FEEDS
 from lotledger.feeds.spec import Feed
 from lotledger.operators import versions as versioning
 from lotledger.operators.joins import attach, union_all
-from lotledger.operators.sizing import broadcast_if_few
+from lotledger.operators.skew import attach_evenly
 from lotledger.session import run_together
 from lotledger.sinks.indexes import PartIndex
 from lotledger.sinks.layouts import Layout
@@ -56,7 +56,7 @@ class FactTable:
 
     def joined(self, rows: DataFrame, versions: DataFrame, how: str) -> DataFrame:
         """Join rows of the table to ``versions``, which are broadcast if they are few, on ``VERSION_KEY``."""
-        joined = attach(self.with_series(rows), broadcast_if_few(versions, rows), VERSION_KEY, how)
+        joined = attach_evenly(self.with_series(rows), versions, VERSION_KEY, how)
         return joined.drop("series_feed", "series_date")
 
     def clustered(self, rows: DataFrame) -> DataFrame:

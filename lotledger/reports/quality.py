@@ -13,8 +13,8 @@ from lotledger.operators import gate, keys
 from lotledger.operators.calendar import QUARTER, on_calendar, quarter_number, quarter_of
 from lotledger.operators.conform import conform, read_fields
 from lotledger.operators.dictionaries import Dictionary
-from lotledger.operators.joins import attach
 from lotledger.operators.numbering import number_rows
+from lotledger.operators.skew import attach_evenly
 from lotledger.operators.versions import current_rows
 from lotledger.reports.market import current_facts
 from lotledger.sinks.scratch import Scratch
@@ -48,7 +48,7 @@ def double_counted(facts: DataFrame) -> DataFrame:
 def broken_links(facts: DataFrame, projects: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each ``fault`` of the current facts: a missing or unknown project or date, or a project in another city."""
     members = projects.selectExpr("project_key", "project_city_name AS member_city", "true AS is_member")
-    linked = on_calendar(attach(current_rows(facts), members, "project_key"), calendar, how="left")
+    linked = on_calendar(attach_evenly(current_rows(facts), members, "project_key"), calendar, how="left")
     same_city = F.equal_null("project_city_name", "member_city") | F.equal_null(
         match_form("project_city_name"), match_form("member_city")
     )
@@ -64,7 +64,7 @@ def broken_links(facts: DataFrame, projects: DataFrame, calendar: DataFrame) ->
 
 def stored_files(facts: DataFrame, projects: DataFrame) -> DataFrame:
     """Per stored file: its versions, all its rows, its current rows, and those of them that belong to no project."""
-    linked = attach(facts, projects.selectExpr("project_key", "true AS is_member"), "project_key")
+    linked = attach_evenly(facts, projects.selectExpr("project_key", "true AS is_member"), "project_key")
     versions = linked.groupBy(*VERSION).agg(
         F.count("*").alias("rows"), F.count_if(F.isnull("is_member")).alias("unkeyed")
     )

@@ -21,7 +21,7 @@ from lotledger.operators.calendar import QUARTER, on_calendar
 from lotledger.operators.conform import read_fields
 from lotledger.operators.dictionaries import Dictionary
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import broadcast_if_small
+from lotledger.operators.skew import attach_evenly
 from lotledger.operators.versions import current_figures, ever_current
 from lotledger.sources.inbox import Inbox
 
@@ -74,7 +74,7 @@ def summarize_market(facts: DataFrame, projects: DataFrame, calendar: DataFrame,
     """
     cities = projects.selectExpr("project_key", "project_city_name AS city", "true AS is_member")
     measured = ever_current(facts).withColumns(shared_measures(facts.columns)).drop("city")
-    placed = attach(measured, broadcast_if_small(cities, projects), "project_key")
+    placed = attach_evenly(measured, cities, "project_key")
     per_version = placed.groupBy(*VERSION, "sector", "is_member", "city", "date_key").agg(
         F.count("*").alias("record_count"), *_sums(exactly)
     )

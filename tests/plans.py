@@ -4,6 +4,7 @@ import re
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Thresholds scaled down, so that a few megabytes behave as terabytes would.
 CLUSTER_IN_MINIATURE = {
@@ -12,6 +13,14 @@ CLUSTER_IN_MINIATURE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
+NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
+
+
+def assert_spread(rows: DataFrame, n_rows: int) -> None:
+    """All rows are there, and no task of the last stage has a tenth of them."""
+    task_sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == n_rows
+    assert max(task_sizes) < n_rows / 10
 
 
 def executed_plan(rows: DataFrame) -> str:

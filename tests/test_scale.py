@@ -1,6 +1,8 @@
 """Properties of the plans that decide whether they hold up on a cluster. Broadcasts are off, as they would be there."""
 
 import re
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +10,14 @@ from pyspark.sql import functions as F
 from lotledger.feeds.market import COMMENTARY
 from lotledger.operators import gate, keys, sizing
 from lotledger.operators.joins import attach, attach_files
-from lotledger.operators.versions import current_rows
+from lotledger.operators.versions import current_rows, with_expiry
 from lotledger.queries import audits, checks, files, history, market, projects
 from lotledger.queries.trial import Trial
 from lotledger.reports.quality import broken_links
 from lotledger.reports.summaries import summarize_market
 from lotledger.session import sql_settings
 from tests.builders import FACTS, PROJECTS, calendar, table, values
-from tests.plans import CLUSTER_IN_MINIATURE, executed_plan, operators_above_scans
+from tests.plans import CLUSTER_IN_MINIATURE, NOT_ADAPTIVE, assert_spread, executed_plan, operators_above_scans
 
 
 @pytest.fixture
@@ -32,13 +34,34 @@ def skewed(spark, monkeypatch):
         )
 
 
-@pytest.mark.parametrize("operator", [current_rows, gate.repeated_rows])
-def test_a_hot_file_is_split_over_tasks(skewed, operator):
-    plan = executed_plan(operator(skewed))
+def test_a_hot_file_is_split_over_tasks(skewed):
+    plan = executed_plan(gate.repeated_rows(skewed))
     assert "skew=true" in plan
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize("operator", [current_rows, partial(with_expiry, cut_off=datetime(2025, 1, 1))])
+def test_a_hot_version_is_salted_even_without_adaptive_execution(spark, skewed, operator):
+    with sql_settings(spark, NOT_ADAPTIVE):
+        assert_spread(chosen := operator(skewed), 90_000)
+        assert "Window" not in executed_plan(chosen)
+
+
+def test_a_hot_project_is_salted_in_every_key_lookup(spark, skewed, scratch):
+    place = ("'OFFICE' AS sector", "'x' AS city", "'y' AS district")
+    rows = keys.with_natural_key(skewed.selectExpr("row_no", "file_id", "file_name AS sub_project_name", *place))
+    members = spark.range(-1, 9000).selectExpr("id AS project_key", "string(id) AS sub_project_name", *place)
+    rows, members = scratch.keep(rows), scratch.keep(keys.as_rows(members.withColumn("branded_flag", F.lit(1))))
+    with sql_settings(spark, NOT_ADAPTIVE):
+        for keyed in (
+            keys.with_known_key(rows, members).withColumnRenamed("known_key", "project_key"),
+            keys.with_required_key(rows, members),
+            keys.with_key_across_cities(rows, members, "x"),
+            keys.with_project_key(rows.selectExpr("*", "bigint(NULL) AS known_key"), members),
+        ):
+            assert_spread(keyed.where("project_key - file_id = 0"), 90_000)
+
+
 def test_a_hot_file_is_salted_even_without_adaptive_execution(spark, skewed):
     listing = skewed.select("file_id").distinct().where("file_id <> 5").withColumn("area", F.col("file_id") * 2)
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -55,12 +78,10 @@ def test_a_hot_project_is_split_over_tasks(spark, skewed):
     members = spark.range(-1, 9000).selectExpr("id AS project_key", "string(id) AS sub_project_name")
     dimension = members.unionByName(table(spark, PROJECTS, []), allowMissingColumns=True)
     days = calendar(spark).selectExpr("date_key % 9999 AS date_key", "* EXCEPT (date_key)")
-    for result in (
-        keys.with_known_key(rows.selectExpr("*", "'x' AS city", "'y' AS district"), dimension),
-        broken_links(facts, dimension, calendar(spark)),
-        summarize_market(facts, dimension, days),
-    ):
-        assert re.search(r"skew=true\) \[coalesce\((project|natural)_key", executed_plan(result))
+    with sql_settings(spark, NOT_ADAPTIVE):
+        for result in (broken_links(facts, dimension, calendar(spark)), summarize_market(facts, dimension, days)):
+            by_project = re.findall(r"Exchange hashpartitioning\(coalesce\(project_key.*", executed_plan(result))
+            assert by_project and all("_salt" in exchange for exchange in by_project)
 
 
 def test_unwanted_rows_are_dropped_or_summed_before_the_first_shuffle(spark, data_dir):
