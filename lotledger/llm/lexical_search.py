@@ -127,9 +127,16 @@ class Sketches:
             np.maximum.at(self._maxima.reshape(-1), cell * (len(bounds) - 1) + rows, impacts.astype(np.int32))
 
     def upper_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For all documents at once, a score that they do not exceed."""
-        first, second = self._cells_of(terms)
-        return np.einsum("t,td->d", weights, np.minimum(self._maxima[first], self._maxima[second]))
+        """For all documents at once, a score that they do not exceed.
+
+        A long query is looked up in pieces, none of which takes more memory than the sketches do.
+        """
+        limits, step = np.zeros(self._maxima.shape[1], np.int64), len(self._maxima)
+        for start in range(0, len(terms), step):
+            first, second = self._cells_of(terms[start : start + step])
+            ceilings = np.minimum(self._maxima[first], self._maxima[second])
+            limits += np.einsum("t,td->d", weights[start : start + step], ceilings)
+        return limits
 
     def scores(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The exact scores of some documents, which must have terms. The query's ``terms`` are sorted."""

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -80,5 +81,20 @@ def test_bounds_never_fall_short_and_spare_most_documents_their_scoring():
         assert {*np.argsort(-exact)[:10]} <= {*rows} and len(rows) < n_docs / 10
 
 
+def test_a_very_long_query_is_bounded_in_little_memory():
+    draw, n_docs, size = np.random.default_rng(4), 1000, 20
+    vocabulary = np.unique(draw.integers(-(2**63), 2**63 - 1, 50_000))
+    terms, weights = draw.choice(vocabulary, n_docs * size, replace=False), draw.integers(1, 9000, len(vocabulary))
+    sketches = Sketches(terms, draw.integers(1, 10**6, len(terms)), np.arange(n_docs + 1) * size, cells=1024)
+    tracemalloc.start()
+    limits = sketches.upper_bounds(vocabulary, weights)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    pieces = zip(np.array_split(vocabulary, 100), np.array_split(weights, 100), strict=True)
+    assert (limits == sum(sketches.upper_bounds(*piece) for piece in pieces)).all()
+    assert (limits >= sketches.scores(np.arange(n_docs), vocabulary, weights)).all()
+
+
 def test_the_query_equals_its_statement(spark, data_dir):
     assert_matches_sql(queries.benchmark_search(spark, data_dir), data_dir, statements.BENCHMARK_SEARCH_SQL)
