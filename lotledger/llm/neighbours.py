@@ -6,12 +6,13 @@ meets only the files of its own nearest pivots, ranks each by Spearman's footrul
 
 The files are one table, sorted by pivot and cut into even ranges, so a crowded file is spread over tasks. Queries go to
 it in blocks, and a search shuffles nothing but answers. How many files a query must meet depends on the data: a few if
-the vectors form clusters, and a large share if they fill many dimensions evenly. So that number is measured.
+the vectors form clusters, and a large share if they fill many dimensions evenly. So that number is measured. If it is
+large, the nearest few files are met first, and the others pass on only what reaches the ``k``-th score found there.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -32,6 +33,8 @@ from lotledger.sinks.scratch import Scratch
 _KEPT_PLACES, _COMPARED_PLACES = 64, 128
 _POSTINGS_AT_ONCE, _QUERIES_AT_ONCE = 1024, 256
 _MAX_NAMED_FILES = 512
+# The files that a query meets first, and the number of files in all from which that second scan pays.
+_FIRST_FILES, _FILES_WORTH_TWO_SCANS = 8, 32
 
 
 @dataclass(frozen=True)
@@ -114,18 +117,32 @@ class PermutationIndex:
         probed = effort.probed
         ordered = _with_order(queries, self.pivots, max(probed, _COMPARED_PLACES)) if probed else queries
 
-        def answer(block: Broadcast) -> DataFrame:
-            stored = sizing.spread(self.entries, "vec_id")
-            if probed:
-                wanted = pc.unique(pc.list_flatten(pc.list_slice(block.value["order"], 0, probed))).to_pylist()
-                stored = self.postings.where(F.col("pivot").isin(wanted) if len(wanted) <= _MAX_NAMED_FILES else "true")
-            search = partial(_search, block=block, pivots=self.pivots, k=k, effort=effort)
-            found = map_partitions(stored, search, "query_id bigint, vec_id bigint, score double")
+        def best(found: DataFrame) -> DataFrame:
             return top_k(found.distinct(), ["query_id"], [F.desc("score"), "vec_id"], k)
 
+        def answer(block: Broadcast) -> DataFrame:
+            offers = partial(self._offers, block, k=k, scored=k * effort.reranked + 1)
+            if probed < _FILES_WORTH_TWO_SCANS:
+                return best(offers(slice(0, probed)))
+            first = self.scratch.keep(best(offers(slice(0, _FIRST_FILES))))
+            floors = dict(first.where(F.col("rank") == k).select("query_id", "score").collect())
+            return best(first.drop("rank").union(offers(slice(_FIRST_FILES, probed), floors=floors)))
+
         size = 8 * F.size("embedding") + 4 * max(probed, _COMPARED_PLACES) + 24 * k
         return in_blocks(ordered, "vec_id", size, answer, self.scratch).select("query_id", "rank", "vec_id", "score")
 
+    def _offers(
+        self, block: Broadcast, met: slice, k: int, scored: int, floors: Mapping[int, float] | None = None
+    ) -> DataFrame:
+        """Each task's best ``k`` from the files at the places ``met`` of a query's order, down to the query's floor."""
+        stored = sizing.spread(self.entries, "vec_id")
+        if met.stop:
+            wanted = pc.unique(pc.list_flatten(pc.list_slice(block.value["order"], met.start, met.stop))).to_pylist()
+            stored = self.postings.where(F.col("pivot").isin(wanted) if len(wanted) <= _MAX_NAMED_FILES else "true")
+        lowest = np.array([(floors or {}).get(query, -np.inf) for query in block.value["vec_id"].to_pylist()])
+        search = partial(_search, block=block, pivots=self.pivots, met=met, floors=lowest, k=k, scored=scored)
+        return map_partitions(stored, search, "query_id bigint, vec_id bigint, score double")
+
 
 def build_index(vectors: DataFrame, scratch: Scratch, n_pivots: int | None = None, posted: int = 2) -> PermutationIndex:
     """Post every row of ``vectors`` (``vec_id``, ``embedding``) in the files of its ``posted`` nearest pivots.
@@ -197,12 +214,12 @@ def _nearest_pivots(vectors: pa.Array, pivots: Broadcast, count: int) -> list[li
 class _Queries:
     """The queries of one length in a block. They have ``places`` in it."""
 
-    def __init__(self, block: pa.Table, places: np.ndarray, n_pivots: int, probed: int):
-        own, self.places, self._n_pivots = block.take(places), places, n_pivots if probed else 0
+    def __init__(self, block: pa.Table, places: np.ndarray, n_pivots: int, met: slice):
+        own, self.places, self._n_pivots = block.take(places), places, n_pivots if met.stop else 0
         self.ids, self.vectors = own["vec_id"].to_numpy(), matrix(own["embedding"])
         if self._n_pivots:
             self._orders = matrix(own["order"], np.int32)
-            files = self._orders[:, :probed]
+            files = self._orders[:, met]
             by_file = np.argsort(files, axis=None)
             self._files, self._visitors = files.ravel()[by_file], by_file // files.shape[1]
 
@@ -238,17 +255,17 @@ class _Queries:
         return np.argsort(-np.sqrt(saved.T) * norms, axis=1, kind="stable")[:, :size]
 
 
-def _by_length(block: Broadcast, pivots: Broadcast, probed: int) -> dict[int, _Queries]:
+def _by_length(block: Broadcast, pivots: Broadcast, met: slice) -> dict[int, _Queries]:
     lengths = lengths_of(block.value["embedding"])
     return {
-        length: _Queries(block.value, np.flatnonzero(lengths == length), len(pivots.value.get(length, ())), probed)
+        length: _Queries(block.value, np.flatnonzero(lengths == length), len(pivots.value.get(length, ())), met)
         for length in set(lengths.tolist())
     }
 
 
 def _locate(batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadcast) -> Iterator[Iterator[tuple]]:
     """For each posting of a query's ``neighbours``: the files it must probe, and the postings that it passes first."""
-    asking, seekers = _by_length(block, pivots, probed=1), defaultdict(list)
+    asking, seekers = _by_length(block, pivots, slice(0, 1)), defaultdict(list)
     for queries in asking.values():
         for query, neighbours in enumerate(block.value["neighbours"].take(queries.places).to_pylist()):
             for vec_id in neighbours:
@@ -265,10 +282,16 @@ def _locate(batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadca
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, pivots: Broadcast, k: int, effort: Effort
+    batches: Iterator[pa.RecordBatch],
+    block: Broadcast,
+    pivots: Broadcast,
+    met: slice,
+    floors: np.ndarray,
+    k: int,
+    scored: int,
 ) -> Iterator[list]:
-    asking, leaders = _by_length(block, pivots, effort.probed), Leaders(np.full(len(block.value), -np.inf), k)
-    search_file = partial(_search_file, floors=leaders.floors, k=k, scored=k * effort.reranked + 1)
+    asking, leaders = _by_length(block, pivots, met), Leaders(floors, k)
+    search_file = partial(_search_file, floors=leaders.floors, k=k, scored=scored)
     for batch in batches:
         stretches = ((asking[length], *stretch) for length, *stretch in _stretches(batch) if length in asking)
         leaders.take_in(found for stretch in stretches for found in search_file(*stretch))

@@ -1,11 +1,12 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.llm import ranking
-from lotledger.llm.neighbours import Effort, build_index
+from lotledger.llm import neighbours, ranking
+from lotledger.llm.neighbours import Effort, PermutationIndex, build_index
 from lotledger.llm.queries import nearest_neighbours
 from tests.builders import table
 from tests.llm.corpus import with_clashing_columns
@@ -64,6 +65,30 @@ def test_clustered_vectors_are_found_in_a_few_files(spark, scratch, n_vectors):
     assert_recall(index.search(queries, 10, effort), brute_force(vectors, 10), at_least=0.93)
 
 
+def test_floors_shrink_the_shuffle_of_many_tasks_and_change_no_answer(spark, scratch, monkeypatch):
+    matrix = np.random.default_rng(3).standard_normal((1500, 16))
+    matrix[1::50] = matrix[0]
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index, queries, offers = build_index(vectors, scratch), vectors.where("vec_id % 20 = 0"), []
+    index, offers_of = replace(index, postings=index.postings.repartition(32, "pivot")), PermutationIndex._offers
+
+    def recorded(*arguments, **options):
+        offers.append(scratch.keep(offers_of(*arguments, **options)))
+        return offers[-1]
+
+    def search():
+        offers.clear()
+        found = sorted(index.search(queries, 10, Effort(probed=64, reranked=128)).collect())
+        return found, sum(rows.count() for rows in offers)
+
+    monkeypatch.setattr(PermutationIndex, "_offers", recorded)
+    with_floors, fewer = search()
+    monkeypatch.setattr(neighbours, "_FILES_WORTH_TWO_SCANS", math.inf)
+    in_one_scan, more = search()
+    assert with_floors == in_one_scan and len(with_floors) == 750
+    assert fewer < more / 2
+
+
 def test_unsound_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, scratch):
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (4, [9.0, 9.0])]
