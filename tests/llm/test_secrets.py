@@ -14,11 +14,11 @@ ACCESS_KEY = "AKIA" + "Q7ZP2M4XW9RT5KD3"
 RANDOM = "q8Zr1Lw5Nc7Vt3Hy9Km2Px6Gd4Bs0JfU"
 
 
-def certain_spans(text):
+def certain_spans(text, whole_match=False):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?i){assignment}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -29,7 +29,7 @@ def certain_spans(text):
 def test_the_query_agrees_with_plain_matching(spark, data_dir):
     found = by_id(document_secrets(spark, data_dir))
     for doc in spark.read.parquet(f"{data_dir}/documents.parquet").collect():
-        spans, row = certain_spans(doc.text), found.pop(doc.doc_id)
+        spans, row = certain_spans(doc.text, whole_match=True), found.pop(doc.doc_id)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
@@ -37,6 +37,16 @@ def test_the_query_agrees_with_plain_matching(spark, data_dir):
     assert not found
 
 
+def test_an_assignment_is_located_from_its_name(spark, tmp_path):
+    text = f'😀 Token = "{"7f3a9c" * 4}" secret:short {"0" * 23}api_key={ACCESS_KEY}'
+    rows = [(1, text, "me"), (2, None, None)]
+    documents(spark, rows, ", source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    for doc_id, counts, spans in ((1, (2, 1, 2), "assign:2:35,hex:11:35,hex:50:74,assign:73:101,access:81:101"),
+                                  (2, (0, 0, 0), "")):
+        assert found[doc_id][1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_jumbled_and_odd_texts_agree_with_plain_matching(spark, scratch):
     parts = ["token", "SECRET", "Api_Key", "ſecret", "=", ": ", '"', " ", "😀", "abc123"]
     parts += ["0f" * 6, "AKIA", "ZX81" * 2, "\n"]
