@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.sizing import are_few_beside, is_broadcast_anyway
+from lotledger.operators.sizing import are_few_beside, is_broadcast_anyway, join_tasks
 
 ROWS_PER_BLOCK = 2048
 _BLOCKS_PER_FILE = 65_536
@@ -40,6 +40,9 @@ def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataF
     Unless ``files`` is broadcast, the join key includes a block of consecutive rows. A file's row is repeated once per
     block that the file really has, which takes a second look at two columns of ``rows``, and only in large files.
     If at least the ids can be broadcast, the rows of other files are dropped before the shuffle.
+
+    A task holds only its share of the files, and the rows pass by unsorted. The number of tasks follows the size of the
+    tables: left to adaptive execution, millions of rows that compress to a few megabytes would meet in one.
     """
     if is_broadcast_anyway(files):
         return attach(rows, files, "file_id", how)
@@ -51,7 +54,15 @@ def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataF
     large_files = rows.where(F.col("row_no") >= ROWS_PER_BLOCK).groupBy("file_id")
     sized = files.join(large_files.agg(F.collect_set(block).alias("_blocks")), "file_id", "left")
     salted = sized.selectExpr("* EXCEPT (_blocks)", "explode(array_union(array(0L), nvl(_blocks, array()))) AS _block")
-    return attach(rows.withColumn("_block", block), salted, ["file_id", "_block"], how).drop("_block")
+    tasks, key = join_tasks(rows, files), ["_file", "_block"]
+
+    def dealt(side: DataFrame) -> DataFrame:
+        """A null id gets a block of its own. Null-safe keys would make the join shuffle both sides again."""
+        not_null = {"_file": F.expr("nvl(file_id, 0L)"), "_block": F.expr("if(file_id IS NULL, -1L, _block)")}
+        return side.withColumns(not_null).repartition(tasks, *key)
+
+    lookup = dealt(salted).drop("file_id").hint("shuffle_hash")
+    return dealt(rows.withColumn("_block", block)).join(lookup, key, how).drop(*key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

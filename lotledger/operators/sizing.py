@@ -9,6 +9,7 @@ _BYTES_PER_BROADCAST_ROW = 48
 # Cleaning costs far more per byte than scanning, so a table that Spark would scan in a few tasks is worth spreading.
 _BYTES_PER_CLEANING_TASK = 256 * 1024
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+_BYTES_PER_JOIN_TASK = 16 * 1024 * 1024
 _BYTES_PER_BUCKET = 64 * 1024 * 1024
 
 
@@ -33,6 +34,12 @@ def bucket_count(table: DataFrame) -> int:
     return max(tasks, known_bytes(table) // _BYTES_PER_BUCKET)
 
 
+def join_tasks(*sides: DataFrame) -> int:
+    """Enough tasks for each to join a bounded share of what is scanned for the sides, and for all to be busy."""
+    tasks = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, sum(map(known_bytes, sides)) // _BYTES_PER_JOIN_TASK)
+
+
 def known_bytes(rows: DataFrame) -> int:
     """The size of all that is scanned for the rows, leaving out sources whose size Spark cannot tell."""
     return sum(size for size in _scan_sizes(rows) if size < rows.sparkSession._jconf.defaultSizeInBytes())

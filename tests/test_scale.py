@@ -71,6 +71,17 @@ def test_a_hot_file_is_salted_even_without_adaptive_execution(spark, skewed):
     assert max(task_sizes) < sum(task_sizes) / 10
 
 
+def test_rows_meet_their_files_unsorted_in_tasks_that_follow_the_input(spark, skewed, monkeypatch):
+    monkeypatch.setattr(sizing, "_BYTES_PER_JOIN_TASK", 16 * 1024, raising=False)
+    rows = skewed.selectExpr("row_no", "nullif(file_id, 5) AS file_id")
+    listing = spark.range(-1, 9000).selectExpr("nullif(id, 5) AS file_id", "id AS area")
+    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+    with sql_settings(spark, few_tasks):
+        joined = attach_files(rows, listing).where("area - nvl(file_id, 5) = 0")
+        assert_spread(joined, 90_000)
+        assert not re.search(r"Sort \[.*_block", executed_plan(joined))
+
+
 def test_a_hot_project_is_split_over_tasks(spark, skewed):
     described = {"project_key": F.col("file_id"), "sub_project_name": F.col("file_name"), "sector": F.lit("OFFICE")}
     rows = skewed.withColumns(described | {"date_key": F.col("row_no"), "surrogate_id": F.col("row_no")})
