@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import WHITE_SPACE, WHITE_SPACE_CHARACTERS
+from lotledger.functions.text import WHITE_SPACE, WHITE_SPACE_CHARACTERS, is_ascii
 
 # Spark's own casts also accept ``2F``, ``1d`` and ``Infinity``, so the shape of a numeral is checked first.
 # Commas are thousands separators wherever they stand.
@@ -19,8 +19,11 @@ _NOT_ZERO = rf"(?!0(?:\.0)?{WHITE_SPACE}*\z)"
 
 def _numeral(cell: Column | str, shape: str) -> Column:
     """The cell as a double if, white space at its ends aside, it has the given shape."""
+    cell = F.col(cell) if isinstance(cell, str) else cell
     fits = F.rlike(cell, F.lit(rf"^{WHITE_SPACE}*{shape}{WHITE_SPACE}*\z"))
-    return F.when(fits, F.replace(F.btrim(cell, F.lit(WHITE_SPACE_CHARACTERS)), F.lit(",")).try_cast("double"))
+    # The cast itself passes over ASCII white space, and far more cheaply.
+    trimmed = F.when(~is_ascii(cell), F.btrim(cell, F.lit(WHITE_SPACE_CHARACTERS))).otherwise(cell)
+    return F.when(fits, F.replace(trimmed, F.lit(",")).try_cast("double"))
 
 
 def number(cell: Column | str, keep_zero: bool = False) -> Column:

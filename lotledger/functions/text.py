@@ -74,6 +74,16 @@ def fold(text: Column | str) -> Column:
     return F.translate(text, "".join(_FOLDING) + _COMBINING_MARKS, "".join(_FOLDING.values()))
 
 
+def is_ascii(text: Column | str) -> Column:
+    """Whether every character takes one byte."""
+    return F.octet_length(text) == F.length(text)
+
+
+def _fold_unless_ascii(form: Column, text: Column | str) -> Column:
+    """``fold`` for a ``form`` of the text. It looks every character up, so text that has nothing to fold is spared."""
+    return F.when(is_ascii(text), form).otherwise(fold(form))
+
+
 def title_case(text: Column | str) -> Column:
     """Capitalize every letter that does not follow a cased letter: ``o'neil 2b`` gives ``O'Neil 2B``."""
     words_apart = F.regexp_replace(text, r"[^\p{LC} ](?=\p{LC})", f"$0{_WORD_BREAK}")
@@ -82,7 +92,7 @@ def title_case(text: Column | str) -> Column:
 
 def label(cell: Column | str, keep_zero: bool = False) -> Column:
     """The cell as a stored name: clean, folded and in title case."""
-    return title_case(fold(clean(cell, keep_zero)))
+    return title_case(_fold_unless_ascii(clean(cell, keep_zero), cell))
 
 
 def accented_label(cell: Column | str) -> Column:
@@ -97,9 +107,9 @@ def address(cell: Column | str) -> Column:
 
 def match_form(text: Column | str) -> Column:
     """The text with case, accents and spacing evened out, for comparing."""
-    return F.lower(fold(tidy(text)))
+    return F.lower(_fold_unless_ascii(tidy(text), text))
 
 
 def spelling(cell: Column | str, keep_zero: bool = False) -> Column:
     """The match form of the clean cell."""
-    return F.lower(fold(clean(cell, keep_zero)))
+    return F.lower(_fold_unless_ascii(clean(cell, keep_zero), cell))
