@@ -23,3 +23,21 @@ def test_defaults_do_not_override_the_sessions_own_settings(spark):
     own = {"spark.sql.codegen.hugeMethodLimit": "7000"}
     with sql_settings(spark, own):
         assert {key: with_defaults(spark).conf.get(key) for key in own} == own
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "upload.csv").write_text("x")
+    context = with_defaults(spark).sparkContext
+    context.addJobTag(tag := tmp_path.name)
+    try:
+        found = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True).inputFiles()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = [stage for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert len(found) == 400
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 200
