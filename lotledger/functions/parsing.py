@@ -14,6 +14,8 @@ _SIGN = r",*+[+-]?,*+"
 _DIGITS = r"[0-9][0-9,]*+"
 _DECIMAL = rf"{_SIGN}(?:{_DIGITS}(?:\.[0-9,]*+)?|\.,*+{_DIGITS})(?:[eE]{_SIGN}{_DIGITS})?"
 _INTEGER = rf"{_SIGN}(?:[0-9],*+){{1,9}}|[+-]?[0-9]{{1,9}}\.0"
+# A numeral that is no placeholder, cannot overflow, and has nothing to be taken out before the cast.
+_PLAIN = r"^[1-9][0-9]{0,17}+(?:\.[0-9]++)?+\z"
 _NOT_ZERO = rf"(?!0(?:\.0)?{WHITE_SPACE}*\z)"
 
 
@@ -28,9 +30,11 @@ def _numeral(cell: Column | str, shape: str) -> Column:
 
 def number(cell: Column | str, keep_zero: bool = False) -> Column:
     """A finite decimal number: ``1,234.5`` gives 1234.5, while ``85%``, ``2F`` and the placeholder ``0`` give null."""
+    cell = F.col(cell) if isinstance(cell, str) else cell
     value = _numeral(cell, _DECIMAL if keep_zero else _NOT_ZERO + _DECIMAL)
     # The remainder leaves finite values as they are and turns an overflow such as 1e400 into NaN, in one evaluation.
-    return F.nanvl(value % math.inf, F.lit(None))
+    finite = F.nanvl(value % math.inf, F.lit(None))
+    return F.when(cell.isNull(), None).when(cell.rlike(_PLAIN), cell.try_cast("double")).otherwise(finite)
 
 
 def integer(cell: Column | str) -> Column:

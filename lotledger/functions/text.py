@@ -31,6 +31,9 @@ _PLAIN_FORMS = {"Đ": "D", "đ": "d", "‘": "'", "’": "'", "“": '"', "”":
 
 # A Unicode noncharacter and a space. It never occurs in text, and makes ``initcap`` start a new word.
 _WORD_BREAK = "\ufdd0 "
+# Words that start with a Latin capital and go on in small letters, among ASCII characters that are not letters.
+_CAPITAL = r"[\p{Lu}&&[\x00-\u01BF\u1E00-\u1EFF]]"
+_IN_TITLE_CASE = rf"^(?:[\x00-\x40\x5B-\x60\x7B-\x7F]|{_CAPITAL}\p{{Ll}}*+(?!\p{{L}}))*+\z"
 
 
 def _folding_table() -> dict[str, str]:
@@ -51,20 +54,25 @@ def tidy(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_VISIBLE)), _collapse_white_space(text))
 
 
+def _placeholder(keep_zero: bool) -> str:
+    placeholders = "|".join([*map(re.escape, PLACEHOLDERS), *([] if keep_zero else [r"0(?:\.0)?"])])
+    return f"(?i:{placeholders})"
+
+
 def has_value(cell: Column | str, keep_zero: bool = False) -> Column:
     """Whether the cell holds more than white space or a placeholder; null for a null cell.
 
     Surveyors write 0 for "unknown", so zero is a placeholder too unless ``keep_zero`` is set.
     """
-    placeholders = "|".join([*map(re.escape, PLACEHOLDERS), *([] if keep_zero else [r"0(?:\.0)?"])])
-    return F.rlike(cell, F.lit(rf"^{WHITE_SPACE}*(?={_VISIBLE})(?!(?i:{placeholders}){WHITE_SPACE}*\z)"))
+    return F.rlike(cell, F.lit(rf"^{WHITE_SPACE}*(?={_VISIBLE})(?!{_placeholder(keep_zero)}{WHITE_SPACE}*\z)"))
 
 
 def clean(cell: Column | str, keep_zero: bool = False) -> Column:
     """The tidy cell without the ``.0`` that spreadsheets add to whole numbers, or null if it has no value."""
     cell = F.col(cell) if isinstance(cell, str) else cell
-    # Most cells are words that need no work, which one test can tell: no placeholder is a word of six letters.
-    is_clean = F.rlike(cell, F.lit(rf"^(?=\p{{L}}.{{5}}){_VISIBLE}++(?: {_VISIBLE}++)*+\z"))
+    # Most cells need no work, which one test can tell. It is quickest for words: no placeholder is one of six letters.
+    stays = rf"(?>(?=\p{{L}}.{{5}})|(?!(?:{_placeholder(keep_zero)}|[+-]?[0-9]++\.0)\z))"
+    is_clean = F.rlike(cell, F.lit(rf"^{stays}{_VISIBLE}++(?: {_VISIBLE}++)*+\z"))
     without_point = F.regexp_replace(_collapse_white_space(cell), r"^([+-]?[0-9]+)\.0\z", "$1")
     return F.when(is_clean, cell).when(has_value(cell, keep_zero), without_point)
 
@@ -90,14 +98,19 @@ def title_case(text: Column | str) -> Column:
     return F.replace(F.initcap(words_apart), F.lit(_WORD_BREAK))
 
 
+def _title_unless_titled(form: Column, text: Column | str) -> Column:
+    """``title_case`` for a clean or folded ``form`` of the text. Names that are written so are spared it."""
+    return F.when(F.rlike(text, F.lit(_IN_TITLE_CASE)), form).otherwise(title_case(form))
+
+
 def label(cell: Column | str, keep_zero: bool = False) -> Column:
     """The cell as a stored name: clean, folded and in title case."""
-    return title_case(_fold_unless_ascii(clean(cell, keep_zero), cell))
+    return _title_unless_titled(_fold_unless_ascii(clean(cell, keep_zero), cell), cell)
 
 
 def accented_label(cell: Column | str) -> Column:
     """The clean cell in title case, with its accents as written."""
-    return title_case(clean(cell))
+    return _title_unless_titled(clean(cell), cell)
 
 
 def address(cell: Column | str) -> Column:

@@ -100,9 +100,12 @@ class Inbox:
 
     def rows(self, feed: Feed) -> DataFrame:
         """The feed's raw rows: the file's columns, a flag per variant, each declared cell, and ``other_cells``."""
-        flags = [_uses(variant).alias(variant.name) for variant in feed.variants]
+        rows = self._table(feed.rows_table, feed.file_feeds)
+        # Named cells need a header only for the flags, so it is read there, in the files of a variant's sector alone.
+        names = F.col("column_names") if _is_positional(rows) else headers.column_names("header_cells", F.col("feed"))
+        flags = [_uses(variant, names).alias(variant.name) for variant in feed.variants]
         files = self.files_of(feed).select(*FILE_COLUMNS, *flags, "column_names")
-        return _pick(self._table(feed.rows_table, feed.file_feeds), files, self.columns_of(feed), feed.dropped)
+        return _pick(rows, files, self.columns_of(feed), feed.dropped)
 
     def cells(self, table: str, files: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that ``table`` holds for ``files``, with the raw cells of ``columns`` under their names.
@@ -153,9 +156,9 @@ def _text_array(names: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(names)), " ")
 
 
-def _uses(variant: Variant) -> Column:
-    marked = F.arrays_overlap("column_names", _text_array(variant.markers))
-    return ((F.col("sector") == variant.sector) & marked).eqNullSafe(True)
+def _uses(variant: Variant, column_names: Column) -> Column:
+    marked = F.arrays_overlap(column_names, _text_array(variant.markers))
+    return F.when(F.col("sector") == variant.sector, marked).eqNullSafe(True)
 
 
 def _join_positional(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import unicodedata
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -60,6 +61,21 @@ def test_text_forms_agree_with_python(spark, cells):
     assert applied(spark, text.tidy, cells) == [" ".join(cell.split()) or None for cell in cells]
 
 
+def test_cells_that_skip_a_step_come_out_as_if_they_had_taken_it(spark):
+    pieces = ("", "A", "b", "Đà", "ẵ", "Ø", "ß", "Ǆ", "İ", "Σ", "\u0301", " ", "\t", "'", "0", "12", ".0", "-", "Na")
+    cells = table(spark, "cell string", [("".join(parts),) for parts in product(pieces, repeat=3)])
+    padded = F.concat(F.lit(" "), "cell")
+    pairs = (
+        (text.clean("cell"), text.clean(padded)),
+        (text.clean("cell", keep_zero=True), text.clean(padded, keep_zero=True)),
+        (text.label("cell"), text.title_case(text.fold(text.clean(padded)))),
+        (text.accented_label("cell"), text.title_case(text.clean(padded))),
+        (parsing.number("cell"), parsing.number(padded)),
+    )
+    agree = F.array(*(short.eqNullSafe(long) for short, long in pairs))
+    assert cells.where(F.array_contains(agree, False)).collect() == []
+
+
 def test_long_cells_are_processed_whole(spark):
     note, gap = "ghi chú " * 20_000, " " * 100_000
     assert applied(spark, text.label, [note, f"{gap}x{gap}y"]) == [("Ghi Chu " * 20_000).strip(), "X Y"]

@@ -7,7 +7,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.feeds.market import COMMENTARY
+from lotledger.feeds.market import COMMENTARY, MAIN_SECTOR
+from lotledger.functions import headers
 from lotledger.operators import gate, keys, sizing
 from lotledger.operators.joins import attach, attach_files
 from lotledger.operators.versions import current_rows, with_expiry
@@ -121,6 +122,22 @@ def test_raw_rows_read_the_headers_of_no_other_files(spark):
     assert values(raw_rows("sheet_rows", inbox, rejected), "header", "cells") == [("name", ["x"])]
 
 
+def test_named_rows_read_headers_only_in_the_sectors_that_have_variants(spark, monkeypatch):
+    def read_cell(cell):
+        return F.when(cell == "Name", F.raise_error("another header was read")).otherwise(cell)
+
+    monkeypatch.setattr(headers, "written_names", lambda cells: F.transform(cells, read_cell))
+    listing = spark.range(1, 3).selectExpr(
+        "id AS file_id",
+        "if(id = 1, 'Apt_A_1.csv', 'Office_A_1.csv') AS base_name",
+        "timestamp_ntz'2024-01-01' AS modified_at",
+        "array(if(id = 1, 'Area_GFA_Max', 'Name')) AS header_cells",
+    )
+    rows = table(spark, "file_id bigint, row_no bigint, nla string", [(1, 1, "5"), (2, 1, "6")])
+    raw = Inbox({"source_files": listing, "survey_rows": rows}).rows(MAIN_SECTOR)
+    assert values(raw, "nla", "old_template", "branded") == [("5", True, False), ("6", False, False)]
+
+
 def test_wide_scans_of_the_facts_are_batched(spark, data_dir):
     assert "Batched: false" not in executed_plan(history.version_diff(spark, data_dir))
 
