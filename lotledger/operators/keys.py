@@ -7,7 +7,7 @@ equal. The dimension is insert-only and may hold a natural key twice; a row then
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.columns import ROW_ORDER
+from lotledger.columns import FILE_COLUMNS, ROW_ORDER
 from lotledger.feeds.market import BRANDED
 from lotledger.feeds.sectors import SECTORS, VLTH
 from lotledger.functions.text import match_form
@@ -148,6 +148,12 @@ def new_project_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("known_key")).dropna(subset=PROJECT_DESCRIPTION)
 
 
+def unknown_rows(rows: DataFrame) -> DataFrame:
+    """The rows that name no member, with only the columns that place them and describe their project."""
+    needed = {*FILE_COLUMNS, "row_no", *_MEMBER_ATTRIBUTES, *_KEY_PARTS, BRANDED.name, "natural_key", "known_key"}
+    return rows.where(F.isnull("known_key")).select(*(name for name in rows.columns if name in needed))
+
+
 def unknown_projects(rows: DataFrame) -> DataFrame:
     """One row per natural key that names no member, described by its first row in file order."""
     attributes = F.struct(*ROW_ORDER, *(name for name in _MEMBER_ATTRIBUTES if name in rows.columns))

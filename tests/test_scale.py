@@ -13,13 +13,15 @@ from lotledger.operators import gate, keys, sizing
 from lotledger.operators.joins import attach, attach_files
 from lotledger.operators.versions import current_rows, with_expiry
 from lotledger.plans.judge import raw_rows
+from lotledger.plans.load import load_feeds
 from lotledger.queries import audits, checks, files, history, market, projects
 from lotledger.queries.trial import Trial
 from lotledger.reports.quality import broken_links
 from lotledger.reports.summaries import summarize_market
 from lotledger.session import sql_settings
+from lotledger.sinks.scratch import Scratch
 from lotledger.sources.inbox import Inbox
-from tests.builders import FACTS, PROJECTS, calendar, table, values
+from tests.builders import FACTS, PROJECTS, RUN, Sheet, calendar, inbox_of, project, row, table, values, warehouse_of
 from tests.plans import CLUSTER_IN_MINIATURE, NOT_ADAPTIVE, assert_spread, executed_plan, operators_above_scans
 
 
@@ -138,6 +140,18 @@ def test_named_rows_read_headers_only_in_the_sectors_that_have_variants(spark, m
     assert values(raw, "nla", "old_template", "branded") == [("5", True, False), ("6", False, False)]
 
 
+def test_a_load_stages_its_measures_once_however_large_the_dimension(spark, tmp_path, monkeypatch):
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, rows, *by: kept.append(rows.columns) or keep(self, rows, *by))
+    warehouse = warehouse_of(spark, tmp_path, projects=[project(5, "Old")])
+    inbox = inbox_of(spark, Sheet("Office_A_1.csv", [row("Old", NLA="1"), row("New", NLA="2")]))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load_feeds([MAIN_SECTOR], inbox, warehouse, RUN)
+    assert sum("nla" in columns for columns in kept) == 1
+    assert values(warehouse.read("market_facts"), "nla", "known_key", "project_key") == [(1.0, 5, 5), (2.0, None, 6)]
+    assert values(warehouse.read("findings"), "kind", "row_no") == [("new_key", 2)]
+
+
 def test_wide_scans_of_the_facts_are_batched(spark, data_dir):
     assert "Batched: false" not in executed_plan(history.version_diff(spark, data_dir))
 
