@@ -15,7 +15,7 @@ from lotledger.functions.parsing import local_time
 from lotledger.operators.joins import attach, union_all
 from lotledger.operators.versions import history_order
 from lotledger.plans.history import FEED_FACTS, MARKET_FACTS, VERSION_KEY, FactTable, History, index_versions, table_of
-from lotledger.session import run_together
+from lotledger.session import for_wide_rows, run_together
 from lotledger.sinks.warehouse import PART, Change, Run, Warehouse, parts_of
 
 _JOB = "withdraw loads"
@@ -37,7 +37,7 @@ def withdraw_loads(
     if not warehouse.is_done(_JOB, run):
         history = _all_facts(warehouse, feeds)
         is_faulty = (F.col("import_date") >= local_time(start)) & (F.col("import_date") < local_time(end))
-        with warehouse.change(_JOB, run) as change:
+        with for_wide_rows(warehouse.spark), warehouse.change(_JOB, run) as change:
             stamps = {"withdrawn_at": run.import_date, "run_id": F.lit(run.id)}
             planned = change.append(tables.WITHDRAWALS, _outcomes(history.versions(), is_faulty).withColumns(stamps))
             moves = (partial(_move, table, planned, is_faulty, warehouse, change) for table in history.tables)

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_METHOD_LIMIT_FOR_WIDE_ROWS = "2000"
+
 SQL_DEFAULTS = {
     # One file or project can hold a large share of all rows. Split its join partition even at the cost of a shuffle,
     # and sooner than Spark would: rows of one key compress so well that a few megabytes are a minute's work.
@@ -17,7 +20,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # The JVM does not compile longer methods. A stage that would need one is faster without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    _METHOD_LIMIT: "8000",
     # Rows sent to Python hold whole files or texts, and an idle worker keeps the memory of its largest batch.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Spark lists each of up to 10,000 paths in a task of its own, and a watched folder several times for each batch.
@@ -79,6 +82,18 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods short while a job copies rows of dozens of columns, unless the session has its own limit.
+
+    Whole-stage code handles all columns in one long method, which runs slowly until the JVM has optimized it. Narrow
+    stages keep it. Settings belong to the session, so this surrounds a job and not one of its concurrent writes.
+    """
+    has_default = spark.conf.get(_METHOD_LIMIT, None) in (None, SQL_DEFAULTS[_METHOD_LIMIT])
+    with sql_settings(spark, {_METHOD_LIMIT: _METHOD_LIMIT_FOR_WIDE_ROWS} if has_default else {}):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -166,6 +166,21 @@ def test_a_withdrawal_restores_earlier_versions_and_survives_a_crash(warehouse,
     assert warehouse.parts("market_facts") == parts
 
 
+@pytest.mark.parametrize(("of_session", "of_writes"), [("8000", "2000"), ("7000", "7000")])
+def test_a_withdrawal_copies_facts_with_short_generated_methods(spark, warehouse, monkeypatch, of_session, of_writes):
+    store(warehouse, 2, "a")
+    limit, seen, write = "spark.sql.codegen.hugeMethodLimit", {}, layouts.Layout.write
+
+    def watched(layout, rows, path):
+        seen[path.split("/")[-2]] = spark.conf.get(limit)
+        write(layout, rows, path)
+
+    monkeypatch.setattr(layouts.Layout, "write", watched)
+    with sql_settings(spark, {limit: of_session}):
+        withdraw_loads(day(1), day(3), warehouse, RUN)
+        assert (seen["market_facts"], spark.conf.get(limit)) == (of_writes, of_session)
+
+
 def test_a_late_file_takes_the_place_of_a_withdrawn_one_which_can_be_loaded_again(spark, warehouse):
     inbox = inbox_of(spark, Sheet("Office_A.csv", [row("One")], day(2)), Sheet("Office_A.csv", [row("Two")], day(1)))
     for file_id, run in ((1, RUN), (2, LATER_RUN)):
