@@ -11,8 +11,9 @@ from lotledger.columns import FILE_COLUMNS, ROW_ORDER
 from lotledger.feeds.market import BRANDED
 from lotledger.feeds.sectors import SECTORS, VLTH
 from lotledger.functions.text import match_form
+from lotledger.operators.joins import union_all
 from lotledger.operators.numbering import number_rows
-from lotledger.operators.sizing import spread
+from lotledger.operators.sizing import is_broadcast_anyway, spread
 from lotledger.operators.skew import attach_evenly
 from lotledger.sinks.scratch import Scratch
 
@@ -92,11 +93,19 @@ def with_known_key(rows: DataFrame, projects: DataFrame) -> DataFrame:
 
     Rows of branded files see only branded members.
     """
-    members = as_rows(projects).groupBy("natural_key")
-    keys = members.agg(
-        F.max("project_key").alias("known_key"),
-        F.max(F.when(F.col("branded_flag") == 1, F.col("project_key"))).alias("_branded_key"),
-    )
+    return _with_keys(rows, _highest(_known_keys(projects)))
+
+
+def _known_keys(projects: DataFrame) -> DataFrame:
+    branded_key = F.when(F.col("branded_flag") == 1, F.col("project_key")).alias("_branded_key")
+    return as_rows(projects).select("natural_key", F.col("project_key").alias("known_key"), branded_key)
+
+
+def _highest(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("natural_key").agg(*(F.max(name).alias(name) for name in keys.columns if name != "natural_key"))
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     named = attach_evenly(with_natural_key(rows), keys, "natural_key")
     if BRANDED.name in rows.columns:
         visible_key = F.when(F.col(BRANDED.name), F.col("_branded_key")).otherwise(F.col("known_key"))
@@ -175,7 +184,18 @@ def mint_members(unknown: DataFrame, highest_key: int, scratch: Scratch) -> Data
     return numbered.withColumn("project_key", F.col("project_key") + highest_key).withColumnsRenamed(DIMENSION_NAMES)
 
 
-def with_project_key(rows: DataFrame, new_members: DataFrame) -> DataFrame:
-    """Add ``project_key``: the row's ``known_key``, or else the key just minted for its natural key."""
+def with_project_key(rows: DataFrame, new_members: DataFrame, projects: DataFrame | None = None) -> DataFrame:
+    """Add ``project_key``: the row's ``known_key``, or else the key just minted for its natural key.
+
+    Args:
+        projects: for rows that lack ``known_key``, the members to find it among. If they are many, one join brings both
+            keys, so that the rows are shuffled once at most.
+    """
     minted = as_rows(new_members).select("natural_key", "project_key")
-    return attach_evenly(rows, minted, "natural_key").withColumn("project_key", F.coalesce("known_key", "project_key"))
+    if projects is None:
+        keyed = attach_evenly(rows, minted, "natural_key")
+    elif is_broadcast_anyway(_highest(known := _known_keys(projects))):
+        keyed = attach_evenly(_with_keys(rows, _highest(known)), minted, "natural_key")
+    else:
+        keyed = _with_keys(rows, _highest(union_all([known, minted])))
+    return keyed.withColumn("project_key", F.coalesce("known_key", "project_key"))

@@ -10,6 +10,7 @@ _BYTES_PER_BROADCAST_ROW = 48
 _BYTES_PER_CLEANING_TASK = 256 * 1024
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 _BYTES_PER_JOIN_TASK = 16 * 1024 * 1024
+_BYTES_PER_HASH_TABLE = 32 * 1024 * 1024
 _BYTES_PER_BUCKET = 64 * 1024 * 1024
 
 
@@ -70,10 +71,25 @@ def are_few_beside(keys: DataFrame, rows: DataFrame) -> bool:
     The optimizer cannot tell how much a filter or an aggregate leaves, so the keys are measured by a job. That costs
     far less than the shuffle of the rows that it may save.
     """
-    if comes_from_small_tables(rows):
-        return False
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_BROADCAST_ROW
-    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    return not comes_from_small_tables(rows) and _measured_bytes(keys) <= BROADCAST_LIMIT_BYTES
+
+
+def join_strategy(lookup: DataFrame) -> str:
+    """The hint for the lookup side of a join with large tables, which has few rows per key. It is measured by a job.
+
+    A lookup that is too large to broadcast is held in one hash table per task, so the other side passes by unsorted.
+    Only if a task's share of it would be too large are both sides sorted, which can spill.
+    """
+    size = _measured_bytes(lookup.select(*(F.col(name).cast("string") for name in lookup.columns)))
+    if size <= BROADCAST_LIMIT_BYTES:
+        return "broadcast"
+    tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if size <= tasks * _BYTES_PER_HASH_TABLE else "merge"
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_BROADCAST_ROW
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def spread(table: DataFrame, *row_key: str) -> DataFrame:

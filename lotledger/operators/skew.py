@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import attach
-from lotledger.operators.sizing import are_few_beside, comes_from_small_tables, is_broadcast_anyway
+from lotledger.operators.sizing import comes_from_small_tables, is_broadcast_anyway, join_strategy
 
 # The columns that tell apart the rows of facts, of other feeds' records and of files.
 ROW_IDS = ("surrogate_id", "record_id", "file_id", "row_no")
@@ -27,6 +27,7 @@ def attach_evenly(
 
     ``other`` is broadcast if it is measured to be small. Otherwise one pass over the key columns finds the hot keys.
     Their rows are dealt into pieces, and only those keys' rows of ``other`` are repeated, once for each piece.
+    ``rows`` are not sorted as long as each task can hold its share of ``other``.
 
     Args:
         row_id: rows are dealt by those of these columns that they have, or else by all. A task that is run again
@@ -35,12 +36,12 @@ def attach_evenly(
     keys = [on] if isinstance(on, str) else list(on)
     if comes_from_small_tables(rows) or is_broadcast_anyway(other):
         return attach(rows, other, keys, how)
-    if are_few_beside(other.select(*(F.col(name).cast("string") for name in other.columns)), rows):
+    if (strategy := join_strategy(other)) == "broadcast":
         return attach(rows, F.broadcast(other), keys, how)
     # Equal numbers of different widths have different hashes.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     if (hot := _hot_keys(rows, key_hash)) is None:
-        return attach(rows, other, keys, how)
+        return attach(rows, other.hint(strategy), keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
@@ -50,7 +51,7 @@ def attach_evenly(
     dealt_by = [name for name in row_id if name in rows.columns] or [F.to_json(F.struct(*rows.columns))]
     dealt = salted(rows, F.pmod(F.xxhash64(*dealt_by), pieces))
     repeated = salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    return attach(dealt, repeated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:

@@ -146,8 +146,9 @@ class _Load:
 
             def store_feed(feed: Feed) -> None:
                 rows = judged.rows[feed]
-                keyed = self._with_known_key(rows, members) if feed in self.minting_feeds else rows
-                _store_feed(feed, keyed, judged, versions, added, change)
+                if feed in self.minting_feeds:
+                    rows = keys.with_project_key(rows, added, members.where(~self.is_own_member))
+                _store_feed(feed, rows, judged, versions, change)
 
             run_together(self.warehouse.spark, *(partial(store_feed, feed) for feed in self.feeds))
 
@@ -261,12 +262,12 @@ class _Load:
         return union_all(map(rejected_from, sorted({feed.rows_table for feed in self.feeds})))
 
 
-def _store_feed(
-    feed: Feed, rows: DataFrame, judged: JudgedFeeds, versions: DataFrame, new_members: DataFrame | None, change: Change
-) -> None:
+def _store_feed(feed: Feed, rows: DataFrame, judged: JudgedFeeds, versions: DataFrame, change: Change) -> None:
+    """Rows meet their versions last, so that those of one file are written side by side."""
     rows = attach_files(keep_own_measures(rows, feed), versions)
     if feed.keys is Keys.ADD_UNKNOWN:
-        rows = keys.with_project_key(rows, new_members)
+        # Parts with their columns in one order are read in one scan.
+        rows = rows.selectExpr("* EXCEPT (project_key)", "project_key")
     if feed.table == tables.FACTS:
         rows = _as_facts(rows)
     stamped = rows.withColumn("run_id", F.lit(change.run.id)).drop(*_WORKING_COLUMNS)

@@ -13,6 +13,7 @@ from lotledger.operators import gate, keys
 from lotledger.operators.calendar import QUARTER, on_calendar, quarter_number, quarter_of
 from lotledger.operators.conform import conform, read_fields
 from lotledger.operators.dictionaries import Dictionary
+from lotledger.operators.joins import attach
 from lotledger.operators.numbering import number_rows
 from lotledger.operators.skew import attach_evenly
 from lotledger.operators.versions import current_rows
@@ -63,11 +64,14 @@ def broken_links(facts: DataFrame, projects: DataFrame, calendar: DataFrame) ->
 
 
 def stored_files(facts: DataFrame, projects: DataFrame) -> DataFrame:
-    """Per stored file: its versions, all its rows, its current rows, and those of them that belong to no project."""
-    linked = attach_evenly(facts, projects.selectExpr("project_key", "true AS is_member"), "project_key")
-    versions = linked.groupBy(*VERSION).agg(
-        F.count("*").alias("rows"), F.count_if(F.isnull("is_member")).alias("unkeyed")
-    )
+    """Per stored file: its versions, all its rows, its current rows, and those of them that belong to no project.
+
+    The facts are joined to the keys that name no member, not to the dimension. While those are few, the facts are
+    counted where they lie, however many projects there are.
+    """
+    strays = attach(facts.select("project_key").distinct(), projects.select("project_key"), "project_key", "left_anti")
+    linked = attach_evenly(facts, strays.withColumn("is_stray", F.lit(True)), "project_key")
+    versions = linked.groupBy(*VERSION).agg(F.count("*").alias("rows"), F.count("is_stray").alias("unkeyed"))
     return versions.groupBy("file_name").agg(
         F.count("*").alias("versions"),
         F.sum("rows").alias("total_rows"),

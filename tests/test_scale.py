@@ -16,7 +16,7 @@ from lotledger.plans.judge import raw_rows
 from lotledger.plans.load import load_feeds
 from lotledger.queries import audits, checks, files, history, market, projects
 from lotledger.queries.trial import Trial
-from lotledger.reports.quality import broken_links
+from lotledger.reports.quality import broken_links, stored_files
 from lotledger.reports.summaries import summarize_market
 from lotledger.session import sql_settings
 from lotledger.sinks.scratch import Scratch
@@ -152,6 +152,32 @@ def test_a_load_stages_its_measures_once_however_large_the_dimension(spark, tmp_
     assert values(warehouse.read("findings"), "kind", "row_no") == [("new_key", 2)]
 
 
+def test_known_and_new_keys_come_in_one_join(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+    members = "natural_key string, project_key bigint, branded_flag int"
+    stored = table(spark, members, [("old", 1, 1), ("old", 2), ("plain", 3)])
+    minted = table(spark, members, [("plain", 4, 1), ("new", 5)])
+    named = [(0, "old"), (1, "old", True), (2, "plain"), (3, "plain", True), (4, "new"), (5, "other")]
+    rows = table(spark, "row_no bigint, natural_key string, branded boolean", named)
+    with sql_settings(spark, CLUSTER_IN_MINIATURE | NOT_ADAPTIVE):
+        keyed = keys.with_project_key(rows, minted, stored)
+        assert executed_plan(keyed).count("Join") == 1
+        expected = [(0, 2, 2), (1, 1, 1), (2, 3, 3), (3, None, 4), (4, None, 5), (5, None, None)]
+        assert values(keyed, "row_no", "known_key", "project_key") == expected
+
+
+def test_stored_files_are_counted_before_their_facts_are_shuffled(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 1024)
+    facts = spark.range(1000).selectExpr(
+        "string(id % 2) AS file_name", "timestamp_seconds(id DIV 500) AS import_date", "nullif(id, 600) AS project_key"
+    )
+    members = spark.range(1, 996).toDF("project_key")
+    with sql_settings(spark, CLUSTER_IN_MINIATURE | NOT_ADAPTIVE):
+        described = stored_files(scratch.keep(facts), scratch.keep(members))
+        assert all("HashAggregate" in " ".join(above) for above in operators_above_scans(described, "file_name"))
+        assert values(described, *described.columns) == [("0", 2, 500, 250, 3), ("1", 2, 500, 250, 2)]
+
+
 def test_wide_scans_of_the_facts_are_batched(spark, data_dir):
     assert "Batched: false" not in executed_plan(history.version_diff(spark, data_dir))
 

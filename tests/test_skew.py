@@ -52,3 +52,10 @@ def test_nothing_is_salted_without_a_hot_key(rows, labels, kept):
 def test_a_lookup_that_is_measured_to_be_small_shuffles_nothing(rows, labels, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 1024)
     assert "hashpartitioning" not in executed_plan(attach_evenly(rows, labels, "key"))
+
+
+@pytest.mark.parametrize("kept", ["key >= 0", "true"])
+def test_rows_are_sorted_only_if_no_task_could_hold_its_share_of_the_lookup(rows, labels, kept, monkeypatch):
+    assert "Sort" not in executed_plan(attach_evenly(rows.where(kept), labels, "key"))
+    monkeypatch.setattr(sizing, "_BYTES_PER_HASH_TABLE", 1)
+    assert "SortMergeJoin" in executed_plan(attach_evenly(rows.where(kept), labels, "key"))
