@@ -51,16 +51,26 @@ def rows_of_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
     return attach_evenly(facts, versions, VERSION, "inner")
 
 
+def near_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """At least the ``rows_of_versions``. Few versions pick their rows within each scan, before any row is copied."""
+    wanted = versions.select(*VERSION)
+    return attach(facts, F.broadcast(wanted), VERSION, "left_semi") if are_few_beside(wanted, facts) else facts
+
+
+def facts_named_by(patches: DataFrame, facts: DataFrame) -> DataFrame:
+    """Version, project and date of the facts, current or not, whose project and date some patch row names."""
+    wanted = patches.select(*FACT_GRAIN).dropna().distinct()
+    return attach_evenly(facts, wanted, FACT_GRAIN, "left_semi").select(*VERSION, *FACT_GRAIN)
+
+
 def with_targets(patches: DataFrame, facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Find the facts that each patch row hits among the ``patchable_versions``. ``patches`` is read several times.
 
     Adds ``stems``, the current files with such a fact, and ``key_fault``: ``unknown`` if the row names no project,
-    ``orphan`` if it has no fact to correct.
+    ``orphan`` if it has no fact to correct. Of the ``facts``, only the ``facts_named_by`` the patches are needed.
     """
     named = patches.select(*FACT_GRAIN, *ROW_ORDER).dropna(subset=FACT_GRAIN)
     near = facts.select(*VERSION, *FACT_GRAIN)
-    if are_few_beside(wanted := named.select(*FACT_GRAIN), facts):
-        near = attach(near, F.broadcast(wanted), FACT_GRAIN, "left_semi")
     hits = attach(rows_of_versions(near, versions).distinct(), named, FACT_GRAIN, "inner")
     if "since" in versions.columns:
         turn = F.struct(*FILE_ORDER)

@@ -137,16 +137,22 @@ def aim_patches(
         backlog: the run whose files the patches take turns with. They cannot name the projects that it has added.
     """
     dictionary, described = stored_dictionary(warehouse), History(warehouse).versions()
-    conformed, versions, _ = run_together(
+
+    def patchable() -> tuple[DataFrame, DataFrame]:
+        versions = scratch.keep(corrections.patchable_versions(described, in_turn=backlog is not None))
+        return versions, _facts_near(versions, warehouse)
+
+    conformed, (versions, facts), _ = run_together(
         warehouse.spark,
         lambda: scratch.keep(corrections.conform_patches(rows, dictionary)),
-        lambda: scratch.keep(corrections.patchable_versions(described, in_turn=backlog is not None)),
+        patchable,
         lambda: dimension.PROJECT_KEYS.refresh(warehouse),
     )
     members = dimension.members_near(conformed, warehouse)
     members = scratch.keep(members.where(~dimension.added_by(backlog.id)) if backlog else members)
     patches = dimension.with_known_key(conformed, members, scratch).withColumnRenamed("known_key", "project_key")
-    return scratch.keep(corrections.with_targets(patches, _facts_near(versions, warehouse), versions)), versions
+    named = scratch.keep(corrections.facts_named_by(patches, facts))
+    return scratch.keep(corrections.with_targets(patches, named, versions)), versions
 
 
 def _facts_near(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -211,12 +217,13 @@ def _store_versions(
     Each file's ids are shifted to a free range as one, so its rows keep their order without being sorted. The import
     time is later than all others whatever the clock says.
     """
-    hit, id_range = of_files(versions.where("is_current"), changes), {"ids_so_far": F.expr("last_id - first_id + 1")}
+    hit = scratch.keep(of_files(versions.where("is_current"), changes))
+    id_range = {"ids_so_far": F.expr("last_id - first_id + 1")}
     ranged, marks, facts = run_together(
         scratch.spark,
         partial(running_totals, hit, ["first_id"], id_range, scratch),
         partial(find_watermarks, [tables.FACTS], warehouse, change),
-        lambda: near_files(_facts_near(hit, warehouse), changes),
+        lambda: corrections.near_versions(near_files(_facts_near(hit, warehouse), changes), hit),
     )
     shifts = ranged.select(*VERSION, (F.col("ids_so_far") - F.col("last_id") + marks.surrogate_id).alias("_shift"))
     rows = attach_evenly(facts, shifts, VERSION, "inner")

@@ -1,12 +1,14 @@
 import pytest
 
 from lotledger.feeds.market import MAIN_SECTOR
+from lotledger.operators import corrections, sizing
 from lotledger.operators.versions import current_rows
 from lotledger.plans.corrections import apply_key_changes, apply_patches, catch_up, resolve_key_changes
 from lotledger.plans.load import load_feeds
 from lotledger.plans.repair import compact_facts, merge_duplicate_projects
 from lotledger.queries.trial import Trial
 from lotledger.reports.quality import double_counted
+from lotledger.session import sql_settings
 from lotledger.sinks.warehouse import Run
 from tests.builders import LATER_RUN, RUN, Sheet, day, fact, inbox_of, project, row, values, warehouse_of
 
@@ -157,6 +159,30 @@ def test_a_backlog_takes_effect_in_order_of_arrival_and_once(spark, tmp_path):
     assert values(warehouse.read("change_log"), "file_id") == [1, 4]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1024])
+def test_only_facts_that_patches_name_meet_their_versions(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    given, aim, join = [], corrections.with_targets, corrections.near_versions
+
+    def aimed(patches, facts, versions):
+        given.append(values(facts, "project_key"))
+        return aim(patches, facts, versions)
+
+    def picked(facts, versions):
+        given.append(values(near := join(facts, versions), "project_key"))
+        return near
+
+    monkeypatch.setattr(corrections, "with_targets", aimed)
+    monkeypatch.setattr(corrections, "near_versions", picked)
+    facts = [fact(1, 3), fact(2, 1, import_date=day(2), nla=1.0), fact(3, 2, import_date=day(2), nla=2.0)]
+    warehouse = warehouse_of(spark, tmp_path, projects=PROJECTS, facts=facts)
+    inbox = inbox_of(spark, Sheet("Update_Office_A_1.csv", [patch("One", NLA="7")]))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patched = apply_patches(["OFFICE"], inbox, warehouse, RUN)
+    assert values(patched, "source_id", "nla", "patch_hits") == [(2, 7.0, 1), (3, 2.0, 0)]
+    assert given == [[1], [1, 2] if broadcast_limit else [1, 2, 3]]
+
+
 def test_compaction_archives_versions_superseded_by_the_cut_off_and_is_then_done(spark, tmp_path):
     facts = [fact(number, 1, import_date=day(number)) for number in (1, 2, 3)] + [fact(4, 1, file_name="only")]
     warehouse = warehouse_of(spark, tmp_path, facts=facts)
